@@ -10,6 +10,14 @@ WHOLE_NUMBER = "[0-9]{1,18}"
 DECIMAL_NUMBER = "-?[0-9]{1,9}(?:[.][0-9]+)?"
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` behind a one-row explode, for use as a whole column.
+
+    Spark copies a column's expression into every filter that mentions it, which would repeat costly parsing.
+    """
+    return F.explode(F.array(value))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. ``$`` would let a trailing line separator through."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -10,12 +10,13 @@ AM = "上午"
 PM = "下午"
 
 
-def _spellings(marker: str) -> str:
-    """A pattern for a marker as Unicode text, or as its Big5 bytes read one character per byte."""
-    return f"{marker}|{marker.encode('big5').decode('latin-1')}"
+def _spellings(marker: str) -> tuple[str, str]:
+    """A marker as Unicode text, and as its Big5 bytes read one character per byte."""
+    return marker, marker.encode("big5").decode("latin-1")
 
 
 _DATE = "(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}"
+_MARKER = "|".join([*_spellings(AM), *_spellings(PM)])
 _CLOCK = "[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]"
 
 
@@ -26,14 +27,15 @@ def meridiem_timestamp(text: Column) -> Column:
     0 and 13 to 23 are taken as they are.
     """
     date = F.replace(F.substring_index(text, " ", 1), F.lit("/"), F.lit("-"))
-    as_written = F.concat(date, F.lit(" "), F.substring_index(text, " ", -1)).try_cast("timestamp_ntz")
-    correction = (
-        F.when(text.rlike(f"(?:{_spellings(PM)}) (?:0?[1-9]|1[01]):"), seconds(12 * 3600))
-        .when(text.rlike(f"(?:{_spellings(AM)}) 12:"), seconds(-12 * 3600))
-        .otherwise(seconds(0))
-    )
-    well_formed = matches(text, f"{_DATE} (?:{_spellings(AM)}|{_spellings(PM)}) {_CLOCK}")
-    return F.when(well_formed, as_written + correction)
+    clock = F.substring_index(text, " ", -1)
+    hour = F.substring_index(clock, ":", 1).try_cast("int")
+    unicode_pm, big5_pm = _spellings(PM)
+    is_pm = text.contains(big5_pm) | text.contains(unicode_pm)
+    half_a_day = seconds(12 * 3600)
+    correction = F.when(is_pm, F.when(hour.between(1, 11), half_a_day)).when(hour == 12, -half_a_day)
+    as_written = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
+    well_formed = matches(text, f"{_DATE} (?:{_MARKER}) {_CLOCK}")
+    return F.when(well_formed, as_written + F.coalesce(correction, seconds(0)))
 
 
 def seconds(count: int) -> Column:

@@ -11,11 +11,11 @@ def _sum_of_terms(term: str, left: str, right: str) -> Column:
     """Add ``term`` up over the paired elements ``{x}`` and ``{y}`` of two named columns.
 
     Spark interprets array lambdas element by element. For vectors of the usual length the sum is
-    written out instead, which compiles and takes less than half the time.
+    written out instead, which compiles and is several times faster.
     """
     left, right = f"`{left}`", f"`{right}`"
     written_out = " + ".join(
-        term.format(x=f"double({left}[{i}])", y=f"double({right}[{i}])") for i in range(USUAL_LENGTH)
+        term.format(x=f"double(get({left}, {i}))", y=f"double(get({right}, {i}))") for i in range(USUAL_LENGTH)
     )
     terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='double(x)', y='double(y)')})"
     return F.expr(

@@ -49,10 +49,10 @@ def run_bounds(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [len(keys) > 0]]))
 
 
-def slices(length: int, step: int) -> Iterator[slice]:
-    """Consecutive slices of at most ``step`` (at least 1) that cover ``length`` positions."""
+def slices(stop: int, step: int, start: int = 0) -> Iterator[slice]:
+    """Consecutive slices of at most ``step`` positions, but at least one, from ``start`` to ``stop``."""
     step = max(step, 1)
-    return (slice(start, min(start + step, length)) for start in range(0, length, step))
+    return (slice(first, min(first + step, stop)) for first in range(start, stop, step))
 
 
 def gathered(batches: Iterable[pa.RecordBatch], n_rows: float = float("inf")) -> Iterator[pa.Table]:

@@ -45,20 +45,16 @@ def vector_of(vectors: DataFrame, wanted_id: int) -> Column:
     return vectors.where(F.col(vectors.columns[0]) == wanted_id).select("features").scalar()
 
 
-def _with_vectors(pairs: DataFrame, model: FactorModel, has_repeats: bool) -> DataFrame:
-    """Join the users first: that is the shuffle, and it should not carry movie vectors."""
-    users = model.user_vectors.toDF("user_id", "user_features")
-    with_users = salted_join(pairs, users, "user_id") if has_repeats else pairs.join(users, "user_id")
-    return with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
-
-
 def predict_ratings(pairs: DataFrame, model: FactorModel, has_repeats: bool = False) -> DataFrame:
     """Add ``prediction`` to rows with a user and a movie; rows without both vectors drop out.
 
     Say ``has_repeats`` if a pair may come many times, which lets one user hold any share of the rows.
     """
-    prediction = dot("user_features", "movie_features").alias("prediction")
-    return _with_vectors(pairs, model, has_repeats).select(*pairs.columns, prediction)
+    # Users are joined first: that is the shuffle, and it should not carry movie vectors.
+    users = model.user_vectors.toDF("user_id", "user_features")
+    with_users = salted_join(pairs, users, "user_id") if has_repeats else pairs.join(users, "user_id")
+    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
+    return with_both.select(*pairs.columns, dot("user_features", "movie_features").alias("prediction"))
 
 
 def predict_where_known(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -72,15 +68,20 @@ def predict_where_known(pairs: DataFrame, model: FactorModel) -> DataFrame:
 
 def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Dot product, both norms, cosine and squared distance for distinct pairs that have both vectors."""
-    measured = _with_vectors(pairs, model, has_repeats=False).select(
+    users, movies = (
+        vectors.select("id", "features", norm("features")).toDF(f"{side}_id", f"{side}_features", f"{side}_norm")
+        for side, vectors in model.sides.items()
+    )
+    product = dot("user_features", "movie_features")
+    with_both = pairs.join(users, "user_id").join(movies, "movie_id")
+    return with_both.select(
         *PAIR,
-        dot("user_features", "movie_features").alias("dot"),
-        norm("user_features").alias("user_norm"),
-        norm("movie_features").alias("movie_norm"),
+        product.alias("dot"),
+        "user_norm",
+        "movie_norm",
+        F.try_divide(product, F.col("user_norm") * F.col("movie_norm")).alias("cosine"),
         squared_distance("user_features", "movie_features").alias("sq_dist"),
     )
-    cosine = F.try_divide("dot", F.col("user_norm") * F.col("movie_norm")).alias("cosine")
-    return measured.select(*PAIR, "dot", "user_norm", "movie_norm", cosine, "sq_dist")
 
 
 def recommend_for_user(model: FactorModel, user_id: int, k: int) -> DataFrame:

@@ -58,7 +58,8 @@ def tree_nodes(tree: Tree, examples: DataFrame) -> DataFrame:
     leaves = _leaf_totals(tree, examples, layout, n_examples=F.lit(True), n_positive=F.col("label") == 1)
     levels_up = F.explode(F.sequence(F.lit(0), F.col("depth"))).alias("levels_up")
     totals = (
-        leaves.select("*", levels_up)
+        leaves.where(F.col("n_examples") > 0)
+        .select("*", levels_up)
         .groupBy(F.expr("shiftright(node_id, levels_up)").alias("node_id"))
         .agg(F.sum("n_examples").alias("n_examples"), F.sum("n_positive").alias("n_positive"))
     )

@@ -193,6 +193,8 @@ def search_tiles(
         answers = search(some_queries, *by_id(some_items, "item_id"))
         return pa.concat_tables(pa.table(answer, schema=nothing.schema) for answer in answers)
 
+    # Fresh aliases let Spark tell the two sides apart when both come from one table.
+    items = items.select(*(F.col(name).alias(name) for name in items.columns))
     return queries.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(search_tile, schema)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from habitlens.operators.catalog import decode_genres, merge_catalog
 from habitlens.operators.ratings import PAIR, current_ratings, with_stars
 from habitlens.operators.relational import stack, top_per_group
-from habitlens.plans.steps import stored_genres
+from habitlens.plans.steps import delivered_lines, stored_genres
 from habitlens.runtime import broadcast_if_small
 from habitlens.sources.catalog import parse_catalog_lines
 from habitlens.sources.commits import MergeTable
@@ -70,7 +70,7 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``delivered_events`` and ``rejected_lines``.
     """
-    parsed = parse_log_lines(read_table(spark, data_dir, "log_lines"))
+    parsed = parse_log_lines(delivered_lines(spark, data_dir, "log_lines"))
     return Outputs(spark, output_dir).load("delivered_events", parsed)
 
 

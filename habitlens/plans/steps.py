@@ -30,12 +30,17 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 def for_ranking(model: FactorModel) -> FactorModel:
     """The same model with its users on all cores: ranking a user costs far more than reading one."""
-    return FactorModel(spread(model.users), model.movies)
+    return FactorModel(spread(model.users, "user_id"), model.movies)
 
 
 def stored_vectors(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     """The ids and vectors of the "user" or "movie" side, on all cores."""
-    return spread(read_table(spark, data_dir, f"{side}_factors").select(f"{side}_id", "features"))
+    return spread(read_table(spark, data_dir, f"{side}_factors").select(f"{side}_id", "features"), f"{side}_id")
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The lines of a feed that is costly to parse, on all cores."""
+    return spread(read_table(spark, data_dir, feed), "file_name", "line_no")
 
 
 def existing_centres(vectors: DataFrame, centres_dir: str | None = None) -> np.ndarray:

@@ -119,7 +119,7 @@ def similar_movies_from_rating_files(
     outputs = Outputs(spark, output_dir)
     ratings = load_rating_files(data_dir, outputs)
     model = fit_and_save(ratings, outputs, rank=rank, iterations=iterations, reg=reg, seed=seed).model
-    neighbours = titled(nearest_neighbours(spread(model.movie_vectors), k), data_dir, "similar_id")
+    neighbours = titled(nearest_neighbours(spread(model.movie_vectors, "movie_id"), k), data_dir, "similar_id")
     lists = neighbours.groupBy(F.col("id").alias("movie_id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "similar_id", "title", "cosine"))).alias("alike")
     )

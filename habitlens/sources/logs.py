@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.functions.text import begins_with_fields, latin1
+from habitlens.functions.text import begins_with_fields, computed_once, latin1
 from habitlens.functions.timestamps import meridiem_timestamp
 from habitlens.sources.lines import ParsedLines, scan_text
 
@@ -22,11 +22,13 @@ def parse_log_lines(lines: DataFrame, time_field: int = 0, item_field: int = 4)
     fields does no harm.
     """
     line = latin1(F.col("raw_line"))
-    layout = ["[^,]*"] * (max(time_field, item_field) + 1)
+    layout = ["[^,]*+"] * (max(time_field, item_field) + 1)
     layout[item_field] = _ITEM_CODE
     return ParsedLines(
         lines.where(F.col("line_no") != 1)
-        .withColumns({"ts": meridiem_timestamp(_field(line, time_field)), "item": _field(line, item_field)})
+        .withColumn("ts", _field(line, time_field))
+        .withColumn("ts", computed_once(meridiem_timestamp(F.col("ts"))))
+        .withColumn("item", _field(line, item_field))
         .withColumn("is_valid", begins_with_fields(line, ",", *layout) & F.col("ts").isNotNull())
     )
 

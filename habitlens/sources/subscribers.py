@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, matches
+from habitlens.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, computed_once, matches
 from habitlens.sources.lines import ParsedLines, scan_text
 
 PLAN_COLUMNS = ("intl_plan", "voice_plan")
@@ -46,7 +46,7 @@ _FIELD_CONTENT = '"?((?<=")[^"]*|[^",]*)"?,'
 def parse_subscriber_lines(lines: DataFrame) -> ParsedLines:
     """Type the lines below each file's header. Text stays verbatim, so an empty field is not null."""
     line = F.col("raw_line")
-    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    contents = computed_once(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT)))
     typed = {name: F.get("fields", place).try_cast(kind) for place, (name, kind, _) in enumerate(_FIELDS)}
     return ParsedLines(
         lines.where(F.col("line_no") != 1)
