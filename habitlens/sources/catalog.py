@@ -8,7 +8,6 @@ from habitlens.sources.lines import ParsedLines, scan_text
 
 # The text fields after the id, in file order. One flag per genre follows them.
 TEXT_COLUMNS = ("title", "release_date", "video_date", "url")
-CATALOG_COLUMNS = ("movie_id", *TEXT_COLUMNS, "genre_flags")
 
 _ANY_FIELD = "[^|]*"
 _PLAIN_INDEX = "(?:0|[1-9][0-9]{0,8})"
@@ -42,9 +41,9 @@ def genre_dictionary(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog file, failing at a malformed line."""
-    return parse_catalog_lines(scan_text(spark, path, binary=True)).strict.select(*CATALOG_COLUMNS)
+def scan_catalog(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Read a catalog file. A malformed line fails the query if ``strict``, and is skipped otherwise."""
+    return parse_catalog_lines(scan_text(spark, path, binary=True)).rows(strict)
 
 
 def scan_genres(spark: SparkSession, path: str) -> DataFrame:

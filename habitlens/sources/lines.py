@@ -66,9 +66,10 @@ class ParsedLines:
         """The position and verbatim content of all other lines."""
         return self.lines.where(~F.col("is_valid")).select(*self._position, "raw_line")
 
-    @property
-    def strict(self) -> DataFrame:
-        """Like :attr:`valid`, but the query fails at a bad line and says where it is."""
+    def rows(self, strict: bool) -> DataFrame:
+        """The :attr:`valid` rows. If ``strict``, the query fails at a bad line and says where it is."""
+        if not strict:
+            return self.valid
         place = F.concat_ws(":", *(F.col(name).cast("string") for name in self._position))
         check = F.assert_true("is_valid", F.concat(F.lit("Malformed line at "), place))
         return self.lines.where(check.isNull()).drop("is_valid", "raw_line")

@@ -33,6 +33,8 @@ def parse_log_lines(lines: DataFrame, time_field: int = 0, item_field: int = 4)
     )
 
 
-def scan_event_log(spark: SparkSession, path: str, time_field: int = 0, item_field: int = 4) -> DataFrame:
-    """Read shop logs, failing at a malformed line."""
-    return parse_log_lines(scan_text(spark, path, binary=True), time_field, item_field).strict
+def scan_event_log(
+    spark: SparkSession, path: str, time_field: int = 0, item_field: int = 4, strict: bool = True
+) -> DataFrame:
+    """Read shop logs. A malformed line fails the query if ``strict``, and is skipped otherwise."""
+    return parse_log_lines(scan_text(spark, path, binary=True), time_field, item_field).rows(strict)

@@ -29,6 +29,6 @@ def parse_rating_lines(lines: DataFrame) -> ParsedLines:
     return ParsedLines(lines.withColumns(typed))
 
 
-def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read rating files, failing at a malformed line."""
-    return parse_rating_lines(scan_text(spark, path)).strict.select(*RATING_COLUMNS)
+def scan_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Read rating files. A malformed line fails the query if ``strict``, and is skipped otherwise."""
+    return parse_rating_lines(scan_text(spark, path)).rows(strict)

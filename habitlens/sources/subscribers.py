@@ -57,6 +57,6 @@ def parse_subscriber_lines(lines: DataFrame) -> ParsedLines:
     )
 
 
-def scan_subscribers(spark: SparkSession, path: str) -> DataFrame:
-    """Read subscriber files, failing at a malformed line."""
-    return parse_subscriber_lines(scan_text(spark, path)).strict.drop("file_name", "line_no")
+def scan_subscribers(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Read subscriber files. A malformed line fails the query if ``strict``, and is skipped otherwise."""
+    return parse_subscriber_lines(scan_text(spark, path)).rows(strict)

@@ -13,11 +13,6 @@ from tests import brute_force
 from tests.helpers import read, write_tables
 
 
-def balanced_accuracy(rows):
-    cells = Counter((row.label, row.prediction) for row in rows)
-    return sum(cells[label, label] / (cells[label, 0] + cells[label, 1]) for label in (0, 1)) / 2
-
-
 def delivered_examples(spark, data_dir):
     lines = ingest.ingest_subscriber_files(spark, data_dir).where("status = 'valid'").collect()
     return {
@@ -46,7 +41,7 @@ def test_exported_rules_reproduce_counts_and_predictions(spark, tables, request)
     }
     leaves = {(row.leaf_id, paths[row.subscriber_id][-1]) for row in predictions}
     assert len(leaves) == len({leaf_id for leaf_id, _ in leaves}) == len({node_id for _, node_id in leaves})
-    assert balanced_accuracy(predictions) >= 0.75
+    assert brute_force.balanced_accuracy(predictions) >= 0.75
 
 
 def test_cutting_one_deep_tree_equals_fitting_each_depth(spark, small_dir):
@@ -95,7 +90,7 @@ def test_new_subscribers_are_scored_by_the_saved_tree(spark, medium_dir, tmp_pat
         place: (label, nodes[brute_force.path_through(nodes, features)[-1]].prediction)
         for place, (label, features) in delivered_examples(spark, medium_dir).items()
     }
-    assert balanced_accuracy(rows) >= 0.75
+    assert brute_force.balanced_accuracy(rows) >= 0.75
 
 
 def test_a_single_label_gives_one_leaf_and_no_areas(spark, tmp_path):

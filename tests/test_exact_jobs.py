@@ -1,16 +1,20 @@
 """Every job with an exact result against its SQL, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from tests.exact_jobs import EXACT_JOBS
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, plan_of, run_sql
 
 pytestmark = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 
 
 def check(spark, job, data_dir):
     expected = run_sql(data_dir, EXACT_JOBS[job])
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
+    result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(result.toArrow(), expected)
     return expected
 
 
