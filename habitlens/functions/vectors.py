@@ -1,4 +1,9 @@
-"""Arithmetic on array columns of equal length, in double precision, summed from left to right."""
+"""Arithmetic on named array columns of equal length, in double precision, summed from left to right.
+
+Spark interprets array lambdas element by element. With ``unrolled``, the sum is also written out for vectors
+of the usual length. That takes a few tenths of a second to plan and compile and then runs several times
+faster, so it pays wherever there is a row per rating.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,40 +12,37 @@ from pyspark.sql import functions as F
 USUAL_LENGTH = 50
 
 
-def _sum_of_terms(term: str, left: str, right: str) -> Column:
-    """Add ``term`` up over the paired elements ``{x}`` and ``{y}`` of two named columns.
-
-    Spark interprets array lambdas element by element. For vectors of the usual length the sum is
-    written out instead, which compiles and is several times faster.
-    """
+def _sum_of_terms(term: str, left: str, right: str, unrolled: bool) -> Column:
+    """Add ``term`` up over the paired elements ``{x}`` and ``{y}`` of two columns."""
     left, right = f"`{left}`", f"`{right}`"
+    terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='double(x)', y='double(y)')})"
+    looped = f"aggregate({terms}, 0d, (total, term) -> total + term)"
+    if not unrolled:
+        return F.expr(looped)
     written_out = " + ".join(
         term.format(x=f"double(get({left}, {i}))", y=f"double(get({right}, {i}))") for i in range(USUAL_LENGTH)
     )
-    terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='double(x)', y='double(y)')})"
-    return F.expr(
-        f"if(size({left}) = {USUAL_LENGTH}, {written_out}, aggregate({terms}, 0d, (total, t) -> total + t))"
-    )
+    return F.expr(f"if(size({left}) = {USUAL_LENGTH}, {written_out}, {looped})")
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two named columns."""
-    return _sum_of_terms("{x} * {y}", left, right)
+def dot(left: str, right: str, unrolled: bool = False) -> Column:
+    """The dot product."""
+    return _sum_of_terms("{x} * {y}", left, right, unrolled)
 
 
 def norm(vector: str) -> Column:
-    """The Euclidean length of a named column."""
+    """The Euclidean length."""
     return F.sqrt(dot(vector, vector))
 
 
 def cosine(left: str, right: str) -> Column:
-    """The cosine of the angle between two named columns; null if either is all zero."""
+    """The cosine of the angle between two vectors; null if either is all zero."""
     return F.try_divide(dot(left, right), norm(left) * norm(right))
 
 
-def squared_distance(left: str, right: str) -> Column:
-    """The sum of squared differences of two named columns, with no square root."""
-    return _sum_of_terms("({x} - {y}) * ({x} - {y})", left, right)
+def squared_distance(left: str, right: str, unrolled: bool = False) -> Column:
+    """The sum of squared differences, with no square root."""
+    return _sum_of_terms("pow({x} - {y}, 2)", left, right, unrolled)
 
 
 def has_direction(vector: str) -> Column:

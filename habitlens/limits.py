@@ -26,8 +26,11 @@ BROADCAST_ROWS = Limit("spark.habitlens.broadcastRows", 1_000_000)
 # Vectors that may be held as one matrix, in a task or a broadcast; 40 MB at the default and length 50.
 MATRIX_ROWS = Limit("spark.habitlens.matrixRows", 100_000)
 
-# Distinct user and movie pairs that one training task works on.
-CELLS_PER_TASK = Limit("spark.habitlens.cellsPerTask", 2_000_000)
+# Rows for a task that works on its whole partition at once, as training and basket cutting do.
+MAX_TASK_ROWS = Limit("spark.habitlens.maxTaskRows", 2_000_000)
+
+# Rows below which one more such task costs more than it saves.
+MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)
 
 # Items, over all baskets, up to which FP-growth is used. Its trees cannot spill, nor outgrow their input.
 FP_GROWTH_ITEMS = Limit("spark.habitlens.fpGrowthItems", 50_000_000)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.vectors import dot
+from habitlens.operators.factorization import observations_of
 from habitlens.operators.least_squares import ridge_by_key
 from habitlens.operators.recommend import FactorModel, recommend
 from habitlens.runtime import checkpointed
@@ -29,12 +30,9 @@ def nudge_vectors(vectors: DataFrame, cells: DataFrame, fixed: DataFrame, inerti
         .join(vectors, side, "left")
         .select(side, F.coalesce("features", average).alias("origin"))
     )
-    residuals = (
-        cells.join(origins, side)
-        .join(fixed, other)
-        .select(side, "features", "n_ratings", F.col("mean_rating") - dot("origin", "features"))
-    )
-    steps = ridge_by_key(residuals, reg=0.0, damping=inertia).withColumnRenamed("key", side)
+    residual = F.col("mean_rating") - dot("origin", "features", unrolled=True)
+    residuals = observations_of(cells.join(origins, side).join(fixed, other), side, residual)
+    steps = ridge_by_key(residuals, fixed, reg=0.0, damping=inertia).withColumnRenamed("key", side)
     moved = F.zip_with("origin", "features", lambda origin, step: origin + step)
     return steps.join(origins, side).select(side, moved.alias("features"))
 
@@ -50,6 +48,7 @@ def outdated_users(model: FactorModel, moved: FactorModel, lists: DataFrame, k:
         .groupBy("user_id")
         .agg(F.count_if(F.isnull("moved")).alias("n_unmoved"), F.min("score").alias("last_score"))
         .where(F.col("n_unmoved") == k)
+        .join(moved.users, "user_id", "left_anti")
     )
     unmoved_users = model.user_vectors.join(moved.users, "user_id", "left_anti")
     challengers = recommend(FactorModel(unmoved_users, moved.movies), 1)

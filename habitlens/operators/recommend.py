@@ -54,7 +54,7 @@ def predict_ratings(pairs: DataFrame, model: FactorModel, has_repeats: bool = Fa
     users = model.user_vectors.toDF("user_id", "user_features")
     with_users = salted_join(pairs, users, "user_id") if has_repeats else pairs.join(users, "user_id")
     with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
-    return with_both.select(*pairs.columns, dot("user_features", "movie_features").alias("prediction"))
+    return with_both.select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
 
 
 def predict_where_known(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -62,7 +62,7 @@ def predict_where_known(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return (
         pairs.join(model.user_vectors.toDF("user_id", "user_features"), "user_id", "left")
         .join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", "left")
-        .select(*pairs.columns, dot("user_features", "movie_features").alias("prediction"))
+        .select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
     )
 
 
@@ -72,7 +72,7 @@ def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
         vectors.select("id", "features", norm("features")).toDF(f"{side}_id", f"{side}_features", f"{side}_norm")
         for side, vectors in model.sides.items()
     )
-    product = dot("user_features", "movie_features")
+    product = dot("user_features", "movie_features", unrolled=True)
     with_both = pairs.join(users, "user_id").join(movies, "movie_id")
     return with_both.select(
         *PAIR,
@@ -80,7 +80,7 @@ def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
         "user_norm",
         "movie_norm",
         F.try_divide(product, F.col("user_norm") * F.col("movie_norm")).alias("cosine"),
-        squared_distance("user_features", "movie_features").alias("sq_dist"),
+        squared_distance("user_features", "movie_features", unrolled=True).alias("sq_dist"),
     )
 
 

@@ -1,13 +1,14 @@
 """Ranking, running totals, sampling and joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, TRAIN_SHARE, is_training, uniform_draw
-from habitlens.runtime import checkpointed
+from habitlens.runtime import checkpointed, task_count
 
 Order = Sequence[Column | str]
 
@@ -61,13 +62,45 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts
     return ranged.join(carried, piece).withColumns(totals).drop("_range")
 
 
+def _is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Like ``Column.isin``, which makes several calls to the JVM for every value."""
+    return F.expr(f"{expression} IN ({', '.join(str(int(number)) for number in numbers) or 'NULL'})")
+
+
+class Counted(NamedTuple):
+    """Rows and their number."""
+
+    rows: DataFrame
+    n_rows: int
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Counted, Counted]:
+    """The rows of ordinary keys, and those of keys with more than one task's even share of all rows.
+
+    There are fewer such keys than tasks, so they can be named in a filter. No keys means a single group.
+    """
+    n_rows = rows.count()
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    everything, nothing = Counted(rows, n_rows), Counted(rows.limit(0), 0)
+    if n_tasks == 1:
+        return everything, nothing
+    if not keys:
+        return nothing, everything
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = dict(rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > n_rows / n_tasks).collect())
+    if not sizes:
+        return everything, nothing
+    is_hot, n_hot = _is_among(fingerprint, sizes), sum(sizes.values())
+    return Counted(rows.where(~is_hot), n_rows - n_hot), Counted(rows.where(is_hot), n_hot)
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """An inner join on a whole-number key that deals the rows of the busiest keys out to many tasks.
 
     For joins that must keep every fact row; where rows can be aggregated first, that is cheaper.
     """
     busiest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(_SALTED_KEYS).collect()
-    is_busy = F.expr(f"`{key}` IN ({', '.join(str(int(row[key])) for row in busiest) or 'NULL'})")
+    is_busy = _is_among(f"`{key}`", (row[key] for row in busiest))
     n_salts = 4 * facts.sparkSession.sparkContext.defaultParallelism
     # The partition id parts identical rows. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(n_salts))

@@ -1,16 +1,17 @@
 """Cutting event logs into baskets that span less than a time limit from their first event.
 
-Each basket's start depends on the one before, so neither a window nor ``session_window`` gives them, and
-walking a key's events in one task fails on a huge key. Instead:
-
-1. Events are sorted by key and time into ranges of even size, so a hot key spans many ranges.
-2. Each range works out, for the keys at its two ends, how it would end for each way it could be entered.
-3. Those small tables are chained along each key, which tells every range the basket it inherits.
-4. Each range numbers its own events.
+Each basket's start depends on the one before, so neither a window nor ``session_window`` gives them; a key's
+events have to be walked in order. Ordinary keys are hashed to tasks and walked there, in one shuffle. A key
+with more than a task's even share of the events is hot, and is walked by many tasks at once:
+
+1. Its events are sorted by time into ranges of even size.
+2. Each range works out how it would end for each way in which it could be entered.
+3. Those tables are chained along the key, which tells every range the open basket that it inherits.
+4. Each range walks its own events.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from habitlens.operators.arrays import gathered
-from habitlens.runtime import checkpointed
+from habitlens.operators.relational import split_hot_keys
+from habitlens.runtime import checkpointed, task_count
 
 BASKET_SECONDS = 6000
 
 _MICROSECONDS = 1_000_000
+_ROWS_PER_BATCH = 20_000
 
 # If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
 # opens counts[i] baskets of this key, the last one at exits[i].
 _CROSSINGS = "window_seconds int, _range int, entries array<bigint>, exits array<bigint>, counts array<bigint>"
 _INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint"
-_ASSIGNED = "window_seconds int, basket_no bigint, started_at timestamp_ntz"
+_BASKET = "window_seconds int, basket_no bigint, started_at timestamp_ntz"
 
 
 def assign_baskets(events: DataFrame, keys: Sequence[str] = (), seconds: int = BASKET_SECONDS) -> DataFrame:
@@ -40,55 +43,91 @@ def assign_baskets(events: DataFrame, keys: Sequence[str] = (), seconds: int = B
     An event joins the open basket if it is less than ``seconds`` after that basket's first event, and
     otherwise opens the next. Rows that are equal in all columns count once. No keys means one sequence.
     """
-    return assign_baskets_for_limits(events, keys, [seconds]).drop("window_seconds")
+    walked = _walk_all(events, keys, [seconds], lambda numbered: numbered, _extended(events, _BASKET))
+    return walked.drop("window_seconds")
+
+
+def time_baskets(events: DataFrame, keys: Sequence[str] = (), seconds: int = BASKET_SECONDS) -> DataFrame:
+    """The baskets of :func:`assign_baskets`, each with ``ended_at``, ``n_events`` and its sorted distinct ``items``."""
+    return time_baskets_for_limits(events, keys, [seconds]).drop("window_seconds")
+
+
+def time_baskets_for_limits(events: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> DataFrame:
+    """:func:`time_baskets` once per limit, named in ``window_seconds``, from a single sort."""
+    basket = [*keys, "window_seconds", "basket_no", "started_at"]
+
+    def collect(numbered: pa.Table) -> pa.Table:
+        totals = [("ts", "max"), ("ts", "count"), ("item", "distinct")]
+        grouped = numbered.group_by(basket, use_threads=False).aggregate(totals)
+        return grouped.rename_columns([*basket, "ended_at", "n_events", "items"])
+
+    def join_pieces(pieces: DataFrame) -> DataFrame:
+        return (
+            pieces.select("*", F.posexplode_outer("items").alias("place", "item"))
+            .groupBy(basket)
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("n_events"))).alias("n_events"),
+                F.collect_set("item").alias("items"),
+            )
+        )
+
+    contents = f"ended_at timestamp_ntz, n_events bigint, items array<{dict(events.dtypes)['item']}>"
+    schema = _extended(events.select(*keys), f"{_BASKET}, {contents}")
+    return _walk_all(events, keys, limits, collect, schema, join_pieces).withColumn("items", F.sort_array("items"))
+
 
+def _extended(rows: DataFrame, more_columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(more_columns)])
 
-def assign_baskets_for_limits(events: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> DataFrame:
-    """:func:`assign_baskets` once per limit, named in ``window_seconds``, from a single sort."""
+
+def _walk_all(
+    events: DataFrame,
+    keys: Sequence[str],
+    limits: Sequence[int],
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    join_pieces: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """Number the events and ``finish`` them in their task. ``join_pieces`` mends baskets that span ranges."""
     if min(limits) < 1:
         raise ValueError("A basket's time limit must be at least one second.")
-    # The other columns only spread a burst of equal times over several ranges.
-    others = [name for name in events.columns if name not in (*keys, "ts")]
-    ranged = checkpointed(
-        events.distinct()
-        .repartitionByRange(*keys, "ts", *others)
-        .sortWithinPartitions(*keys, "ts")
-        .withColumn("_range", F.spark_partition_id())
-    )
+    spark = events.sparkSession
+    walk = partial(_walk_task, keys=keys, limits=limits, finish=finish)
+    ordinary, hot = split_hot_keys(events, keys)
+    parts = []
+    if ordinary.n_rows or not hot.n_rows:
+        # Without keys, events are ordinary only if they are too few to need a second task.
+        hashed = ordinary.rows.repartition(task_count(spark, ordinary.n_rows), *keys)
+        parts.append(hashed.distinct().sortWithinPartitions(*keys, "ts").mapInArrow(walk, schema))
+    if hot.n_rows:
+        # Copies are merged first, and the other columns are range keys too, so that no burst stays in one range.
+        others = [name for name in events.columns if name not in (*keys, "ts")]
+        ranged = checkpointed(
+            hot.rows.distinct()
+            .repartitionByRange(task_count(spark, hot.n_rows), *keys, "ts", *others)
+            .sortWithinPartitions(*keys, "ts")
+            .withColumn("_range", F.spark_partition_id())
+        )
+        inherited = spark.sparkContext.broadcast(_inherited_baskets(ranged, keys, limits))
+        parts.append(join_pieces(ranged.mapInArrow(partial(walk, inherited=inherited), schema)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _inherited_baskets(ranged: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> dict:
+    """The start and number of the basket that is open as a range begins: at most one per limit and range."""
     crossings = ranged.select(*keys, "ts", "_range").mapInArrow(
-        partial(_edge_crossings, keys=keys, limits=limits), _extended(events.select(*keys), _CROSSINGS)
+        partial(_edge_crossings, keys=keys, limits=limits), _extended(ranged.select(*keys), _CROSSINGS)
     )
     chained = (
         crossings.repartition(*keys, "window_seconds")
         .sortWithinPartitions(*keys, "window_seconds", "_range")
         .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
     )
-    # At most one record per range and limit, whatever the number of events or keys.
-    inherited = {(limit, place): (started, number) for limit, place, started, number in chained.collect()}
-    shared = events.sparkSession.sparkContext.broadcast(inherited)
-    number = partial(_number_range, keys=keys, limits=limits, inherited=shared)
-    return ranged.mapInArrow(number, _extended(events, _ASSIGNED))
-
-
-def collect_baskets(assigned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per basket: its number, first and last time, ``n_events`` and sorted distinct ``items``."""
-    return assigned.groupBy(*keys, "basket_no", "started_at").agg(
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("n_events"),
-        F.sort_array(F.collect_set("item")).alias("items"),
-    )
-
+    return {(limit, place): (started, basket_no) for limit, place, started, basket_no in chained.collect()}
 
-def time_baskets(events: DataFrame, keys: Sequence[str] = (), seconds: int = BASKET_SECONDS) -> DataFrame:
-    """The baskets of events with ``ts`` and ``item``."""
-    return collect_baskets(assign_baskets(events, keys, seconds), keys)
 
-
-def _extended(rows: DataFrame, more_columns: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(more_columns)])
-
-
-def _times(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _times(rows: pa.Table) -> np.ndarray:
     return rows["ts"].cast(pa.int64()).to_numpy()
 
 
@@ -101,8 +140,48 @@ def _key_changes(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return changes
 
 
-def _crossings(times: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries, exits and counts for one key's ascending distinct times in a range."""
+def _walk_task(
+    batches: Iterable[pa.RecordBatch],
+    keys: Sequence[str],
+    limits: Sequence[int],
+    finish: Callable[[pa.Table], pa.Table],
+    inherited: Broadcast | None = None,
+) -> Iterator[pa.RecordBatch]:
+    for rows in gathered(batches):
+        open_baskets = {}
+        if inherited is not None:
+            open_baskets = {limit: inherited.value.get((limit, rows["_range"][0].as_py())) for limit in limits}
+            rows = rows.drop_columns("_range")
+        times, key_changes = _times(rows), _key_changes(rows, keys)
+        for limit in limits:
+            starts, numbers = _walk(times, key_changes, limit * _MICROSECONDS, open_baskets.get(limit))
+            numbered = (
+                rows.append_column("window_seconds", pa.array(np.full(len(times), limit, np.int32)))
+                .append_column("basket_no", pa.array(numbers))
+                .append_column("started_at", pa.array(starts, pa.timestamp("us")))
+            )
+            yield from finish(numbered).to_batches(_ROWS_PER_BATCH)
+
+
+def _walk(
+    times: np.ndarray, key_changes: np.ndarray, limit: int, open_basket: tuple[int, int] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The basket start and number of each event. The open basket's start acts as an event before the first."""
+    started, basket_no = open_basket or (times[0], 1)
+    times, new_key = np.append(started, times), np.append([True, False], key_changes)
+    # On this clock a change of key is a pause of one full limit, so all keys are walked in one go.
+    clock = np.cumsum(np.where(new_key, limit, np.minimum(np.diff(times, prepend=started), limit)))
+    following = np.searchsorted(clock, clock + limit).tolist()
+    opens, row = np.zeros(len(times), bool), 0
+    while row < len(following):
+        opens[row], row = True, following[row]
+    serial = np.cumsum(opens)
+    before_key = np.append(1 - basket_no, serial[new_key][1:] - 1)
+    return times[opens][serial - 1][1:], (serial - before_key[np.cumsum(new_key) - 1])[1:]
+
+
+def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
+    """Entries, exits and counts for one key's ascending distinct times in a range, by pointer doubling."""
     following = np.searchsorted(times, times + limit)
     hops = (following < len(times)).astype(np.int64)
     last = np.where(hops, following, np.arange(len(times)))
@@ -111,23 +190,23 @@ def _crossings(times: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, n
     # An inherited basket began no later than the first time here, which bounds where the next can begin.
     last, hops = last[: following[0] + 1], hops[: following[0] + 1]
     distinct = np.flatnonzero(np.append((np.diff(last) != 0) | (np.diff(hops) != 0), True))
-    return times[distinct], times[last[distinct]], hops[distinct] + 1
+    return {"entries": times[distinct], "exits": times[last[distinct]], "counts": hops[distinct] + 1}
 
 
 def _edge_crossings(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
+    """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
     for rows in gathered(batches):
         bounds = [0, *(np.flatnonzero(_key_changes(rows, keys)) + 1), rows.num_rows]
         for start, stop in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}:
             times, first = np.unique(_times(rows[start:stop])), rows[start : start + 1]
             for limit in limits:
-                entries, exits, counts = _crossings(times, limit * _MICROSECONDS)
                 record = {
                     **{key: first[key] for key in keys},
                     "window_seconds": pa.array([limit], pa.int32()),
                     "_range": first["_range"],
-                    **{"entries": [entries], "exits": [exits], "counts": [counts]},
+                    **{name: [values] for name, values in _crossings(times, limit * _MICROSECONDS).items()},
                 }
                 yield from pa.table(record).to_batches()
 
@@ -151,40 +230,3 @@ def _chain_ranges(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
             starts, numbers = zip(*open_baskets)
             ranges = batch.select(["window_seconds", "_range"]).take(inheritors)
             yield ranges.append_column("started", pa.array(starts)).append_column("basket_no", pa.array(numbers))
-
-
-def _walk(times: np.ndarray, new_key: np.ndarray, limit: int, started: int, basket_no: int) -> tuple:
-    """The basket start and number of each event, given the basket that is open before the first."""
-    times, new_key = np.append(started, times), np.append(True, new_key)
-    # On this clock a change of key is a pause of one full limit, so all keys are walked in one go.
-    clock = np.cumsum(np.where(new_key, limit, np.minimum(np.diff(times, prepend=started), limit)))
-    following = np.searchsorted(clock, clock + limit).tolist()
-    opens, row = np.zeros(len(times), bool), 0
-    while row < len(times):
-        opens[row], row = True, following[row]
-    serial = np.cumsum(opens)
-    before_key = np.append(1 - basket_no, serial[new_key][1:] - 1)
-    return times[opens][serial - 1][1:], (serial - before_key[np.cumsum(new_key) - 1])[1:]
-
-
-def _number_range(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], inherited: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    last_row, open_baskets = None, {}
-    for batch in filter(len, batches):
-        if last_row is None:
-            last_row, place = batch[:1], batch["_range"][0].as_py()
-            open_baskets = {limit: inherited.value.get((limit, place)) for limit in limits}
-        times = _times(batch)
-        new_key = _key_changes(pa.Table.from_batches([last_row, batch]), keys)
-        new_key[0] |= None in open_baskets.values()
-        for limit in limits:
-            starts, numbers = _walk(times, new_key, limit * _MICROSECONDS, *(open_baskets[limit] or (0, 0)))
-            open_baskets[limit] = starts[-1], numbers[-1]
-            yield (
-                batch.drop_columns(["_range"])
-                .append_column("window_seconds", pa.array(np.full(len(times), limit, np.int32)))
-                .append_column("basket_no", pa.array(numbers))
-                .append_column("started_at", pa.array(starts, pa.timestamp("us")))
-            )
-        last_row = batch[-1:]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
 from habitlens.operators.metrics import confusion_counts, with_rates
-from habitlens.runtime import small_table
+from habitlens.runtime import cached, small_table
 
 Tree = DecisionTreeClassificationModel
 
@@ -27,12 +27,6 @@ _PRINTED_NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: \S+)$"
 
 def fit_tree(examples: DataFrame, n_features: int, max_depth: int = 5, impurity: str = "entropy") -> Tree:
     """Fit a tree by "entropy" or "gini". Without examples it is a single leaf that predicts 0."""
-    if examples.isEmpty():
-        schema = "label double, features array<double>"
-        examples = small_table(examples.sparkSession, [(0.0, [0.0] * n_features)], schema)
-    prepared = examples.select(
-        F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("vector")
-    )
     learner = DecisionTreeClassifier(
         featuresCol="vector",
         leafCol="leaf_id",
@@ -42,7 +36,13 @@ def fit_tree(examples: DataFrame, n_features: int, max_depth: int = 5, impurity:
         impurity=impurity,
         seed=SEED,
     )
-    return learner.fit(prepared)
+    columns = F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("vector")
+    # The learner reads its input three times before it caches a binned copy.
+    with cached(examples.select(*columns)) as prepared:
+        if prepared.count():
+            return learner.fit(prepared)
+    stand_in = small_table(examples.sparkSession, [(0.0, [0.0] * n_features)], "label double, features array<double>")
+    return learner.fit(stand_in.select(*columns))
 
 
 def predict(tree: Tree, examples: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from habitlens.limits import MATRIX_ROWS
 from habitlens.operators.arrays import by_id, from_lists, from_matrix, gathered, to_lists, to_matrix, unit_rows
 from habitlens.operators.dot_order import best_pairs, count_ahead, paired_dot, whole_orders
 from habitlens.operators.relational import top_per_group
+from habitlens.runtime import collect_if_small
 
 # Answers a table of queries from the ascending ids and the vectors of a block of items.
 Search = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[dict]]
@@ -38,10 +39,10 @@ class VectorSearch:
         spark = items.sparkSession
         self._items = items.toDF("item_id", "features")
         self._block_size = MATRIX_ROWS.of(spark)
-        head = self._items.limit(self._block_size + 1).toArrow()
-        self._is_whole = head.num_rows <= self._block_size
+        matrix = collect_if_small(self._items)
+        self._is_whole = matrix is not None
         self._n_blocks = 1 if self._is_whole else math.ceil(self._items.count() / self._block_size)
-        self._shared = spark.sparkContext.broadcast(by_id(head, "item_id")) if self._is_whole else None
+        self._shared = spark.sparkContext.broadcast(by_id(matrix, "item_id")) if self._is_whole else None
 
     def best_items(self, queries: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
         """``query_id, rank, item_id, score``: the ``k`` items with the highest dot product for each query.
@@ -119,7 +120,7 @@ class VectorSearch:
         targets = (
             pairs.join(queries, "query_id")
             .join(self._items.withColumnRenamed("features", "item"), "item_id")
-            .select("query_id", "item_id", dot("features", "item").alias("score"))
+            .select("query_id", "item_id", dot("features", "item", unrolled=True).alias("score"))
             .withColumn("portion", F.floor(place / self._block_size))
             .groupBy("query_id", "portion")
             .agg(F.collect_list(F.struct("item_id", "score")).alias("pairs"))

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.text import spaced
 from habitlens.functions.timestamps import elapsed_seconds
-from habitlens.operators.time_baskets import (
-    BASKET_SECONDS,
-    assign_baskets,
-    assign_baskets_for_limits,
-    time_baskets,
-)
+from habitlens.operators.time_baskets import BASKET_SECONDS, assign_baskets, time_baskets, time_baskets_for_limits
 from habitlens.plans.ingest import ingest_log_files
 from habitlens.plans.steps import picked_items
 from habitlens.sources.outputs import Outputs
@@ -44,17 +39,13 @@ def basket_window_sweep(
     spark: SparkSession, data_dir: str, *, limits: tuple[int, ...] = (600, 1800, 6000, 21600, 86400)
 ) -> DataFrame:
     """Show how the number and size of baskets change with the time limit, in seconds."""
-    assigned = assign_baskets_for_limits(_events(spark, data_dir).drop("event_id"), ["account_id"], limits)
-    return (
-        assigned.groupBy("window_seconds", "account_id", "basket_no")
-        .agg(F.count_distinct("item").alias("size"))
-        .groupBy("window_seconds")
-        .agg(
-            F.count("*").alias("n_baskets"),
-            F.count_if(F.col("size") > 1).alias("n_multi"),
-            F.avg("size").alias("mean_size"),
-            F.max("size").alias("max_size"),
-        )
+    baskets = time_baskets_for_limits(_events(spark, data_dir).drop("event_id"), ["account_id"], limits)
+    size = F.size("items").cast("bigint")
+    return baskets.groupBy("window_seconds").agg(
+        F.count("*").alias("n_baskets"),
+        F.count_if(size > 1).alias("n_multi"),
+        F.avg(size).alias("mean_size"),
+        F.max(size).alias("max_size"),
     )
 
 

@@ -13,8 +13,8 @@ from habitlens.operators.churn_features import IMPURITIES, N_FEATURES, best_spli
 from habitlens.operators.metrics import CONFUSION, classification_metrics, roc_auc_fraction
 from habitlens.operators.relational import stack
 from habitlens.operators.trees import Tree, depth_sweep, fit_tree, predict, tree_nodes
-from habitlens.plans.steps import save_tree
-from habitlens.runtime import concurrently
+from habitlens.plans.steps import delivered_lines, save_tree
+from habitlens.runtime import concurrently, spread
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.subscribers import USAGE_COLUMNS, parse_subscriber_lines
 from habitlens.sources.tables import read_table
@@ -39,7 +39,7 @@ def churn_tree_nodes(
     spark: SparkSession, data_dir: str, *, max_depth: int = 5, impurity: str = "entropy"
 ) -> DataFrame:
     """Fit the churn tree and list its rules, with the subscribers that reach each node."""
-    examples = churn_feature_vectors(spark, data_dir)
+    examples = _examples(spark, data_dir)
     return tree_nodes(fit_tree(examples, N_FEATURES, max_depth, impurity), examples)
 
 
@@ -47,14 +47,14 @@ def churn_tree_predictions(
     spark: SparkSession, data_dir: str, *, max_depth: int = 5, impurity: str = "entropy"
 ) -> DataFrame:
     """Fit the churn tree and give every subscriber its leaf and a hard 0/1 prediction."""
-    examples = churn_feature_vectors(spark, data_dir)
+    examples = _examples(spark, data_dir)
     return predict(fit_tree(examples, N_FEATURES, max_depth, impurity), examples).drop("features")
 
 
 def churn_depth_sweep(spark: SparkSession, data_dir: str, *, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
     """Compare tree depths under entropy and Gini impurity by the ROC area on the training rows."""
     everyone = F.lit(True)
-    sweep = partial(depth_sweep, churn_feature_vectors(spark, data_dir), N_FEATURES, depths)
+    sweep = partial(depth_sweep, _examples(spark, data_dir), N_FEATURES, depths)
     sweeps = concurrently(spark, *(partial(sweep, impurity, everyone, everyone) for impurity in IMPURITIES))
     return stack("impurity", dict(zip(IMPURITIES, sweeps))).select(
         "impurity", "max_depth", "n_examples", "n_positive", *CONFUSION, "roc_auc"
@@ -72,7 +72,7 @@ def churn_holdout_sweep(
 ) -> DataFrame:
     """Find the depth that generalises: fit on a share of the subscribers and judge on the others."""
     trains = is_training("subscriber_id", share=train_share, seed=seed)
-    sweep = depth_sweep(churn_feature_vectors(spark, data_dir), N_FEATURES, depths, impurity, trains, ~trains)
+    sweep = depth_sweep(_examples(spark, data_dir), N_FEATURES, depths, impurity, trains, ~trains)
     return sweep.select(
         "max_depth", "n_train", F.col("n_examples").alias("n_test"), "n_positive", *CONFUSION, "roc_auc", "pr_auc"
     )
@@ -92,8 +92,7 @@ def churn_model_from_files(
     ``tree_nodes``, and ``metrics``.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = parse_subscriber_lines(read_table(spark, data_dir, "subscriber_lines"))
-    examples = churn_examples(outputs.load("delivered_subscribers", parsed))
+    examples = churn_examples(_load_subscriber_files(data_dir, outputs))
     tree = fit_tree(examples, N_FEATURES, max_depth, impurity)
     metrics = classification_metrics(predict(tree, examples)).select(
         "n_examples", "n_positive", *CONFUSION, "accuracy", "roc_auc", "pr_auc"
@@ -117,17 +116,16 @@ def score_new_subscribers(
 ) -> DataFrame:
     """Fit the churn tree to the stored subscribers, save it, and score delivered files with the saved copy.
 
-    Writes the model ``churn_tree``, ``predictions`` and ``rejected_lines``.
+    Writes the model ``churn_tree``, ``delivered_subscribers``, ``rejected_lines`` and ``predictions``.
     """
     outputs = Outputs(spark, output_dir)
-    fitted = fit_tree(churn_feature_vectors(spark, data_dir), N_FEATURES, max_depth, impurity)
-    tree = Tree.load(save_tree(fitted, outputs))
-    parsed = parse_subscriber_lines(read_table(spark, data_dir, "subscriber_lines"))
-    scored = predict(tree, churn_examples(parsed.valid, "file_name", "line_no", "subscriber_id"))
-    predictions, _ = outputs.write_all(
-        predictions=scored.drop("features", "leaf_id"), rejected_lines=parsed.rejected
+    saved_at, delivered = concurrently(
+        spark,
+        lambda: save_tree(fit_tree(_examples(spark, data_dir), N_FEATURES, max_depth, impurity), outputs),
+        lambda: _load_subscriber_files(data_dir, outputs),
     )
-    return predictions
+    scored = predict(Tree.load(saved_at), churn_examples(delivered, "file_name", "line_no", "subscriber_id"))
+    return outputs.write("predictions", scored.drop("features", "leaf_id"))
 
 
 def churn_score_metrics(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
@@ -147,14 +145,27 @@ def churn_district_report(spark: SparkSession, data_dir: str, *, threshold: floa
 
 def churn_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each feature's best single threshold and its gain, under entropy and Gini impurity."""
-    return best_splits(churn_feature_vectors(spark, data_dir))
+    return best_splits(_examples(spark, data_dir))
 
 
 def approx_churn_feature_bins(
     spark: SparkSession, data_dir: str, *, bins: int = 32, rank_error: float = 0.001
 ) -> DataFrame:
     """Cut each usage number into near-equal bins, as candidate thresholds for churn rules."""
-    return quantile_cuts(read_table(spark, data_dir, "subscribers"), USAGE_COLUMNS, bins, rank_error)
+    return quantile_cuts(_subscribers(spark, data_dir), USAGE_COLUMNS, bins, rank_error)
+
+
+def _load_subscriber_files(data_dir: str, outputs: Outputs) -> DataFrame:
+    parsed = parse_subscriber_lines(delivered_lines(outputs.spark, data_dir, "subscriber_lines"))
+    return outputs.load("delivered_subscribers", parsed)
+
+
+def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "subscribers"), "subscriber_id")
+
+
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_examples(_subscribers(spark, data_dir), "subscriber_id")
 
 
 def _baseline_predictions(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from habitlens.operators import metrics
 from habitlens.operators.ratings import PAIR, mean_over_cells, rated_pairs
 from habitlens.operators.recommend import catalog_hits, recommend
-from habitlens.plans.steps import for_ranking, genres_of_movies, stored_model, titled
+from habitlens.plans.steps import on_all_cores, genres_of_movies, stored_model, titled
 from habitlens.runtime import small_table
 from habitlens.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def rating_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_precision(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Walk down every rating user's recommendations, with hits so far and the precision at each rank."""
-    lists = recommend(for_ranking(stored_model(spark, data_dir)), k)
+    lists = recommend(on_all_cores(stored_model(spark, data_dir)), k)
     walked = metrics.running_precision(lists, read_table(spark, data_dir, "ratings"))
     return walked.select("user_id", "rank", "movie_id", "hit", "hits", "precision_at_rank")
 
@@ -53,7 +53,7 @@ def running_precision(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
 def average_precision_per_user(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rate every user's recommendations by average precision; a user with nothing relevant gets 1.0."""
     model = stored_model(spark, data_dir)
-    lists = recommend(for_ranking(model), k)
+    lists = recommend(on_all_cores(model), k)
     hits = metrics.list_hits(model.users, lists, read_table(spark, data_dir, "ratings"))
     return hits.select(
         "user_id", "n_relevant", F.size("hit_ranks").alias("n_hits"), metrics.average_precision(k).alias("ap")
@@ -62,19 +62,19 @@ def average_precision_per_user(spark: SparkSession, data_dir: str, *, k: int = 1
 
 def map_at_k(spark: SparkSession, data_dir: str, *, ks: tuple[int, ...] = (10, 2000)) -> DataFrame:
     """Give the mean average precision at several cuts, from one ranking. Users without ratings add 0."""
-    hits = catalog_hits(for_ranking(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings"))
+    hits = catalog_hits(on_all_cores(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings"))
     return metrics.mean_average_precision_at(hits, ks)
 
 
 def mean_average_precision_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean average precision of the uncut rankings, over the users who have ratings."""
-    hits = catalog_hits(for_ranking(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings"))
+    hits = catalog_hits(on_all_cores(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings"))
     return metrics.mean_average_precision(hits)
 
 
 def approx_mean_average_precision(spark: SparkSession, data_dir: str, *, error: float = 0.002) -> DataFrame:
     """Estimate the uncut mean average precision to an absolute error, ranking only a sample of users."""
-    model, ratings = for_ranking(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings")
+    model, ratings = on_all_cores(stored_model(spark, data_dir)), read_table(spark, data_dir, "ratings")
     estimate = metrics.estimate_mean_average_precision(model, ratings, error)
     return small_table(spark, [estimate], "n_users bigint, approx_mean_ap double")
 
@@ -82,7 +82,7 @@ def approx_mean_average_precision(spark: SparkSession, data_dir: str, *, error:
 def recommendation_exposure(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Compare how often each movie is recommended with how often it is rated."""
     model = stored_model(spark, data_dir)
-    listed = recommend(for_ranking(model), k).select(*PAIR, F.lit(True).alias("listed"))
+    listed = recommend(on_all_cores(model), k).select(*PAIR, F.lit(True).alias("listed"))
     rated = rated_pairs(read_table(spark, data_dir, "ratings")).withColumn("rated", F.lit(True))
     counts = (
         listed.join(rated, PAIR, "full")

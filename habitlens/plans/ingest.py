@@ -51,13 +51,12 @@ def ingest_subscriber_files(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes ``delivered_subscribers`` and ``rejected_lines``.
     """
-    lines = read_table(spark, data_dir, "subscriber_lines")
-    parsed = parse_subscriber_lines(lines)
+    parsed = parse_subscriber_lines(delivered_lines(spark, data_dir, "subscriber_lines"))
     valid, rejected = Outputs(spark, output_dir).write_all(
         delivered_subscribers=parsed.valid, rejected_lines=parsed.rejected
     )
-    headers = lines.where(F.col("line_no") == 1).withColumn("status", F.lit("header"))
-    others = rejected.withColumn("status", F.lit("rejected")).unionByName(headers)
+    headers = read_table(spark, data_dir, "subscriber_lines").where(F.col("line_no") == 1)
+    others = stack("status", {"rejected": rejected, "header": headers})
     verdicts = valid.withColumn("status", F.lit("valid")).unionByName(others, allowMissingColumns=True)
     numbers = F.when(F.col("status") == "valid", F.array(*USAGE_COLUMNS)).alias("numbers")
     return verdicts.select(

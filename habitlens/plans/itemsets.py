@@ -10,6 +10,7 @@ from habitlens.operators.itemsets import baskets_from_lines, baskets_to_sample,
 from habitlens.operators.relational import sample_by_key
 from habitlens.operators.time_baskets import BASKET_SECONDS
 from habitlens.plans.baskets import TRANSACTIONS, log_files_to_basket_files
+from habitlens.plans.steps import delivered_lines
 from habitlens.sources.folders import exists
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
@@ -112,7 +113,7 @@ def order_brand_itemsets(spark: SparkSession, data_dir: str, *, min_support: flo
 
 
 def _delivered_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_basket_lines(read_table(spark, data_dir, "basket_lines"))
+    return parse_basket_lines(delivered_lines(spark, data_dir, "basket_lines"))
 
 
 def _described(text: str = "itemset", size: str = "n_items") -> list[Column]:

@@ -18,7 +18,7 @@ from habitlens.operators.recommend import (
     vector_of,
 )
 from habitlens.operators.similarity import approximate_neighbours, nearest_neighbours, similar_to
-from habitlens.plans.steps import for_ranking, stored_model, stored_vectors, titled
+from habitlens.plans.steps import on_all_cores, stored_model, stored_vectors, titled
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def recommend_all_users(
 
     Writes ``recommendations``.
     """
-    lists = recommend(for_ranking(stored_model(spark, data_dir)), k)
+    lists = recommend(on_all_cores(stored_model(spark, data_dir)), k)
     return Outputs(spark, output_dir).write("recommendations", lists)
 
 
@@ -80,24 +80,24 @@ def approx_recommend_all_users(
     spark: SparkSession, data_dir: str, *, k: int = 10, recall: float = 0.97
 ) -> DataFrame:
     """Give every user near-best movies from a shortlist, trading a little recall for much less scoring."""
-    return recommend_from_shortlist(for_ranking(stored_model(spark, data_dir)), k, recall)
+    return recommend_from_shortlist(on_all_cores(stored_model(spark, data_dir)), k, recall)
 
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """List every user's best movies among those that they have no rating row for."""
-    model = for_ranking(stored_model(spark, data_dir))
+    model = on_all_cores(stored_model(spark, data_dir))
     return recommend(model, k, seen=read_table(spark, data_dir, "ratings"))
 
 
 def rank_catalog_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user the whole catalog in order of preference."""
-    return rank_catalog(for_ranking(stored_model(spark, data_dir)))
+    return rank_catalog(on_all_cores(stored_model(spark, data_dir)))
 
 
 def history_vs_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Set every user's best-rated titles beside their recommended titles."""
     rated = best_rated(read_table(spark, data_dir, "ratings"), k).withColumnRenamed("rating", "score")
-    recommended = recommend(for_ranking(stored_model(spark, data_dir)), k)
+    recommended = recommend(on_all_cores(stored_model(spark, data_dir)), k)
     both = rated.withColumn("kind", F.lit("rated")).unionByName(
         recommended.withColumn("kind", F.lit("recommended"))
     )
@@ -106,7 +106,7 @@ def history_vs_recommendations(spark: SparkSession, data_dir: str, *, k: int = 1
 
 def top_users_per_movie(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Find the users predicted to like each movie most, as the audience for a promotion."""
-    return best_audiences(for_ranking(stored_model(spark, data_dir)), k)
+    return best_audiences(on_all_cores(stored_model(spark, data_dir)), k)
 
 
 def similar_to_one_movie(

@@ -34,6 +34,7 @@ from habitlens.plans.steps import (
     described_movies,
     existing_centres,
     fit_and_save,
+    on_all_cores,
     genres_of_movies,
     load_rating_files,
     stored_model,
@@ -102,7 +103,7 @@ def cluster_count_sweep(
     seed: int = SEED,
 ) -> DataFrame:
     """Compare numbers of segments for the stored user and movie vectors by their held-out cost."""
-    return _sweep(spark, stored_model(spark, data_dir).sides, ks, iterations, starts, seed)
+    return _sweep(spark, on_all_cores(stored_model(spark, data_dir)).sides, ks, iterations, starts, seed)
 
 
 def iterate_user_centres(spark: SparkSession, data_dir: str, *, k: int = 5, iterations: int = 10) -> DataFrame:

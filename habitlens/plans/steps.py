@@ -28,8 +28,8 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     )
 
 
-def for_ranking(model: FactorModel) -> FactorModel:
-    """The same model with its users on all cores: ranking a user costs far more than reading one."""
+def on_all_cores(model: FactorModel) -> FactorModel:
+    """The same model with its users on all cores: ranking or clustering one costs far more than reading it."""
     return FactorModel(spread(model.users, "user_id"), model.movies)
 
 

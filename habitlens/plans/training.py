@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, TRAIN_SHARE
-from habitlens.operators.factorization import fit_side
+from habitlens.operators.factorization import observations_of
+from habitlens.operators.least_squares import ridge_by_key
 from habitlens.operators.metrics import average_precision, error_aggregates, scored_cells
 from habitlens.operators.ratings import PAIR, rating_cells, with_stars
 from habitlens.operators.recommend import catalog_hits, predict_ratings, recommend
 from habitlens.operators.relational import stack, train_test_split
 from habitlens.operators.similarity import nearest_neighbours
-from habitlens.plans.steps import fit_and_save, for_ranking, load_rating_files, stored_model, titled
+from habitlens.plans.steps import fit_and_save, on_all_cores, load_rating_files, stored_model, titled
 from habitlens.runtime import concurrently, small_table, spread
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
@@ -76,7 +77,8 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, *, reg: float = 0.01)
     model = stored_model(spark, data_dir)
     ratings = with_stars(read_table(spark, data_dir, "ratings"))
     cells = rating_cells(ratings).join(model.users, "user_id", "left_anti")
-    return fit_side(cells, "user_id", model.movies, reg).select("user_id", "n_ratings", "features")
+    solved = ridge_by_key(observations_of(cells, "user_id"), model.movies, reg)
+    return solved.select(F.col("key").alias("user_id"), F.col("weight").alias("n_ratings"), "features")
 
 
 def recommend_from_rating_files(
@@ -97,7 +99,7 @@ def recommend_from_rating_files(
     outputs = Outputs(spark, output_dir)
     ratings = load_rating_files(data_dir, outputs)
     model = fit_and_save(ratings, outputs, rank=rank, iterations=iterations, reg=reg, seed=seed).model
-    lists = titled(recommend(for_ranking(model), k), data_dir)
+    lists = titled(recommend(on_all_cores(model), k), data_dir)
     return outputs.write("recommendations", lists.select("user_id", "rank", "movie_id", "title", "score"))
 
 
@@ -150,7 +152,7 @@ def evaluate_recommender_from_rating_files(
     errors, ranking, n_movies = concurrently(
         spark,
         scored_cells(ratings, model).agg(*error_aggregates()).first,
-        catalog_hits(for_ranking(model), ratings).agg(F.count("*"), *precisions).first,
+        catalog_hits(on_all_cores(model), ratings).agg(F.count("*"), *precisions).first,
         model.movies.count,
     )
     n_users, *mean_precisions = ranking

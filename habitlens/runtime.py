@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared storage, checkpoints, caching, broadcasts and parallel actions."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from habitlens.limits import BROADCAST_ROWS
+from habitlens.limits import BROADCAST_ROWS, MATRIX_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,12 +60,25 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def collect_if_small(vectors: DataFrame) -> pa.Table | None:
+    """All the vectors if they fit one matrix, else None. At most one row too many is ever fetched."""
+    bound = MATRIX_ROWS.of(vectors.sparkSession)
+    head = vectors.limit(bound + 1).toArrow()
+    return head if head.num_rows <= bound else None
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table with fewer splits than cores out to all cores, ahead of work that is heavy per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that an even share of the rows fits in one, and one per core if there are rows enough."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS.of(spark)))
+    return max(math.ceil(n_rows / MAX_TASK_ROWS.of(spark)), worthwhile, 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and stream batches repeat their plans; keep the compiled code for all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

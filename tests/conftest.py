@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from habitlens.limits import BROADCAST_ROWS, CELLS_PER_TASK, FP_GROWTH_ITEMS, MATRIX_ROWS
+from habitlens.limits import BROADCAST_ROWS, FP_GROWTH_ITEMS, MATRIX_ROWS, MAX_TASK_ROWS
 from habitlens.session import build_session
 from tests import awkward_tables
 from tests.helpers import settings, write_tables
@@ -53,7 +53,7 @@ def nothing_fits(spark):
     tight = {
         BROADCAST_ROWS.setting: 0,
         MATRIX_ROWS.setting: 7,
-        CELLS_PER_TASK.setting: 50,
+        MAX_TASK_ROWS.setting: 50,
         FP_GROWTH_ITEMS.setting: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

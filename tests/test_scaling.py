@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from habitlens.limits import MAX_TASK_ROWS
 from habitlens.operators.relational import running_totals, salted_join, top_rows
 from habitlens.operators.time_baskets import assign_baskets
 from habitlens.plans import evaluation, ratings, recommendations
@@ -17,7 +18,11 @@ N_ROWS = 48_000
 
 @pytest.fixture
 def plain_shuffles(spark):
-    values = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        MAX_TASK_ROWS.setting: N_ROWS // 8,
+    }
     with settings(spark, values):
         yield
 

@@ -1,13 +1,15 @@
 """Baskets anchored at their first event, against a plain loop."""
 
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from habitlens.operators.time_baskets import assign_baskets, assign_baskets_for_limits
+from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS
+from habitlens.operators.time_baskets import assign_baskets, time_baskets_for_limits
 from habitlens.runtime import small_table
 from tests import brute_force
 from tests.helpers import settings
@@ -15,33 +17,32 @@ from tests.helpers import settings
 START = datetime(2024, 1, 1)
 LIMITS = (1, 6, 40)
 
-# Few rows then fill many ranges and batches, so most baskets cross a boundary.
-MANY_SMALL_RANGES = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
-}
+# Few rows then fill many tasks, so some keys are hot and their baskets cross ranges.
+MANY_SMALL_TASKS = {MIN_TASK_ROWS.setting: 1, MAX_TASK_ROWS.setting: 25}
 
-_EVENT = st.tuples(st.sampled_from(["a", "a", "a", "a", "b", None]), st.integers(0, 1), st.integers(0, 400))
+_EVENT = st.tuples(st.sampled_from(["a", "a", "a", None, None, "b"]), st.integers(0, 1), st.integers(0, 400))
 
 
-@given(st.lists(_EVENT, min_size=20, max_size=200))
+@given(st.lists(_EVENT, min_size=30, max_size=200))
 @example([("a", 0, quarter) for quarter in range(400)])
 @example([("a", 0, 7)] * 50)
 @example([(None, 0, 0)])
-@hypothesis_settings(max_examples=12, deadline=None, derandomize=True, database=None)
-def test_every_event_gets_the_basket_of_a_plain_walk(spark, events):
-    rows = [(n, shop, till, START + timedelta(seconds=quarter / 4)) for n, (shop, till, quarter) in enumerate(events)]
-    expected = []
-    for limit in LIMITS:
-        for row in rows:
-            times = [other[3] for other in rows if other[1:3] == row[1:3] and other[3] <= row[3]]
-            starts = brute_force.basket_starts(times, timedelta(seconds=limit))
-            expected.append((row[0], limit, len(starts), starts[-1]))
-
-    with settings(spark, MANY_SMALL_RANGES):
-        table = small_table(spark, rows, "id long, shop string, till int, ts timestamp_ntz")
-        assigned = assign_baskets_for_limits(table, ["shop", "till"], LIMITS)
-        assert sorted(assigned.select("id", "window_seconds", "basket_no", "started_at").collect()) == sorted(expected)
+@hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
+def test_baskets_are_those_of_a_plain_walk(spark, events):
+    rows = [(n, *key, START + timedelta(seconds=quarter / 4), n % 5) for n, (*key, quarter) in enumerate(events)]
+    expected = set()
+    for key, limit in product({row[1:3] for row in rows}, LIMITS):
+        own, span = [row[3:] for row in rows if row[1:3] == key], timedelta(seconds=limit)
+        for number, start in enumerate(brute_force.basket_starts([ts for ts, _ in own], span), start=1):
+            times, items = zip(*((ts, item) for ts, item in own if start <= ts < start + span))
+            expected.add((*key, limit, number, start, max(times), len(times), *sorted(set(items))))
+
+    with settings(spark, MANY_SMALL_TASKS):
+        table = small_table(spark, rows + rows[::3], "id long, shop string, till int, ts timestamp_ntz, item int")
+        baskets = time_baskets_for_limits(table, ["shop", "till"], LIMITS).collect()
+
+    assert {(*basket[:-1], *basket.items) for basket in baskets} == expected
+    assert len(baskets) == len(expected)
 
 
 @pytest.mark.parametrize(

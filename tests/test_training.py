@@ -101,6 +101,12 @@ def test_training_reaches_the_loss_of_spark_ml(spark):
     assert losses[-1] <= 1.02 * their_loss
 
 
+def test_absurd_ratings_still_give_finite_vectors(spark):
+    rows = [(user, movie, 1e17) for user in range(3) for movie in range(3)] + [(0, 9, 1.0), (9, 0, -999_999_999.0)]
+    fit = fit_factors(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), iterations=3)
+    assert all(np.isfinite(row.features).all() for side in fit.model.sides.values() for row in side.collect())
+
+
 def test_held_out_ratings_are_predicted_better_than_by_their_mean(spark, medium_dir):
     ratings = brute_force.finite_ratings(read(medium_dir, "ratings"))
     train = [row for row in ratings if brute_force.trains(*row[:2])]
