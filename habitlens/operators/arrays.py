@@ -1,11 +1,21 @@
 """Moving between Arrow batches and numpy arrays inside a task."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def settle_worker() -> None:
+    """Exempt what a reused Python worker has loaded from the full garbage collection that follows every task.
+
+    That collection takes some 50 ms, which an iterative job would pay in each of its many short stages.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a double-precision matrix with one row per vector."""
     bounds, values = from_lists(vectors)
@@ -66,3 +76,16 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: float = float("inf")) ->
             held, n_held = [], 0
     if n_held:
         yield pa.Table.from_batches(held)
+
+
+def packed(table: pa.Table) -> bytes:
+    """A table as one binary value, which Spark can cache and hand back without touching its rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the :func:`packed` tables in the first column."""
+    return (rows for batch in batches for value in batch.column(0) for rows in pa.ipc.open_stream(value.as_buffer()))

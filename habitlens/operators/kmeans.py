@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
-from habitlens.operators.arrays import by_id, slices, to_matrix
+from habitlens.operators.arrays import by_id, settle_worker, slices, to_matrix
 from habitlens.operators.relational import sample_by_key
 from habitlens.runtime import cached
 
@@ -175,6 +175,7 @@ def _sum_over_tasks(points: DataFrame, total: Callable[[np.ndarray], np.ndarray]
         return (np.frombuffer(row).reshape(shape) for batch in batches for row in batch["numbers"].to_pylist())
 
     def total_points(batches):
+        settle_worker()
         yield as_batch(total(to_matrix(batch["features"])) for batch in batches if batch.num_rows)
 
     def add_totals(batches):

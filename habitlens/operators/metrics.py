@@ -116,7 +116,9 @@ def estimate_mean_average_precision(
         drawn = replace(model, users=sample_by_key(model.users, ["user_id"], share))
         hits = catalog_hits(drawn, sample_by_key(truth, ["user_id"], share)).where(F.col("n_relevant") > 0)
         values = hits.select(average_precision().alias("ap"))
-        n_drawn, mean, variance = values.agg(F.count("*"), F.avg("ap"), F.var_pop("ap")).first()
+        # A sum of decimals does not depend on the order of its terms, so every run gives the same digits.
+        exact_mean = F.avg(F.col("ap").cast("decimal(18, 16)")).cast("double")
+        n_drawn, mean, variance = values.agg(F.count("*"), exact_mean, F.var_pop("ap")).first()
         if share >= 1 or math.sqrt(2 * variance * confidence / n_drawn) + 3 * confidence / n_drawn <= error:
             return n_users, mean
         size = max(2 * size, 8 * variance * confidence / error**2)

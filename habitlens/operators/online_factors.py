@@ -5,10 +5,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.functions.vectors import dot
 from habitlens.operators.factorization import observations_of
 from habitlens.operators.least_squares import ridge_by_key
-from habitlens.operators.recommend import FactorModel, recommend
+from habitlens.operators.recommend import FactorModel, predict_ratings, recommend
 from habitlens.runtime import checkpointed
 
 
@@ -28,13 +27,13 @@ def nudge_vectors(vectors: DataFrame, cells: DataFrame, fixed: DataFrame, inerti
         cells.select(side)
         .distinct()
         .join(vectors, side, "left")
-        .select(side, F.coalesce("features", average).alias("origin"))
+        .select(side, F.coalesce("features", average).alias("features"))
     )
-    residual = F.col("mean_rating") - dot("origin", "features", unrolled=True)
-    residuals = observations_of(cells.join(origins, side).join(fixed, other), side, residual)
+    predicted = predict_ratings(cells, FactorModel(*((origins, fixed) if side == "user_id" else (fixed, origins))))
+    residuals = observations_of(predicted, side, F.col("mean_rating") - F.col("prediction"))
     steps = ridge_by_key(residuals, fixed, reg=0.0, damping=inertia).withColumnRenamed("key", side)
     moved = F.zip_with("origin", "features", lambda origin, step: origin + step)
-    return steps.join(origins, side).select(side, moved.alias("features"))
+    return steps.join(origins.toDF(side, "origin"), side).select(side, moved.alias("features"))
 
 
 def outdated_users(model: FactorModel, moved: FactorModel, lists: DataFrame, k: int) -> DataFrame:

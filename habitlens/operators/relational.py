@@ -44,14 +44,15 @@ def top_rows(rows: DataFrame, order: Order, k: int, offset: int = 0) -> DataFram
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
-    """Add the cumulative sum of each amount along ``order``, within each group of ``keys`` (maybe none).
+    """Add the cumulative sum of each amount along ``order``, within each group of non-null ``keys``, if any.
 
     A plain window would sort a whole group in one task. Here rows are cut into ranges of even size, each
     range is summed on its own, and only one subtotal per range is carried across ranges.
     """
-    piece = [*keys, "_range"]
-    ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    piece = ["_group", "_range"]
+    labels = {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
+    ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(labels))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*piece)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -59,7 +60,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranged.join(carried, piece).withColumns(totals).drop("_range")
+    return ranged.join(carried, piece).withColumns(totals).drop(*piece)
 
 
 def _is_among(expression: str, numbers: Iterable[int]) -> Column:

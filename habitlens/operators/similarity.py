@@ -74,9 +74,7 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float) -> DataFra
     n_probes = _probes_needed(true_pairs, centres, recall)
     probes = checkpointed(directions.withColumn("cells", _nearest_cells(centres, sizes, n_probes, k + 1)))
     queries = probes.select(F.col("id").alias("query_id"), "features", F.explode("cells").alias("cell"))
-    items = members.select(
-        F.col("id").alias("item_id"), "features", _nearest_cells(centres, sizes, 1, 0)[0].alias("cell")
-    )
+    items = members.toDF("item_id", "features").withColumn("cell", F.explode(_nearest_cells(centres, sizes, 1, 0)))
     matches = _search_cells(queries, items, sizes, k)
     return top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], k).toDF(*_NEIGHBOURS)
 
@@ -127,12 +125,15 @@ def _probes_needed(true_pairs: pa.Table, centres: np.ndarray, recall: float) ->
 
 def _nearest_cells(centres: np.ndarray, sizes: np.ndarray, n_cells: int, n_members: int) -> Column:
     """The ``n_cells`` cells nearest to ``features``, and further ones until they hold ``n_members``."""
+    most = min(max(n_cells, n_members), len(centres))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(features: pa.Array) -> pa.Array:
         points, found = to_matrix(features), []
         for part in slices(len(points), 256):
-            order = np.argsort(_cell_distances(points[part], centres), axis=1)[:, : max(n_cells, n_members)]
+            distances = _cell_distances(points[part], centres)
+            order = np.argpartition(distances, most - 1, axis=1)[:, :most]
+            order = np.take_along_axis(order, np.take_along_axis(distances, order, axis=1).argsort(axis=1), axis=1)
             held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             wanted = (held_before < n_members) | (np.arange(order.shape[1]) < n_cells)
             found.append(to_lists(np.append(0, np.cumsum(wanted.sum(axis=1))), order[wanted].astype(np.int32)))

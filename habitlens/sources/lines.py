@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from habitlens.runtime import broadcast_if_small, checkpointed
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def with_origin(text: DataFrame, binary: bool = False) -> DataFrame:
     """Label the rows of a text scan, batch or streaming, with the file and the split they came from."""
@@ -23,24 +25,29 @@ def number_lines(text: DataFrame) -> DataFrame:
     One pass counts the lines of every split, which tells each split where its numbers begin. So a huge
     file is still read by many tasks, and its lines are neither sorted nor brought together.
     """
+    _pin_split_size(text.sparkSession)
+    split = ["file_path", "split_start"]
     serial = text.withColumn("serial", F.monotonically_increasing_id())
-    up_to_here = Window.partitionBy("file_path").orderBy("split_start")
+    lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(Window.partitionBy("file_path").orderBy("split_start"))
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     splits = checkpointed(
-        serial.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(
-            "file_path",
-            "split_start",
-            F.url_decode(encoded_name).alias("file_name"),
-            (F.sum("n_lines").over(up_to_here) - F.col("last_serial")).alias("shift"),
-        )
+        serial.groupBy(split)
+        .agg(F.min("serial").alias("first"), F.max("serial").alias("last"))
+        .withColumns({"file_name": F.url_decode(encoded_name), "shift": lines_so_far - F.col("last")})
     )
-    return serial.join(broadcast_if_small(splits, splits.count()), ["file_path", "split_start"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
+    line_no = F.when(F.col("serial").between(F.col("first"), F.col("last")), F.col("serial") + F.col("shift"))
+    recut = F.raise_error(F.concat("file_path", F.lit(" or its splits changed after its lines were counted.")))
+    return serial.join(broadcast_if_small(splits, splits.count()), split, "left").select(
+        "file_name", line_no.otherwise(recut).alias("line_no"), "raw_line"
     )
 
 
+def _pin_split_size(spark: SparkSession) -> None:
+    """Make both passes cut files alike. By default splits follow the number of cores, which lost executors change."""
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def scan_text(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     """The numbered lines of a text file or a flat folder of them; undecoded bytes with ``binary``."""
     return number_lines(with_origin(spark.read.text(path), binary))

@@ -38,6 +38,13 @@ def test_lines_keep_their_numbers_when_a_file_has_many_splits(spark, tmp_path):
         assert scanned.where("raw_line = 'line 1997'").first().line_no == 1998
 
 
+def test_lines_are_never_misnumbered_when_splits_change(spark, tmp_path):
+    (tmp_path / "long.txt").write_text("line\n" * 2000)
+    scanned = scan_text(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}), pytest.raises(PySparkException, match="changed"):
+        scanned.collect()
+
+
 def test_a_strict_scan_names_the_bad_line(spark, tmp_path):
     (tmp_path / "day.tsv").write_text("5\t6\t3.5\t99\n5,6,3\n")
     assert scan_ratings(spark, str(tmp_path), strict=False).collect() == [("day.tsv", 1, 5, 6, 3.5, 99)]
