@@ -6,6 +6,7 @@ Every public function of the job modules is a command, and its keyword parameter
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -43,8 +44,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag = f"--{name.replace('_', '-')}"
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if isinstance(default, Pace):
         parser.add_argument("--files-per-batch", type=int, help="the most files in one batch")
         parser.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
@@ -53,7 +54,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
     elif default is None:
-        parser.add_argument(flag)
+        parser.add_argument(flag, type=get_args(parameter.annotation)[0])
     else:
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
@@ -69,7 +70,7 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="the folder to write to; without it, the first rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter.name, parameter.default)
+                _add_option(command, parameter)
     return parser
 
 

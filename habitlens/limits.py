@@ -32,5 +32,9 @@ MAX_TASK_ROWS = Limit("spark.habitlens.maxTaskRows", 2_000_000)
 # Rows below which one more such task costs more than it saves.
 MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)
 
+# Ways of being entered that one range of a hot key's events reports at a time. Logs in whole seconds have at
+# most one per second of the basket time limit.
+RANGE_ENTRIES = Limit("spark.habitlens.rangeEntries", 8192)
+
 # Items, over all baskets, up to which FP-growth is used. Its trees cannot spill, nor outgrow their input.
 FP_GROWTH_ITEMS = Limit("spark.habitlens.fpGrowthItems", 50_000_000)

@@ -30,16 +30,13 @@ def movie_genres(movies: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def merge_catalog(movies: DataFrame, entries: DataFrame) -> DataFrame:
-    """Upsert parsed catalog lines, the last line for an id winning, and say in ``outcome`` what happened."""
-    fields = [name for name in movies.columns if name != "movie_id"]
-    stored = movies.select("movie_id", F.struct(*fields).alias("stored"))
+    """Upsert parsed catalog lines, the last line for an id winning, and bring each ``outcome`` up to date."""
+    fields = [name for name in movies.columns if name not in ("movie_id", "outcome")]
+    stored = movies.select("movie_id", "outcome", F.struct(*fields).alias("stored"))
     last_lines = first_per_group(entries, ["movie_id"], [F.desc("line_no")])
     delivered = last_lines.select("movie_id", F.struct(*fields).alias("delivered"))
-    outcome = (
-        F.when(F.col("delivered").isNull(), "kept")
-        .when(F.col("stored").isNull(), "inserted")
-        .otherwise("replaced")
-    )
+    is_replaced = F.col("delivered").isNotNull() & (F.col("outcome") == "kept")
+    outcome = F.coalesce(F.when(is_replaced, "replaced"), "outcome", F.lit("inserted"))
     return (
         stored.join(delivered, "movie_id", "full")
         .select("movie_id", F.coalesce("delivered", "stored").alias("entry"), outcome.alias("outcome"))

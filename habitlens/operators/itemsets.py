@@ -75,7 +75,7 @@ def _mine_with_fp_growth(baskets: DataFrame, min_support: float, min_freq: int)
     needed = max(math.ceil(exact_share(min_support) * n_baskets), min_freq)
     if needed > n_baskets or n_items > FP_GROWTH_ITEMS.of(spark):
         return None
-    # The learner rounds a product of doubles up, so it is handed a share that is safely between two counts.
+    # The learner takes the ceiling of a product of doubles, so it gets a share that lies safely between two counts.
     learner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
     found = learner.fit(baskets).freqItemsets
     return checkpointed(

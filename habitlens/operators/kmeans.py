@@ -25,8 +25,9 @@ MAX_CENTRES = 100_000
 # Partial sums that one task, or the application at the end, adds up.
 _FAN_IN = 64
 
-# Vectors per centre from which starting centres are drawn. Iterations always use all vectors.
-_SEEDING_ROWS_PER_CENTRE = 200
+# Starting centres are picked from this many random vectors, and more per centre. Iterations use all vectors.
+_SEEDING_ROWS = 200
+_SEEDING_ROWS_PER_CENTRE = 10
 
 # Far above the rounding error of a distance found by matrix product, relative to the squared lengths.
 _ROUNDING = 1e-12
@@ -192,7 +193,7 @@ def _sum_over_tasks(points: DataFrame, total: Callable[[np.ndarray], np.ndarray]
 def _seeding_candidates(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
     """A bounded random draw that holds ``k`` distinct vectors if the table does."""
     id_column = vectors.columns[0]
-    size = _SEEDING_ROWS_PER_CENTRE * k
+    size = _SEEDING_ROWS + _SEEDING_ROWS_PER_CENTRE * k
     share = size / max(vectors.count(), 1)
     _, drawn = by_id(sample_by_key(vectors, [id_column], share, seed).limit(2 * size).toArrow(), id_column)
     if share >= 1 or len(np.unique(drawn, axis=0)) >= k:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.vectors import cosine, has_direction
 from habitlens.limits import MATRIX_ROWS
-from habitlens.operators.arrays import by_id, slices, to_lists, to_matrix, unit_rows
+from habitlens.operators.arrays import by_id, slices, to_lists, to_matrix
 from habitlens.operators.kmeans import refine
 from habitlens.operators.recommend import vector_of
 from habitlens.operators.relational import sample_by_key, top_per_group, top_rows

@@ -12,6 +12,7 @@ with more than a task's even share of the events is hot, and is walked by many t
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from habitlens.limits import RANGE_ENTRIES
 from habitlens.operators.arrays import gathered
 from habitlens.operators.relational import split_hot_keys
 from habitlens.runtime import checkpointed, task_count
@@ -28,12 +30,16 @@ from habitlens.runtime import checkpointed, task_count
 BASKET_SECONDS = 6000
 
 _MICROSECONDS = 1_000_000
+_NEVER = -(2**63)
 _ROWS_PER_BATCH = 20_000
 
 # If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
-# opens counts[i] baskets of this key, the last one at exits[i].
-_CROSSINGS = "window_seconds int, _range int, entries array<bigint>, exits array<bigint>, counts array<bigint>"
-_INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint"
+# opens counts[i] baskets of this key, the last one at exits[i]. The entry before the first is ``omitted``.
+_CROSSINGS = (
+    "window_seconds int, _range int, last_time bigint, omitted bigint, "
+    "entries array<bigint>, exits array<bigint>, counts array<bigint>"
+)
+_INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint, is_exact boolean"
 _BASKET = "window_seconds int, basket_no bigint, started_at timestamp_ntz"
 
 
@@ -115,16 +121,27 @@ def _walk_all(
 
 
 def _inherited_baskets(ranged: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> dict:
-    """The start and number of the basket that is open as a range begins: at most one per limit and range."""
-    crossings = ranged.select(*keys, "ts", "_range").mapInArrow(
-        partial(_edge_crossings, keys=keys, limits=limits), _extended(ranged.select(*keys), _CROSSINGS)
-    )
-    chained = (
-        crossings.repartition(*keys, "window_seconds")
-        .sortWithinPartitions(*keys, "window_seconds", "_range")
-        .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
-    )
-    return {(limit, place): (started, basket_no) for limit, place, started, basket_no in chained.collect()}
+    """The start and number of the basket that is open as a range begins: at most one per limit and range.
+
+    In a log that is dense below the second, nearly every time is a way to enter a range, so a range reports
+    only a stretch of them. Where the chain falls outside it, it goes on by an estimate, and the next pass
+    reports the stretches that begin at the estimates. Every pass extends the exact part of the chain, and
+    since estimates in a dense log are close, the second pass usually completes it.
+    """
+    report = partial(_edge_crossings, keys=keys, limits=limits, n_entries=RANGE_ENTRIES.of(ranged.sparkSession))
+    schema, inherited = _extended(ranged.select(*keys), _CROSSINGS), {}
+    while True:
+        chained = (
+            ranged.select(*keys, "ts", "_range")
+            .mapInArrow(partial(report, estimates=inherited), schema)
+            .repartition(*keys, "window_seconds")
+            .sortWithinPartitions(*keys, "window_seconds", "_range")
+            .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
+            .collect()
+        )
+        inherited = {(limit, place): (started, basket_no) for limit, place, started, basket_no, _ in chained}
+        if all(link.is_exact for link in chained):
+            return inherited
 
 
 def _times(rows: pa.Table) -> np.ndarray:
@@ -194,7 +211,7 @@ def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
 
 
 def _edge_crossings(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int]
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_entries: int, estimates: dict
 ) -> Iterator[pa.RecordBatch]:
     """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
     for rows in gathered(batches):
@@ -202,31 +219,35 @@ def _edge_crossings(
         for start, stop in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}:
             times, first = np.unique(_times(rows[start:stop])), rows[start : start + 1]
             for limit in limits:
+                table = _crossings(times, limit * _MICROSECONDS)
+                started, _ = estimates.get((limit, first["_range"][0].as_py()), (_NEVER, 0))
+                closes = started + limit * _MICROSECONDS
+                skip = np.searchsorted(table["entries"], closes) if start == 0 and closes <= times[-1] else 0
                 record = {
                     **{key: first[key] for key in keys},
                     "window_seconds": pa.array([limit], pa.int32()),
                     "_range": first["_range"],
-                    **{name: [values] for name, values in _crossings(times, limit * _MICROSECONDS).items()},
+                    "last_time": [times[-1]],
+                    "omitted": [table["entries"][skip - 1] if skip else _NEVER],
+                    **{name: [values[skip : skip + n_entries]] for name, values in table.items()},
                 }
                 yield from pa.table(record).to_batches()
 
 
 def _chain_ranges(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Follow each key through its ranges, in order, and report the open basket as it enters each."""
-    chain, started, basket_no = None, 0, 0
-    for batch in batches:
-        inheritors, open_baskets = [], []
-        for row, own_chain in enumerate(batch.select([*keys, "window_seconds"]).to_pylist()):
-            entries, exits, counts = (batch[name][row].values for name in ("entries", "exits", "counts"))
-            if own_chain == chain:
-                inheritors.append(row)
-                open_baskets.append((started, basket_no))
-                way = np.searchsorted(entries, started + chain["window_seconds"] * _MICROSECONDS)
-            else:
-                chain, basket_no, way = own_chain, 0, 0
-            if way < len(entries):
-                started, basket_no = exits[way].as_py(), basket_no + counts[way].as_py()
-        if inheritors:
-            starts, numbers = zip(*open_baskets)
-            ranges = batch.select(["window_seconds", "_range"]).take(inheritors)
-            yield ranges.append_column("started", pa.array(starts)).append_column("basket_no", pa.array(numbers))
+    reports = (batch[row : row + 1] for batch in batches for row in range(batch.num_rows))
+    for (chain,), ranges in groupby(reports, key=lambda report: report.select([*keys, "window_seconds"]).to_pylist()):
+        limit = chain["window_seconds"] * _MICROSECONDS
+        started, basket_no, is_exact = _NEVER, 0, True
+        for report in ranges:
+            if basket_no:
+                link = {name: report[name] for name in ("window_seconds", "_range")}
+                yield pa.record_batch({**link, "started": [started], "basket_no": [basket_no], "is_exact": [is_exact]})
+            closes, last_time = started + limit, report["last_time"][0].as_py()
+            entries, exits, counts = (report[name].flatten().to_numpy() for name in ("entries", "exits", "counts"))
+            if report["omitted"][0].as_py() < closes <= entries[-1]:
+                way = np.searchsorted(entries, closes)
+                started, basket_no = int(exits[way]), basket_no + int(counts[way])
+            elif closes <= last_time:
+                started, is_exact = last_time - (last_time - closes) % limit, False

@@ -68,7 +68,7 @@ class VectorSearch:
         return self._merge_best(matches, F.round("score", COSINE_DECIMALS), k)
 
     def best_queries(self, queries: DataFrame, k: int) -> DataFrame:
-        """The other way round: the ``k`` queries with the highest dot product for each item."""
+        """The converse: the ``k`` queries with the highest dot product for each item."""
         matches = self._scan(queries.toDF("query_id", "features"), partial(_best_queries, k=k), MATCHES)
         return top_per_group(matches, ["item_id"], [F.desc("score"), "query_id"], k)
 

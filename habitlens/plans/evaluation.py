@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from habitlens.operators import metrics
 from habitlens.operators.ratings import PAIR, mean_over_cells, rated_pairs
 from habitlens.operators.recommend import catalog_hits, recommend
-from habitlens.plans.steps import on_all_cores, genres_of_movies, stored_model, titled
+from habitlens.plans.steps import genres_of_movies, of_user, on_all_cores, stored_model, titled
 from habitlens.runtime import small_table
 from habitlens.sources.tables import read_table
 
@@ -50,11 +50,13 @@ def running_precision(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
     return walked.select("user_id", "rank", "movie_id", "hit", "hits", "precision_at_rank")
 
 
-def average_precision_per_user(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Rate every user's recommendations by average precision; a user with nothing relevant gets 1.0."""
-    model = stored_model(spark, data_dir)
+def average_precision_per_user(
+    spark: SparkSession, data_dir: str, *, k: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """Rate the recommendations of every user, or of just one, by average precision; 1.0 with nothing relevant."""
+    model = stored_model(spark, data_dir, user_id)
     lists = recommend(on_all_cores(model), k)
-    hits = metrics.list_hits(model.users, lists, read_table(spark, data_dir, "ratings"))
+    hits = metrics.list_hits(model.users, lists, of_user(read_table(spark, data_dir, "ratings"), user_id))
     return hits.select(
         "user_id", "n_relevant", F.size("hit_ranks").alias("n_hits"), metrics.average_precision(k).alias("ap")
     )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from habitlens.operators.catalog import decode_genres, merge_catalog
 from habitlens.operators.ratings import PAIR, current_ratings, with_stars
 from habitlens.operators.relational import stack, top_per_group
+from habitlens.plans.merged_tables import merged_ratings
 from habitlens.plans.steps import delivered_lines, stored_genres
 from habitlens.runtime import broadcast_if_small
 from habitlens.sources.catalog import parse_catalog_lines
-from habitlens.sources.commits import MergeTable
+from habitlens.sources.commits import SnapshotTable
 from habitlens.sources.logs import parse_log_lines
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import RATING_COLUMNS, parse_rating_lines
@@ -117,17 +118,12 @@ def audit_rating_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert rating files into the current ratings, and say what last happened to each pair.
 
-    The first run fills the table ``current_ratings`` from the stored ratings. Every run then commits only
+    The first run fills the table ``merged_ratings`` from the stored ratings. Every run then commits only
     the pairs that the files really change, so the same files a second time commit nothing. Also writes
     ``last_changes`` and ``rejected_lines``.
     """
     outputs = Outputs(spark, output_dir)
-    table = MergeTable(
-        spark,
-        outputs.path("current_ratings"),
-        f"{SCHEMAS['ratings']}, outcome string, delivery int",
-        merge=lambda rows: current_ratings(rows, F.desc("delivery")),
-    )
+    table = merged_ratings(outputs)
     if not table.last_commit():
         stored = with_stars(read_table(spark, data_dir, "ratings"))
         table.commit(1, stored.withColumns({"outcome": F.lit("kept"), "delivery": F.lit(1)}))
@@ -157,11 +153,14 @@ def _rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
 def merge_catalog_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a catalog file into the stored catalog; the last line for an id wins.
 
-    Writes ``merged_movies`` and ``rejected_lines``.
+    The first run starts the table ``merged_movies`` from the stored catalog, and later runs build on it.
+    ``outcome`` compares a movie with the stored catalog. Also writes ``rejected_lines``.
     """
+    outputs = Outputs(spark, output_dir)
+    table = SnapshotTable(spark, outputs.path("merged_movies"), f"{SCHEMAS['movies']}, outcome string")
+    last = table.last_commit()
+    current = table.read() if last else read_table(spark, data_dir, "movies").withColumn("outcome", F.lit("kept"))
     parsed = parse_catalog_lines(read_table(spark, data_dir, "movie_lines"))
-    merged, _ = Outputs(spark, output_dir).write_all(
-        merged_movies=merge_catalog(read_table(spark, data_dir, "movies"), parsed.valid),
-        rejected_lines=parsed.rejected,
-    )
-    return merged.select("movie_id", "title", "genre_flags", "outcome")
+    outputs.write("rejected_lines", parsed.rejected)
+    table.commit(last + 1, merge_catalog(current, parsed.valid))
+    return table.read().select("movie_id", "title", "genre_flags", "outcome")

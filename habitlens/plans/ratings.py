@@ -18,7 +18,7 @@ from habitlens.operators.ratings import (
     with_stars,
 )
 from habitlens.operators.relational import top_rows
-from habitlens.plans.steps import genres_of_movies, stored_genres, titled
+from habitlens.plans.steps import genres_of_movies, of_user, stored_genres, titled
 from habitlens.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def rating_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history_lookup(spark: SparkSession, data_dir: str, *, user_id: int = 789) -> DataFrame:
     """Fetch every rating row of one user, with titles."""
-    history = read_table(spark, data_dir, "ratings").where(F.col("user_id") == user_id)
+    history = of_user(read_table(spark, data_dir, "ratings"), user_id)
     return titled(history, data_dir).select("movie_id", "title", "rating", "rated_at")
 
 
@@ -38,17 +38,12 @@ def rated_movies_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_by_user(read_table(spark, data_dir, "ratings"))
 
 
-def top_rated_per_user(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """List every user's best-rated movies, with titles."""
-    favourites = best_rated(read_table(spark, data_dir, "ratings"), k)
+def top_rated_per_user(spark: SparkSession, data_dir: str, *, k: int = 10, user_id: int | None = None) -> DataFrame:
+    """List the best-rated movies of every user, or of just one, with titles."""
+    favourites = best_rated(of_user(read_table(spark, data_dir, "ratings"), user_id), k)
     return titled(favourites, data_dir).select("user_id", "rank", "movie_id", "title", "rating")
 
 
-def top_rated_for_user(spark: SparkSession, data_dir: str, *, user_id: int = 789, k: int = 10) -> DataFrame:
-    """List one user's best-rated movies, with titles. The user is picked out in the scan."""
-    return top_rated_per_user(spark, data_dir, k=k).where(F.col("user_id") == user_id).drop("user_id")
-
-
 def most_rated_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Find the movies with the most distinct raters: the list to show a user the model does not know."""
     movies = audiences(rating_cells(with_stars(read_table(spark, data_dir, "ratings"))))

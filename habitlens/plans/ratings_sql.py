@@ -22,8 +22,6 @@ FROM ratings GROUP BY user_id
 
 TOP_RATED = f"SELECT user_id, rank, movie_id, title, rating FROM {FAVOURITES} LEFT JOIN movies USING (movie_id)"
 
-TOP_RATED_BY_ONE_USER = f"SELECT * EXCLUDE (user_id) FROM ({TOP_RATED}) WHERE user_id = 789"
-
 MOST_RATED = f"""
 SELECT (row_number() OVER (ORDER BY n_users DESC, movie_id))::INT AS rank, movie_id, title, n_users, mean_rating
 FROM (

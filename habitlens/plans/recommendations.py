@@ -17,8 +17,9 @@ from habitlens.operators.recommend import (
     recommend_from_shortlist,
     vector_of,
 )
+from habitlens.operators.relational import stack
 from habitlens.operators.similarity import approximate_neighbours, nearest_neighbours, similar_to
-from habitlens.plans.steps import on_all_cores, stored_model, stored_vectors, titled
+from habitlens.plans.steps import of_user, on_all_cores, stored_model, stored_vectors, titled
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
 
@@ -94,13 +95,13 @@ def rank_catalog_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_catalog(on_all_cores(stored_model(spark, data_dir)))
 
 
-def history_vs_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Set every user's best-rated titles beside their recommended titles."""
-    rated = best_rated(read_table(spark, data_dir, "ratings"), k).withColumnRenamed("rating", "score")
-    recommended = recommend(on_all_cores(stored_model(spark, data_dir)), k)
-    both = rated.withColumn("kind", F.lit("rated")).unionByName(
-        recommended.withColumn("kind", F.lit("recommended"))
-    )
+def history_vs_recommendations(
+    spark: SparkSession, data_dir: str, *, k: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """Set the best-rated titles of every user, or of just one, beside their recommended titles."""
+    rated = best_rated(of_user(read_table(spark, data_dir, "ratings"), user_id), k)
+    recommended = recommend(on_all_cores(stored_model(spark, data_dir, user_id)), k)
+    both = stack("kind", {"rated": rated.withColumnRenamed("rating", "score"), "recommended": recommended})
     return titled(both, data_dir).select("user_id", "kind", "rank", "movie_id", "title", "score")
 
 
@@ -112,17 +113,15 @@ def top_users_per_movie(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 def similar_to_one_movie(
     spark: SparkSession, data_dir: str, *, movie_id: int = 567, k: int = 10, include_itself: bool = True
 ) -> DataFrame:
-    """List the movies with the highest cosine to one movie, with titles."""
+    """List the movies with the highest cosine to one movie, with titles.
+
+    Without ``include_itself`` the movie is left out by id, so another with an equal vector is still listed.
+    """
     vectors = read_table(spark, data_dir, "movie_factors").select("movie_id", "features")
     alike = similar_to(vectors, movie_id, k, include_itself)
     return titled(alike, data_dir).select("rank", "movie_id", "title", "cosine")
 
 
-def more_like_one_movie(spark: SparkSession, data_dir: str, *, movie_id: int = 567, k: int = 10) -> DataFrame:
-    """List the other movies most like one movie. It is left out by id, so an equal twin is kept."""
-    return similar_to_one_movie(spark, data_dir, movie_id=movie_id, k=k, include_itself=False)
-
-
 def similar_movies_all(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Build the "more like this" table: the nearest other movies of every movie, with their titles."""
     neighbours = nearest_neighbours(stored_vectors(spark, data_dir, "movie"), k)

@@ -84,10 +84,8 @@ def _neighbours(condition: str) -> str:
     """
 
 
-_ONE_MOVIES_LIST = "SELECT rank, similar_id AS movie_id, similar_title AS title, cosine FROM ({})"
-
-NEIGHBOURS_OF_ONE_MOVIE = _ONE_MOVIES_LIST.format(_neighbours("a.movie_id = 567"))
-
-OTHER_NEIGHBOURS_OF_ONE_MOVIE = _ONE_MOVIES_LIST.format(_neighbours("a.movie_id = 567 AND b.movie_id <> 567"))
+NEIGHBOURS_OF_ONE_MOVIE = f"""
+SELECT rank, similar_id AS movie_id, similar_title AS title, cosine FROM ({_neighbours("a.movie_id = 567")})
+"""
 
 NEIGHBOURS_OF_ALL_MOVIES = _neighbours("a.movie_id <> b.movie_id")

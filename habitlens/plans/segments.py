@@ -8,7 +8,6 @@ existing centres, unless a job is pointed at a ``centres`` table that another jo
 from collections.abc import Callable, Mapping
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +33,9 @@ from habitlens.plans.steps import (
     described_movies,
     existing_centres,
     fit_and_save,
-    on_all_cores,
     genres_of_movies,
     load_rating_files,
+    on_all_cores,
     stored_model,
     stored_vectors,
     titled,

@@ -20,10 +20,15 @@ from habitlens.sources.tables import read_table, table_path
 TREE_FOLDER = "churn_tree"
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The factor tables of a data folder, or of a training job's output folder."""
+def of_user(rows: DataFrame, user_id: int | None) -> DataFrame:
+    """The rows of one user, or all rows if none is named."""
+    return rows if user_id is None else rows.where(F.col("user_id") == user_id)
+
+
+def stored_model(spark: SparkSession, data_dir: str, user_id: int | None = None) -> FactorModel:
+    """The factor tables of a data folder or of a training job's output folder, maybe for one user only."""
     return FactorModel(
-        read_table(spark, data_dir, "user_factors").select("user_id", "features"),
+        of_user(read_table(spark, data_dir, "user_factors"), user_id).select("user_id", "features"),
         read_table(spark, data_dir, "movie_factors").select("movie_id", "features"),
     )
 

@@ -28,7 +28,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     _pin_split_size(text.sparkSession)
     split = ["file_path", "split_start"]
     serial = text.withColumn("serial", F.monotonically_increasing_id())
-    lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(Window.partitionBy("file_path").orderBy("split_start"))
+    up_to_here = Window.partitionBy("file_path").orderBy("split_start")
+    lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(up_to_here)
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     splits = checkpointed(
         serial.groupBy(split)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from habitlens.functions import timestamps
 from habitlens.functions.numbers import reaches_share
-from habitlens.operators.relational import first_per_group
 from habitlens.operators.time_baskets import BASKET_SECONDS, time_baskets
+from habitlens.plans.merged_tables import streamed_baskets
 from habitlens.plans.steps import picked_items
 from habitlens.runtime import broadcast_if_small, checkpointed
-from habitlens.sources.commits import AppendTable, MergeTable, SnapshotTable
+from habitlens.sources.commits import AppendTable, SnapshotTable
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import SCHEMAS
 from habitlens.sources.transactions import parse_basket_lines
@@ -17,12 +17,6 @@ from habitlens.streaming.runner import CATCH_UP, Pace, follow
 
 _BASKET_KEY = ["account_id", "started_at"]
 
-# A row without ``n_events`` withdraws the basket with its key.
-_BASKET_CHANGES = (
-    "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_events bigint, "
-    "item_list array<string>, batch_no int"
-)
-
 
 def stream_time_baskets(
     spark: SparkSession,
@@ -40,13 +34,7 @@ def stream_time_baskets(
     """
     outputs = Outputs(spark, output_dir)
     events = AppendTable(spark, outputs.path("events"), SCHEMAS["activity_log"])
-    newest_first = [F.desc("batch_no"), F.desc_nulls_last("n_events")]
-    baskets = MergeTable(
-        spark,
-        outputs.path("baskets"),
-        _BASKET_CHANGES,
-        merge=lambda changes: first_per_group(changes, _BASKET_KEY, newest_first),
-    )
+    baskets = streamed_baskets(outputs)
 
     def standing(as_of: int | None = None) -> DataFrame:
         return baskets.read(as_of).dropna(subset=["n_events"]).drop("batch_no")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.operators.metrics import cell_squared_error
-from habitlens.operators.ratings import current_ratings, rating_cells, with_stars
+from habitlens.operators.ratings import rating_cells, with_stars
 from habitlens.operators.recommend import predict_where_known
+from habitlens.plans.merged_tables import streamed_ratings
 from habitlens.plans.steps import stored_model
 from habitlens.runtime import concurrently
-from habitlens.sources.commits import AppendTable, MergeTable, SnapshotTable
+from habitlens.sources.commits import AppendTable, SnapshotTable
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import parse_rating_lines
 from habitlens.sources.tables import SCHEMAS
@@ -72,7 +73,7 @@ def stream_current_ratings(
     Maintains ``current_ratings``.
     """
     outputs = Outputs(spark, output_dir)
-    table = MergeTable(spark, outputs.path("current_ratings"), SCHEMAS["ratings"], merge=current_ratings)
+    table = streamed_ratings(outputs)
     follow(data_dir, "ratings", outputs, lambda batch, number: table.commit(number, with_stars(batch)), pace)
     return table.read()
 

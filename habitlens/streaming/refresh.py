@@ -1,23 +1,18 @@
 """Keeping a factor model and its recommendations fresh between full trainings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.operators.online_factors import nudge_vectors, outdated_users
 from habitlens.operators.ratings import rating_cells, with_stars
 from habitlens.operators.recommend import FactorModel, recommend
-from habitlens.operators.relational import first_per_group
+from habitlens.plans.merged_tables import published_lists, vector_updates
 from habitlens.plans.steps import stored_model
 from habitlens.runtime import cached
 from habitlens.sources.commits import MergeTable
 from habitlens.sources.outputs import Outputs
 from habitlens.streaming.runner import CATCH_UP, Pace, follow
 
-_VECTOR = "features array<double>"
-_ENTRIES = "entries array<struct<rank: int, movie_id: bigint, score: double>>"
-
 
 def stream_refresh_recommendations(
     spark: SparkSession,
@@ -37,14 +32,8 @@ def stream_refresh_recommendations(
     """
     outputs = Outputs(spark, output_dir)
     stored = stored_model(spark, data_dir)
-
-    def latest_table(name: str, key: str, content: str) -> MergeTable:
-        latest = partial(first_per_group, keys=[key], order=[F.desc("batch_no")])
-        return MergeTable(spark, outputs.path(name), f"{key} bigint, {content}, batch_no int", latest)
-
-    user_updates = latest_table("user_updates", "user_id", _VECTOR)
-    movie_updates = latest_table("movie_updates", "movie_id", _VECTOR)
-    lists = latest_table("recommendations", "user_id", _ENTRIES)
+    user_updates, movie_updates = vector_updates(outputs, "user"), vector_updates(outputs, "movie")
+    lists = published_lists(outputs)
 
     def apply_batch(ratings: DataFrame, number: int) -> None:
         def commit(table: MergeTable, rows: DataFrame) -> None:

@@ -36,7 +36,6 @@ EXACT_JOBS = {
     ratings.user_history_lookup: ratings_sql.USER_HISTORY,
     ratings.rated_movies_by_user: ratings_sql.MOVIES_BY_USER,
     ratings.top_rated_per_user: ratings_sql.TOP_RATED,
-    ratings.top_rated_for_user: ratings_sql.TOP_RATED_BY_ONE_USER,
     ratings.most_rated_movies: ratings_sql.MOST_RATED,
     ratings.decode_movie_genres: ratings_sql.DECODED_GENRES,
     ratings.genre_rating_profile: ratings_sql.GENRE_PROFILES,
@@ -52,7 +51,6 @@ EXACT_JOBS = {
     recommendations.history_vs_recommendations: recommendations_sql.HISTORY_AND_RECOMMENDATIONS,
     recommendations.top_users_per_movie: recommendations_sql.BEST_AUDIENCES,
     recommendations.similar_to_one_movie: recommendations_sql.NEIGHBOURS_OF_ONE_MOVIE,
-    recommendations.more_like_one_movie: recommendations_sql.OTHER_NEIGHBOURS_OF_ONE_MOVIE,
     recommendations.similar_movies_all: recommendations_sql.NEIGHBOURS_OF_ALL_MOVIES,
     evaluation.rating_error_metrics: evaluation_sql.RATING_ERROR,
     evaluation.rating_error_by_genre: evaluation_sql.RATING_ERROR_BY_GENRE,

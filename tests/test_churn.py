@@ -14,11 +14,11 @@ from tests.helpers import read, write_tables
 
 
 def delivered_examples(spark, data_dir):
+    def example(line):
+        return line.churn != "no", [line.intl_plan != "no", line.voice_plan != "no", *line.numbers]
+
     lines = ingest.ingest_subscriber_files(spark, data_dir).where("status = 'valid'").collect()
-    return {
-        (line.file_name, line.line_no): (line.churn != "no", [line.intl_plan != "no", line.voice_plan != "no", *line.numbers])
-        for line in lines
-    }
+    return {(line.file_name, line.line_no): example(line) for line in lines}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -51,8 +51,8 @@ def test_cutting_one_deep_tree_equals_fitting_each_depth(spark, small_dir):
     assert sorted(row[:2] for row in rows) == [(name, depth) for name in ("entropy", "gini") for depth in churn.DEPTHS]
     for row in rows:
         tree = fit_tree(examples, N_FEATURES, row.max_depth, row.impurity)
-        alone = classification_metrics(predict(tree, examples)).select("n_examples", "n_positive", *CONFUSION, "roc_auc")
-        assert row[2:] == alone.first()
+        alone = classification_metrics(predict(tree, examples))
+        assert row[2:] == alone.select("n_examples", "n_positive", *CONFUSION, "roc_auc").first()
 
 
 def test_holdout_sweep_judges_only_unseen_subscribers(spark, medium_dir):

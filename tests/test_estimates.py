@@ -106,7 +106,7 @@ def test_rater_counts_are_close_for_small_audiences(spark, medium_dir):
 
 
 def test_rater_counts_of_large_audiences_ignore_repeats_and_row_order(spark):
-    rated = spark.range(300_000, numPartitions=1).select((F.col("id") % 5).alias("movie_id"), F.col("id").alias("user_id"))
+    rated = spark.range(300_000, numPartitions=1).selectExpr("id % 5 AS movie_id", "id AS user_id")
     repeated = rated.union(rated).repartition(7).sortWithinPartitions(F.hash("user_id"))
 
     once, twice = (dict(estimated_raters(rows).drop("n_rows").collect()) for rows in (rated, repeated))

@@ -27,7 +27,8 @@ def hits_of(spark, ranked, relevant):
 
 def test_average_precision_divides_by_what_was_attainable(spark):
     hits = hits_of(spark, {1: [1, 9, 2]}, {1: [1, 2, 3, 4, 4]})
-    assert hits.select(metrics.average_precision(3), metrics.average_precision()).first() == pytest.approx((5 / 9, 5 / 12))
+    cut_and_uncut = hits.select(metrics.average_precision(3), metrics.average_precision()).first()
+    assert cut_and_uncut == pytest.approx((5 / 9, 5 / 12))
 
 
 def test_a_user_with_nothing_relevant(spark):
@@ -42,7 +43,8 @@ def test_ranking_metrics_agree_with_spark_ml(spark):
     ranked = {user: draw.sample(range(30), 30) for user in range(25)}
     relevant = {user: draw.sample(range(35), draw.randint(1, 12)) for user in ranked}
     hits = hits_of(spark, ranked, relevant)
-    theirs = small_table(spark, zip(ranked.values(), relevant.values()), "prediction array<double>, label array<double>")
+    lists = zip(ranked.values(), relevant.values())
+    theirs = small_table(spark, lists, "prediction array<double>, label array<double>")
 
     at_five = RankingEvaluator(metricName="meanAveragePrecisionAtK", k=5).evaluate(theirs)
     assert metrics.mean_average_precision_at(hits, [5]).first().mean_ap == pytest.approx(at_five)

@@ -63,10 +63,10 @@ def test_top_rows_can_skip_the_first(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [ratings.user_history_lookup, ratings.top_rated_for_user, recommendations.recommend_for_one_user]
+    "job", [ratings.user_history_lookup, ratings.top_rated_per_user, recommendations.recommend_for_one_user]
 )
 def test_a_requested_user_is_picked_out_in_the_scan(spark, job, small_dir):
-    assert "EqualTo(user_id,789)" in plan_of(job(spark, small_dir))
+    assert "EqualTo(user_id,42)" in plan_of(job(spark, small_dir, user_id=42))
 
 
 @pytest.mark.parametrize("job", [ratings.top_rated_per_user, recommendations.top_users_per_movie])

@@ -127,15 +127,35 @@ def test_deliveries_are_merged_in_turn_and_a_repeat_commits_nothing(spark, tmp_p
         return sorted(ingest.merge_rating_updates(spark, data_dir, str(tmp_path / "out")).collect())
 
     first = deliver("first", "1\t1\t4\t10", "1\t2\t1\t9", "1\t4\t3")
-    assert first == [(1, 1, 4, 10, "updated"), (1, 2, 5, 10, "kept"), (1, 3, 5, None, "kept"), (1, 4, 3, None, "inserted")]
-    commits = sorted((tmp_path / "out" / "current_ratings").iterdir())
+    assert first == [
+        (1, 1, 4, 10, "updated"),
+        (1, 2, 5, 10, "kept"),
+        (1, 3, 5, None, "kept"),
+        (1, 4, 3, None, "inserted"),
+    ]
+    commits = sorted((tmp_path / "out" / "merged_ratings").iterdir())
     assert deliver("again", "1\t1\t4\t10", "1\t2\t1\t9", "1\t4\t3") == first
-    assert sorted((tmp_path / "out" / "current_ratings").iterdir()) == commits
+    assert sorted((tmp_path / "out" / "merged_ratings").iterdir()) == commits
     assert deliver("second", "1\t1\t2\t10") == [(1, 1, 2, 10, "updated"), *first[1:]]
 
 
+def test_catalog_files_build_on_each_other_and_a_repeat_changes_nothing(spark, tmp_path):
+    def deliver(name, *lines):
+        stored = [(1, "One", [1]), (2, None, None)]
+        data_dir = write_tables(tmp_path / name, movies=stored, movie_lines=enumerate(lines, start=1))
+        return sorted(ingest.merge_catalog_updates(spark, data_dir, str(tmp_path / "out")).collect())
+
+    first = deliver("first", b"1|Uno", b"3|Three")
+    assert first == [(1, "Uno", [], "replaced"), (2, None, None, "kept"), (3, "Three", [], "inserted")]
+    assert deliver("again", b"1|Uno", b"3|Three") == first
+    assert deliver("second", b"3|Tres") == [*first[:2], (3, "Tres", [], "inserted")]
+
+
 def test_a_merge_table_sums_its_commits_from_few_folders(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key long, n long", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = MergeTable(spark, str(tmp_path), "key long, n long", add_up)
     for number in range(1, 10):
         table.commit(number, spark.range(number).selectExpr("id AS key", "1L AS n"))
         assert dict(table.read().collect()) == {key: number - key for key in range(number)}

@@ -1,5 +1,6 @@
 """Baskets anchored at their first event, against a plain loop."""
 
+import random
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -8,7 +9,7 @@ from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS
+from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES
 from habitlens.operators.time_baskets import assign_baskets, time_baskets_for_limits
 from habitlens.runtime import small_table
 from tests import brute_force
@@ -45,6 +46,19 @@ def test_baskets_are_those_of_a_plain_walk(spark, events):
     assert len(baskets) == len(expected)
 
 
+@pytest.mark.parametrize("seconds", [3, 20])
+def test_dense_logs_are_exact_though_ranges_report_few_entries(spark, seconds):
+    draw = random.Random(seconds)
+    rows = [(n % 2, START + timedelta(seconds=draw.uniform(0, 60))) for n in range(3000)]
+
+    with settings(spark, {MAX_TASK_ROWS.setting: 350, RANGE_ENTRIES.setting: 3}):
+        assigned = assign_baskets(small_table(spark, rows, "shop int, ts timestamp_ntz"), ["shop"], seconds)
+        found = sorted(assigned.drop("ts").distinct().collect())
+
+    starts = [brute_force.basket_starts([ts for _, ts in rows[shop::2]], timedelta(seconds=seconds)) for shop in (0, 1)]
+    assert found == [(shop, number, start) for shop in (0, 1) for number, start in enumerate(starts[shop], start=1)]
+
+
 @pytest.mark.parametrize(
     ("seconds", "numbers"),
     [([0, 4000, 8000, 12000], [1, 1, 2, 2]), ([0, 5999, 6000], [1, 1, 2]), ([0, 86_410], [1, 2])],

@@ -95,7 +95,8 @@ def test_training_reaches_the_loss_of_spark_ml(spark):
     theirs = ALS(rank=5, maxIter=10, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=1).fit(ratings)
 
     users, movies = ({i: np.array(v) for i, v in side.collect()} for side in (theirs.userFactors, theirs.itemFactors))
-    their_loss = sum((r - users[u] @ movies[m]) ** 2 + 0.1 * (users[u] @ users[u] + movies[m] @ movies[m]) for u, m, r in rows)
+    penalty = 0.1 * sum(users[user] @ users[user] + movies[movie] @ movies[movie] for user, movie, _ in rows)
+    their_loss = brute_force.rmse(rows, users, movies) ** 2 * len(rows) + penalty
     losses = [step.loss for step in fit.progress]
     assert losses == sorted(losses, reverse=True)
     assert losses[-1] <= 1.02 * their_loss
