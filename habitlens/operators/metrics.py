@@ -4,14 +4,13 @@ Ranking metrics start from *hits*: one row per ranked user with ``n_relevant``,
 movies, and ``hit_ranks``, the ascending ranks at which these were found.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.operators.ratings import PAIR, rated_pairs, rating_cells, with_stars
+from habitlens.operators.ratings import PAIR, rated_pairs, with_stars
 from habitlens.operators.recommend import FactorModel, catalog_hits, predict_ratings
 from habitlens.operators.relational import sample_by_key
 
@@ -24,24 +23,15 @@ def squared_error(actual: str = "rating", predicted: str = "prediction") -> Colu
     return residual * residual
 
 
-def cell_squared_error() -> Column:
-    """The summed squared residuals of the ratings in a cell that has a ``prediction``."""
-    return F.col("scatter") + F.col("n_ratings") * squared_error("mean_rating")
+def scored_ratings(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """``user_id, movie_id, rating, prediction`` for the finite ratings whose user and movie have a vector."""
+    return predict_ratings(with_stars(ratings).select(*PAIR, "rating"), model)
 
 
-def scored_cells(ratings: DataFrame, model: FactorModel) -> DataFrame:
-    """The cells of the finite ratings whose user and movie have a vector, with their ``prediction``."""
-    return predict_ratings(rating_cells(with_stars(ratings)), model)
-
-
-def error_aggregates() -> list[Column]:
-    """``n_scored``, ``mse`` and ``rmse`` over :func:`scored_cells`, every rating counting once."""
-    mse = F.sum(cell_squared_error()) / F.sum("n_ratings")
-    return [
-        F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_scored"),
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-    ]
+def regression_metrics(scored: DataFrame) -> DataFrame:
+    """``n_scored, mse, rmse`` of ``prediction`` against ``rating``."""
+    mse = F.avg(squared_error())
+    return scored.agg(F.count("*").alias("n_scored"), mse.alias("mse"), F.sqrt(mse).alias("rmse"))
 
 
 def running_precision(lists: DataFrame, truth: DataFrame) -> DataFrame:
@@ -99,18 +89,15 @@ def mean_average_precision(hits: DataFrame) -> DataFrame:
     return judged.agg(F.count("*").alias("n_users"), F.avg(average_precision()).alias("mean_ap"))
 
 
-def estimate_mean_average_precision(
-    model: FactorModel, truth: DataFrame, error: float, risk: float = 1e-3
-) -> tuple[int, float | None]:
+def estimate_mean_average_precision(model: FactorModel, truth: DataFrame, error: float) -> tuple[int, float | None]:
     """The exact number of judged users, and their uncut mean average precision to within ``error``.
 
-    Only a repeatable sample of users is ranked. It grows until the empirical Bernstein bound (Audibert,
-    Munos and Szepesvari, 2009) leaves at most ``risk`` of a larger error, so its size follows the spread
-    of the users' values and not their number.
+    Only a repeatable sample of users is ranked, and it grows until four standard errors fit in ``error``. So
+    its size follows the spread of the users' values and not their number. From the outset it is large enough
+    to hold some twenty users of any group that could move the mean by ``error``.
     """
     n_users = model.users.join(truth.select("user_id").distinct(), "user_id", "left_semi").count()
-    confidence = math.log(3 / risk)
-    size = 6 * confidence / error
+    size = 20 / error
     while True:
         share = size / max(n_users, 1)
         drawn = replace(model, users=sample_by_key(model.users, ["user_id"], share))
@@ -118,10 +105,10 @@ def estimate_mean_average_precision(
         values = hits.select(average_precision().alias("ap"))
         # A sum of decimals does not depend on the order of its terms, so every run gives the same digits.
         exact_mean = F.avg(F.col("ap").cast("decimal(18, 16)")).cast("double")
-        n_drawn, mean, variance = values.agg(F.count("*"), exact_mean, F.var_pop("ap")).first()
-        if share >= 1 or math.sqrt(2 * variance * confidence / n_drawn) + 3 * confidence / n_drawn <= error:
+        n_drawn, mean, spread = values.agg(F.count("*"), exact_mean, F.stddev_pop("ap")).first()
+        if share >= 1 or n_drawn >= (needed := (4 * spread / error) ** 2):
             return n_users, mean
-        size = max(2 * size, 8 * variance * confidence / error**2)
+        size = 1.25 * max(size, needed)
 
 
 def confusion_counts(predicted: Column, positives: Column, negatives: Column) -> list[Column]:

@@ -28,7 +28,7 @@ def rating_cells(ratings: DataFrame, *keys: str) -> DataFrame:
 
     ``scatter`` sums the squared deviations from the mean. The squared errors of all the cell's ratings
     against a prediction add up to ``scatter + n_ratings * (mean_rating - prediction)^2``, so nothing that
-    training or scoring needs is lost.
+    training needs is lost.
     """
     return ratings.groupBy(*PAIR, *keys).agg(
         F.count("*").alias("n_ratings"),
@@ -37,9 +37,9 @@ def rating_cells(ratings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def mean_over_cells(value: str = "mean_rating") -> Column:
-    """The mean of a per-cell value over the ratings that the cells stand for."""
-    return F.try_divide(F.sum(F.col("n_ratings") * F.col(value)), F.sum("n_ratings"))
+def mean_over_cells() -> Column:
+    """The aggregate mean of all the ratings that some cells stand for."""
+    return F.sum(F.col("n_ratings") * F.col("mean_rating")) / F.sum("n_ratings")
 
 
 def matrix_summary(ratings: DataFrame) -> DataFrame:

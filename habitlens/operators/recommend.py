@@ -45,27 +45,18 @@ def vector_of(vectors: DataFrame, wanted_id: int) -> Column:
     return vectors.where(F.col(vectors.columns[0]) == wanted_id).select("features").scalar()
 
 
-def predict_ratings(pairs: DataFrame, model: FactorModel, has_repeats: bool = False) -> DataFrame:
-    """Add ``prediction`` to rows with a user and a movie; rows without both vectors drop out.
+def predict_ratings(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:
+    """Add ``prediction`` to rows with a user and a movie, which may repeat at will.
 
-    Say ``has_repeats`` if a pair may come many times, which lets one user hold any share of the rows.
+    A row without both vectors drops out or, with ``keep_unknown``, gets null.
     """
+    how = "left" if keep_unknown else "inner"
     # Users are joined first: that is the shuffle, and it should not carry movie vectors.
-    users = model.user_vectors.toDF("user_id", "user_features")
-    with_users = salted_join(pairs, users, "user_id") if has_repeats else pairs.join(users, "user_id")
-    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
+    with_users = salted_join(pairs, model.user_vectors.toDF("user_id", "user_features"), "user_id", how)
+    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", how)
     return with_both.select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
 
 
-def predict_where_known(pairs: DataFrame, model: FactorModel) -> DataFrame:
-    """Like :func:`predict_ratings`, but a row without both vectors stays, with a null ``prediction``."""
-    return (
-        pairs.join(model.user_vectors.toDF("user_id", "user_features"), "user_id", "left")
-        .join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", "left")
-        .select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
-    )
-
-
 def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Dot product, both norms, cosine and squared distance for distinct pairs that have both vectors."""
     users, movies = (

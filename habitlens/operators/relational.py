@@ -12,8 +12,8 @@ from habitlens.runtime import checkpointed, task_count
 
 Order = Sequence[Column | str]
 
-# A key outside the hundred busiest holds less than one percent of the rows.
-_SALTED_KEYS = 100
+# The smallest share that Spark's sketch of frequent items can look for.
+_SMALLEST_SHARE = 1e-4
 
 
 def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,7 +65,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts
 
 def _is_among(expression: str, numbers: Iterable[int]) -> Column:
     """Like ``Column.isin``, which makes several calls to the JVM for every value."""
-    return F.expr(f"{expression} IN ({', '.join(str(int(number)) for number in numbers) or 'NULL'})")
+    listed = ", ".join(str(int(number)) for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
 
 
 class Counted(NamedTuple):
@@ -95,20 +96,20 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Counted, Count
     return Counted(rows.where(~is_hot), n_rows - n_hot), Counted(rows.where(is_hot), n_hot)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """An inner join on a whole-number key that deals the rows of the busiest keys out to many tasks.
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An "inner" or "left" join on a whole-number key that deals the rows of busy keys out to many tasks.
 
-    For joins that must keep every fact row; where rows can be aggregated first, that is cheaper.
+    A sketch of bounded size finds, without a shuffle, every key that would keep a task far longer than the rest.
     """
-    busiest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(_SALTED_KEYS).collect()
-    is_busy = _is_among(f"`{key}`", (row[key] for row in busiest))
     n_salts = 4 * facts.sparkSession.sparkContext.defaultParallelism
+    (busy_keys,) = facts.dropna(subset=[key]).freqItems([key], max(1 / n_salts, _SMALLEST_SHARE)).first()
+    is_busy = _is_among(f"`{key}`", busy_keys)
     # The partition id parts identical rows. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, n_salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", F.when(is_busy, salt).otherwise(0))
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"])
+        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
 

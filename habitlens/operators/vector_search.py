@@ -31,6 +31,9 @@ MATCHES = "query_id bigint, rank int, item_id bigint, score double"
 # Cosines are compared at this many decimals, so that parallel vectors of different length tie.
 COSINE_DECIMALS = 9
 
+# A whole order is as long as the block, so a tile can hold few of them.
+_ORDERS_PER_TILE = 100
+
 
 class VectorSearch:
     """A table of items to rank. Items and queries both have two columns: an id and a vector."""
@@ -76,7 +79,7 @@ class VectorSearch:
         """``query_id, item_ids, best_score, worst_score``: all items for each query, best first."""
         search = partial(_whole_order, ends_only=self._is_whole)
         schema = "query_id bigint, item_ids array<bigint>, scores array<double>"
-        orders = self._scan(queries.toDF("query_id", "features"), search, schema)
+        orders = self._scan(queries.toDF("query_id", "features"), search, schema, queries_per_tile=_ORDERS_PER_TILE)
         if not self._is_whole:
             entries = F.zip_with("scores", "item_ids", lambda s, i: F.struct((-s).alias("loss"), i.alias("id")))
             orders = (
@@ -147,7 +150,14 @@ class VectorSearch:
     def _merge_best(self, matches: DataFrame, score: Column, k: int) -> DataFrame:
         return matches if self._is_whole else top_per_group(matches, ["query_id"], [score.desc(), "item_id"], k)
 
-    def _scan(self, queries: DataFrame, search: Search, schema: str, notes: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self,
+        queries: DataFrame,
+        search: Search,
+        schema: str,
+        notes: DataFrame | None = None,
+        queries_per_tile: float = math.inf,
+    ) -> DataFrame:
         """Run ``search`` for every query and block. ``notes`` adds columns for each query and block."""
         if self._is_whole:
             shared, n_rows = self._shared, self._block_size
@@ -160,7 +170,7 @@ class VectorSearch:
             queries = queries if notes is None else queries.join(notes, "query_id", "left")
             return queries.mapInArrow(search_task, schema)
 
-        n_buckets = max(math.ceil(queries.count() / self._block_size), 1)
+        n_buckets = max(math.ceil(queries.count() / min(self._block_size, queries_per_tile)), 1)
         queries = queries.withColumn("block", every_slot(self._n_blocks))
         queries = queries if notes is None else queries.join(notes, ["query_id", "block"], "left")
         return search_tiles(

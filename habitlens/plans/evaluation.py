@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.operators import metrics
-from habitlens.operators.ratings import PAIR, mean_over_cells, rated_pairs
+from habitlens.operators.ratings import PAIR, rated_pairs
 from habitlens.operators.recommend import catalog_hits, recommend
 from habitlens.plans.steps import genres_of_movies, of_user, on_all_cores, stored_model, titled
 from habitlens.runtime import small_table
@@ -17,28 +17,30 @@ from habitlens.sources.tables import read_table
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean squared error of the predicted ratings, its root, and how many rows could be scored."""
     ratings = read_table(spark, data_dir, "ratings")
-    errors = metrics.scored_cells(ratings, stored_model(spark, data_dir)).agg(*metrics.error_aggregates())
+    errors = metrics.regression_metrics(metrics.scored_ratings(ratings, stored_model(spark, data_dir)))
     n_skipped = ratings.agg(F.count("*")).scalar() - F.col("n_scored")
     return errors.select("n_scored", n_skipped.alias("n_skipped"), "mse", "rmse")
 
 
 def rating_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which genres the predictions are poor, or lean too high or too low."""
-    cells = metrics.scored_cells(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
-    movies = cells.groupBy("movie_id").agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        mean_over_cells().alias("mean_rating"),
-        mean_over_cells("prediction").alias("mean_prediction"),
-        F.sum(metrics.cell_squared_error()).alias("sq_error"),
+    scored = metrics.scored_ratings(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
+    # Ratings are summed per movie first, so that only these sums are repeated for each genre.
+    movies = scored.groupBy("movie_id").agg(
+        F.count("*").alias("n_scored"),
+        F.sum("rating").alias("rating"),
+        F.sum("prediction").alias("prediction"),
+        F.sum(metrics.squared_error()).alias("sq_error"),
     )
+    n_scored = F.sum("n_scored")
     return (
         movies.join(genres_of_movies(spark, data_dir), "movie_id")
         .groupBy("genre")
         .agg(
-            F.sum("n_ratings").alias("n_scored"),
-            mean_over_cells().alias("mean_rating"),
-            mean_over_cells("mean_prediction").alias("mean_prediction"),
-            F.sqrt(F.sum("sq_error") / F.sum("n_ratings")).alias("rmse"),
+            n_scored.alias("n_scored"),
+            (F.sum("rating") / n_scored).alias("mean_rating"),
+            (F.sum("prediction") / n_scored).alias("mean_prediction"),
+            F.sqrt(F.sum("sq_error") / n_scored).alias("rmse"),
         )
     )
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.vectors import dot
-from habitlens.operators.metrics import squared_error
-from habitlens.operators.ratings import PAIR, best_rated, rated_pairs, with_stars
+from habitlens.operators.metrics import scored_ratings, squared_error
+from habitlens.operators.ratings import best_rated, rated_pairs
 from habitlens.operators.recommend import (
     best_audiences,
     coverage_gaps,
     pair_geometry,
-    predict_ratings,
     rank_catalog,
     recommend,
     recommend_for_user,
@@ -50,9 +49,8 @@ def predict_one_rating(
 
 def predict_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every finite rating beside its prediction and their squared error."""
-    ratings = with_stars(read_table(spark, data_dir, "ratings")).select(*PAIR, "rating")
-    predicted = predict_ratings(ratings, stored_model(spark, data_dir), has_repeats=True)
-    return predicted.withColumn("sq_error", squared_error())
+    scored = scored_ratings(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
+    return scored.withColumn("sq_error", squared_error())
 
 
 def rated_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

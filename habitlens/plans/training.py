@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from habitlens.functions.hashing import SEED, TRAIN_SHARE
 from habitlens.operators.factorization import observations_of
 from habitlens.operators.least_squares import ridge_by_key
-from habitlens.operators.metrics import average_precision, error_aggregates, scored_cells
+from habitlens.operators.metrics import average_precision, regression_metrics, scored_ratings
 from habitlens.operators.ratings import PAIR, rating_cells, with_stars
-from habitlens.operators.recommend import catalog_hits, predict_ratings, recommend
+from habitlens.operators.recommend import catalog_hits, recommend
 from habitlens.operators.relational import stack, train_test_split
 from habitlens.operators.similarity import nearest_neighbours
 from habitlens.plans.steps import fit_and_save, load_rating_files, on_all_cores, stored_model, titled
@@ -54,10 +54,9 @@ def holdout_rating_predictions(
 
     Writes ``user_factors`` and ``movie_factors``.
     """
-    ratings = with_stars(read_table(spark, data_dir, "ratings")).select(*PAIR, "rating")
-    train, test = train_test_split(ratings, PAIR, train_share, seed)
+    train, test = train_test_split(read_table(spark, data_dir, "ratings"), PAIR, train_share, seed)
     fit = fit_and_save(train, Outputs(spark, output_dir), rank=rank, iterations=iterations, reg=reg, seed=seed)
-    return predict_ratings(test, fit.model, has_repeats=True)
+    return scored_ratings(test, fit.model)
 
 
 def refit_factors_warm_start(
@@ -148,11 +147,11 @@ def evaluate_recommender_from_rating_files(
     outputs = Outputs(spark, output_dir)
     ratings = load_rating_files(data_dir, outputs)
     model = fit_and_save(ratings, outputs, rank=rank, iterations=iterations, reg=reg, seed=seed).model
-    precisions = (F.avg(average_precision(k)) for k in (10, 2000, None))
+    precisions = [F.avg(average_precision(k)) for k in (10, 2000, None)]
     errors, ranking, n_movies = concurrently(
         spark,
-        scored_cells(ratings, model).agg(*error_aggregates()).first,
-        catalog_hits(on_all_cores(model), ratings).agg(F.count("*"), *precisions).first,
+        lambda: regression_metrics(scored_ratings(ratings, model)).first(),
+        lambda: catalog_hits(on_all_cores(model), ratings).agg(F.count("*"), *precisions).first(),
         model.movies.count,
     )
     n_users, *mean_precisions = ranking

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.operators.metrics import cell_squared_error
-from habitlens.operators.ratings import rating_cells, with_stars
-from habitlens.operators.recommend import predict_where_known
+from habitlens.operators.metrics import squared_error
+from habitlens.operators.ratings import with_stars
+from habitlens.operators.recommend import predict_ratings
 from habitlens.plans.merged_tables import streamed_ratings
 from habitlens.plans.steps import stored_model
 from habitlens.runtime import concurrently
@@ -97,11 +97,11 @@ def stream_rating_error_daily(
     def apply_batch(ratings: DataFrame, number: int) -> None:
         day = F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int"))
         dated = with_stars(ratings).where(F.col("rated_at").between(0, _LATEST_TIME)).withColumn("rated_on", day)
-        arrived = predict_where_known(rating_cells(dated, "rated_on"), model).select(
+        arrived = predict_ratings(dated, model, keep_unknown=True).select(
             "rated_on",
-            "n_ratings",
-            F.when(F.isnull("prediction"), 0).otherwise(F.col("n_ratings")).alias("n_scored"),
-            cell_squared_error().alias("sq_error"),
+            F.lit(1).alias("n_ratings"),
+            F.col("prediction").isNotNull().cast("int").alias("n_scored"),
+            squared_error().alias("sq_error"),
         )
         summed = (
             daily.read(as_of=number - 1)
