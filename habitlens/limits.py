@@ -26,8 +26,8 @@ BROADCAST_ROWS = Limit("spark.habitlens.broadcastRows", 1_000_000)
 # Vectors that may be held as one matrix, in a task or a broadcast; 40 MB at the default and length 50.
 MATRIX_ROWS = Limit("spark.habitlens.matrixRows", 100_000)
 
-# Rows for a task that works on its whole partition at once, as training and basket cutting do.
-MAX_TASK_ROWS = Limit("spark.habitlens.maxTaskRows", 2_000_000)
+# The even share of a task that may hold its whole partition, as in training; some 150 bytes a row in Python.
+MAX_TASK_ROWS = Limit("spark.habitlens.maxTaskRows", 5_000_000)
 
 # Rows below which one more such task costs more than it saves.
 MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)

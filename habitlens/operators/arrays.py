@@ -1,10 +1,11 @@
 """Moving between Arrow batches and numpy arrays inside a task."""
 
 import gc
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def settle_worker() -> None:
@@ -78,6 +79,28 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: float = float("inf")) ->
         yield pa.Table.from_batches(held)
 
 
+def key_changes(rows: pa.Table, keys: Sequence[str | int]) -> np.ndarray:
+    """For every row but the first, whether its key differs from the row before. Nulls equal each other."""
+    changes = np.zeros(rows.num_rows - 1, bool)
+    for key in keys:
+        after, before = rows[key][1:], rows[key][:-1]
+        changes |= pc.coalesce(pc.not_equal(after, before), pc.xor(after.is_null(), before.is_null())).to_numpy()
+    return changes
+
+
+def whole_keys(batches: Iterable[pa.RecordBatch], keys: Sequence[str | int], n_rows: int) -> Iterator[pa.Table]:
+    """Batches that are sorted by key, as tables of about ``n_rows`` rows that never split a key."""
+    unfinished = []
+    for table in gathered(batches, n_rows):
+        changes = np.flatnonzero(key_changes(table, keys)) + 1
+        if len(changes):
+            yield pa.concat_tables([*unfinished, table[: changes[-1]]])
+            unfinished, table = [], table[changes[-1] :]
+        unfinished.append(table)
+    if unfinished:
+        yield pa.concat_tables(unfinished)
+
+
 def packed(table: pa.Table) -> bytes:
     """A table as one binary value, which Spark can cache and hand back without touching its rows."""
     sink = pa.BufferOutputStream()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.vectors import dot, norm, squared_distance
 from habitlens.operators.ratings import PAIR, rated_pairs
-from habitlens.operators.relational import salted_join, sample_by_key, top_rows
+from habitlens.operators.relational import sample_by_key, top_rows
+from habitlens.operators.skew import salted_join
 from habitlens.operators.vector_search import VectorSearch
 from habitlens.runtime import checkpointed
 

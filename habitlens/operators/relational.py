@@ -1,20 +1,16 @@
-"""Ranking, running totals, sampling and joins that hold up when one key has a large share of the rows."""
+"""Ranks, running totals and samples that hold up when one group has a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, TRAIN_SHARE, is_training, uniform_draw
-from habitlens.runtime import checkpointed, task_count
+from habitlens.runtime import checkpointed
 
 Order = Sequence[Column | str]
 
-# The smallest share that Spark's sketch of frequent items can look for.
-_SMALLEST_SHARE = 1e-4
-
 
 def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The union of alike tables, with each one's key in a first column called ``name``."""
@@ -44,7 +40,7 @@ def top_rows(rows: DataFrame, order: Order, k: int, offset: int = 0) -> DataFram
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
-    """Add the cumulative sum of each amount along ``order``, within each group of non-null ``keys``, if any.
+    """Add the cumulative sum of each amount along ``order``, within each group of ``keys``, if any.
 
     A plain window would sort a whole group in one task. Here rows are cut into ranges of even size, each
     range is summed on its own, and only one subtotal per range is carried across ranges.
@@ -63,57 +59,6 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts
     return ranged.join(carried, piece).withColumns(totals).drop(*piece)
 
 
-def _is_among(expression: str, numbers: Iterable[int]) -> Column:
-    """Like ``Column.isin``, which makes several calls to the JVM for every value."""
-    listed = ", ".join(str(int(number)) for number in numbers)
-    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
-
-
-class Counted(NamedTuple):
-    """Rows and their number."""
-
-    rows: DataFrame
-    n_rows: int
-
-
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Counted, Counted]:
-    """The rows of ordinary keys, and those of keys with more than one task's even share of all rows.
-
-    There are fewer such keys than tasks, so they can be named in a filter. No keys means a single group.
-    """
-    n_rows = rows.count()
-    n_tasks = task_count(rows.sparkSession, n_rows)
-    everything, nothing = Counted(rows, n_rows), Counted(rows.limit(0), 0)
-    if n_tasks == 1:
-        return everything, nothing
-    if not keys:
-        return nothing, everything
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = dict(rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > n_rows / n_tasks).collect())
-    if not sizes:
-        return everything, nothing
-    is_hot, n_hot = _is_among(fingerprint, sizes), sum(sizes.values())
-    return Counted(rows.where(~is_hot), n_rows - n_hot), Counted(rows.where(is_hot), n_hot)
-
-
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An "inner" or "left" join on a whole-number key that deals the rows of busy keys out to many tasks.
-
-    A sketch of bounded size finds, without a shuffle, every key that would keep a task far longer than the rest.
-    """
-    n_salts = 4 * facts.sparkSession.sparkContext.defaultParallelism
-    (busy_keys,) = facts.dropna(subset=[key]).freqItems([key], max(1 / n_salts, _SMALLEST_SHARE)).first()
-    is_busy = _is_among(f"`{key}`", busy_keys)
-    # The partition id parts identical rows. Unlike a random number, it is the same when a task is retried.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(n_salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, n_salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", F.when(is_busy, salt).otherwise(0))
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
-
-
 def train_test_split(
     rows: DataFrame, keys: Sequence[str], share: float = TRAIN_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:

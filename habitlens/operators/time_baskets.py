@@ -16,22 +16,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from habitlens.limits import RANGE_ENTRIES
-from habitlens.operators.arrays import gathered
-from habitlens.operators.relational import split_hot_keys
+from habitlens.operators.arrays import gathered, key_changes, whole_keys
+from habitlens.operators.skew import split_hot_keys
 from habitlens.runtime import checkpointed, task_count
 
 BASKET_SECONDS = 6000
 
 _MICROSECONDS = 1_000_000
 _NEVER = -(2**63)
-_ROWS_PER_BATCH = 20_000
+_ROWS_AT_A_TIME = 50_000
 
 # If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
 # opens counts[i] baskets of this key, the last one at exits[i]. The entry before the first is ``omitted``.
@@ -148,15 +147,6 @@ def _times(rows: pa.Table) -> np.ndarray:
     return rows["ts"].cast(pa.int64()).to_numpy()
 
 
-def _key_changes(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    """For every row but the first, whether its key differs from the row before. Nulls equal each other."""
-    changes = np.zeros(rows.num_rows - 1, bool)
-    for key in keys:
-        after, before = rows[key][1:], rows[key][:-1]
-        changes |= pc.coalesce(pc.not_equal(after, before), pc.xor(after.is_null(), before.is_null())).to_numpy()
-    return changes
-
-
 def _walk_task(
     batches: Iterable[pa.RecordBatch],
     keys: Sequence[str],
@@ -164,28 +154,28 @@ def _walk_task(
     finish: Callable[[pa.Table], pa.Table],
     inherited: Broadcast | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    for rows in gathered(batches):
+    for slab_no, rows in enumerate(whole_keys(batches, keys, _ROWS_AT_A_TIME)):
         open_baskets = {}
-        if inherited is not None:
+        if inherited is not None and slab_no == 0:
             open_baskets = {limit: inherited.value.get((limit, rows["_range"][0].as_py())) for limit in limits}
-            rows = rows.drop_columns("_range")
-        times, key_changes = _times(rows), _key_changes(rows, keys)
+        rows = rows if inherited is None else rows.drop_columns("_range")
+        times, changes = _times(rows), key_changes(rows, keys)
         for limit in limits:
-            starts, numbers = _walk(times, key_changes, limit * _MICROSECONDS, open_baskets.get(limit))
+            starts, numbers = _walk(times, changes, limit * _MICROSECONDS, open_baskets.get(limit))
             numbered = (
                 rows.append_column("window_seconds", pa.array(np.full(len(times), limit, np.int32)))
                 .append_column("basket_no", pa.array(numbers))
                 .append_column("started_at", pa.array(starts, pa.timestamp("us")))
             )
-            yield from finish(numbered).to_batches(_ROWS_PER_BATCH)
+            yield from finish(numbered).to_batches(_ROWS_AT_A_TIME)
 
 
 def _walk(
-    times: np.ndarray, key_changes: np.ndarray, limit: int, open_basket: tuple[int, int] | None
+    times: np.ndarray, changes: np.ndarray, limit: int, open_basket: tuple[int, int] | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The basket start and number of each event. The open basket's start acts as an event before the first."""
     started, basket_no = open_basket or (times[0], 1)
-    times, new_key = np.append(started, times), np.append([True, False], key_changes)
+    times, new_key = np.append(started, times), np.append([True, False], changes)
     # On this clock a change of key is a pause of one full limit, so all keys are walked in one go.
     clock = np.cumsum(np.where(new_key, limit, np.minimum(np.diff(times, prepend=started), limit)))
     following = np.searchsorted(clock, clock + limit).tolist()
@@ -215,7 +205,7 @@ def _edge_crossings(
 ) -> Iterator[pa.RecordBatch]:
     """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
     for rows in gathered(batches):
-        bounds = [0, *(np.flatnonzero(_key_changes(rows, keys)) + 1), rows.num_rows]
+        bounds = [0, *(np.flatnonzero(key_changes(rows, keys)) + 1), rows.num_rows]
         for start, stop in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}:
             times, first = np.unique(_times(rows[start:stop])), rows[start : start + 1]
             for limit in limits:

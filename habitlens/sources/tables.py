@@ -59,7 +59,8 @@ def stream_table(
 
     Text files come without line numbers, which a stream cannot count; ``number_lines`` adds them to a batch.
     """
-    reader = spark.readStream
+    # By default Spark would pass over a new file whose time stamp is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _comes_as_text(spark, data_dir, name):

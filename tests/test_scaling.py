@@ -2,11 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from habitlens.limits import MAX_TASK_ROWS
-from habitlens.operators.relational import running_totals, salted_join, top_rows
+from habitlens.operators.arrays import whole_keys
+from habitlens.operators.relational import running_totals, top_rows
+from habitlens.operators.skew import salted_join
 from habitlens.operators.time_baskets import assign_baskets
 from habitlens.plans import evaluation, ratings, recommendations
 from habitlens.runtime import cached, shared_folder
@@ -57,6 +60,12 @@ def test_running_totals_carry_across_ranges(spark):
     assert largest_share(numbered) < 0.6
 
 
+def test_a_task_takes_its_partition_in_slabs_of_whole_keys():
+    keys = [None, None, 1, 2, 2, 2, 2, 2, 2, 2, 3, 4, 5, 5]
+    slabs = whole_keys(pa.table({"key": keys}).to_batches(1), ["key"], n_rows=3)
+    assert [slab["key"].to_pylist() for slab in slabs] == [[None, None], [1, *[2] * 7, 3], [4, 5, 5]]
+
+
 def test_top_rows_can_skip_the_first(spark):
     top = top_rows(spark.range(100, numPartitions=7), [F.desc("id")], k=2, offset=1)
     assert top.collect() == [(98, 2), (97, 3)]

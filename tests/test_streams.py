@@ -1,5 +1,7 @@
 """Streams fed in shuffled batches, stopped in the middle of one and resumed."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -55,13 +57,15 @@ def test_batch_cuts_order_and_a_stop_do_not_change_the_result(
     assert_same_table(resumed.toArrow(), run_sql(awkward_dir, EXACT_JOBS[job]))
 
 
-def test_raw_rating_files_are_picked_up_as_they_arrive(spark, tmp_path):
+def test_raw_rating_files_are_picked_up_as_they_arrive_however_old(spark, tmp_path):
     feed, output_dir = tmp_path / "rating_lines", str(tmp_path / "out")
     feed.mkdir()
     (feed / "monday.tsv").write_text("1\t7\t4\t100\nbad\n")
     assert ratings.stream_rating_files(spark, str(tmp_path), output_dir).collect() == [(7, 1, 4.0, 100)]
 
     (feed / "tuesday.tsv").write_text("\n2\t7\t2\t50\n")
+    long_ago = (feed / "monday.tsv").stat().st_mtime - 90 * 86_400
+    os.utime(feed / "tuesday.tsv", (long_ago, long_ago))
     assert ratings.stream_rating_files(spark, str(tmp_path), output_dir).collect() == [(7, 2, 3.0, 100)]
     rejected = spark.read.parquet(f"{output_dir}/rejected_lines").drop("commit")
     assert sorted(rejected.collect()) == [("monday.tsv", 2, "bad"), ("tuesday.tsv", 1, "")]
