@@ -43,6 +43,11 @@ def to_lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """The row that each of the values of :func:`from_lists` belongs to."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def by_id(table: pa.Table, id_column: str) -> tuple[np.ndarray, np.ndarray]:
     """Ascending ids and their ``features``, so that a lower row is a lower id."""
     ids = table[id_column].to_numpy()

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from habitlens.operators.arrays import slices
+from habitlens.operators.arrays import owners, run_bounds, slices
 
 # Far above the rounding error of a dot product, relative to the lengths of its vectors.
 _ROUNDING = 1e-12
@@ -21,22 +21,11 @@ _CHUNK = 200_000
 def paired_dot(queries: np.ndarray, rows: np.ndarray, items: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The left-to-right dot product of ``queries[rows[i]]`` and ``items[columns[i]]`` for every ``i``."""
     scores = np.empty(len(rows))
-    for part in slices(len(rows), 1024):
+    for part in slices(len(rows), 256):
         scores[part] = np.cumsum(queries[rows[part]] * items[columns[part]], axis=1)[:, -1]
     return scores + 0.0
 
 
-def _rough_scores(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For one chunk of queries at a time: their slice, their scores and how far these may be off."""
-    margins = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
-    for part in slices(len(queries), max(_CHUNK // len(items), 32)):
-        yield part, queries[part] @ items.T, margins[part, None]
-
-
-def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
-
-
 def best_pairs(
     queries: np.ndarray,
     items: np.ndarray,
@@ -50,16 +39,12 @@ def best_pairs(
     scores are compared after rounding.
     """
     found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0, int), np.empty(0))]
-    for part, rough, margin in _rough_scores(queries, items) if len(items) else ():
-        # An all-zero query ties on everything; only the first items can win.
-        rough[~queries[part].any(axis=1)] = -np.arange(len(items))
+    for part, rough, margin in _rough_scores(queries, items):
         if banned is not None:
             first, last = np.searchsorted(banned[0], [part.start, part.stop])
             rough[banned[0][first:last] - part.start, banned[1][first:last]] = -np.inf
-        cut = max(len(items) - k, 0)
-        floor = np.partition(rough, cut, axis=1)[:, cut, None] - margin
-        floor -= 0 if decimals is None else 10.0**-decimals
-        rows, columns = _true_cells(rough >= np.maximum(floor, np.finfo(float).min))
+        floor = _at_most_kth_best(rough, k) - margin - (0 if decimals is None else 10.0**-decimals)
+        rows, columns = _true_cells(rough >= np.maximum(floor, np.finfo(float).min)[:, None])
         rows += part.start
         scores = paired_dot(queries, rows, items, columns)
         order = np.lexsort((-(scores if decimals is None else scores.round(decimals)), rows))
@@ -72,8 +57,9 @@ def best_pairs(
 def whole_orders(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For one chunk of queries at a time: their slice, and all item rows of each query, best first."""
     for part, rough, margin in _rough_scores(queries, items):
-        order = np.argsort(-rough, axis=1)
-        close = -np.diff(np.take_along_axis(rough, order, axis=1), axis=1) <= margin
+        order = np.argsort(rough, axis=1)[:, ::-1]
+        rough.sort(axis=1)
+        close = (np.diff(rough, axis=1) <= margin[:, None])[:, ::-1]
         rows, places = _true_cells(np.pad(close, ((0, 0), (1, 0))) | np.pad(close, ((0, 0), (0, 1))))
         columns = order[rows, places]
         scores = paired_dot(queries[part], rows, items, columns)
@@ -93,25 +79,73 @@ def count_ahead(
 
     The targets of query ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``. They need not be items.
     """
-    ahead = np.zeros(len(target_ids), int)
-    n_close = np.zeros(len(target_ids), int)
-    owners = np.repeat(np.arange(len(queries)), np.diff(bounds))
-    is_item = np.isin(target_ids, item_ids)
-    for part, rough, margin in _rough_scores(queries, items) if len(items) else ():
+    askers = owners(bounds)
+    n_copies, n_earlier_copies = _copies_among_items(item_ids, items, target_ids)
+    # For an all-zero query, this is already the answer.
+    ahead = np.searchsorted(item_ids, target_ids)
+    unanswered = np.flatnonzero(queries.any(axis=1)[askers])
+    for part, rough, margin in _rough_scores(queries, items):
+        targets = unanswered[slice(*np.searchsorted(unanswered, bounds[[part.start, part.stop]]))]
+        rows = askers[targets] - part.start
+        lows, highs = target_scores[targets] - margin[rows], target_scores[targets] + margin[rows]
         ascending = np.sort(rough, axis=1)
-        for row, query in enumerate(range(part.start, part.stop)):
-            own = slice(bounds[query], bounds[query + 1])
-            upper = ascending[row].searchsorted(target_scores[own] + margin[row], "right")
-            ahead[own] = len(items) - upper
-            n_close[own] = upper - ascending[row].searchsorted(target_scores[own] - margin[row])
-        mine = np.arange(bounds[part.start], bounds[part.stop])
-        contested = mine[n_close[mine] > is_item[mine]]
-        for some in slices(len(contested), _CHUNK // len(items)):
-            targets = contested[some]
-            rows, score = owners[targets] - part.start, target_scores[targets, None]
-            seen = rough[rows]
-            which, rivals = _true_cells((seen >= score - margin[rows]) & (seen <= score + margin[rows]))
-            gap = paired_dot(queries[part], rows[which], items, rivals) - score[which, 0]
-            wins = (gap > 0) | ((gap == 0) & (item_ids[rivals] < target_ids[targets[which]]))
-            ahead[targets] += np.bincount(which[wins], minlength=len(targets))
+        not_above = _count_at_most(ascending, rows, highs)
+        ahead[targets] = len(items) - not_above + n_earlier_copies[targets]
+        # Nearly always, the only items close to a target are its own copies.
+        next_lower = not_above - n_copies[targets] - 1
+        for i in np.flatnonzero((next_lower >= 0) & (ascending[rows, next_lower] >= lows)):
+            target, seen = targets[i], rough[rows[i]]
+            rivals = np.flatnonzero((seen >= lows[i]) & (seen <= highs[i]))
+            gaps = paired_dot(queries, np.full(len(rivals), askers[target]), items, rivals) - target_scores[target]
+            wins = (gaps > 0) | ((gaps == 0) & (item_ids[rivals] < target_ids[target]))
+            ahead[target] = len(items) - not_above[i] + np.count_nonzero(wins)
     return ahead
+
+
+def _copies_among_items(item_ids: np.ndarray, items: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each id, how many items have its vector and how many of those come before it; 0 unless it is an item."""
+    counts = np.zeros((2, len(ids)), int)
+    is_item = np.isin(ids, item_ids)
+    if is_item.any():
+        as_bytes = np.ascontiguousarray(items).view(f"V{items[0].nbytes}").ravel()
+        order = np.argsort(as_bytes, kind="stable")
+        bounds = run_bounds(as_bytes[order])
+        places = np.argsort(order)[np.searchsorted(item_ids, ids[is_item])]
+        groups = owners(bounds)[places]
+        counts[:, is_item] = np.diff(bounds)[groups], places - bounds[groups]
+    return counts
+
+
+def _rough_scores(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For one chunk of queries at a time: their slice, their scores and how far each query's may be off.
+
+    An all-zero query ties on everything, so it gets stand-in scores that fall with the item row.
+    """
+    if not len(items):
+        return
+    margins = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
+    for part in slices(len(queries), max(_CHUNK // len(items), 32)):
+        rough = queries[part] @ items.T
+        rough[~queries[part].any(axis=1)] = -np.arange(len(items))
+        yield part, rough, margins[part]
+
+
+def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """A close lower bound on each row's ``k``-th best score: the ``k``-th best of the bests of many groups."""
+    n_groups = min(16 * k, scores.shape[1])
+    grouped = scores[:, : scores.shape[1] // n_groups * n_groups].reshape(len(scores), -1, n_groups)
+    return np.sort(grouped.max(axis=1), axis=1)[:, max(n_groups - k, 0)]
+
+
+def _count_at_most(ascending: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many entries of the sorted row ``rows[i]`` are at most ``values[i]``: all binary searches in step."""
+    width = ascending.shape[1]
+    counts = np.zeros(len(rows), int)
+    for power in reversed(range(width.bit_length())):
+        more = np.minimum(counts + 2**power, width)
+        counts = np.where(ascending.take(rows * width + more - 1) <= values, more, counts)
+    return counts
+
+
+def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])

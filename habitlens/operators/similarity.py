@@ -95,7 +95,7 @@ def _fill_cells(members: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     n_cells = min(math.ceil(math.sqrt(n_members) / 4), _MAX_CELLS)
     drawn = sample_by_key(members, ["id"], (2 * n_cells + 100) / n_members)
     _, seeds = by_id(drawn.orderBy(F.xxhash64("id")).limit(n_cells).toArrow(), "id")
-    (cells,) = refine(members, [seeds], _CELL_ITERATIONS)
+    (cells,) = refine(members, [np.unique(seeds, axis=0)], _CELL_ITERATIONS)
     return members, cells.centres[cells.sizes > 0], cells.sizes[cells.sizes > 0]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from habitlens.functions.vectors import dot
 from habitlens.limits import MATRIX_ROWS
-from habitlens.operators.arrays import by_id, from_lists, from_matrix, gathered, to_lists, to_matrix, unit_rows
+from habitlens.operators.arrays import by_id, from_lists, from_matrix, gathered, owners, to_lists, to_matrix, unit_rows
 from habitlens.operators.dot_order import best_pairs, count_ahead, paired_dot, whole_orders
 from habitlens.operators.relational import top_per_group
 from habitlens.runtime import collect_if_small
@@ -226,15 +226,11 @@ def _locate(rows: np.ndarray, ids: np.ndarray, item_ids: np.ndarray) -> tuple[np
     return rows[present], np.searchsorted(item_ids, ids[present])
 
 
-def _owners(bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
 def _best_items(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -> Iterator[dict]:
     banned = None
     if "item_ids" in queries.column_names:
         bounds, ids = from_lists(queries["item_ids"])
-        banned = _locate(_owners(bounds), ids, item_ids)
+        banned = _locate(owners(bounds), ids, item_ids)
     rows, ranks, columns, scores = best_pairs(to_matrix(queries["features"]), items, k, banned)
     query_ids = queries["query_id"].to_numpy()
     yield {"query_id": query_ids[rows], "rank": ranks, "item_id": item_ids[columns], "score": scores}
@@ -262,7 +258,7 @@ def _whole_order(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, end
 def _ranks(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray) -> Iterator[dict]:
     vectors = to_matrix(queries["features"])
     bounds, ids = from_lists(queries["item_ids"])
-    scores = paired_dot(vectors, _owners(bounds), items, np.searchsorted(item_ids, ids))
+    scores = paired_dot(vectors, owners(bounds), items, np.searchsorted(item_ids, ids))
     ranks = count_ahead(vectors, item_ids, items, bounds, ids, scores) + 1
     yield {"query_id": queries["query_id"], "n_pairs": queries["n_pairs"], "ranks": to_lists(bounds, ranks)}
 
@@ -271,4 +267,4 @@ def _items_ahead(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray) ->
     bounds, ids = from_lists(queries["item_ids"])
     _, scores = from_lists(queries["scores"])
     ahead = count_ahead(to_matrix(queries["features"]), item_ids, items, bounds, ids, scores)
-    yield {"query_id": queries["query_id"].to_numpy()[_owners(bounds)], "item_id": ids, "ahead": ahead}
+    yield {"query_id": queries["query_id"].to_numpy()[owners(bounds)], "item_id": ids, "ahead": ahead}
