@@ -66,7 +66,9 @@ def refit_factors_warm_start(
 
     Writes ``user_factors`` and ``movie_factors``.
     """
-    ratings, start = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movie_factors")
+    # The start is copied, so that the new vectors may replace the old ones in the data folder itself.
+    start = checkpointed(read_table(spark, data_dir, "movie_factors"))
+    ratings = read_table(spark, data_dir, "ratings")
     fit = fit_and_save(ratings, Outputs(spark, output_dir), iterations=iterations, reg=reg, start=start)
     return small_table(spark, fit.progress, "round_no int, rmse double, loss double")
 

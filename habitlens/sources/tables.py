@@ -1,14 +1,20 @@
 """The tables of a data folder.
 
-A table is ``<data_dir>/<name>.parquet``, a file or a folder. A feed of delivered text (``*_lines``) may
-be such a table of numbered lines, or the text files themselves under ``<data_dir>/<name>``.
+A table is ``<data_dir>/<name>.parquet``, a file or a folder. One that has a text format may instead be text
+files under ``<data_dir>/<name>``. A feed (``*_lines``) is then read as numbered lines, for a job to validate;
+a typed table must parse in full.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from habitlens.sources.catalog import scan_catalog
 from habitlens.sources.folders import exists
 from habitlens.sources.lines import scan_text, with_origin
-from habitlens.sources.subscribers import USAGE_COLUMNS
+from habitlens.sources.ratings import scan_ratings
+from habitlens.sources.subscribers import USAGE_COLUMNS, scan_subscribers
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -31,8 +37,20 @@ SCHEMAS = {
 # Factors come in single or double precision, so their files say what they hold.
 FACTOR_TABLES = ("user_factors", "movie_factors")
 
-# Feeds that are not UTF-8 and stay bytes until their parser decodes them.
-BINARY_FEEDS = ("log_lines", "movie_lines")
+_TEXT_READERS = {
+    "ratings": scan_ratings,
+    "movies": scan_catalog,
+    "subscribers": scan_subscribers,
+    "rating_lines": scan_text,
+    "subscriber_lines": scan_text,
+    "basket_lines": scan_text,
+    "genre_lines": scan_text,
+    # These two are not UTF-8, and stay bytes until their parsers decode them.
+    "log_lines": partial(scan_text, binary=True),
+    "movie_lines": partial(scan_text, binary=True),
+}
+
+_STREAMED_TEXT = ("rating_lines", "basket_lines")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,13 +59,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _comes_as_text(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name.endswith("_lines") and not exists(spark, table_path(data_dir, name))
+    return not exists(spark, table_path(data_dir, name)) and exists(spark, f"{data_dir}/{name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table under its declared schema."""
-    if _comes_as_text(spark, data_dir, name):
-        return scan_text(spark, f"{data_dir}/{name}", binary=name in BINARY_FEEDS)
+    if name in _TEXT_READERS and _comes_as_text(spark, data_dir, name):
+        return _TEXT_READERS[name](spark, f"{data_dir}/{name}").select(StructType.fromDDL(SCHEMAS[name]).names)
     reader = spark.read if name in FACTOR_TABLES else spark.read.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
@@ -63,8 +81,8 @@ def stream_table(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _comes_as_text(spark, data_dir, name):
-        return with_origin(reader.text(f"{data_dir}/{name}"), binary=name in BINARY_FEEDS)
+    if name in _STREAMED_TEXT and _comes_as_text(spark, data_dir, name):
+        return with_origin(reader.text(f"{data_dir}/{name}"))
     schema = read_table(spark, data_dir, name).schema if name in FACTOR_TABLES else SCHEMAS[name]
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return reader.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))

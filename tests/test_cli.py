@@ -28,3 +28,15 @@ def test_another_jobs_result_is_written_under_its_name(awkward_dir, tmp_path):
 def test_without_an_output_folder_a_result_is_shown(awkward_dir, capsys):
     main(["stream_current_ratings", "--input", awkward_dir, "--files-per-batch", "1"])
     assert "rated_at" in capsys.readouterr().out
+
+
+def test_text_files_alone_can_be_trained_on_refitted_and_served(tmp_path):
+    (tmp_path / "ratings").write_text("1\t10\t5\n1\t11\t1\n2\t10\t4\n2\t11\t2\n")
+    (tmp_path / "movies").write_bytes("10|Café\n11|Other\n".encode("latin-1"))
+    in_place = ["--input", str(tmp_path), "--output", str(tmp_path)]
+
+    main(["train_rating_factors", *in_place, "--rank", "2", "--iterations", "2"])
+    main(["refit_factors_warm_start", *in_place, "--iterations", "1"])
+    main(["recommend_for_one_user", *in_place, "--user-id", "1", "--k", "1"])
+
+    assert read(tmp_path, "recommend_for_one_user")["title"].to_pylist() == ["Café"]
