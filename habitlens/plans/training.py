@@ -15,7 +15,7 @@ from habitlens.operators.recommend import catalog_hits, recommend
 from habitlens.operators.relational import stack, train_test_split
 from habitlens.operators.similarity import nearest_neighbours
 from habitlens.plans.steps import fit_and_save, load_rating_files, on_all_cores, stored_model, titled
-from habitlens.runtime import concurrently, small_table, spread
+from habitlens.runtime import checkpointed, concurrently, small_table, spread
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
 
