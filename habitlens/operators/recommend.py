@@ -9,7 +9,7 @@ from habitlens.functions.vectors import dot, norm, squared_distance
 from habitlens.operators.ratings import PAIR, rated_pairs
 from habitlens.operators.relational import sample_by_key, top_rows
 from habitlens.operators.skew import salted_join
-from habitlens.operators.vector_search import VectorSearch
+from habitlens.operators.vector_search import search_in
 from habitlens.runtime import checkpointed
 
 _FIRST_SAMPLE = 512
@@ -89,7 +89,7 @@ def recommend_for_user(model: FactorModel, user_id: int, k: int) -> DataFrame:
 def recommend(model: FactorModel, k: int, seen: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, movie_id, score``: every user's exact ``k`` best movies, but for the pairs ``seen``."""
     exclude = None if seen is None else seen.select(PAIR)
-    matches = VectorSearch(model.movie_vectors).best_items(model.user_vectors, k, exclude)
+    matches = search_in(model.movie_vectors).best_items(model.user_vectors, k, exclude)
     return matches.toDF("user_id", "rank", "movie_id", "score")
 
 
@@ -100,7 +100,7 @@ def recommend_from_shortlist(model: FactorModel, k: int, recall: float) -> DataF
     have been missed without its user, so the share of such entries estimates what the other users miss.
     The sample grows until that share is small enough, at worst to all users, which is exact.
     """
-    search = VectorSearch(model.movie_vectors)
+    search = search_in(model.movie_vectors)
     share = _FIRST_SAMPLE / max(model.users.count(), 1)
     while share < 1:
         lists = search.best_items(sample_by_key(model.user_vectors, ["user_id"], share), k)
@@ -114,13 +114,13 @@ def recommend_from_shortlist(model: FactorModel, k: int, recall: float) -> DataF
 
 def best_audiences(model: FactorModel, k: int) -> DataFrame:
     """``movie_id, rank, user_id, score``: the ``k`` users predicted to like each movie most."""
-    matches = VectorSearch(model.movie_vectors).best_queries(model.user_vectors, k)
+    matches = search_in(model.movie_vectors).best_queries(model.user_vectors, k)
     return matches.toDF("user_id", "rank", "movie_id", "score").select("movie_id", "rank", "user_id", "score")
 
 
 def rank_catalog(model: FactorModel) -> DataFrame:
     """``user_id, movie_ids, best_score, worst_score``: the whole catalog in every user's order."""
-    orders = VectorSearch(model.movie_vectors).whole_order(model.user_vectors)
+    orders = search_in(model.movie_vectors).whole_order(model.user_vectors)
     return orders.toDF("user_id", "movie_ids", "best_score", "worst_score")
 
 
@@ -130,7 +130,7 @@ def catalog_hits(model: FactorModel, truth: DataFrame) -> DataFrame:
     Only the ranks of relevant movies leave a task, so the output grows with ``truth`` and not with the
     number of users times the number of movies.
     """
-    ranks = VectorSearch(model.movie_vectors).ranks_of(model.user_vectors, rated_pairs(truth))
+    ranks = search_in(model.movie_vectors).ranks_of(model.user_vectors, rated_pairs(truth))
     return ranks.toDF("user_id", "n_relevant", "hit_ranks")
 
 

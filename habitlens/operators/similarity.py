@@ -8,22 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitlens.functions.hashing import SEED
 from habitlens.functions.vectors import cosine, has_direction
 from habitlens.limits import MATRIX_ROWS
 from habitlens.operators.arrays import by_id, slices, to_lists, to_matrix
+from habitlens.operators.block_search import MATCHES, find_nearest_others
 from habitlens.operators.kmeans import refine
 from habitlens.operators.recommend import vector_of
 from habitlens.operators.relational import sample_by_key, top_per_group, top_rows
-from habitlens.operators.vector_search import (
-    COSINE_DECIMALS,
-    MATCHES,
-    VectorSearch,
-    every_slot,
-    hash_slot,
-    nearest_in_block,
-    search_tiles,
-)
-from habitlens.runtime import broadcast_if_small, checkpointed, concurrently
+from habitlens.operators.vector_search import COSINE_DECIMALS, every_slot, hash_slot, search_in, search_tiles
+from habitlens.runtime import broadcast_if_small, checkpointed, concurrently, small_table
 
 _NEIGHBOURS = ("id", "rank", "similar_id", "cosine")
 
@@ -50,7 +44,7 @@ def similar_to(vectors: DataFrame, wanted_id: int, k: int, include_itself: bool)
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """``id, rank, similar_id, cosine``: the exact ``k`` nearest others of every vector."""
     directed = vectors.where(has_direction("features"))
-    return VectorSearch(directed).nearest_others(directed, k).toDF(*_NEIGHBOURS)
+    return search_in(directed).nearest_others(directed, k).toDF(*_NEIGHBOURS)
 
 
 def approximate_neighbours(vectors: DataFrame, k: int, recall: float) -> DataFrame:
@@ -101,8 +95,9 @@ def _fill_cells(members: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
 
 def _true_pairs(directions: DataFrame, n_vectors: int, k: int) -> pa.Table:
     """A bounded sample of vectors (``own``), each beside each of its exact neighbours (``features``)."""
-    sample = sample_by_key(directions, ["id"], _CALIBRATION_QUERIES / n_vectors, seed=k)
-    matches = VectorSearch(sample).best_queries(directions, k + 1).where("query_id != item_id")
+    # Another seed than the cells', whose founding vectors would be unusually well served.
+    sample = sample_by_key(directions, ["id"], _CALIBRATION_QUERIES / n_vectors, seed=SEED + 1)
+    matches = search_in(sample).best_queries(directions, k + 1).where("query_id != item_id")
     pairs = matches.join(sample.toDF("item_id", "own"), "item_id").select(F.col("query_id").alias("id"), "own")
     return directions.join(F.broadcast(pairs.limit(2 * _CALIBRATION_QUERIES * (k + 1))), "id").toArrow()
 
@@ -146,22 +141,21 @@ def _search_cells(queries: DataFrame, items: DataFrame, sizes: np.ndarray, k: in
     """Search every cell in full, cutting one with many members or many queries into several tiles."""
     spark = queries.sparkSession
     tile_size = MATRIX_ROWS.of(spark)
-    demand = queries.groupBy("cell").count().toArrow()
-    cells = demand["cell"].to_numpy()
-    cuts = {
-        "cell": cells,
-        "n_buckets": -(-demand["count"].to_numpy() // tile_size),
-        "n_blocks": -(-sizes[cells] // tile_size),
-    }
+    demand = dict(queries.groupBy("cell").count().collect())
+    cuts = small_table(
+        spark,
+        [(cell, math.ceil(n / tile_size), math.ceil(sizes[cell] / tile_size)) for cell, n in demand.items()],
+        "cell int, n_buckets int, n_blocks int",
+    )
 
     def tiled(rows: DataFrame, bucket: Column, block: Column) -> DataFrame:
-        with_cuts = rows.join(broadcast_if_small(spark.createDataFrame(pa.table(cuts)), len(cells)), "cell")
+        with_cuts = rows.join(broadcast_if_small(cuts, len(demand)), "cell")
         return with_cuts.select(*rows.columns, bucket.alias("bucket"), block.alias("block"))
 
     return search_tiles(
         tiled(queries, hash_slot("query_id", F.col("n_buckets")), every_slot(F.col("n_blocks"))),
         tiled(items, every_slot(F.col("n_buckets")), hash_slot("item_id", F.col("n_blocks"))),
         ["cell", "bucket", "block"],
-        partial(nearest_in_block, k=k),
+        partial(find_nearest_others, k=k),
         MATCHES,
     )

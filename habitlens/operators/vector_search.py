@@ -1,15 +1,14 @@
-"""Exact ranking of one table of vectors for every row of another, without a row per pair.
+"""Exact ranking of one table of vectors, the items, for every row of another, the queries.
 
-Items that fit one matrix are broadcast, and queries are scored where they lie. A larger item table is cut
-into blocks, each block meets each bucket of queries in a task of its own, and the partial answers are
-merged. Either way the pairs exist only inside matrix products, and ties go to the lower id.
+Both tables have two columns, an id and a vector. Pairs exist only inside the tasks' matrix products, never as
+rows, and ties go to the lower id.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +17,12 @@ from pyspark.sql.types import StructType
 
 from habitlens.functions.vectors import dot
 from habitlens.limits import MATRIX_ROWS
-from habitlens.operators.arrays import by_id, from_lists, from_matrix, gathered, owners, to_lists, to_matrix, unit_rows
-from habitlens.operators.dot_order import best_pairs, count_ahead, paired_dot, whole_orders
+from habitlens.operators import block_search
+from habitlens.operators.arrays import by_id, gathered
+from habitlens.operators.block_search import COUNTS_AHEAD, MATCHES, ORDERS, RANKS, BlockSearch
 from habitlens.operators.relational import top_per_group
 from habitlens.runtime import collect_if_small
 
-# Answers a table of queries from the ascending ids and the vectors of a block of items.
-Search = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[dict]]
-
-MATCHES = "query_id bigint, rank int, item_id bigint, score double"
-
 # Cosines are compared at this many decimals, so that parallel vectors of different length tie.
 COSINE_DECIMALS = 9
 
@@ -35,60 +30,38 @@ COSINE_DECIMALS = 9
 _ORDERS_PER_TILE = 100
 
 
-class VectorSearch:
-    """A table of items to rank. Items and queries both have two columns: an id and a vector."""
+def search_in(items: DataFrame) -> "VectorSearch":
+    """A search over ``items``, by broadcast if they fit one matrix and in tiles otherwise."""
+    items = items.toDF("item_id", "features")
+    matrix = collect_if_small(items)
+    return _TiledSearch(items) if matrix is None else _BroadcastSearch(items, matrix)
 
-    def __init__(self, items: DataFrame):
-        spark = items.sparkSession
-        self._items = items.toDF("item_id", "features")
-        self._block_size = MATRIX_ROWS.of(spark)
-        matrix = collect_if_small(self._items)
-        self._is_whole = matrix is not None
-        self._n_blocks = 1 if self._is_whole else math.ceil(self._items.count() / self._block_size)
-        self._shared = spark.sparkContext.broadcast(by_id(matrix, "item_id")) if self._is_whole else None
+
+class VectorSearch(ABC):
+    """The questions that can be put to a table of items."""
 
     def best_items(self, queries: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
         """``query_id, rank, item_id, score``: the ``k`` items with the highest dot product for each query.
 
         ``exclude`` holds pairs of query id and item id that may not be listed.
         """
-        queries = queries.toDF("query_id", "features")
-        banned = None
-        if exclude is not None:
-            banned = (
-                exclude.toDF("query_id", "item_id")
-                .join(self._item_ids(), "item_id", "left_semi")
-                .groupBy("query_id", *self._block_of("item_id"))
-                .agg(F.collect_set("item_id").alias("item_ids"))
-            )
-        matches = self._scan(queries, partial(_best_items, k=k), MATCHES, banned)
+        banned = None if exclude is None else self._item_lists(exclude.toDF("query_id", "item_id"))
+        matches = self._scan(_as_queries(queries), partial(block_search.find_best_items, k=k), MATCHES, banned)
         return self._merge_best(matches, F.col("score"), k)
 
     def nearest_others(self, queries: DataFrame, k: int) -> DataFrame:
         """Like :meth:`best_items`, by cosine and without the query's own id. No vector may be all zero."""
-        search = partial(nearest_in_block, k=k, decimals=COSINE_DECIMALS)
-        matches = self._scan(queries.toDF("query_id", "features"), search, MATCHES)
-        return self._merge_best(matches, F.round("score", COSINE_DECIMALS), k)
+        search = partial(block_search.find_nearest_others, k=k, decimals=COSINE_DECIMALS)
+        return self._merge_best(self._scan(_as_queries(queries), search, MATCHES), F.round("score", COSINE_DECIMALS), k)
 
     def best_queries(self, queries: DataFrame, k: int) -> DataFrame:
-        """The converse: the ``k`` queries with the highest dot product for each item."""
-        matches = self._scan(queries.toDF("query_id", "features"), partial(_best_queries, k=k), MATCHES)
+        """The converse of :meth:`best_items`: the ``k`` queries with the highest dot product for each item."""
+        matches = self._scan(_as_queries(queries), partial(block_search.find_best_queries, k=k), MATCHES)
         return top_per_group(matches, ["item_id"], [F.desc("score"), "query_id"], k)
 
     def whole_order(self, queries: DataFrame) -> DataFrame:
         """``query_id, item_ids, best_score, worst_score``: all items for each query, best first."""
-        search = partial(_whole_order, ends_only=self._is_whole)
-        schema = "query_id bigint, item_ids array<bigint>, scores array<double>"
-        orders = self._scan(queries.toDF("query_id", "features"), search, schema, queries_per_tile=_ORDERS_PER_TILE)
-        if not self._is_whole:
-            entries = F.zip_with("scores", "item_ids", lambda s, i: F.struct((-s).alias("loss"), i.alias("id")))
-            orders = (
-                orders.groupBy("query_id")
-                .agg(F.sort_array(F.flatten(F.collect_list(entries))).alias("entries"))
-                .withColumn("item_ids", F.col("entries.id"))
-                .withColumn("scores", F.transform("entries.loss", lambda loss: -loss))
-            )
-        return orders.select(
+        return self._orders(_as_queries(queries)).select(
             "query_id",
             "item_ids",
             F.try_element_at("scores", F.lit(1)).alias("best_score"),
@@ -100,24 +73,107 @@ class VectorSearch:
 
         ``pairs`` are distinct. ``ranks`` ascends; an item without a vector counts in ``n_pairs`` only.
         """
-        queries = queries.toDF("query_id", "features")
-        pairs = pairs.toDF("query_id", "item_id")
-        ranked = (self._ranks_in_one_pass if self._is_whole else self._ranks_across_blocks)(queries, pairs)
-        return ranked.select(
+        return self._ranks(_as_queries(queries), pairs.toDF("query_id", "item_id")).select(
             "query_id",
             F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
             F.sort_array(F.coalesce("ranks", F.array().cast("array<bigint>"))).alias("ranks"),
         )
 
-    def _ranks_in_one_pass(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _scan(self, queries: DataFrame, search: BlockSearch, schema: str, lists: DataFrame | None = None) -> DataFrame:
+        """Run ``search`` for every query and block of items. ``lists`` adds columns for each query and block."""
+
+    @abstractmethod
+    def _item_lists(self, pairs: DataFrame) -> DataFrame:
+        """The distinct ``item_ids`` paired with each query, per block, so that no list outgrows a block."""
+
+    @abstractmethod
+    def _merge_best(self, matches: DataFrame, score: Column, k: int) -> DataFrame:
+        """Each query's best matches overall, from its best in each block."""
+
+    @abstractmethod
+    def _orders(self, queries: DataFrame) -> DataFrame:
+        """``ORDERS`` over all items, with at least the first and the last score."""
+
+    @abstractmethod
+    def _ranks(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``RANKS`` among all items, in any order; null for a query without pairs."""
+
+
+class _BroadcastSearch(VectorSearch):
+    """All items are one block that every task has, so queries are answered where they lie."""
+
+    def __init__(self, items: DataFrame, matrix: pa.Table):
+        self._ids = F.broadcast(items.select("item_id"))
+        self._block = items.sparkSession.sparkContext.broadcast(by_id(matrix, "item_id"))
+
+    def _scan(self, queries, search, schema, lists=None):
+        block, n_rows = self._block, MATRIX_ROWS.of(queries.sparkSession)
+
+        def search_task(batches):
+            for some_queries in gathered(batches, n_rows):
+                for answer in search(some_queries, *block.value):
+                    yield from pa.table(answer).to_batches()
+
+        return (queries if lists is None else queries.join(lists, "query_id", "left")).mapInArrow(search_task, schema)
+
+    def _item_lists(self, pairs):
+        known = pairs.join(self._ids, "item_id", "left_semi")
+        return known.groupBy("query_id").agg(F.collect_set("item_id").alias("item_ids"))
+
+    def _merge_best(self, matches, score, k):
+        return matches
+
+    def _orders(self, queries):
+        return self._scan(queries, partial(block_search.order_items, all_scores=False), ORDERS)
+
+    def _ranks(self, queries, pairs):
         targets = (
-            pairs.join(self._item_ids().withColumn("known_id", F.col("item_id")), "item_id", "left")
+            pairs.join(self._ids.withColumn("known_id", F.col("item_id")), "item_id", "left")
             .groupBy("query_id")
             .agg(F.count("*").alias("n_pairs"), F.collect_list("known_id").alias("item_ids"))
         )
-        return self._scan(queries, _ranks, "query_id bigint, n_pairs bigint, ranks array<bigint>", targets)
+        return self._scan(queries, block_search.rank_listed_items, RANKS, targets)
+
+
+class _TiledSearch(VectorSearch):
+    """Each block of items meets each bucket of queries in a tile, and the tiles' answers are merged."""
+
+    def __init__(self, items: DataFrame):
+        self._block_size = MATRIX_ROWS.of(items.sparkSession)
+        self._n_blocks = math.ceil(items.count() / self._block_size)
+        self._items = items.withColumn("block", hash_slot("item_id", self._n_blocks))
+
+    def _scan(self, queries, search, schema, lists=None, queries_per_tile=math.inf):
+        n_buckets = max(math.ceil(queries.count() / min(self._block_size, queries_per_tile)), 1)
+        queries = queries.withColumn("block", every_slot(self._n_blocks))
+        queries = queries if lists is None else queries.join(lists, ["query_id", "block"], "left")
+        return search_tiles(
+            queries.withColumn("bucket", hash_slot("query_id", n_buckets)),
+            self._items.withColumn("bucket", every_slot(n_buckets)),
+            ["block", "bucket"],
+            search,
+            schema,
+        )
 
-    def _ranks_across_blocks(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    def _item_lists(self, pairs):
+        known = pairs.join(self._items.select("item_id", "block"), "item_id")
+        return known.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("item_ids"))
+
+    def _merge_best(self, matches, score, k):
+        return top_per_group(matches, ["query_id"], [score.desc(), "item_id"], k)
+
+    def _orders(self, queries):
+        search = partial(block_search.order_items, all_scores=True)
+        entries = F.zip_with("scores", "item_ids", lambda s, i: F.struct((-s).alias("negated"), i.alias("id")))
+        return (
+            self._scan(queries, search, ORDERS, queries_per_tile=_ORDERS_PER_TILE)
+            .groupBy("query_id")
+            .agg(F.sort_array(F.flatten(F.collect_list(entries))).alias("entries"))
+            .withColumns({"item_ids": F.col("entries.id"), "scores": F.transform("entries.negated", lambda s: -s)})
+        )
+
+    def _ranks(self, queries, pairs):
         """Score the pairs by joins, let every block count its items that beat them, and add up."""
         place = F.row_number().over(Window.partitionBy("query_id").orderBy("item_id"))
         targets = (
@@ -129,9 +185,8 @@ class VectorSearch:
             .agg(F.collect_list(F.struct("item_id", "score")).alias("pairs"))
             .select("query_id", F.col("pairs.item_id").alias("item_ids"), F.col("pairs.score").alias("scores"))
         )
-        schema = "query_id bigint, item_id bigint, ahead bigint"
         ranks = (
-            self._scan(queries.join(targets, "query_id"), _items_ahead, schema)
+            self._scan(queries.join(targets, "query_id"), block_search.count_items_ahead, COUNTS_AHEAD)
             .groupBy("query_id", "item_id")
             .agg((F.sum("ahead") + 1).alias("rank"))
             .groupBy("query_id")
@@ -140,47 +195,6 @@ class VectorSearch:
         counts = pairs.groupBy("query_id").agg(F.count("*").alias("n_pairs"))
         return queries.join(counts, "query_id", "left").join(ranks, "query_id", "left")
 
-    def _item_ids(self) -> DataFrame:
-        ids = self._items.select("item_id")
-        return F.broadcast(ids) if self._is_whole else ids
-
-    def _block_of(self, id_column: str) -> list[Column]:
-        return [] if self._is_whole else [hash_slot(id_column, self._n_blocks).alias("block")]
-
-    def _merge_best(self, matches: DataFrame, score: Column, k: int) -> DataFrame:
-        return matches if self._is_whole else top_per_group(matches, ["query_id"], [score.desc(), "item_id"], k)
-
-    def _scan(
-        self,
-        queries: DataFrame,
-        search: Search,
-        schema: str,
-        notes: DataFrame | None = None,
-        queries_per_tile: float = math.inf,
-    ) -> DataFrame:
-        """Run ``search`` for every query and block. ``notes`` adds columns for each query and block."""
-        if self._is_whole:
-            shared, n_rows = self._shared, self._block_size
-
-            def search_task(batches):
-                for table in gathered(batches, n_rows):
-                    for answer in search(table, *shared.value):
-                        yield from pa.table(answer).to_batches()
-
-            queries = queries if notes is None else queries.join(notes, "query_id", "left")
-            return queries.mapInArrow(search_task, schema)
-
-        n_buckets = max(math.ceil(queries.count() / min(self._block_size, queries_per_tile)), 1)
-        queries = queries.withColumn("block", every_slot(self._n_blocks))
-        queries = queries if notes is None else queries.join(notes, ["query_id", "block"], "left")
-        return search_tiles(
-            queries.withColumn("bucket", hash_slot("query_id", n_buckets)),
-            self._items.select("*", *self._block_of("item_id"), every_slot(n_buckets).alias("bucket")),
-            ["block", "bucket"],
-            search,
-            schema,
-        )
-
 
 def hash_slot(id_column: str, n_slots: Column | int) -> Column:
     """The one of ``n_slots`` even shares in which an id falls."""
@@ -193,7 +207,7 @@ def every_slot(n_slots: Column | int) -> Column:
 
 
 def search_tiles(
-    queries: DataFrame, items: DataFrame, tile: Sequence[str], search: Search, schema: str
+    queries: DataFrame, items: DataFrame, tile: Sequence[str], search: BlockSearch, schema: str
 ) -> DataFrame:
     """Run ``search`` on the queries and items that share the ``tile`` columns. Callers bound tile sizes."""
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
@@ -209,62 +223,5 @@ def search_tiles(
     return queries.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(search_tile, schema)
 
 
-def nearest_in_block(
-    queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int, decimals: int | None = None
-) -> Iterator[dict]:
-    """The search for each query's ``k`` highest cosines among items with another id."""
-    query_ids = queries["query_id"].to_numpy()
-    itself = _locate(np.arange(len(query_ids)), query_ids, item_ids)
-    directions = unit_rows(to_matrix(queries["features"]))
-    rows, ranks, columns, scores = best_pairs(directions, unit_rows(items), k, itself, decimals)
-    yield {"query_id": query_ids[rows], "rank": ranks, "item_id": item_ids[columns], "score": scores}
-
-
-def _locate(rows: np.ndarray, ids: np.ndarray, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query row and item id as pairs of query row and item row, for ids in this block."""
-    present = np.isin(ids, item_ids)
-    return rows[present], np.searchsorted(item_ids, ids[present])
-
-
-def _best_items(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -> Iterator[dict]:
-    banned = None
-    if "item_ids" in queries.column_names:
-        bounds, ids = from_lists(queries["item_ids"])
-        banned = _locate(owners(bounds), ids, item_ids)
-    rows, ranks, columns, scores = best_pairs(to_matrix(queries["features"]), items, k, banned)
-    query_ids = queries["query_id"].to_numpy()
-    yield {"query_id": query_ids[rows], "rank": ranks, "item_id": item_ids[columns], "score": scores}
-
-
-def _best_queries(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -> Iterator[dict]:
-    query_ids, vectors = by_id(queries, "query_id")
-    rows, ranks, columns, scores = best_pairs(items, vectors, k)
-    yield {"query_id": query_ids[columns], "rank": ranks, "item_id": item_ids[rows], "score": scores}
-
-
-def _whole_order(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray, ends_only: bool) -> Iterator[dict]:
-    query_ids, vectors = queries["query_id"].to_numpy(), to_matrix(queries["features"])
-    no_items = [(slice(None), np.empty((len(query_ids), 0), int))]
-    for part, order in whole_orders(vectors, items) if len(items) else no_items:
-        scored = order[:, [0, -1]] if ends_only and len(items) else order
-        scores = paired_dot(vectors[part], np.indices(scored.shape)[0].ravel(), items, scored.ravel())
-        yield {
-            "query_id": query_ids[part],
-            "item_ids": from_matrix(item_ids[order]),
-            "scores": from_matrix(scores.reshape(scored.shape)),
-        }
-
-
-def _ranks(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray) -> Iterator[dict]:
-    vectors = to_matrix(queries["features"])
-    bounds, ids = from_lists(queries["item_ids"])
-    scores = paired_dot(vectors, owners(bounds), items, np.searchsorted(item_ids, ids))
-    ranks = count_ahead(vectors, item_ids, items, bounds, ids, scores) + 1
-    yield {"query_id": queries["query_id"], "n_pairs": queries["n_pairs"], "ranks": to_lists(bounds, ranks)}
-
-
-def _items_ahead(queries: pa.Table, item_ids: np.ndarray, items: np.ndarray) -> Iterator[dict]:
-    bounds, ids = from_lists(queries["item_ids"])
-    _, scores = from_lists(queries["scores"])
-    ahead = count_ahead(to_matrix(queries["features"]), item_ids, items, bounds, ids, scores)
-    yield {"query_id": queries["query_id"].to_numpy()[owners(bounds)], "item_id": ids, "ahead": ahead}
+def _as_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.toDF("query_id", "features")

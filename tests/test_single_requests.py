@@ -1,10 +1,10 @@
-"""A request for one user or movie gets that one's rows of the answer for all."""
+"""Requests for one user or movie, and users with no movies to rank."""
 
 import pytest
 
 from habitlens.plans import evaluation, ratings, recommendations
 from tests.exact_jobs import EXACT_JOBS
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, run_sql, write_tables
 
 
 @pytest.mark.parametrize(
@@ -30,3 +30,12 @@ def test_unknown_ids_and_zero_vectors_give_no_rows(spark, awkward_dir):
     assert recommendations.predict_one_rating(spark, awkward_dir, user_id=404).collect() == []
     assert recommendations.similar_to_one_movie(spark, awkward_dir, movie_id=404).collect() == []
     assert recommendations.similar_to_one_movie(spark, awkward_dir, movie_id=7).collect() == []
+
+
+def test_a_user_without_movies_has_an_empty_ranking(spark, tmp_path):
+    data_dir = write_tables(tmp_path, user_factors=[(1, [1.0])], movie_factors=[], ratings=[(1, 5, 3.0, 0)])
+    assert recommendations.rank_catalog_per_user(spark, data_dir).collect() == [(1, [], None, None)]
+    assert recommendations.recommend_unseen_movies(spark, data_dir).collect() == []
+    assert recommendations.top_users_per_movie(spark, data_dir).collect() == []
+    assert evaluation.average_precision_per_user(spark, data_dir).collect() == [(1, 1, 0, 0.0)]
+    assert evaluation.mean_average_precision_full(spark, data_dir).collect() == [(1, 0.0)]
