@@ -25,20 +25,18 @@ from habitlens.session import build_session
 from habitlens.sources.outputs import Outputs
 from habitlens.streaming import baskets as basket_streams
 from habitlens.streaming import ratings as rating_streams
-from habitlens.streaming import refresh, scoring
+from habitlens.streaming import pairs, refresh, scoring
 from habitlens.streaming.runner import Pace
 
-JOB_MODULES = (
-    *(ingest, ratings, training, recommendations, evaluation, segments, churn, baskets, itemsets),
-    *(rating_streams, scoring, basket_streams, refresh),
-)
+_BATCH_MODULES = (ingest, ratings, training, recommendations, evaluation, segments, churn, baskets, itemsets)
+_STREAM_MODULES = (rating_streams, scoring, basket_streams, pairs, refresh)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in _BATCH_MODULES + _STREAM_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

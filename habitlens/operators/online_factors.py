@@ -19,7 +19,7 @@ def nudge_vectors(vectors: DataFrame, cells: DataFrame, fixed: DataFrame, inerti
     """
     if inertia <= 0:
         raise ValueError("inertia must be positive.")
-    side, other = vectors.columns[0], fixed.columns[0]
+    side = vectors.columns[0]
     if vectors.isEmpty():
         return vectors.select(side, F.col("features").cast("array<double>"))
     average = vectors.agg(vector_to_array(Summarizer.mean(array_to_vector("features")))).scalar()
@@ -29,8 +29,8 @@ def nudge_vectors(vectors: DataFrame, cells: DataFrame, fixed: DataFrame, inerti
         .join(vectors, side, "left")
         .select(side, F.coalesce("features", average).alias("features"))
     )
-    predicted = predict_ratings(cells, FactorModel(*((origins, fixed) if side == "user_id" else (fixed, origins))))
-    residuals = observations_of(predicted, side, F.col("mean_rating") - F.col("prediction"))
+    model = FactorModel(origins, fixed) if side == "user_id" else FactorModel(fixed, origins)
+    residuals = observations_of(predict_ratings(cells, model), side, F.col("mean_rating") - F.col("prediction"))
     steps = ridge_by_key(residuals, fixed, reg=0.0, damping=inertia).withColumnRenamed("key", side)
     moved = F.zip_with("origin", "features", lambda origin, step: origin + step)
     return steps.join(origins.toDF(side, "origin"), side).select(side, moved.alias("features"))

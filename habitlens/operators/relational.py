@@ -18,7 +18,7 @@ def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark cuts every group to ``k`` rows per task before the shuffle, so a hot group stays small.

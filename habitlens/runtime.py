@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared storage, checkpoints, caching, broadcasts and parallel actions."""
 
+import atexit
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,6 +19,8 @@ from habitlens.limits import BROADCAST_ROWS, MATRIX_ROWS, MAX_TASK_ROWS, MIN_TAS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TASKS_PER_SPLIT = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -29,12 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="habitlens-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    """A new local folder that lasts until this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="habitlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which fixes their partitions and cuts their lineage."""
     shared_folder(rows.sparkSession)
@@ -68,9 +78,13 @@ def collect_if_small(vectors: DataFrame) -> pa.Table | None:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table with fewer splits than cores out to all cores, ahead of work that is heavy per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    """Deal a table with fewer splits than cores out to more tasks, ahead of work that is heavy per row.
+
+    A large table is left as it is, so this never shuffles more than one split per core.
+    """
+    n_splits = scan.rdd.getNumPartitions()
+    n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * n_splits)
+    return scan.repartition(n_tasks, *keys) if n_tasks > n_splits else scan
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

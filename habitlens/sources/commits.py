@@ -1,11 +1,12 @@
 """Parquet tables that change in numbered commits, for upserts and streams.
 
 Commit ``n`` (from 1) writes the folder ``commit=n`` and counts once Spark has put ``_SUCCESS`` there.
-Nothing is changed in place, and repeating a finished commit does nothing. So a job that stops anywhere
+Nothing is changed in place, and repeating the last commit does nothing. So a job that stops anywhere
 can be run again without losing or doubling rows.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from habitlens.runtime import small_table
 from habitlens.sources.folders import OwnFolders, children, exists
 
 
-class CommittedTable:
+class CommittedTable(ABC):
     """What the three kinds of table share. They differ in which folders make up the table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -35,20 +36,21 @@ class CommittedTable:
         return self._scan(self._parts(self.last_commit() if as_of is None else as_of))
 
     def commit(self, number: int, rows: DataFrame) -> None:
-        """Apply ``rows`` as commit ``number``, which must follow the previous one without a gap."""
-        if self._is_finished(number):
+        """Apply ``rows`` as commit ``number``, which must repeat the last one or directly follow it."""
+        last = self.last_commit()
+        if number == last:
             return
-        if number > 1 and not self._is_finished(number - 1):
-            raise ValueError(f"Commit {number} of {self._path} does not follow a finished commit.")
+        if number != last + 1:
+            raise ValueError(f"Commit {number} does not follow {last}, the last one of {self._path}.")
         self._own.claim(self._folder(number))
         content = self._content(number, rows.select(StructType.fromDDL(self._schema).names))
         content.write.mode("overwrite").parquet(self._folder(number))
         # The previous state stays, for readers that are under way and for a batch that is replayed.
         self._own.keep_only({self._folder(n) for n in (*self._parts(number), *self._parts(number - 1))})
 
+    @abstractmethod
     def _parts(self, number: int) -> list[int]:
         """The folders that together hold the table after commit ``number``."""
-        raise NotImplementedError
 
     def _content(self, number: int, rows: DataFrame) -> DataFrame:
         return rows
@@ -88,8 +90,8 @@ class MergeTable(CommittedTable):
 
     ``merge`` must give the same result however rows are grouped beforehand, as sums and "latest wins" do.
     Rewriting a large table for each small batch would cost far more than the batch. Instead every second
-    commit absorbs the one before it, every fourth the three before it, and so on. After ``n`` commits a
-    row has been rewritten, and a reader has folders to merge, at most ``log2(n) + 1`` times.
+    commit absorbs the one before it, every fourth the three before it, and so on. After ``n`` commits, a
+    row has been rewritten about ``log2(n)`` times at most, and a reader merges no more folders than that.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
@@ -102,6 +104,7 @@ class MergeTable(CommittedTable):
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def _parts(self, number: int) -> list[int]:
+        # A folder holds everything since the commit whose number lacks its lowest set bit: 7 needs 7, 6 and 4.
         return [number, *self._parts(number & (number - 1))] if number else []
 
     def _content(self, number: int, rows: DataFrame) -> DataFrame:

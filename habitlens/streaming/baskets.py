@@ -1,18 +1,16 @@
-"""Streams of shop data: baskets that late events may correct, and frequent pairs."""
+"""Time-bounded baskets over a stream of events, which may come late or twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions import timestamps
-from habitlens.functions.numbers import reaches_share
 from habitlens.operators.time_baskets import BASKET_SECONDS, time_baskets
 from habitlens.plans.merged_tables import streamed_baskets
 from habitlens.plans.steps import picked_items
 from habitlens.runtime import broadcast_if_small, checkpointed
-from habitlens.sources.commits import AppendTable, SnapshotTable
+from habitlens.sources.commits import AppendTable
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import SCHEMAS
-from habitlens.sources.transactions import parse_basket_lines
 from habitlens.streaming.runner import CATCH_UP, Pace, follow
 
 _BASKET_KEY = ["account_id", "started_at"]
@@ -70,85 +68,3 @@ def _unsettled(
     restarts = first_arrivals.union(stale).groupBy("account_id").agg(F.min("since").alias("since"))
     recent = events.where(F.col("ts") > horizon).join(broadcast_if_small(restarts, n_accounts), "account_id")
     return stale, recent.where(F.col("ts") >= F.col("since")).drop("since")
-
-
-def stream_frequent_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    min_support: float = 0.1,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Keep the exact list of item pairs found in a share of all baskets, as transaction files arrive.
-
-    A pair is only as frequent as its rarer item, so pairs are counted for *watched* items alone: those with
-    at least half the support. When an item joins them, its pairs are counted back over the stored baskets,
-    so a late riser has its full count. Maintains ``baskets``, ``item_counts``, ``watched_items``,
-    ``pair_counts`` and ``frequent_pairs``.
-    """
-    outputs = Outputs(spark, output_dir)
-    pair_schema = "item_a string, item_b string, freq bigint"
-    baskets = AppendTable(spark, outputs.path("baskets"), "items array<string>")
-    # The null item is in every basket, so its count is the number of baskets.
-    item_counts = SnapshotTable(spark, outputs.path("item_counts"), "item string, freq bigint")
-    watched = SnapshotTable(spark, outputs.path("watched_items"), "item string, is_new boolean")
-    pair_counts = SnapshotTable(spark, outputs.path("pair_counts"), pair_schema)
-    frequent = SnapshotTable(spark, outputs.path("frequent_pairs"), f"{pair_schema}, n_baskets bigint")
-
-    def apply_batch(lines: DataFrame, number: int) -> None:
-        baskets.commit(number, parse_basket_lines(lines))
-        arrived = baskets.added_by(number)
-        items = arrived.select(F.explode(F.array_append("items", None)).alias("item"), F.lit(1).alias("freq"))
-        item_counts.commit(number, _add_counts(item_counts.read(number - 1), items))
-        counts = item_counts.read(number)
-        n_baskets = F.lit(counts.where(F.isnull("item")).agg(F.max("freq")).first()[0] or 0).cast("bigint")
-
-        watched.commit(number, _items_to_watch(counts, watched.read(number - 1), n_baskets, min_support))
-        pairs = _count_watched_pairs(watched.read(number), pair_counts.read(number - 1), baskets, number)
-        pair_counts.commit(number, pairs)
-        reaching = pair_counts.read(number).where(reaches_share(F.col("freq"), n_baskets, min_support))
-        frequent.commit(number, reaching.withColumn("n_baskets", n_baskets))
-
-    follow(data_dir, "basket_lines", outputs, apply_batch, pace)
-    return frequent.read()
-
-
-def _add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
-    keys = [name for name in counts.columns if name != "freq"]
-    return counts.unionByName(more).groupBy(keys).agg(F.sum("freq").alias("freq"))
-
-
-def _items_to_watch(counts: DataFrame, watched: DataFrame, n_baskets: Column, min_support: float) -> DataFrame:
-    """An item joins at the full support and leaves below half of it, so a borderline item joins only once."""
-    candidates = (
-        counts.dropna(subset=["item"])
-        .where(reaches_share(F.col("freq"), n_baskets, min_support / 2))
-        .join(watched, "item", "left")
-        .withColumn("is_new", F.isnull("is_new"))
-    )
-    return candidates.where(~F.col("is_new") | reaches_share(F.col("freq"), n_baskets, min_support))
-
-
-def _count_watched_pairs(watched: DataFrame, earlier: DataFrame, baskets: AppendTable, number: int) -> DataFrame:
-    """The counts of all pairs of watched items after batch ``number``, from those before it."""
-    n_watched, n_new = watched.agg(F.count("*"), F.count_if("is_new")).first()
-    items = broadcast_if_small(watched.select("item"), n_watched)
-    if n_new:
-        return _add_counts(earlier.limit(0), _pairs_among(baskets.read(number), items))
-    carried = earlier.join(items.toDF("item_a"), "item_a", "left_semi").join(
-        items.toDF("item_b"), "item_b", "left_semi"
-    )
-    return _add_counts(carried, _pairs_among(baskets.added_by(number), items))
-
-
-def _pairs_among(baskets: DataFrame, items: DataFrame) -> DataFrame:
-    """Weighted pairs of the given items. Baskets are cut down to them, and equal ones merged, beforehand."""
-    wanted = items.agg(F.collect_list("item")).scalar()
-    patterns = baskets.groupBy(F.sort_array(F.array_intersect("items", wanted)).alias("items")).agg(
-        F.count("*").alias("freq")
-    )
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return patterns.select("*", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b"), "freq"
-    )

@@ -20,7 +20,7 @@ from habitlens.plans import (
 )
 from habitlens.streaming import baskets as basket_streams
 from habitlens.streaming import ratings as rating_streams
-from habitlens.streaming import results_sql, scoring
+from habitlens.streaming import pairs, results_sql, scoring
 
 EXACT_JOBS = {
     ingest.ingest_rating_files: ingest_sql.RATING_LINE_VERDICTS,
@@ -88,5 +88,5 @@ EXACT_JOBS = {
     rating_streams.stream_rating_error_daily: results_sql.DAILY_ERRORS,
     scoring.stream_segment_totals: results_sql.SEGMENT_TOTALS,
     basket_streams.stream_time_baskets: results_sql.STANDING_BASKETS,
-    basket_streams.stream_frequent_pairs: results_sql.FREQUENT_PAIRS,
+    pairs.stream_frequent_pairs: results_sql.FREQUENT_PAIRS,
 }

@@ -180,4 +180,6 @@ def test_unfinished_commits_are_redone_and_finished_ones_left_alone(spark, tmp_p
     for number in (2, 3, 4, 5):
         table.commit(number, spark.range(number))
     assert table.read().count() == 5
+    with pytest.raises(ValueError, match="does not follow"):
+        table.commit(1, spark.range(1))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["commit=1", "commit=2", "commit=4", "commit=5"]

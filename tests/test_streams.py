@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from habitlens.plans.churn_sql import FEATURE_VECTORS
 from habitlens.sources.commits import CommittedTable
-from habitlens.streaming import baskets, ratings, refresh, scoring
+from habitlens.streaming import baskets, pairs, ratings, refresh, scoring
 from habitlens.streaming.runner import Pace
 from tests import brute_force
 from tests.exact_jobs import EXACT_JOBS
@@ -30,7 +30,7 @@ def shuffled_parts(table, n_parts):
         (ratings.stream_rating_error_daily, "ratings", "daily_errors"),
         (scoring.stream_segment_totals, "user_factors", "segment_totals"),
         (baskets.stream_time_baskets, "activity_log", "events"),
-        (baskets.stream_frequent_pairs, "basket_lines", "item_counts"),
+        (pairs.stream_frequent_pairs, "basket_lines", "item_counts"),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -86,7 +86,7 @@ def test_a_late_event_moves_later_baskets_and_a_redelivery_moves_nothing(spark,
 def test_a_late_riser_has_its_full_count_and_an_early_one_drops_out(spark, tmp_path):
     def deliver(name, lines):
         write_tables(tmp_path, basket_lines=numbered(name, lines))
-        return sorted(baskets.stream_frequent_pairs(spark, str(tmp_path), str(tmp_path / "out")).collect())
+        return sorted(pairs.stream_frequent_pairs(spark, str(tmp_path), str(tmp_path / "out")).collect())
 
     assert deliver("first", ["a b"] * 4 + ["x y"] + [""] * 35) == [("a", "b", 4, 40)]
     assert deliver("second", ["y x"] * 9 + [""] * 51) == [("x", "y", 10, 100)]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from habitlens.operators import factorization
 from habitlens.operators.factorization import fit_factors
 from habitlens.plans import recommendations, training
 from tests import awkward_tables, brute_force
@@ -49,6 +50,20 @@ def test_warm_start_follows_exact_least_squares(spark, tables, request, tmp_path
     check_warm_start(spark, request.getfixturevalue(tables), str(tmp_path), iterations=10)
 
 
+def test_training_survives_the_loss_of_its_cache_after_every_iteration(spark, small_dir, tmp_path, monkeypatch):
+    solve_summaries, losses = factorization.solve_summaries, []
+
+    def lose_cache_first(*arguments):
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            losses.append(rdd_id)
+        return solve_summaries(*arguments)
+
+    monkeypatch.setattr(factorization, "solve_summaries", lose_cache_first)
+    check_warm_start(spark, small_dir, str(tmp_path), iterations=3)
+    assert len(losses) >= 3
+
+
 def test_warm_start_takes_equal_and_zero_vectors(spark, awkward_dir, tmp_path):
     check_warm_start(spark, awkward_dir, str(tmp_path), iterations=2)
 
