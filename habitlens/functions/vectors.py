@@ -45,6 +45,11 @@ def squared_distance(left: str, right: str, unrolled: bool = False) -> Column:
     return _sum_of_terms("pow({x} - {y}, 2)", left, right, unrolled)
 
 
+def in_double(vector: str) -> Column:
+    """The vector in double precision, under the same name."""
+    return F.col(vector).cast("array<double>").alias(vector)
+
+
 def has_direction(vector: str) -> Column:
     """False for an all-zero vector, which has no cosine to anything."""
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)

@@ -115,8 +115,7 @@ def similar_to_one_movie(
 
     Without ``include_itself`` the movie is left out by id, so another with an equal vector is still listed.
     """
-    vectors = read_table(spark, data_dir, "movie_factors").select("movie_id", "features")
-    alike = similar_to(vectors, movie_id, k, include_itself)
+    alike = similar_to(read_table(spark, data_dir, "movie_factors"), movie_id, k, include_itself)
     return titled(alike, data_dir).select("rank", "movie_id", "title", "cosine")
 
 

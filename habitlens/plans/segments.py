@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, fold_name
+from habitlens.functions.vectors import in_double
 from habitlens.operators.kmeans import (
     Clustering,
     assign_clusters,
@@ -193,7 +194,7 @@ def segment_from_rating_files(
     members = stack("side", {side: assign_clusters(sides[side], fit.centres) for side, fit in fits.items()})
     centres = [(side, *centre) for side, fit in fits.items() for centre in _centre_rows(fit)]
     segments, *_ = outputs.write_all(
-        segments=members.select("side", "id", "n_ratings", "features", "cluster_id", "sq_dist"),
+        segments=members.select("side", "id", "n_ratings", in_double("features"), "cluster_id", "sq_dist"),
         centres=small_table(spark, centres, f"side string, {_CENTRES}"),
         costs=small_table(spark, [(side, fit.cost) for side, fit in fits.items()], "side string, cost double"),
     )

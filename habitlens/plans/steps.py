@@ -27,10 +27,8 @@ def of_user(rows: DataFrame, user_id: int | None) -> DataFrame:
 
 def stored_model(spark: SparkSession, data_dir: str, user_id: int | None = None) -> FactorModel:
     """The factor tables of a data folder or of a training job's output folder, maybe for one user only."""
-    return FactorModel(
-        of_user(read_table(spark, data_dir, "user_factors"), user_id).select("user_id", "features"),
-        read_table(spark, data_dir, "movie_factors").select("movie_id", "features"),
-    )
+    users = of_user(read_table(spark, data_dir, "user_factors"), user_id)
+    return FactorModel(users, read_table(spark, data_dir, "movie_factors"))
 
 
 def on_all_cores(model: FactorModel) -> FactorModel:
@@ -40,7 +38,7 @@ def on_all_cores(model: FactorModel) -> FactorModel:
 
 def stored_vectors(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     """The ids and vectors of the "user" or "movie" side, on all cores."""
-    return spread(read_table(spark, data_dir, f"{side}_factors").select(f"{side}_id", "features"), f"{side}_id")
+    return spread(read_table(spark, data_dir, f"{side}_factors"), f"{side}_id")
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -88,10 +86,15 @@ def load_rating_files(data_dir: str, outputs: Outputs) -> DataFrame:
 
 
 def fit_and_save(ratings: DataFrame, outputs: Outputs, **settings) -> Factorization:
-    """Fit factors and write them as ``user_factors`` and ``movie_factors``; the model reads those tables."""
+    """Fit factors and write them as ``user_factors`` and ``movie_factors``, in single precision like stored ones.
+
+    The returned model reads those tables, so whatever a job derives from it can be reproduced from them.
+    """
 
     def save(model: FactorModel) -> FactorModel:
-        return FactorModel(*outputs.write_all(user_factors=model.users, movie_factors=model.movies))
+        as_stored = F.col("features").cast("array<float>")
+        users, movies = model.users.withColumn("features", as_stored), model.movies.withColumn("features", as_stored)
+        return FactorModel(*outputs.write_all(user_factors=users, movie_factors=movies))
 
     return fit_factors(ratings, save=save, **settings)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, TRAIN_SHARE
+from habitlens.functions.vectors import in_double
 from habitlens.operators.factorization import observations_of
 from habitlens.operators.least_squares import ridge_by_key
 from habitlens.operators.metrics import average_precision, regression_metrics, scored_ratings
@@ -36,7 +37,7 @@ def train_rating_factors(
     """
     ratings = read_table(spark, data_dir, "ratings")
     fit = fit_and_save(ratings, Outputs(spark, output_dir), rank=rank, iterations=iterations, reg=reg, seed=seed)
-    return stack("side", fit.model.sides).select("side", "id", "n_ratings", "features")
+    return stack("side", fit.model.sides).select("side", "id", "n_ratings", in_double("features"))
 
 
 def holdout_rating_predictions(
@@ -129,7 +130,7 @@ def similar_movies_from_rating_files(
     fields = {"similar_ids": "similar_id", "similar_titles": "title", "cosines": "cosine"}
     parallel_lists = (F.coalesce(F.col("alike")[field], F.array()).alias(name) for name, field in fields.items())
     movies = titled(model.movie_vectors, data_dir).join(lists, "movie_id", "left")
-    return outputs.write("similar_movies", movies.select("movie_id", "title", "features", *parallel_lists))
+    return outputs.write("similar_movies", movies.select("movie_id", "title", in_double("features"), *parallel_lists))
 
 
 def evaluate_recommender_from_rating_files(

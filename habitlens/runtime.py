@@ -78,13 +78,13 @@ def collect_if_small(vectors: DataFrame) -> pa.Table | None:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table with fewer splits than cores out to more tasks, ahead of work that is heavy per row.
+    """Deal a table with far fewer splits than cores out to more tasks, ahead of work that is heavy per row.
 
-    A large table is left as it is, so this never shuffles more than one split per core.
+    Rows go by the hash of ``keys``, or in turn. A large table is left as it is.
     """
     n_splits = scan.rdd.getNumPartitions()
     n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * n_splits)
-    return scan.repartition(n_tasks, *keys) if n_tasks > n_splits else scan
+    return scan.repartition(n_tasks, *keys) if n_tasks >= 2 * n_splits > 0 else scan
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

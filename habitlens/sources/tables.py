@@ -20,6 +20,8 @@ SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
     "movies": "movie_id bigint, title string, release_date string, video_date string, url string, "
     "genre_flags array<int>",
+    "user_factors": "user_id bigint, features array<float>",
+    "movie_factors": "movie_id bigint, features array<float>",
     "subscribers": "subscriber_id bigint, district string, account_length int, area_code string, "
     f"intl_plan string, voice_plan string, {', '.join(f'{name} double' for name in USAGE_COLUMNS)}, "
     "churn string",
@@ -34,9 +36,6 @@ SCHEMAS = {
     "genre_lines": "line_no bigint, raw_line string",
 }
 
-# Factors come in single or double precision, so their files say what they hold.
-FACTOR_TABLES = ("user_factors", "movie_factors")
-
 _TEXT_READERS = {
     "ratings": scan_ratings,
     "movies": scan_catalog,
@@ -66,8 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table under its declared schema."""
     if name in _TEXT_READERS and _comes_as_text(spark, data_dir, name):
         return _TEXT_READERS[name](spark, f"{data_dir}/{name}").select(StructType.fromDDL(SCHEMAS[name]).names)
-    reader = spark.read if name in FACTOR_TABLES else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -83,6 +81,5 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name in _STREAMED_TEXT and _comes_as_text(spark, data_dir, name):
         return with_origin(reader.text(f"{data_dir}/{name}"))
-    schema = read_table(spark, data_dir, name).schema if name in FACTOR_TABLES else SCHEMAS[name]
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

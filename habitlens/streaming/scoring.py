@@ -33,7 +33,7 @@ def stream_segment_totals(
     totals = SnapshotTable(
         spark, outputs.path("segment_totals"), "cluster_id int, n_members bigint, cost double, max_sq_dist double"
     )
-    vectors = read_table(spark, data_dir, "user_factors").select("user_id", "features")
+    vectors = read_table(spark, data_dir, "user_factors")
     if segments.last_commit():
         centres = existing_centres(vectors, outputs.folder)
     else:
