@@ -42,12 +42,12 @@ def _movies(draw):
 def _rating_lines(draw):
     bad = [
         *("", " ", "user\tmovie\trating", "1,7,3", "1\t7", " 1\t7\t3", "1\t7\t3 ", '"1"\t7\t3', "+1\t7\t3"),
-        *("1\t7\t3.", "1\t7\t.5", "1\t7\t1e3", "1\t7\tNaN", "1\t7\t1234567890", "１\t7\t3", "1\t7\t3 "),
+        *("1\t7\t3.", "1\t7\t.5", "1\t7\t1e3", "1\t7\tNaN", "1\t7\t1234567890", "１\t7\t3", "1\t7\t3\u2028"),
         "1234567890123456789\t7\t3",
     ]
     odd = [
         *("001\t007\t05\t000100", "1\t7\t5\t100", "1\t7\t2\t100", "2\t7\t-0.50", "2\t0\t4\t", "2\t123\t4\t-5"),
-        *("3\t7\t4\t12\u0085", "3\t0\t4\t9\textra\t ", f"{HUGE_ID}\t{HUGE_ID}\t3.25\t{HUGE_ID}"),
+        *("3\t7\t4\t12\u0085", "3\t0\t4\t9\textra\t\u2028", f"{HUGE_ID}\t{HUGE_ID}\t3.25\t{HUGE_ID}"),
     ]
     times = ["", "0", "86400", "1710037800"]
     clean = [
@@ -90,7 +90,7 @@ def _subscriber_lines(draw):
 
     lines = [
         *(line(), line(), line(key="007"), line(district='"Ünter, Berg"'), line(district=""), line(churn="")),
-        *(line(district='""'), line(first='"-3.25"'), line(churn='"no "'), line(churn="no "), line(district='","')),
+        *(line(district='""'), line(first='"-3.25"'), line(churn='"no "'), line(churn="no\u2028"), line(district='","')),
         *("", "id,district", line(key='""'), line(first="NA"), line(first="3 min"), line(district='"a""b"')),
         *(line(district='a"b'), line(district=' "a"'), line() + ",", line()[:-5], line().replace(",", ";")),
     ]
