@@ -37,4 +37,4 @@ MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)
 RANGE_ENTRIES = Limit("spark.habitlens.rangeEntries", 8192)
 
 # Items, over all baskets, up to which FP-growth is used. Its trees cannot spill, nor outgrow their input.
-FP_GROWTH_ITEMS = Limit("spark.habitlens.fpGrowthItems", 5_000_000)
+FP_GROWTH_ITEMS = Limit("spark.habitlens.fpGrowthItems", 2_000_000)

@@ -12,6 +12,8 @@ from habitlens.functions.numbers import exact_share, reaches_share
 from habitlens.limits import FP_GROWTH_ITEMS
 from habitlens.runtime import broadcast_if_small, cached, checkpointed
 
+_MAX_LITERAL_ITEMS = 10_000
+
 
 def baskets_from_lines(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct ``items`` of each basket. A null item adds nothing, but its basket still counts."""
@@ -94,31 +96,12 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
     """
     node = [*keys, "prefix"]
     is_frequent = reaches_share(F.col("freq"), F.col("n_baskets"), min_support) & (F.col("freq") >= min_freq)
-
-    def item_counts(rows: DataFrame, *carried: str) -> DataFrame:
-        items = rows.withColumn("item", F.explode("rest"))
-        return items.groupBy(*node, *carried, "item").agg(F.sum("weight").alias("freq"))
-
     rests = baskets.select(
         *keys, F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), F.lit(1).alias("weight")
     )
-    counts = item_counts(rests).join(rests.groupBy(node).agg(F.count("*").alias("n_baskets")), node)
-    levels = []
-    while True:
-        frequent = checkpointed(counts.where(is_frequent))
-        levels.append(frequent)
-        branches = frequent.groupBy(*node, "n_baskets").agg(F.collect_list("item").alias("frequent_items"))
-        branches = branches.where(F.size("frequent_items") > 1)
-        n_branches = branches.agg(F.sum(F.size("frequent_items"))).first()[0]
-        if not n_branches:
-            break
-        trimmed = checkpointed(
-            rests.drop("n_baskets")
-            .join(broadcast_if_small(branches, n_branches), node)
-            .withColumn("rest", F.sort_array(F.array_intersect("rest", "frequent_items")))
-            .groupBy(*node, "n_baskets", "rest")
-            .agg(F.sum("weight").alias("weight"))
-        )
+    counts = _item_counts(rests, node).join(rests.groupBy(node).agg(F.count("*").alias("n_baskets")), node)
+    levels = [checkpointed(counts.where(is_frequent))]
+    while (trimmed := _trimmed(rests, levels[-1], node)) is not None:
         rests = (
             trimmed.select("*", F.posexplode("rest").alias("place", "item"))
             .where(F.col("place") + 1 < F.size("rest"))
@@ -126,6 +109,32 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
             .withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest")))
             .drop("place", "item")
         )
-        counts = item_counts(rests, "n_baskets")
+        levels.append(checkpointed(_item_counts(rests, [*node, "n_baskets"]).where(is_frequent)))
     items = F.array_append("prefix", F.col("item")).alias("items")
     return reduce(DataFrame.unionByName, levels).select(*keys, items, "freq", "n_baskets")
+
+
+def _item_counts(rests: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return rests.withColumn("item", F.explode("rest")).groupBy(*groups, "item").agg(F.sum("weight").alias("freq"))
+
+
+def _trimmed(rests: DataFrame, frequent: DataFrame, node: list[str]) -> DataFrame | None:
+    """The rows cut down to their node's frequent items and merged; None if no node has two of these."""
+    branches = frequent.groupBy(*node, "n_baskets").agg(F.collect_list("item").alias("frequent_items"))
+    branches = branches.where(F.size("frequent_items") > 1)
+    n_nodes, n_items = branches.agg(F.count("*"), F.sum(F.size("frequent_items"))).first()
+    if not n_nodes:
+        return None
+    if n_nodes == 1 and n_items <= _MAX_LITERAL_ITEMS:
+        # The pass over all baskets is several times faster with a hashed literal than with a joined array.
+        listed = branches.first().frequent_items
+        kept = F.filter("rest", lambda item: item.isin(listed))
+    else:
+        kept = F.filter("rest", lambda item: F.array_contains("frequent_items", item))
+    return checkpointed(
+        rests.drop("n_baskets")
+        .join(broadcast_if_small(branches, n_items), node)
+        .withColumn("rest", F.sort_array(kept))
+        .groupBy(*node, "n_baskets", "rest")
+        .agg(F.sum("weight").alias("weight"))
+    )

@@ -11,7 +11,7 @@ from habitlens.operators.factorization import Factorization, fit_factors
 from habitlens.operators.kmeans import MAX_CENTRES, lowest_id_centres
 from habitlens.operators.recommend import FactorModel
 from habitlens.operators.trees import Tree
-from habitlens.runtime import spread
+from habitlens.runtime import spread, spread_vectors
 from habitlens.sources.catalog import genre_dictionary
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import parse_rating_lines
@@ -33,12 +33,12 @@ def stored_model(spark: SparkSession, data_dir: str, user_id: int | None = None)
 
 def on_all_cores(model: FactorModel) -> FactorModel:
     """The same model with its users on all cores: ranking or clustering one costs far more than reading it."""
-    return FactorModel(spread(model.users, "user_id"), model.movies)
+    return FactorModel(spread_vectors(model.users), model.movies)
 
 
 def stored_vectors(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     """The ids and vectors of the "user" or "movie" side, on all cores."""
-    return spread(read_table(spark, data_dir, f"{side}_factors"), f"{side}_id")
+    return spread_vectors(read_table(spark, data_dir, f"{side}_factors"))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -16,7 +16,7 @@ from habitlens.operators.recommend import catalog_hits, recommend
 from habitlens.operators.relational import stack, train_test_split
 from habitlens.operators.similarity import nearest_neighbours
 from habitlens.plans.steps import fit_and_save, load_rating_files, on_all_cores, stored_model, titled
-from habitlens.runtime import checkpointed, concurrently, small_table, spread
+from habitlens.runtime import checkpointed, concurrently, small_table, spread_vectors
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
 
@@ -123,7 +123,7 @@ def similar_movies_from_rating_files(
     outputs = Outputs(spark, output_dir)
     ratings = load_rating_files(data_dir, outputs)
     model = fit_and_save(ratings, outputs, rank=rank, iterations=iterations, reg=reg, seed=seed).model
-    neighbours = titled(nearest_neighbours(spread(model.movie_vectors, "movie_id"), k), data_dir, "similar_id")
+    neighbours = titled(nearest_neighbours(spread_vectors(model.movie_vectors), k), data_dir, "similar_id")
     lists = neighbours.groupBy(F.col("id").alias("movie_id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "similar_id", "title", "cosine"))).alias("alike")
     )

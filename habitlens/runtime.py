@@ -78,13 +78,23 @@ def collect_if_small(vectors: DataFrame) -> pa.Table | None:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table with far fewer splits than cores out to more tasks, ahead of work that is heavy per row.
+    """Deal a table that would leave half the cores idle out to more tasks, ahead of costly parsing or fitting."""
+    return _dealt_out(scan, keys, min_gain=2)
 
-    Rows go by the hash of ``keys``, or in turn. A large table is left as it is.
+
+def spread_vectors(scan: DataFrame) -> DataFrame:
+    """Like :func:`spread`, by the first column, for any table with no more splits than cores.
+
+    Such splits can be smaller than a Parquet row group, which leaves most of them empty. Ranking or clustering
+    a vector costs so much more than moving it that the shuffle is worth this doubt.
     """
-    n_splits = scan.rdd.getNumPartitions()
+    return _dealt_out(scan, scan.columns[:1], min_gain=1)
+
+
+def _dealt_out(scan: DataFrame, keys: Sequence[str], min_gain: int) -> DataFrame:
+    n_splits = max(scan.rdd.getNumPartitions(), 1)
     n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * n_splits)
-    return scan.repartition(n_tasks, *keys) if n_tasks >= 2 * n_splits > 0 else scan
+    return scan.repartition(n_tasks, *keys) if n_tasks >= min_gain * n_splits else scan
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

@@ -90,9 +90,10 @@ def _subscriber_lines(draw):
 
     lines = [
         *(line(), line(), line(key="007"), line(district='"Ünter, Berg"'), line(district=""), line(churn="")),
-        *(line(district='""'), line(first='"-3.25"'), line(churn='"no "'), line(churn="no\u2028"), line(district='","')),
-        *("", "id,district", line(key='""'), line(first="NA"), line(first="3 min"), line(district='"a""b"')),
-        *(line(district='a"b'), line(district=' "a"'), line() + ",", line()[:-5], line().replace(",", ";")),
+        *(line(district='""'), line(first='"-3.25"'), line(churn='"no "'), line(churn="no\u2028")),
+        *(line(district='","'), "", "id,district", line(key='""'), line(first="NA"), line(first="3 min")),
+        *(line(district='"a""b"'), line(district='a"b'), line(district=' "a"')),
+        *(line() + ",", line()[:-5], line().replace(",", ";")),
     ]
     calls = [draw.randint(0, 7) for _ in range(60)]
     plain = [line(key=str(n), last=count, churn='"yes"' if count > 4 else '"no"') for n, count in enumerate(calls)]
