@@ -1,4 +1,4 @@
-"""Size bounds at which an operator changes its method. They never change a result.
+"""Size bounds at which an operator changes its method. They leave exact results as they are.
 
 Each is a session setting, so that it can follow the memory of a cluster's executors.
 """

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+MICROSECONDS = 1_000_000
+
 
 def settle_worker() -> None:
     """Exempt what a reused Python worker has loaded from the full garbage collection that follows every task.
@@ -48,6 +50,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def to_microseconds(times: pa.ChunkedArray) -> np.ndarray:
+    """A column of timestamps as whole microseconds since 1970."""
+    return times.cast(pa.int64()).to_numpy()
+
+
 def by_id(table: pa.Table, id_column: str) -> tuple[np.ndarray, np.ndarray]:
     """Ascending ids and their ``features``, so that a lower row is a lower id."""
     ids = table[id_column].to_numpy()

@@ -2,17 +2,12 @@
 
 Each basket's start depends on the one before, so neither a window nor ``session_window`` gives them; a key's
 events have to be walked in order. Ordinary keys are hashed to tasks and walked there, in one shuffle. A key
-with more than a task's even share of the events is hot, and is walked by many tasks at once:
-
-1. Its events are sorted by time into ranges of even size.
-2. Each range works out how it would end for each way in which it could be entered.
-3. Those tables are chained along the key, which tells every range the open basket that it inherits.
-4. Each range walks its own events.
+with more than a task's even share of the events is hot: its events are sorted by time into ranges of even size,
+every range is told the open basket that it inherits, and all ranges are walked at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from habitlens.limits import RANGE_ENTRIES
-from habitlens.operators.arrays import gathered, key_changes, whole_keys
+from habitlens.operators.arrays import MICROSECONDS, key_changes, to_microseconds, whole_keys
+from habitlens.operators.basket_chain import inherited_baskets
 from habitlens.operators.skew import split_hot_keys
 from habitlens.runtime import checkpointed, task_count
 
 BASKET_SECONDS = 6000
 
-_MICROSECONDS = 1_000_000
-_NEVER = -(2**63)
 _ROWS_AT_A_TIME = 50_000
 
-# If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
-# opens counts[i] baskets of this key, the last one at exits[i]. The entry before the first is ``omitted``.
-_CROSSINGS = (
-    "window_seconds int, _range int, last_time bigint, omitted bigint, "
-    "entries array<bigint>, exits array<bigint>, counts array<bigint>"
-)
-_INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint, is_exact boolean"
 _BASKET = "window_seconds int, basket_no bigint, started_at timestamp_ntz"
 
 
@@ -97,7 +83,9 @@ def _walk_all(
     """Number the events and ``finish`` them in their task. ``join_pieces`` mends baskets that span ranges."""
     if min(limits) < 1:
         raise ValueError("A basket's time limit must be at least one second.")
-    spark = events.sparkSession
+    if dict(events.dtypes)["ts"] != "timestamp_ntz":
+        raise TypeError("ts must be a timestamp without time zone.")
+    spark, limits = events.sparkSession, sorted(set(limits))
     walk = partial(_walk_task, keys=keys, limits=limits, finish=finish)
     ordinary, hot = split_hot_keys(events, keys)
     parts = []
@@ -114,39 +102,11 @@ def _walk_all(
             .sortWithinPartitions(*keys, "ts")
             .withColumn("_range", F.spark_partition_id())
         )
-        inherited = spark.sparkContext.broadcast(_inherited_baskets(ranged, keys, limits))
+        inherited = spark.sparkContext.broadcast(inherited_baskets(ranged, keys, limits))
         parts.append(join_pieces(ranged.mapInArrow(partial(walk, inherited=inherited), schema)))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _inherited_baskets(ranged: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> dict:
-    """The start and number of the basket that is open as a range begins: at most one per limit and range.
-
-    In a log that is dense below the second, nearly every time is a way to enter a range, so a range reports
-    only a stretch of them. Where the chain falls outside it, it goes on by an estimate, and the next pass
-    reports the stretches that begin at the estimates. Every pass extends the exact part of the chain, and
-    since estimates in a dense log are close, the second pass usually completes it.
-    """
-    report = partial(_edge_crossings, keys=keys, limits=limits, n_entries=RANGE_ENTRIES.of(ranged.sparkSession))
-    schema, inherited = _extended(ranged.select(*keys), _CROSSINGS), {}
-    while True:
-        chained = (
-            ranged.select(*keys, "ts", "_range")
-            .mapInArrow(partial(report, estimates=inherited), schema)
-            .repartition(*keys, "window_seconds")
-            .sortWithinPartitions(*keys, "window_seconds", "_range")
-            .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
-            .collect()
-        )
-        inherited = {(limit, place): (started, basket_no) for limit, place, started, basket_no, _ in chained}
-        if all(link.is_exact for link in chained):
-            return inherited
-
-
-def _times(rows: pa.Table) -> np.ndarray:
-    return rows["ts"].cast(pa.int64()).to_numpy()
-
-
 def _walk_task(
     batches: Iterable[pa.RecordBatch],
     keys: Sequence[str],
@@ -159,9 +119,9 @@ def _walk_task(
         if inherited is not None and slab_no == 0:
             open_baskets = {limit: inherited.value.get((limit, rows["_range"][0].as_py())) for limit in limits}
         rows = rows if inherited is None else rows.drop_columns("_range")
-        times, changes = _times(rows), key_changes(rows, keys)
+        times, changes = to_microseconds(rows["ts"]), key_changes(rows, keys)
         for limit in limits:
-            starts, numbers = _walk(times, changes, limit * _MICROSECONDS, open_baskets.get(limit))
+            starts, numbers = _walk(times, changes, limit * MICROSECONDS, open_baskets.get(limit))
             numbered = (
                 rows.append_column("window_seconds", pa.array(np.full(len(times), limit, np.int32)))
                 .append_column("basket_no", pa.array(numbers))
@@ -185,59 +145,3 @@ def _walk(
     serial = np.cumsum(opens)
     before_key = np.append(1 - basket_no, serial[new_key][1:] - 1)
     return times[opens][serial - 1][1:], (serial - before_key[np.cumsum(new_key) - 1])[1:]
-
-
-def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
-    """Entries, exits and counts for one key's ascending distinct times in a range, by pointer doubling."""
-    following = np.searchsorted(times, times + limit)
-    hops = (following < len(times)).astype(np.int64)
-    last = np.where(hops, following, np.arange(len(times)))
-    while hops[last].any():
-        hops, last = hops + hops[last], last[last]
-    # An inherited basket began no later than the first time here, which bounds where the next can begin.
-    last, hops = last[: following[0] + 1], hops[: following[0] + 1]
-    distinct = np.flatnonzero(np.append((np.diff(last) != 0) | (np.diff(hops) != 0), True))
-    return {"entries": times[distinct], "exits": times[last[distinct]], "counts": hops[distinct] + 1}
-
-
-def _edge_crossings(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_entries: int, estimates: dict
-) -> Iterator[pa.RecordBatch]:
-    """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
-    for rows in gathered(batches):
-        bounds = [0, *(np.flatnonzero(key_changes(rows, keys)) + 1), rows.num_rows]
-        for start, stop in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}:
-            times, first = np.unique(_times(rows[start:stop])), rows[start : start + 1]
-            for limit in limits:
-                table = _crossings(times, limit * _MICROSECONDS)
-                started, _ = estimates.get((limit, first["_range"][0].as_py()), (_NEVER, 0))
-                closes = started + limit * _MICROSECONDS
-                skip = np.searchsorted(table["entries"], closes) if start == 0 and closes <= times[-1] else 0
-                record = {
-                    **{key: first[key] for key in keys},
-                    "window_seconds": pa.array([limit], pa.int32()),
-                    "_range": first["_range"],
-                    "last_time": [times[-1]],
-                    "omitted": [table["entries"][skip - 1] if skip else _NEVER],
-                    **{name: [values[skip : skip + n_entries]] for name, values in table.items()},
-                }
-                yield from pa.table(record).to_batches()
-
-
-def _chain_ranges(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Follow each key through its ranges, in order, and report the open basket as it enters each."""
-    reports = (batch[row : row + 1] for batch in batches for row in range(batch.num_rows))
-    for (chain,), ranges in groupby(reports, key=lambda report: report.select([*keys, "window_seconds"]).to_pylist()):
-        limit = chain["window_seconds"] * _MICROSECONDS
-        started, basket_no, is_exact = _NEVER, 0, True
-        for report in ranges:
-            if basket_no:
-                link = {name: report[name] for name in ("window_seconds", "_range")}
-                yield pa.record_batch({**link, "started": [started], "basket_no": [basket_no], "is_exact": [is_exact]})
-            closes, last_time = started + limit, report["last_time"][0].as_py()
-            entries, exits, counts = (report[name].flatten().to_numpy() for name in ("entries", "exits", "counts"))
-            if report["omitted"][0].as_py() < closes <= entries[-1]:
-                way = np.searchsorted(entries, closes)
-                started, basket_no = int(exits[way]), basket_no + int(counts[way])
-            elif closes <= last_time:
-                started, is_exact = last_time - (last_time - closes) % limit, False

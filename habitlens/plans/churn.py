@@ -70,7 +70,7 @@ def churn_holdout_sweep(
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Find the depth that generalises: fit on a share of the subscribers and judge on the others."""
+    """Find the depth that generalises: fit on a share of the subscribers and test on the others."""
     trains = is_training("subscriber_id", share=train_share, seed=seed)
     sweep = depth_sweep(_examples(spark, data_dir), N_FEATURES, depths, impurity, trains, ~trains)
     return sweep.select(
@@ -129,7 +129,7 @@ def score_new_subscribers(
 
 
 def churn_score_metrics(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
-    """Judge the service-call score, the baseline that a tree must beat, by its hard predictions."""
+    """Evaluate the service-call score, the baseline that a tree must beat, by its hard predictions."""
     metrics = classification_metrics(_baseline_predictions(spark, data_dir, threshold))
     return metrics.select(*CONFUSION, "accuracy", "roc_auc", "pr_auc")
 

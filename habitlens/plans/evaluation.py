@@ -1,4 +1,4 @@
-"""Judging a stored factor model against the stored ratings.
+"""Evaluating a stored factor model against the stored ratings.
 
 Every movie that a user has a rating row for counts as relevant to them, whatever the rating.
 """

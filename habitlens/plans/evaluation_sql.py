@@ -1,4 +1,4 @@
-"""What the jobs that judge a stored model return, in DuckDB SQL."""
+"""What the jobs that evaluate a stored model return, in DuckDB SQL."""
 
 from habitlens.plans.steps_sql import MOVIE_GENRES, RANKINGS, RATED_PAIRS, SCORED_RATINGS
 

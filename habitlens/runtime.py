@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ from habitlens.limits import BROADCAST_ROWS, MATRIX_ROWS, MAX_TASK_ROWS, MIN_TAS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# So that a tiny table is not dealt out to all the cores of a large cluster.
 _TASKS_PER_SPLIT = 8
 
 
@@ -28,12 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = _temporary_folder()
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
