@@ -53,6 +53,8 @@ def test_cutting_one_deep_tree_equals_fitting_each_depth(spark, small_dir):
         tree = fit_tree(examples, N_FEATURES, row.max_depth, row.impurity)
         alone = classification_metrics(predict(tree, examples))
         assert row[2:] == alone.select("n_examples", "n_positive", *CONFUSION, "roc_auc").first()
+    n_correct = {row[:2]: row.tp + row.tn for row in rows}
+    assert all(n_correct[name, 1] < n_correct[name, 5] < n_correct[name, 20] for name in ("entropy", "gini"))
 
 
 def test_holdout_sweep_judges_only_unseen_subscribers(spark, medium_dir):

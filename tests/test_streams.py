@@ -140,3 +140,19 @@ def test_refreshed_lists_stay_exact_while_only_affected_ones_are_rewritten(spark
 
     assert (900 in users, 800 in movies, 901 in users) == (True, True, False)
     assert spark.read.parquet(f"{output_dir}/recommendations/commit=3").count() < len(users) / 2
+
+
+def test_refreshing_takes_odd_ratings_and_lowers_their_error(spark, awkward_dir, tmp_path):
+    rows = refresh.stream_refresh_recommendations(spark, awkward_dir, str(tmp_path)).collect()
+
+    stored = [vectors(awkward_dir, side) for side in ("user", "movie")]
+    refreshed = [refreshed_vectors(spark, awkward_dir, tmp_path, side) for side in ("user", "movie")]
+    finite = brute_force.finite_ratings(read(awkward_dir, "ratings"))
+    known = [row for row in finite if row[0] in stored[0] and row[1] in stored[1]]
+    assert brute_force.rmse(known, *refreshed) < brute_force.rmse(known, *stored) / 2
+    assert sorted(row[:2] for row in rows) == [(user, rank) for user in sorted(refreshed[0]) for rank in range(1, 11)]
+
+
+@pytest.mark.parametrize("job", [refresh.stream_refresh_recommendations, scoring.stream_churn_scoring])
+def test_learned_streams_take_empty_tables(spark, job, empty_dir):
+    assert job(spark, empty_dir).collect() == []

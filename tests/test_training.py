@@ -164,6 +164,8 @@ def test_saved_factors_reproduce_the_published_lists(spark, small_dir, tmp_path)
     assert sorted(rows) == expected
     assert users.keys() == {user for user, _, _ in ratings}
     assert brute_force.relative_rmse(ratings, users, movies) < 0.6
+    listed = {(row.user_id, row.movie_id) for row in rows}
+    assert np.mean([row[2] for row in ratings if row[:2] in listed]) > np.mean([row[2] for row in ratings])
     assert read(output_dir, "recommendations").num_rows == len(rows)
     assert len(ratings) + read(output_dir, "rejected_lines").num_rows == read(small_dir, "rating_lines").num_rows
 
