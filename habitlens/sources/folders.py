@@ -1,5 +1,7 @@
 """Paths on whatever file system the session is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,19 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 class OwnFolders:
     """Remembers the folders that this run created, and removes no others."""
 
