@@ -1,4 +1,8 @@
-"""Word stems that mark toxic texts, learned from labelled examples in any language."""
+"""Word stems that mark toxic texts, learned from labelled examples in any language.
+
+A text votes for a stem once for each of its different words that begin with it. Repeating a word thus adds nothing,
+whereas a stem with many endings stands out even in a handful of texts.
+"""
 
 from collections.abc import Iterator
 
@@ -14,8 +18,16 @@ N_FOLDS = 5
 
 _MIN_TOXIC_TEXTS = 3
 
+# A text with more different words than this has its votes scaled down, so that no long text outvotes the others.
+_VOTES_PER_TEXT = 400
+
+# Votes are rounded to such parts, whose sums do not depend on their order.
+_PARTS_PER_VOTE = 1024
+
 # The log-likelihood ratio that a stem must reach, so that few of the very many rare stems pass by chance.
-_MIN_SURPRISE = 8.0
+_MIN_SURPRISE = 9.0
+
+_SAME_EVIDENCE = 0.9
 
 
 def learn_lexicons(examples: DataFrame, max_stems: int) -> list[dict[str, float]]:
@@ -25,43 +37,53 @@ def learn_lexicons(examples: DataFrame, max_stems: int) -> list[dict[str, float]
     seen the same texts would trust that lexicon too much.
     """
     cells = examples.select("text", (F.col("label") * N_FOLDS + F.col("fold")).cast("int").alias("cell"))
-    n_texts = np.zeros((2, N_FOLDS))
-    for cell, count in cells.groupBy("cell").count().collect():
-        n_texts.flat[cell] = count
-
-    per_cell = F.array(*(F.sum(F.when(F.col("cell") == cell, F.col("n")).otherwise(0)) for cell in range(n_texts.size)))
-    n_toxic, n_all = F.sum(F.when(F.col("cell") >= N_FOLDS, F.col("n"))), F.sum("n")
-    lift = n_toxic * F.log(n_toxic / n_all * float(n_texts.sum() / max(n_texts[1].sum(), 1)))
-    stems = cells.mapInArrow(_count_stems, "stem string, cell int, n long").groupBy("stem")
-    stems = stems.agg(per_cell.alias("counts"), n_toxic.alias("n_toxic"), lift.alias("lift"))
-    best = stems.where(F.col("n_toxic") >= _MIN_TOXIC_TEXTS).orderBy(F.desc("lift"), "stem").limit(max_stems).toArrow()
-
-    counts = np.array(best["counts"].to_pylist(), float).reshape(-1, 2, N_FOLDS)
+    is_toxic = (F.col("cell") >= N_FOLDS).cast("int")
+    per_cell = (F.sum(F.when(F.col("cell") == cell, F.col("votes")).otherwise(0)) for cell in range(2 * N_FOLDS))
+    stems = cells.mapInArrow(_count_votes, "stem string, cell int, votes double, n_texts long").groupBy("stem")
+    stems = stems.agg(
+        F.array(*per_cell).alias("per_cell"),
+        F.sum(is_toxic * F.col("n_texts")).alias("n_toxic_texts"),
+        (F.sum(is_toxic * F.col("votes")) / (F.sum("votes") + _MIN_SURPRISE)).alias("toxic_share"),
+    )
+    # The empty stem, which every word has, comes first and tells how many votes each cell cast.
+    is_empty = F.col("stem") == ""
+    candidates = stems.where(is_empty | (F.col("n_toxic_texts") >= _MIN_TOXIC_TEXTS))
+    best = candidates.orderBy(~is_empty, F.desc("toxic_share"), "stem").limit(max_stems + 1).toArrow()
+
+    votes = np.array(best["per_cell"].to_pylist(), float).reshape(-1, 2, N_FOLDS)
     choices = [np.arange(N_FOLDS) != left_out for left_out in range(N_FOLDS + 1)]
-    return [_weigh(best["stem"].to_pylist(), counts @ used, n_texts @ used) for used in choices]
+    return [_weigh(best["stem"].to_pylist(), votes @ used) for used in choices]
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each cell each stem occurs."""
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes for each stem in each cell, and the number of texts that they come from."""
     for slab in slabs(batches, 4 * SLAB_BYTES):
-        words, cells = Words(slab["text"]), slab["cell"].to_numpy()
-        for stems in words.stems():
+        words = Words(slab["text"])
+        held = pa.table({"word": words.numbers, "text": words.text_of})
+        held = held.group_by(["word", "text"], use_threads=False).aggregate([])
+        text_of = held["text"].to_numpy()
+        shares = np.minimum(_VOTES_PER_TEXT / np.bincount(text_of)[text_of], 1)
+        votes = np.ceil(shares * _PARTS_PER_VOTE) / _PARTS_PER_VOTE
+        ballots = pa.table({"cell": slab["cell"].take(text_of), "text": text_of, "votes": votes})
+        for stems in (pa.repeat("", len(words.distinct)), *words.stems()):
             encoded = stems.dictionary_encode()
-            held = pa.table({"stem": encoded.indices.take(words.numbers), "text": words.text_of}).drop_null()
-            held = held.group_by(["stem", "text"], use_threads=False).aggregate([])
-            held = held.append_column("cell", pa.array(cells[held["text"].to_numpy()]))
-            counted = held.group_by(["stem", "cell"], use_threads=False).aggregate([([], "count_all")])
-            columns = {"stem": encoded.dictionary.take(counted["stem"]), "cell": counted["cell"]}
-            yield from pa.table({**columns, "n": counted["count_all"]}).to_batches()
+            cast = ballots.append_column("stem", encoded.indices.take(held["word"])).drop_null()
+            totals = [("votes", "sum"), ("text", "count_distinct")]
+            counted = cast.group_by(["stem", "cell"], use_threads=False).aggregate(totals)
+            yield from counted.set_column(0, "stem", encoded.dictionary.take(counted["stem"])).to_batches()
 
 
-def _weigh(stems: list[str], counts: np.ndarray, n_texts: np.ndarray) -> dict[str, float]:
-    """Keep the stems whose clean and toxic ``counts`` are clearly unlike the numbers of such texts."""
-    if not n_texts.all():
+def _weigh(stems: list[str], votes: np.ndarray) -> dict[str, float]:
+    """Keep the stems whose clean and toxic ``votes`` are clearly out of proportion to those of the empty stem."""
+    if not stems or not (totals := votes[0]).all():
         return {}
-    expected = counts.sum(axis=1, keepdims=True) * n_texts / n_texts.sum()
-    surprise = (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-    clean_rate, toxic_rate = (counts / n_texts + 0.5 / n_texts.sum()).T
+    expected = votes.sum(axis=1, keepdims=True) * totals / totals.sum()
+    surprise = (votes * np.log(np.divide(votes, expected, out=np.ones_like(votes), where=votes > 0))).sum(axis=1)
+    clean_rate, toxic_rate = (votes / totals + 1 / totals.sum()).T
     log_odds = np.log(toxic_rate / clean_rate)
-    chosen = np.flatnonzero((surprise >= _MIN_SURPRISE) & (log_odds >= TIERS[0]))
-    return {stems[at]: float(log_odds[at]) for at in chosen}
+    chosen = {stems[at]: at for at in np.flatnonzero((surprise >= _MIN_SURPRISE) & (log_odds >= TIERS[0]))}
+
+    # A stem that owes its votes to one longer stem would only add false hits, as "dis" would beside "disgusting".
+    toxic_votes = {stem: votes[at, 1] for stem, at in chosen.items()}
+    needless = {stem[:-1] for stem, n in toxic_votes.items() if n >= _SAME_EVIDENCE * toxic_votes.get(stem[:-1], 0)}
+    return {stem: float(log_odds[at]) for stem, at in chosen.items() if stem not in needless}
