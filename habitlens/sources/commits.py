@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered commits, for upserts and streams.
 
-Commit ``n`` (from 1) writes the folder ``commit=n`` and counts once Spark has put ``_SUCCESS`` there.
-Nothing is changed in place, and repeating the last commit does nothing. So a job that stops anywhere
-can be run again without losing or doubling rows.
+Commit ``n`` (from 1) writes the folder ``commit=n`` and counts once the marker ``_SUCCESS`` is there,
+which the table writes itself where Spark is set not to. Nothing is changed in place, and repeating the last
+commit does nothing. So a job that stops anywhere can be run again without losing or doubling rows.
 """
 
 import re
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from habitlens.runtime import small_table
-from habitlens.sources.folders import OwnFolders, children, exists
+from habitlens.sources.folders import OwnFolders, children, exists, write_bytes
 
 
 class CommittedTable(ABC):
@@ -45,6 +45,10 @@ class CommittedTable(ABC):
         self._own.claim(self._folder(number))
         content = self._content(number, rows.select(StructType.fromDDL(self._schema).names))
         content.write.mode("overwrite").parquet(self._folder(number))
+        if not self._is_finished(number):
+            write_bytes(self._spark, self._marker(number), b"")
+        if self.last_commit() != number:
+            raise OSError(f"Commit {number} of {self._path} was written but cannot be seen.")
         # The previous state stays, for readers that are under way and for a batch that is replayed.
         self._own.keep_only({self._folder(n) for n in (*self._parts(number), *self._parts(number - 1))})
 
@@ -58,8 +62,11 @@ class CommittedTable(ABC):
     def _folder(self, number: int) -> str:
         return f"{self._path}/commit={number}"
 
+    def _marker(self, number: int) -> str:
+        return f"{self._folder(number)}/_SUCCESS"
+
     def _is_finished(self, number: int) -> bool:
-        return exists(self._spark, f"{self._folder(number)}/_SUCCESS")
+        return exists(self._spark, self._marker(number))
 
     def _scan(self, numbers: list[int]) -> DataFrame:
         if not numbers:
@@ -103,6 +110,10 @@ class MergeTable(CommittedTable):
         parts = self._parts(self.last_commit() if as_of is None else as_of)
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def read_unmerged(self, as_of: int) -> DataFrame:
+        """The stored rows as they lie, for a reader to whom several rows per key do no harm."""
+        return super().read(as_of)
+
     def _parts(self, number: int) -> list[int]:
         # A folder holds everything since the commit whose number lacks its lowest set bit: 7 needs 7, 6 and 4.
         return [number, *self._parts(number & (number - 1))] if number else []

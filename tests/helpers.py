@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from habitlens.runtime import session_settings
 from habitlens.sources.subscribers import USAGE_COLUMNS
 
+settings = session_settings
+
 _LONG, _INT, _TEXT, _DOUBLE = pa.int64(), pa.int32(), pa.string(), pa.float64()
 _LINES = {"file_name": _TEXT, "line_no": _LONG, "raw_line": _TEXT}
 
@@ -80,21 +83,6 @@ def plan_of(rows):
     return printed.getvalue()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain_type(kind):
     return f"list of {_plain_type(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
 
