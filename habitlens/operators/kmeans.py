@@ -1,22 +1,23 @@
 """Euclidean k-means over a ``features`` column, in double precision.
 
 ``pyspark.ml``'s KMeans cannot start from given centres and fits one model at a time. Here any number of
-models share each pass over the vectors, so three starts for six values of k cost eleven passes in all.
-Vectors are never shuffled; only per-cluster sums leave a task.
+models share each pass over the vectors, so three starts for six values of k cost as many passes as one.
+Vectors are never shuffled; only per-cluster sums and a few candidate centres leave a task.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.functions.hashing import SEED
+from habitlens.functions.hashing import SEED, uniform_draw
 from habitlens.operators.arrays import by_id, settle_worker, slices, to_matrix
-from habitlens.operators.relational import sample_by_key
 from habitlens.runtime import cached
 
 # Centres, over all models of a pass, that may be sent to every task: 40 MB at length 50.
@@ -25,9 +26,13 @@ MAX_CENTRES = 100_000
 # Partial sums that one task, or the application at the end, adds up.
 _FAN_IN = 64
 
-# Starting centres are picked from this many random vectors, and more per centre. Iterations use all vectors.
-_SEEDING_ROWS = 200
-_SEEDING_ROWS_PER_CENTRE = 10
+# Passes over all vectors that draw candidates for the starting centres, and how many each draws per centre.
+_SEEDING_PASSES = 3
+_OVERSAMPLING = 3
+
+# Each start clusters its candidates this often, trying so many of them for each centre, and keeps the cheapest.
+_POOL_TRIES = 3
+_GREEDY_DRAWS = 8
 
 # Far above the rounding error of a distance found by matrix product, relative to the squared lengths.
 _ROUNDING = 1e-12
@@ -80,18 +85,15 @@ def refine(
 ) -> list[Clustering]:
     """Move each set of centres to its members' means, ``iterations`` times or until nothing moves.
 
-    Unless ``allow_empty``, a set stops short of a move that would leave one of its centres without members.
+    Unless ``allow_empty``, a centre that is left without members starts again at a vector far from all others.
     """
+    settle = measure if allow_empty else _measure_and_reseed
     with cached(vectors):
-        points = vectors.select("features")
-        states = _measure(points, models)
-        moving = range(len(states))
+        states = settle(vectors, models)
         for _ in range(iterations):
-            moving = [i for i in moving if not np.array_equal(states[i].means, states[i].centres)]
-            moved = dict(zip(moving, _measure(points, [states[i].means for i in moving])))
-            moving = [i for i in moving if allow_empty or moved[i].sizes.all()]
-            for i in moving:
-                states[i] = moved[i]
+            moving = [i for i, state in enumerate(states) if not np.array_equal(state.means, state.centres)]
+            for i, moved in zip(moving, settle(vectors, [states[i].means for i in moving])):
+                states[i] = moved
     return states
 
 
@@ -100,14 +102,18 @@ def fit_kmeans(
 ) -> dict[int, list[Clustering]]:
     """For every ``k``, the outcome of each of several starts. The first column of ``vectors`` is an id.
 
+    Every start draws its own centres from all vectors, so a small but distant group is found however large the table.
     A model has fewer than ``k`` centres only if there are fewer distinct vectors.
     """
     if min(ks) < 1 or starts < 1:
         raise ValueError("k and starts must be positive.")
     with cached(vectors):
-        candidates = _seeding_candidates(vectors, max(ks), seed)
-        trials = [(k, np.random.default_rng([seed, k, start])) for k in ks for start in range(starts)]
-        seeds = [_spread_out(candidates, k, random) for k, random in trials]
+        pools = measure(vectors, _seeding_candidates(vectors, max(ks), starts, seed))
+        seeds = [
+            _cluster_pool(pool.means, pool.sizes, k, np.random.default_rng([seed, k, start]))
+            for k in ks
+            for start, pool in enumerate(pools)
+        ]
         fitted = refine(vectors, seeds, iterations, allow_empty=False)
     return {k: fitted[place * starts : (place + 1) * starts] for place, k in enumerate(ks)}
 
@@ -153,11 +159,12 @@ def _measure(points: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering
         return [Clustering(centres, np.zeros(0, int), np.zeros(0), centres) for centres in models]
     if n_centres > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} centres can be sent to every task, not {n_centres}.")
-    totals = _sum_over_tasks(
-        points,
-        lambda matrix: np.concatenate([_cluster_totals(matrix, centres) for centres in models]),
-        shape=(n_centres, models[0].shape[1] + 2),
-    )
+
+    def total_batch(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["features"])
+        return np.concatenate([_cluster_totals(matrix, centres) for centres in models])
+
+    totals = _reduce_over_tasks(points, total_batch, np.add, np.zeros((n_centres, models[0].shape[1] + 2)))
     states = []
     for centres, own in zip(models, np.split(totals, np.cumsum([len(centres) for centres in models]))):
         sizes = own[:, :1]
@@ -166,52 +173,104 @@ def _measure(points: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering
     return states
 
 
-def _sum_over_tasks(points: DataFrame, total: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
-    """Add ``total`` up over all batches of points, through a tree of tasks if there are many partitions."""
+def _reduce_over_tasks(
+    points: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], combine: Callable, nothing: np.ndarray
+) -> np.ndarray:
+    """Combine the summaries of all batches of points, through a tree of tasks if there are many partitions."""
 
     def as_batch(arrays):
-        return pa.record_batch({"numbers": [sum(arrays, np.zeros(shape)).tobytes()]})
+        return pa.record_batch({"numbers": [reduce(combine, arrays, nothing).tobytes()]})
 
     def as_arrays(batches):
-        return (np.frombuffer(row).reshape(shape) for batch in batches for row in batch["numbers"].to_pylist())
+        rows = (row for batch in batches for row in batch["numbers"].to_pylist())
+        return (np.frombuffer(row).reshape(nothing.shape) for row in rows)
 
-    def total_points(batches):
+    def summarise_points(batches):
         settle_worker()
-        yield as_batch(total(to_matrix(batch["features"])) for batch in batches if batch.num_rows)
+        yield as_batch(summarise(batch) for batch in batches if batch.num_rows)
 
-    def add_totals(batches):
+    def combine_summaries(batches):
         yield as_batch(as_arrays(batches))
 
-    sums = points.mapInArrow(total_points, "numbers binary")
-    n_sums = points.rdd.getNumPartitions()
-    while n_sums > _FAN_IN:
-        n_sums = math.ceil(n_sums / _FAN_IN)
-        sums = sums.repartition(n_sums).mapInArrow(add_totals, "numbers binary")
-    return sum(as_arrays(sums.toArrow().to_batches()), np.zeros(shape))
+    summaries = points.mapInArrow(summarise_points, "numbers binary")
+    n_summaries = points.rdd.getNumPartitions()
+    while n_summaries > _FAN_IN:
+        n_summaries = math.ceil(n_summaries / _FAN_IN)
+        summaries = summaries.repartition(n_summaries).mapInArrow(combine_summaries, "numbers binary")
+    return reduce(combine, as_arrays(summaries.toArrow().to_batches()), nothing)
 
 
-def _seeding_candidates(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
-    """A bounded random draw that holds ``k`` distinct vectors if the table does."""
-    id_column = vectors.columns[0]
-    size = _SEEDING_ROWS + _SEEDING_ROWS_PER_CENTRE * k
-    share = size / max(vectors.count(), 1)
-    _, drawn = by_id(sample_by_key(vectors, [id_column], share, seed).limit(2 * size).toArrow(), id_column)
-    if share >= 1 or len(np.unique(drawn, axis=0)) >= k:
-        return drawn
-    others = vectors.select("features").distinct().orderBy("features").limit(k).toArrow()
-    return np.vstack([*drawn, *to_matrix(others["features"])])
+def _draw_distant(vectors: DataFrame, models: Sequence[np.ndarray], n: int, *seeds: int) -> list[np.ndarray]:
+    """For each set of centres, up to ``n`` distinct other vectors, drawn by their squared distance to it.
 
+    Each vector gets its distance over an exponential number that is fixed by its id, and the highest ``n`` win. That
+    takes one pass for all the sets and does not depend on the layout of the table.
+    """
+    chances = F.array(*(uniform_draw(vectors.columns[0], *map(F.lit, (*seeds, i))) for i in range(len(models))))
+
+    def highest(*entries: np.ndarray) -> np.ndarray:
+        joined = np.concatenate(entries, axis=1)
+        return np.take_along_axis(joined, np.argsort(-joined[:, :, :1], axis=1)[:, :n], axis=1)
+
+    def draw_from_batch(batch: pa.RecordBatch) -> np.ndarray:
+        points, entries = to_matrix(batch["features"]), []
+        for centres, chance in zip(models, to_matrix(batch["chances"]).T):
+            parts = slices(len(points), max(_DISTANCES_AT_A_TIME // max(centres.shape), 64))
+            keys = np.concatenate([_nearest(points[part], centres)[1] for part in parts]) / -np.log(chance + 2**-60)
+            winners = np.argsort(-keys)[:n]
+            entries.append(np.column_stack([keys[winners], points[winners]]))
+        return np.array(entries)
+
+    nothing = np.zeros((len(models), n, models[0].shape[1] + 1))
+    drawn = _reduce_over_tasks(vectors.select("features", chances.alias("chances")), draw_from_batch, highest, nothing)
+    return [np.unique(entries[entries[:, 0] > 0, 1:], axis=0) for entries in drawn]
+
+
+def _seeding_candidates(vectors: DataFrame, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """Each start's candidates by k-means|| (Bahmani et al., 2012): ``k`` distinct vectors or more, if there are."""
+    firsts = to_matrix(vectors.orderBy(uniform_draw(vectors.columns[0], seed=seed)).limit(starts).toArrow()["features"])
+    if not len(firsts):
+        return [firsts] * starts
+    pools = [firsts[[start % len(firsts)]] for start in range(starts)]
+    for pass_no in count(1):
+        drawn = _draw_distant(vectors, pools, _OVERSAMPLING * k, seed, pass_no)
+        pools = [np.vstack(both) for both in zip(pools, drawn)]
+        if not any(map(len, drawn)) or pass_no >= _SEEDING_PASSES and min(map(len, pools)) >= k:
+            return pools
+
+
+def _measure_and_reseed(vectors: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering]:
+    """:func:`measure`, after replacing the centres that have no members. Each replacement lowers the cost."""
+    states = measure(vectors, models)
+    while lacking := [i for i, state in enumerate(states) if not state.sizes.all()]:
+        kept = [states[i].centres[states[i].sizes > 0] for i in lacking]
+        drawn = _draw_distant(vectors, kept, max(np.count_nonzero(states[i].sizes == 0) for i in lacking))
+        refilled = [np.vstack(both)[: len(models[i])] for i, *both in zip(lacking, kept, drawn)]
+        for i, state in zip(lacking, measure(vectors, refilled)):
+            states[i] = state
+    return states
 
-def _spread_out(candidates: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off draws, keep the most useful."""
+
+def _cluster_pool(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres from candidates that each stand for ``weights`` vectors."""
     if not len(candidates):
         return candidates
-    chosen = [random.integers(len(candidates))]
-    distances = _squared_distances(candidates, candidates[chosen[0]])
-    while len(chosen) < k and distances.any():
-        draws = random.choice(len(candidates), 2 + int(math.log(k)), p=distances / distances.sum())
-        outcomes = [np.minimum(distances, _squared_distances(candidates, candidates[draw])) for draw in draws]
+    tries = []
+    for _ in range(_POOL_TRIES):
+        nearest, _ = _nearest(candidates, _spread_out(candidates, weights, k, random))
+        shares = (np.unique(nearest)[:, None] == nearest) * weights
+        tries.append(shares / shares.sum(axis=1, keepdims=True) @ candidates)
+    return min(tries, key=lambda centres: weights @ _nearest(candidates, centres)[1])
+
+
+def _spread_out(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off draws, keep the most useful."""
+    chosen = [random.choice(len(candidates), p=weights / weights.sum())]
+    costs = weights * _squared_distances(candidates, candidates[chosen[0]])
+    while len(chosen) < k and costs.any():
+        draws = random.choice(len(candidates), _GREEDY_DRAWS, p=costs / costs.sum())
+        outcomes = [np.minimum(costs, weights * _squared_distances(candidates, candidates[draw])) for draw in draws]
         best = np.argmin(np.sum(outcomes, axis=1))
         chosen.append(draws[best])
-        distances = outcomes[best]
+        costs = outcomes[best]
     return candidates[chosen]

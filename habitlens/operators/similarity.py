@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.functions.hashing import SEED
+from habitlens.functions.hashing import SEED, uniform_draw
 from habitlens.functions.vectors import cosine, has_direction
 from habitlens.limits import MATRIX_ROWS
 from habitlens.operators.arrays import by_id, slices, to_lists, to_matrix
 from habitlens.operators.block_search import MATCHES, find_nearest_others
 from habitlens.operators.kmeans import refine
 from habitlens.operators.recommend import vector_of
-from habitlens.operators.relational import sample_by_key, top_per_group, top_rows
+from habitlens.operators.relational import top_per_group, top_rows
 from habitlens.operators.vector_search import COSINE_DECIMALS, every_slot, hash_slot, search_in, search_tiles
 from habitlens.runtime import broadcast_if_small, checkpointed, concurrently, small_table
 
@@ -24,7 +24,8 @@ _NEIGHBOURS = ("id", "rank", "similar_id", "cosine")
 # Vectors whose exact neighbours show how many cells must be searched. They give recall to about a percent.
 _CALIBRATION_QUERIES = 400
 
-_MAX_CELLS = 50_000
+# Smaller cells would save less arithmetic than they cost in rows.
+_MIN_CELL_MEMBERS = 100
 _CELL_ITERATIONS = 2
 
 
@@ -56,14 +57,13 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float) -> DataFra
     directions = checkpointed(
         vectors.toDF("id", "features").where(has_direction("features")).withColumn("features", _unit("features"))
     )
-    n_vectors = directions.count()
-    if n_vectors <= _CALIBRATION_QUERIES:
+    if directions.isEmpty():
         return nearest_neighbours(directions, k)
 
     # Copies of a vector tie, and a list has room for k of them besides its owner, so the rest cannot be listed.
     members = top_per_group(directions, [F.xxhash64("features"), "features"], ["id"], k + 1).drop("rank")
     (members, centres, sizes), true_pairs = concurrently(
-        vectors.sparkSession, partial(_fill_cells, members), partial(_true_pairs, directions, n_vectors, k)
+        vectors.sparkSession, partial(_fill_cells, members), partial(_true_pairs, directions, k)
     )
     n_probes = _probes_needed(true_pairs, centres, recall)
     probes = checkpointed(directions.withColumn("cells", _nearest_cells(centres, sizes, n_probes, k + 1)))
@@ -86,20 +86,19 @@ def _fill_cells(members: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The stored members, and centres and sizes of their cells. Crowded regions draw more centres."""
     members = checkpointed(members)
     n_members = members.count()
-    n_cells = min(math.ceil(math.sqrt(n_members) / 4), _MAX_CELLS)
-    drawn = sample_by_key(members, ["id"], (2 * n_cells + 100) / n_members)
-    _, seeds = by_id(drawn.orderBy(F.xxhash64("id")).limit(n_cells).toArrow(), "id")
+    n_cells = math.ceil(min(math.sqrt(n_members) / 4, n_members / _MIN_CELL_MEMBERS))
+    _, seeds = by_id(members.orderBy(uniform_draw("id")).limit(n_cells).toArrow(), "id")
     (cells,) = refine(members, [np.unique(seeds, axis=0)], _CELL_ITERATIONS)
     return members, cells.centres[cells.sizes > 0], cells.sizes[cells.sizes > 0]
 
 
-def _true_pairs(directions: DataFrame, n_vectors: int, k: int) -> pa.Table:
+def _true_pairs(directions: DataFrame, k: int) -> pa.Table:
     """A bounded sample of vectors (``own``), each beside each of its exact neighbours (``features``)."""
     # Another seed than the cells', whose founding vectors would be unusually well served.
-    sample = sample_by_key(directions, ["id"], _CALIBRATION_QUERIES / n_vectors, seed=SEED + 1)
+    sample = checkpointed(directions.orderBy(uniform_draw("id", seed=SEED + 1)).limit(_CALIBRATION_QUERIES))
     matches = search_in(sample).best_queries(directions, k + 1).where("query_id != item_id")
     pairs = matches.join(sample.toDF("item_id", "own"), "item_id").select(F.col("query_id").alias("id"), "own")
-    return directions.join(F.broadcast(pairs.limit(2 * _CALIBRATION_QUERIES * (k + 1))), "id").toArrow()
+    return directions.join(broadcast_if_small(pairs, _CALIBRATION_QUERIES * (k + 1)), "id").toArrow()
 
 
 def _cell_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -115,7 +114,7 @@ def _probes_needed(true_pairs: pa.Table, centres: np.ndarray, recall: float) ->
         distances = _cell_distances(own[part], centres)
         homes = _cell_distances(neighbours[part], centres).argmin(axis=1, keepdims=True)
         places.extend((distances <= np.take_along_axis(distances, homes, axis=1)).sum(axis=1))
-    return int(np.quantile(places, recall, method="higher"))
+    return int(np.quantile(places or [1], recall, method="higher"))
 
 
 def _nearest_cells(centres: np.ndarray, sizes: np.ndarray, n_cells: int, n_members: int) -> Column:
