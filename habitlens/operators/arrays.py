@@ -1,6 +1,7 @@
 """Moving between Arrow batches and numpy arrays inside a task."""
 
 import gc
+import os
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -9,13 +10,17 @@ import pyarrow.compute as pc
 
 MICROSECONDS = 1_000_000
 
+# Set for the workers of a session that this library started, and that therefore run nobody else's code.
+OWN_WORKER_VARIABLE = "HABITLENS_OWN_WORKER"
+
 
 def settle_worker() -> None:
     """Exempt what a reused Python worker has loaded from the full garbage collection that follows every task.
 
     That collection takes some 50 ms, which an iterative job would pay in each of its many short stages.
+    Workers of a caller's session are left as they are.
     """
-    if not gc.get_freeze_count():
+    if OWN_WORKER_VARIABLE in os.environ and not gc.get_freeze_count():
         gc.freeze()
 
 
