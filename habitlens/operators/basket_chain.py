@@ -11,13 +11,18 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from habitlens.limits import RANGE_ENTRIES
+from habitlens.limits import BROADCAST_ROWS, RANGE_ENTRIES
 from habitlens.operators.arrays import MICROSECONDS, gathered, key_changes, to_microseconds
+from habitlens.runtime import checkpointed
 
 _NEVER = -(2**63)
 
+# Spark's row ids hold the partition above so many bits.
+_ROW_BITS = 33
+
 # If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
 # opens counts[i] baskets of this key, the last one at exits[i]. The entry before the first is ``omitted``.
 _CROSSINGS = (
@@ -25,33 +30,51 @@ _CROSSINGS = (
     "entries array<bigint>, exits array<bigint>, counts array<bigint>"
 )
 _INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint, is_exact boolean"
+_OPEN_BASKET = "window_seconds int, started bigint, basket_no bigint"
 
 
-def inherited_baskets(ranged: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> dict:
-    """By limit and range, the start and number of the basket that is open as the range begins, if there is one.
+def with_open_baskets(events: DataFrame, n_ranges: int, keys: Sequence[str], limits: Sequence[int]) -> DataFrame:
+    """Note on the first row of each range which baskets are open as it begins, for :func:`open_basket_of` to read.
 
-    ``ranged`` has one partition per ``_range``, sorted by key and ``ts``.
+    Each partition of ``events`` is a range, sorted by key and ``ts``, and stays one.
 
     In a log that is dense below the second, nearly every time is a way to enter a range, so a range reports
     only a stretch of them. Where the chain falls outside it, it goes on by an estimate, and the next pass
     reports the stretches that begin at the estimates. Every pass extends the exact part of the chain, and
     since estimates in a dense log are close, the second pass usually completes it.
     """
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = checkpointed(events.withColumns(places))
     report = partial(_edge_crossings, keys=keys, limits=limits, n_entries=RANGE_ENTRIES.of(ranged.sparkSession))
     schema = StructType([*ranged.select(*keys).schema, *StructType.fromDDL(_CROSSINGS)])
-    inherited = {}
+    noted = ranged.withColumn("_open", F.lit(None).cast(f"array<struct<{_OPEN_BASKET}>>"))
     while True:
-        chained = (
-            ranged.select(*keys, "ts", "_range")
-            .mapInArrow(partial(report, estimates=inherited), schema)
+        inherited = checkpointed(
+            noted.select(*keys, "ts", "_range", "_open")
+            .mapInArrow(report, schema)
             .repartition(*keys, "window_seconds")
             .sortWithinPartitions(*keys, "window_seconds", "_range")
             .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
-            .collect()
         )
-        inherited = {(limit, place): (started, basket_no) for limit, place, started, basket_no, _ in chained}
-        if all(link.is_exact for link in chained):
-            return inherited
+        noted = _noted_on_first_rows(ranged, inherited, n_ranges, len(limits))
+        if inherited.where(~F.col("is_exact")).isEmpty():
+            return noted.drop("_range")
+
+
+def open_basket_of(rows: pa.Table, limit: int) -> tuple[int, int] | None:
+    """The start and number of the basket that the first of these rows inherits, if any."""
+    noted = rows["_open"][0].as_py() if "_open" in rows.column_names else None
+    return next(((b["started"], b["basket_no"]) for b in noted or [] if b["window_seconds"] == limit), None)
+
+
+def _noted_on_first_rows(ranged: DataFrame, inherited: DataFrame, n_ranges: int, n_limits: int) -> DataFrame:
+    first_row = F.shiftleft(F.col("_range").cast("bigint"), _ROW_BITS).alias("_row")
+    baskets = F.collect_list(F.struct(StructType.fromDDL(_OPEN_BASKET).names)).alias("_open")
+    notes = inherited.groupBy(first_row).agg(baskets)
+    if n_ranges * n_limits <= BROADCAST_ROWS.of(ranged.sparkSession):
+        return ranged.join(F.broadcast(notes), "_row", "left").drop("_row")
+    restored = ranged.join(notes, "_row", "left").repartitionById(n_ranges, "_range")
+    return restored.sortWithinPartitions("_row").drop("_row")
 
 
 def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
@@ -68,7 +91,7 @@ def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
 
 
 def _edge_crossings(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_entries: int, estimates: dict
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_entries: int
 ) -> Iterator[pa.RecordBatch]:
     """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
     for rows in gathered(batches):
@@ -77,7 +100,7 @@ def _edge_crossings(
             times, first = np.unique(to_microseconds(rows["ts"][start:stop])), rows[start : start + 1]
             for limit in limits:
                 table = _crossings(times, limit * MICROSECONDS)
-                started, _ = estimates.get((limit, first["_range"][0].as_py()), (_NEVER, 0))
+                started, _ = open_basket_of(rows, limit) or (_NEVER, 0)
                 closes = started + limit * MICROSECONDS
                 skip = np.searchsorted(table["entries"], closes) if start == 0 and closes <= times[-1] else 0
                 record = {

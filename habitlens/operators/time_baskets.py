@@ -11,15 +11,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from habitlens.operators.arrays import MICROSECONDS, key_changes, to_microseconds, whole_keys
-from habitlens.operators.basket_chain import inherited_baskets
+from habitlens.operators.basket_chain import open_basket_of, with_open_baskets
 from habitlens.operators.skew import split_hot_keys
-from habitlens.runtime import checkpointed, task_count
+from habitlens.runtime import task_count
 
 BASKET_SECONDS = 6000
 
@@ -86,42 +85,34 @@ def _walk_all(
     if dict(events.dtypes)["ts"] != "timestamp_ntz":
         raise TypeError("ts must be a timestamp without time zone.")
     spark, limits = events.sparkSession, sorted(set(limits))
-    walk = partial(_walk_task, keys=keys, limits=limits, finish=finish)
+    walk = partial(_walk_task, columns=events.columns, keys=keys, limits=limits, finish=finish)
+    order = [*keys, "ts", *(name for name in events.columns if name not in (*keys, "ts"))]
     ordinary, hot = split_hot_keys(events, keys)
     parts = []
     if ordinary.n_rows or not hot.n_rows:
         # Without keys, events are ordinary only if they are too few to need a second task.
         hashed = ordinary.rows.repartition(task_count(spark, ordinary.n_rows), *keys)
-        parts.append(hashed.distinct().sortWithinPartitions(*keys, "ts").mapInArrow(walk, schema))
+        parts.append(hashed.sortWithinPartitions(*order).mapInArrow(walk, schema))
     if hot.n_rows:
         # Copies are merged first, and the other columns are range keys too, so that no burst stays in one range.
-        others = [name for name in events.columns if name not in (*keys, "ts")]
-        ranged = checkpointed(
-            hot.rows.distinct()
-            .repartitionByRange(task_count(spark, hot.n_rows), *keys, "ts", *others)
-            .sortWithinPartitions(*keys, "ts")
-            .withColumn("_range", F.spark_partition_id())
-        )
-        inherited = spark.sparkContext.broadcast(inherited_baskets(ranged, keys, limits))
-        parts.append(join_pieces(ranged.mapInArrow(partial(walk, inherited=inherited), schema)))
+        n_ranges = task_count(spark, hot.n_rows)
+        ranged = hot.rows.distinct().repartitionByRange(n_ranges, *order).sortWithinPartitions(*keys, "ts")
+        parts.append(join_pieces(with_open_baskets(ranged, n_ranges, keys, limits).mapInArrow(walk, schema)))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _walk_task(
     batches: Iterable[pa.RecordBatch],
+    columns: Sequence[str],
     keys: Sequence[str],
     limits: Sequence[int],
     finish: Callable[[pa.Table], pa.Table],
-    inherited: Broadcast | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    for slab_no, rows in enumerate(whole_keys(batches, keys, _ROWS_AT_A_TIME)):
-        open_baskets = {}
-        if inherited is not None and slab_no == 0:
-            open_baskets = {limit: inherited.value.get((limit, rows["_range"][0].as_py())) for limit in limits}
-        rows = rows if inherited is None else rows.drop_columns("_range")
+    for slab in whole_keys(batches, keys, _ROWS_AT_A_TIME):
+        rows = slab.select(columns).filter(np.append(True, key_changes(slab, columns)))
         times, changes = to_microseconds(rows["ts"]), key_changes(rows, keys)
         for limit in limits:
-            starts, numbers = _walk(times, changes, limit * MICROSECONDS, open_baskets.get(limit))
+            starts, numbers = _walk(times, changes, limit * MICROSECONDS, open_basket_of(slab, limit))
             numbered = (
                 rows.append_column("window_seconds", pa.array(np.full(len(times), limit, np.int32)))
                 .append_column("basket_no", pa.array(numbers))

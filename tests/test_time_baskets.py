@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 
 from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES
 from habitlens.operators.time_baskets import assign_baskets, time_baskets_for_limits
+from habitlens.plans.baskets import collect_time_baskets
+from habitlens.plans.baskets_sql import ACCOUNT_BASKETS
 from habitlens.runtime import small_table
 from tests import brute_force
-from tests.helpers import settings
+from tests.helpers import assert_same_table, run_sql, settings
 
 START = datetime(2024, 1, 1)
 LIMITS = (1, 6, 40)
@@ -67,3 +69,13 @@ def test_dense_logs_are_exact_though_ranges_report_few_entries(spark, seconds):
 def test_the_time_limit(spark, seconds, numbers):
     events = small_table(spark, [(START + timedelta(seconds=second),) for second in seconds], "ts timestamp_ntz")
     assert [row.basket_no for row in sorted(assign_baskets(events).collect())] == numbers
+
+
+@pytest.mark.parametrize("sizes", [{}, {MIN_TASK_ROWS.setting: 1000}], ids=["one task", "many tasks"])
+def test_baskets_do_not_depend_on_where_the_planner_shuffles(spark, medium_dir, sizes):
+    planner = {
+        "spark.sql.requireAllClusterKeysForDistribution": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, planner | sizes):
+        assert_same_table(collect_time_baskets(spark, medium_dir).toArrow(), run_sql(medium_dir, ACCOUNT_BASKETS))
