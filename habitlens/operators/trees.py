@@ -4,8 +4,11 @@ Nodes are numbered as in a heap: the root is 1, and node ``n`` sends examples at
 ``2n`` and the others to ``2n + 1``. So a node's ancestors are its number shifted right.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -14,19 +17,51 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
 from habitlens.operators.metrics import confusion_counts, with_rates
-from habitlens.runtime import cached, small_table
+from habitlens.operators.relational import stack
+from habitlens.runtime import broadcast_if_small, cached, concurrently, small_table
 
 Tree = DecisionTreeClassificationModel
 
 # Declaring both classes saves the learner a pass, and keeps a table with one label a two-class problem.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# The partitions of a fit follow from its number of rows alone: a few small ones, then more at a fixed size.
+_FEW_PARTITIONS = 8
+_LEAST_PARTITION_ROWS = 5_000
+_MOST_PARTITION_ROWS = 1_000_000
+
 # A split or a leaf in a tree's printed form, which lists nodes depth first, left before right.
 _PRINTED_NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: \S+)$", re.MULTILINE)
 
 
 def fit_tree(examples: DataFrame, n_features: int, max_depth: int = 5, impurity: str = "entropy") -> Tree:
-    """Fit a tree by "entropy" or "gini". Without examples it is a single leaf that predicts 0."""
+    """Fit a tree by "entropy" or "gini". Without examples it is a single leaf that predicts 0.
+
+    The same rows give the same tree, whatever their files, their order and the number of cores.
+    """
+    with _training_set(examples, n_features) as training:
+        return _grow(training, max_depth, impurity)
+
+
+@contextmanager
+def _training_set(examples: DataFrame, n_features: int) -> Iterator[DataFrame]:
+    """The examples in a fixed layout, since the learner samples its thresholds by partition and position.
+
+    Further columns, such as an id, help to spread equal examples. The set is cached, as it is read three times.
+    """
+    n_rows = examples.count()
+    if not n_rows:
+        stand_in = [(0.0, [0.0] * n_features)]
+        examples = small_table(examples.sparkSession, stand_in, "label double, features array<double>")
+    n_parts = math.ceil(max(n_rows / _MOST_PARTITION_ROWS, min(n_rows / _LEAST_PARTITION_ROWS, _FEW_PARTITIONS), 1))
+    keyed = examples.select("label", "features", F.xxhash64(*sorted(examples.columns)).alias("key"))
+    laid_out = keyed.repartition(n_parts, "key").sortWithinPartitions("key")
+    columns = F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("vector")
+    with cached(laid_out.select(*columns)) as training:
+        yield training
+
+
+def _grow(training: DataFrame, max_depth: int, impurity: str) -> Tree:
     learner = DecisionTreeClassifier(
         featuresCol="vector",
         leafCol="leaf_id",
@@ -36,13 +71,7 @@ def fit_tree(examples: DataFrame, n_features: int, max_depth: int = 5, impurity:
         impurity=impurity,
         seed=SEED,
     )
-    columns = F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("vector")
-    # The learner reads its input three times before it caches a binned copy.
-    with cached(examples.select(*columns)) as prepared:
-        if prepared.count():
-            return learner.fit(prepared)
-    stand_in = small_table(examples.sparkSession, [(0.0, [0.0] * n_features)], "label double, features array<double>")
-    return learner.fit(stand_in.select(*columns))
+    return learner.fit(training)
 
 
 def predict(tree: Tree, examples: DataFrame) -> DataFrame:
@@ -52,6 +81,19 @@ def predict(tree: Tree, examples: DataFrame) -> DataFrame:
     return scored.select(*examples.columns, F.col("leaf_id").cast("int").alias("leaf_id"), plain_prediction)
 
 
+def explain(tree: Tree, examples: DataFrame) -> DataFrame:
+    """Add ``prediction``, the leaf's ``node_id``, and the ``feature_nos`` and ``thresholds`` tested on the way to it."""
+    nodes = {node_id: rest for node_id, *rest in _nodes(tree)}
+    paths = []
+    for node_id, (depth, _, _, leaf_id) in nodes.items():
+        if leaf_id is not None:
+            tests = [nodes[node_id >> levels_up] for levels_up in range(depth, 0, -1)]
+            paths.append((leaf_id, node_id, [test[1] for test in tests], [test[2] for test in tests]))
+    schema = "leaf_id int, node_id int, feature_nos array<int>, thresholds array<double>"
+    leaves = broadcast_if_small(small_table(examples.sparkSession, paths, schema), len(paths) * tree.depth)
+    return predict(tree, examples).join(leaves, "leaf_id").drop("leaf_id")
+
+
 def tree_nodes(tree: Tree, examples: DataFrame) -> DataFrame:
     """Each node's rule, the numbers of all and of positive examples that reach it, and their majority."""
     layout = _layout(tree, examples)
@@ -70,14 +112,33 @@ def tree_nodes(tree: Tree, examples: DataFrame) -> DataFrame:
 
 
 def depth_sweep(
-    examples: DataFrame, n_features: int, depths: Sequence[int], impurity: str, trains: Column, tests: Column
+    examples: DataFrame,
+    n_features: int,
+    depths: Sequence[int],
+    impurities: Sequence[str],
+    trains: Column,
+    tests: Column,
 ) -> DataFrame:
-    """Per ``max_depth``: ``n_train`` and the metrics, on the ``tests`` rows, of a tree fitted to ``trains``.
+    """Per ``impurity`` and ``max_depth``: ``n_train`` and the metrics on ``tests`` of a tree fitted to ``trains``.
 
     A greedy tree of a given depth is the top of every deeper one. So only the deepest is fitted, the
     examples pass through it once, and the counts at its leaves are added up to each shallower depth.
+    The table is read once for the whole sweep.
     """
-    tree = fit_tree(examples.where(trains), n_features, max(depths), impurity)
+    spark = examples.sparkSession
+
+    def sweep(training: DataFrame, impurity: str) -> DataFrame:
+        metrics = _metrics_by_depth(_grow(training, max(depths), impurity), examples, depths, trains, tests)
+        return spark.createDataFrame(metrics.toArrow())
+
+    with cached(examples), _training_set(examples.where(trains), n_features) as shared:
+        sweeps = concurrently(spark, *(partial(sweep, shared, impurity) for impurity in impurities))
+    return stack("impurity", dict(zip(impurities, sweeps)))
+
+
+def _metrics_by_depth(
+    tree: Tree, examples: DataFrame, depths: Sequence[int], trains: Column, tests: Column
+) -> DataFrame:
     positive = F.col("label") == 1
     counted = {
         "n_train": trains,
@@ -97,7 +158,12 @@ def depth_sweep(
 
 
 def _layout(tree: Tree, examples: DataFrame) -> DataFrame:
-    """One row per node. Reading the printed tree takes one call to the JVM; walking it takes thousands."""
+    schema = "node_id int, depth int, feature_no int, threshold double, leaf_id int"
+    return small_table(examples.sparkSession, _nodes(tree), schema)
+
+
+def _nodes(tree: Tree) -> list[tuple]:
+    """The rows of :func:`_layout`. Reading the printed tree takes one call to the JVM; walking it takes thousands."""
     nodes, pending, n_leaves = [], [1], 0
     for feature_no, threshold in _PRINTED_NODE.findall(tree.toDebugString):
         node_id = pending.pop()
@@ -110,8 +176,7 @@ def _layout(tree: Tree, examples: DataFrame) -> DataFrame:
             n_leaves += 1
     if len(nodes) != tree.numNodes:
         raise RuntimeError("This Spark version prints trees in an unknown form.")
-    schema = "node_id int, depth int, feature_no int, threshold double, leaf_id int"
-    return small_table(examples.sparkSession, nodes, schema)
+    return nodes
 
 
 def _leaf_totals(tree: Tree, examples: DataFrame, layout: DataFrame, **conditions: Column) -> DataFrame:

@@ -1,7 +1,5 @@
 """Predicting which subscribers will leave, with decision trees."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from habitlens.functions.numbers import is_finite
 from habitlens.functions.text import percent
 from habitlens.operators.churn_features import IMPURITIES, N_FEATURES, best_splits, churn_examples, quantile_cuts
 from habitlens.operators.metrics import CONFUSION, classification_metrics, roc_auc_fraction
-from habitlens.operators.relational import stack
-from habitlens.operators.trees import Tree, depth_sweep, fit_tree, predict, tree_nodes
-from habitlens.plans.steps import delivered_lines, save_tree
+from habitlens.operators.trees import Tree, depth_sweep, explain, fit_tree, predict, tree_nodes
+from habitlens.plans.steps import delivered_lines, load_tree, save_tree
 from habitlens.runtime import concurrently, spread
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.subscribers import USAGE_COLUMNS, parse_subscriber_lines
@@ -54,11 +51,8 @@ def churn_tree_predictions(
 def churn_depth_sweep(spark: SparkSession, data_dir: str, *, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
     """Compare tree depths under entropy and Gini impurity by the ROC area on the training rows."""
     everyone = F.lit(True)
-    sweep = partial(depth_sweep, _examples(spark, data_dir), N_FEATURES, depths)
-    sweeps = concurrently(spark, *(partial(sweep, impurity, everyone, everyone) for impurity in IMPURITIES))
-    return stack("impurity", dict(zip(IMPURITIES, sweeps))).select(
-        "impurity", "max_depth", "n_examples", "n_positive", *CONFUSION, "roc_auc"
-    )
+    sweep = depth_sweep(_examples(spark, data_dir), N_FEATURES, depths, list(IMPURITIES), everyone, everyone)
+    return sweep.select("impurity", "max_depth", "n_examples", "n_positive", *CONFUSION, "roc_auc")
 
 
 def churn_holdout_sweep(
@@ -72,7 +66,7 @@ def churn_holdout_sweep(
 ) -> DataFrame:
     """Find the depth that generalises: fit on a share of the subscribers and test on the others."""
     trains = is_training("subscriber_id", share=train_share, seed=seed)
-    sweep = depth_sweep(_examples(spark, data_dir), N_FEATURES, depths, impurity, trains, ~trains)
+    sweep = depth_sweep(_examples(spark, data_dir), N_FEATURES, depths, [impurity], trains, ~trains)
     return sweep.select(
         "max_depth", "n_train", F.col("n_examples").alias("n_test"), "n_positive", *CONFUSION, "roc_auc", "pr_auc"
     )
@@ -92,7 +86,7 @@ def churn_model_from_files(
     ``tree_nodes``, and ``metrics``.
     """
     outputs = Outputs(spark, output_dir)
-    examples = churn_examples(_load_subscriber_files(data_dir, outputs))
+    examples = churn_examples(_load_subscriber_files(data_dir, outputs), "file_name", "line_no")
     tree = fit_tree(examples, N_FEATURES, max_depth, impurity)
     metrics = classification_metrics(predict(tree, examples)).select(
         "n_examples", "n_positive", *CONFUSION, "accuracy", "roc_auc", "pr_auc"
@@ -111,23 +105,43 @@ def score_new_subscribers(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    tree_dir: str | None = None,
     max_depth: int = 5,
     impurity: str = "entropy",
 ) -> DataFrame:
-    """Fit the churn tree to the stored subscribers, save it, and score delivered files with the saved copy.
+    """Score delivered files with the tree that another job saved in ``tree_dir``, or else with a new one.
 
-    Writes the model ``churn_tree``, ``delivered_subscribers``, ``rejected_lines`` and ``predictions``.
+    A new tree is fitted to the stored subscribers and saved as ``churn_tree``, and the saved copy scores.
+    Also writes ``delivered_subscribers``, ``rejected_lines`` and ``predictions``.
     """
     outputs = Outputs(spark, output_dir)
-    saved_at, delivered = concurrently(
-        spark,
-        lambda: save_tree(fit_tree(_examples(spark, data_dir), N_FEATURES, max_depth, impurity), outputs),
-        lambda: _load_subscriber_files(data_dir, outputs),
-    )
-    scored = predict(Tree.load(saved_at), churn_examples(delivered, "file_name", "line_no", "subscriber_id"))
+
+    def saved_tree() -> Tree:
+        if tree_dir is None:
+            save_tree(fit_tree(_examples(spark, data_dir), N_FEATURES, max_depth, impurity), outputs)
+        return load_tree(tree_dir or outputs.folder)
+
+    tree, delivered = concurrently(spark, saved_tree, lambda: _load_subscriber_files(data_dir, outputs))
+    scored = predict(tree, churn_examples(delivered, "file_name", "line_no", "subscriber_id"))
     return outputs.write("predictions", scored.drop("features", "leaf_id"))
 
 
+def apply_saved_churn_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tree_dir: str | None = None
+) -> DataFrame:
+    """Give every stored subscriber a saved tree's prediction, its leaf and the tests that led there.
+
+    ``tree_dir`` is the output folder of the job that saved the tree; without it, ``churn_model_from_files`` runs
+    first. Leaves are numbered as in ``tree_nodes``. Writes ``predictions``.
+    """
+    outputs = Outputs(spark, output_dir)
+    if tree_dir is None:
+        churn_model_from_files(spark, data_dir, outputs.folder)
+    explained = explain(load_tree(tree_dir or outputs.folder), _examples(spark, data_dir))
+    columns = "subscriber_id", "label", F.col("node_id").alias("leaf_id"), "feature_nos", "thresholds", "prediction"
+    return outputs.write("predictions", explained.select(*columns))
+
+
 def churn_score_metrics(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
     """Evaluate the service-call score, the baseline that a tree must beat, by its hard predictions."""
     metrics = classification_metrics(_baseline_predictions(spark, data_dir, threshold))
@@ -157,7 +171,7 @@ def approx_churn_feature_bins(
 
 def _load_subscriber_files(data_dir: str, outputs: Outputs) -> DataFrame:
     parsed = parse_subscriber_lines(delivered_lines(outputs.spark, data_dir, "subscriber_lines"))
-    return outputs.load("delivered_subscribers", parsed)
+    return outputs.load("delivered_subscribers", parsed)[0]
 
 
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,7 @@ def ingest_rating_files(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes ``delivered_ratings`` and ``rejected_lines``.
     """
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    valid, rejected = Outputs(spark, output_dir).write_all(
-        delivered_ratings=parsed.valid, rejected_lines=parsed.rejected
-    )
+    valid, rejected = Outputs(spark, output_dir).load("delivered_ratings", parsed)
     verdicts = valid.withColumn("is_valid", F.lit(True)).unionByName(
         rejected.withColumn("is_valid", F.lit(False)), allowMissingColumns=True
     )
@@ -41,9 +39,9 @@ def ingest_catalog_file(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes ``delivered_movies`` and ``rejected_lines``.
     """
-    parsed = parse_catalog_lines(read_table(spark, data_dir, "movie_lines"))
-    decoded = decode_genres(parsed.valid, stored_genres(spark, data_dir), key="line_no")
-    valid, _ = Outputs(spark, output_dir).write_all(delivered_movies=decoded, rejected_lines=parsed.rejected)
+    with parse_catalog_lines(read_table(spark, data_dir, "movie_lines")).parsed_once() as parsed:
+        decoded = decode_genres(parsed.valid, stored_genres(spark, data_dir), key="line_no")
+        valid, _ = Outputs(spark, output_dir).write_all(delivered_movies=decoded, rejected_lines=parsed.rejected)
     return valid.select("line_no", "movie_id", "title", "genres")
 
 
@@ -53,9 +51,7 @@ def ingest_subscriber_files(spark: SparkSession, data_dir: str, output_dir: str
     Writes ``delivered_subscribers`` and ``rejected_lines``.
     """
     parsed = parse_subscriber_lines(delivered_lines(spark, data_dir, "subscriber_lines"))
-    valid, rejected = Outputs(spark, output_dir).write_all(
-        delivered_subscribers=parsed.valid, rejected_lines=parsed.rejected
-    )
+    valid, rejected = Outputs(spark, output_dir).load("delivered_subscribers", parsed)
     headers = read_table(spark, data_dir, "subscriber_lines").where(F.col("line_no") == 1)
     others = stack("status", {"rejected": rejected, "header": headers})
     verdicts = valid.withColumn("status", F.lit("valid")).unionByName(others, allowMissingColumns=True)
@@ -71,7 +67,7 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``delivered_events`` and ``rejected_lines``.
     """
     parsed = parse_log_lines(delivered_lines(spark, data_dir, "log_lines"))
-    return Outputs(spark, output_dir).load("delivered_events", parsed)
+    return Outputs(spark, output_dir).load("delivered_events", parsed)[0]
 
 
 def ingest_basket_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,11 +124,11 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | N
         stored = with_stars(read_table(spark, data_dir, "ratings"))
         table.commit(1, stored.withColumns({"outcome": F.lit("kept"), "delivery": F.lit(1)}))
 
-    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    changes, _ = outputs.write_all(
-        last_changes=_rating_changes(table.read(), current_ratings(parsed.valid.select(*RATING_COLUMNS))),
-        rejected_lines=parsed.rejected,
-    )
+    with parse_rating_lines(read_table(spark, data_dir, "rating_lines")).parsed_once() as parsed:
+        changes, _ = outputs.write_all(
+            last_changes=_rating_changes(table.read(), current_ratings(parsed.valid.select(*RATING_COLUMNS))),
+            rejected_lines=parsed.rejected,
+        )
     if not changes.isEmpty():
         delivery = table.last_commit() + 1
         table.commit(delivery, changes.withColumn("delivery", F.lit(delivery)))

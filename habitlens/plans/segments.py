@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED, fold_name
 from habitlens.functions.vectors import in_double
+from habitlens.operators.factorization import observations_of
 from habitlens.operators.kmeans import (
     Clustering,
     assign_clusters,
@@ -22,6 +23,7 @@ from habitlens.operators.kmeans import (
     measure,
     refine,
 )
+from habitlens.operators.least_squares import ridge_by_key
 from habitlens.operators.ratings import audiences, rating_cells, with_stars
 from habitlens.operators.relational import (
     first_per_group,
@@ -118,10 +120,9 @@ def assign_users_to_centres(spark: SparkSession, data_dir: str, *, centres_dir:
     return assign_clusters(vectors, existing_centres(vectors, centres_dir)).drop("features")
 
 
-def cluster_cost_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_cost_by_split(spark: SparkSession, data_dir: str, *, centres_dir: str | None = None) -> DataFrame:
     """Give the cost of existing user and movie centres on the training and on the held-out vectors."""
-    sides = stored_model(spark, data_dir).sides
-    assigned = _per_side(spark, sides, lambda vectors: assign_clusters(vectors, existing_centres(vectors)))
+    assigned = _placed(spark, stored_model(spark, data_dir).sides, centres_dir)
     return (
         stack("side", assigned)
         .groupBy("side", fold_name("id").alias("fold"))
@@ -129,6 +130,42 @@ def cluster_cost_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def place_in_saved_segments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    k: int = 5,
+    iterations: int = 10,
+    reg: float = 0.1,
+) -> DataFrame:
+    """Place stored users and movies, and the newcomers in rating files, under saved centres without moving these.
+
+    ``model_dir`` holds the vectors and centres of ``segment_from_rating_files``. Without it, reproducible centres of
+    the stored vectors are first saved as ``centres``. A newcomer's vector is fitted to its ratings with stored vectors.
+    Writes ``delivered_ratings``, ``rejected_lines``, ``segments`` and ``costs``, per side for stored and new ids.
+    """
+    outputs, model = Outputs(spark, output_dir), stored_model(spark, model_dir or data_dir)
+    if model_dir is None:
+        fits = _per_side(spark, on_all_cores(model).sides, partial(_reproducible, k=k, iterations=iterations))
+        outputs.write("centres", _centres_of_sides(spark, fits))
+    cells = rating_cells(load_rating_files(data_dir, outputs))
+
+    def with_newcomers(side: str, other_side: str) -> DataFrame:
+        stored = model.sides[side].select("id", in_double("features"))
+        unknown = cells.join(stored.select(F.col("id").alias(f"{side}_id")), f"{side}_id", "left_anti")
+        solved = ridge_by_key(observations_of(unknown, f"{side}_id"), model.sides[other_side], reg)
+        return stored.withColumn("is_new", F.lit(False)).union(solved.select("key", "features", F.lit(True)))
+
+    sides = {"user": with_newcomers("user", "movie"), "movie": with_newcomers("movie", "user")}
+    placed = stack("side", _placed(spark, sides, model_dir or outputs.folder))
+    segments = outputs.write("segments", placed.drop("features"))
+    totals = F.count("*").alias("n_members"), F.sum("sq_dist").alias("cost")
+    outputs.write("costs", segments.groupBy("side", "is_new").agg(*totals))
+    return segments
+
+
 def movie_centre_distances(spark: SparkSession, data_dir: str, *, k: int = 5, iterations: int = 10) -> DataFrame:
     """List the catalogued movies with their reproducible segment, numbered by segment and distance."""
     members = _reproducible_members(spark, data_dir, "movie", k, iterations)
@@ -192,10 +229,9 @@ def segment_from_rating_files(
     sides = _factors_from_files(data_dir, outputs, rank, factor_iterations, reg, seed)
     fits = _per_side(spark, sides, lambda vectors: cheapest(fit_kmeans(vectors, [k], iterations, starts, seed)[k]))
     members = stack("side", {side: assign_clusters(sides[side], fit.centres) for side, fit in fits.items()})
-    centres = [(side, *centre) for side, fit in fits.items() for centre in _centre_rows(fit)]
     segments, *_ = outputs.write_all(
         segments=members.select("side", "id", "n_ratings", in_double("features"), "cluster_id", "sq_dist"),
-        centres=small_table(spark, centres, f"side string, {_CENTRES}"),
+        centres=_centres_of_sides(spark, fits),
         costs=small_table(spark, [(side, fit.cost) for side, fit in fits.items()], "side string, cost double"),
     )
     return segments
@@ -263,6 +299,16 @@ def _per_side(spark: SparkSession, sides: Mapping[str, DataFrame], work: Callabl
     return dict(zip(sides, concurrently(spark, *(partial(work, vectors) for vectors in sides.values()))))
 
 
+def _placed(spark: SparkSession, sides: Mapping[str, DataFrame], centres_dir: str | None) -> dict[str, DataFrame]:
+    readers = (partial(existing_centres, vectors, centres_dir, side) for side, vectors in sides.items())
+    return {side: assign_clusters(sides[side], centres) for side, centres in zip(sides, concurrently(spark, *readers))}
+
+
+def _centres_of_sides(spark: SparkSession, fits: Mapping[str, Clustering]) -> DataFrame:
+    rows = [(side, *centre) for side, fit in fits.items() for centre in _centre_rows(fit)]
+    return small_table(spark, rows, f"side string, {_CENTRES}")
+
+
 def _centre_rows(clustering: Clustering) -> list[tuple]:
     parts = zip(clustering.centres.tolist(), clustering.sizes.tolist(), clustering.costs.tolist())
     return [(cluster_id, *part) for cluster_id, part in enumerate(parts)]

@@ -17,7 +17,7 @@ from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import parse_rating_lines
 from habitlens.sources.tables import read_table, table_path
 
-TREE_FOLDER = "churn_tree"
+_TREE_FOLDER = "churn_tree"
 
 
 def of_user(rows: DataFrame, user_id: int | None) -> DataFrame:
@@ -46,11 +46,15 @@ def delivered_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spread(read_table(spark, data_dir, feed), "file_name", "line_no")
 
 
-def existing_centres(vectors: DataFrame, centres_dir: str | None = None) -> np.ndarray:
-    """The ``centres`` that a clustering job wrote to a folder, or else the five lowest ids' vectors."""
+def existing_centres(vectors: DataFrame, centres_dir: str | None = None, side: str = "user") -> np.ndarray:
+    """The ``centres`` that a clustering job wrote to a folder, or else the five lowest ids' vectors.
+
+    Of a table with centres for both users and movies, those of ``side`` are taken.
+    """
     if centres_dir is None:
         return lowest_id_centres(vectors, 5)
     saved = vectors.sparkSession.read.parquet(table_path(centres_dir, "centres"))
+    saved = saved.where(F.col("side") == side) if "side" in saved.columns else saved
     bounded = saved.select("cluster_id", F.col("centre").alias("features")).limit(MAX_CENTRES + 1)
     cluster_ids, centres = by_id(bounded.toArrow(), "cluster_id")
     if not np.array_equal(cluster_ids, np.arange(min(len(cluster_ids), MAX_CENTRES))):
@@ -82,7 +86,7 @@ def described_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rating_files(data_dir: str, outputs: Outputs) -> DataFrame:
     """Write the delivered rating lines as ``delivered_ratings`` and ``rejected_lines``; return the first."""
     lines = read_table(outputs.spark, data_dir, "rating_lines")
-    return outputs.load("delivered_ratings", parse_rating_lines(lines))
+    return outputs.load("delivered_ratings", parse_rating_lines(lines))[0]
 
 
 def fit_and_save(ratings: DataFrame, outputs: Outputs, **settings) -> Factorization:
@@ -99,11 +103,14 @@ def fit_and_save(ratings: DataFrame, outputs: Outputs, **settings) -> Factorizat
     return fit_factors(ratings, save=save, **settings)
 
 
-def save_tree(tree: Tree, outputs: Outputs) -> str:
-    """Save a tree in Spark ML's format as ``churn_tree`` and return its path."""
-    path = outputs.path(TREE_FOLDER)
-    tree.write().overwrite().save(path)
-    return path
+def save_tree(tree: Tree, outputs: Outputs) -> None:
+    """Save a tree in Spark ML's format as ``churn_tree``."""
+    tree.write().overwrite().save(outputs.path(_TREE_FOLDER))
+
+
+def load_tree(folder: str) -> Tree:
+    """The tree that a job saved in its output folder, in this session or an earlier one."""
+    return Tree.load(f"{folder}/{_TREE_FOLDER}")
 
 
 def picked_items(log: DataFrame) -> DataFrame:

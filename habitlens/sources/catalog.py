@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.text import WHOLE_NUMBER, begins_with_fields, latin1, split_fields
-from habitlens.sources.lines import ParsedLines, scan_text
+from habitlens.sources.lines import ParsedLines, scan_one_file, scan_text
 
 # The text fields after the id, in file order. One flag per genre follows them.
 TEXT_COLUMNS = ("title", "release_date", "video_date", "url")
@@ -48,4 +48,4 @@ def scan_catalog(spark: SparkSession, path: str, strict: bool = True) -> DataFra
 
 def scan_genres(spark: SparkSession, path: str) -> DataFrame:
     """Read a genre dictionary file."""
-    return genre_dictionary(scan_text(spark, path))
+    return genre_dictionary(scan_one_file(spark, path))

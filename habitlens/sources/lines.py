@@ -1,13 +1,17 @@
 """Text files as tables of numbered lines, and the outcome of parsing such a table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from habitlens.runtime import broadcast_if_small, checkpointed
+from habitlens.runtime import broadcast_if_small, cached, checkpointed
 
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# Spark sizes the splits of a small input by the number of cores, which changes as executors come and go. From this
+# many splits per core on, they have their fixed greatest size.
+_SPLITS_PER_CORE = 4
 
 
 def with_origin(text: DataFrame, binary: bool = False) -> DataFrame:
@@ -23,11 +27,13 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Turn :func:`with_origin` rows into ``file_name, line_no, raw_line``, counting from 1 in each file.
 
     One pass counts the lines of every split, which tells each split where its numbers begin. So a huge
-    file is still read by many tasks, and its lines are neither sorted nor brought together.
+    file is still read by many tasks, and its lines are neither sorted nor brought together. A small input is
+    checkpointed first, so that both passes are sure to see the same splits.
     """
-    _pin_split_size(text.sparkSession)
     split = ["file_path", "split_start"]
     serial = text.withColumn("serial", F.monotonically_increasing_id())
+    if text.rdd.getNumPartitions() < _SPLITS_PER_CORE * text.sparkSession.sparkContext.defaultParallelism:
+        serial = checkpointed(serial)
     up_to_here = Window.partitionBy("file_path").orderBy("split_start")
     lines_so_far = F.sum(F.col("last") - F.col("first") + 1).over(up_to_here)
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
@@ -43,17 +49,18 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make both passes cut files alike. By default splits follow the number of cores, which lost executors change."""
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-
-
 def scan_text(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     """The numbered lines of a text file or a flat folder of them; undecoded bytes with ``binary``."""
     return number_lines(with_origin(spark.read.text(path), binary))
 
 
+def scan_one_file(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
+    """:func:`scan_text` for a feed in which the line number alone tells entries apart and puts them in order."""
+    if (n_files := len(spark.read.text(path).inputFiles())) > 1:
+        raise ValueError(f"{path} must hold one file, not {n_files}.")
+    return scan_text(spark, path, binary)
+
+
 @dataclass(frozen=True)
 class ParsedLines:
     """Lines with their position, ``raw_line``, a verdict ``is_valid`` and the typed fields."""
@@ -74,6 +81,12 @@ class ParsedLines:
         """The position and verbatim content of all other lines."""
         return self.lines.where(~F.col("is_valid")).select(*self._position, "raw_line")
 
+    @contextmanager
+    def parsed_once(self) -> Iterator["ParsedLines"]:
+        """The same lines, cached for a block that uses both :attr:`valid` and :attr:`rejected`."""
+        with cached(self.lines.withColumn("raw_line", F.when(~F.col("is_valid"), F.col("raw_line")))) as lines:
+            yield ParsedLines(lines)
+
     def rows(self, strict: bool) -> DataFrame:
         """The :attr:`valid` rows. If ``strict``, the query fails at a bad line and says where it is."""
         if not strict:

@@ -35,7 +35,7 @@ class Outputs:
         """Write independent tables side by side and return their scans in the same order."""
         return concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
-    def load(self, name: str, parsed: ParsedLines) -> DataFrame:
-        """Write valid lines as the table ``name`` and the others as ``rejected_lines``; return the valid."""
-        valid, _ = self.write_all(**{name: parsed.valid}, rejected_lines=parsed.rejected)
-        return valid
+    def load(self, name: str, parsed: ParsedLines) -> list[DataFrame]:
+        """Write valid lines as the table ``name`` and the others as ``rejected_lines``; return both."""
+        with parsed.parsed_once() as lines:
+            return self.write_all(**{name: lines.valid}, rejected_lines=lines.rejected)

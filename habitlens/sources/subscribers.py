@@ -40,18 +40,18 @@ _FIELDS = (
 )
 
 # A field and the comma after it. The group is its content without the enclosing quotes.
-_FIELD_CONTENT = '"?((?<=")[^"]*|[^",]*)"?,'
+_FIELD_CONTENT = r'\G"?((?<=")[^"]*|[^",]*)"?,'
 
 
 def parse_subscriber_lines(lines: DataFrame) -> ParsedLines:
     """Type the lines below each file's header. Text stays verbatim, so an empty field is not null."""
     line = F.col("raw_line")
-    contents = computed_once(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT)))
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     typed = {name: F.get("fields", place).try_cast(kind) for place, (name, kind, _) in enumerate(_FIELDS)}
     return ParsedLines(
         lines.where(F.col("line_no") != 1)
-        .withColumn("is_valid", matches(line, ",".join(spelling for _, _, spelling in _FIELDS)))
-        .withColumn("fields", contents)
+        .withColumn("is_valid", computed_once(matches(line, ",".join(spelling for _, _, spelling in _FIELDS))))
+        .withColumn("fields", computed_once(F.when(F.col("is_valid"), contents)))
         .withColumns(typed)
         .drop("fields")
     )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from habitlens.sources.catalog import scan_catalog
 from habitlens.sources.folders import exists
-from habitlens.sources.lines import scan_text, with_origin
+from habitlens.sources.lines import scan_one_file, scan_text, with_origin
 from habitlens.sources.ratings import scan_ratings
 from habitlens.sources.subscribers import USAGE_COLUMNS, scan_subscribers
 
@@ -43,10 +43,10 @@ _TEXT_READERS = {
     "rating_lines": scan_text,
     "subscriber_lines": scan_text,
     "basket_lines": scan_text,
-    "genre_lines": scan_text,
+    "genre_lines": scan_one_file,
     # These two are not UTF-8, and stay bytes until their parsers decode them.
     "log_lines": partial(scan_text, binary=True),
-    "movie_lines": partial(scan_text, binary=True),
+    "movie_lines": partial(scan_one_file, binary=True),
 }
 
 _STREAMED_TEXT = ("rating_lines", "basket_lines")

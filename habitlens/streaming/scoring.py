@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from habitlens.functions.hashing import fold_name, is_training
 from habitlens.operators.churn_features import N_FEATURES, churn_examples
 from habitlens.operators.kmeans import assign_clusters
-from habitlens.operators.trees import Tree, fit_tree, predict
-from habitlens.plans.steps import TREE_FOLDER, existing_centres, save_tree
+from habitlens.operators.trees import fit_tree, predict
+from habitlens.plans.steps import existing_centres, load_tree, save_tree
 from habitlens.runtime import small_table
 from habitlens.sources.commits import AppendTable, SnapshotTable
 from habitlens.sources.outputs import Outputs
@@ -85,8 +85,8 @@ def stream_churn_scoring(
     )
     if not predictions.last_commit():
         training = read_table(spark, data_dir, "subscribers").where(is_training("subscriber_id"))
-        save_tree(fit_tree(churn_examples(training), N_FEATURES, max_depth, impurity), outputs)
-    tree = Tree.load(outputs.path(TREE_FOLDER))
+        save_tree(fit_tree(churn_examples(training, "subscriber_id"), N_FEATURES, max_depth, impurity), outputs)
+    tree = load_tree(outputs.folder)
 
     def apply_batch(subscribers: DataFrame, number: int) -> None:
         scored = predict(tree, churn_examples(subscribers, "subscriber_id"))

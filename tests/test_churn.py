@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from habitlens.functions.hashing import is_training
@@ -9,8 +10,9 @@ from habitlens.operators.churn_features import N_FEATURES
 from habitlens.operators.metrics import CONFUSION, classification_metrics
 from habitlens.operators.trees import Tree, fit_tree, predict, tree_nodes
 from habitlens.plans import churn, ingest
+from habitlens.streaming import scoring
 from tests import brute_force
-from tests.helpers import read, write_tables
+from tests.helpers import add_file, assert_same_table, read, write_tables
 
 
 def delivered_examples(spark, data_dir):
@@ -95,6 +97,38 @@ def test_new_subscribers_are_scored_by_the_saved_tree(spark, medium_dir, tmp_pat
     assert brute_force.balanced_accuracy(rows) >= 0.75
 
 
+def test_another_jobs_tree_is_applied_without_training_data(spark, small_dir, tmp_path):
+    model_dir, stored_dir, delivered_dir = (str(tmp_path / name) for name in ("model", "stored", "delivered"))
+    churn.churn_model_from_files(spark, small_dir, model_dir)
+    nodes = {node["node_id"]: node for node in read(model_dir, "tree_nodes").to_pylist()}
+    add_file(stored_dir, "subscribers", read(small_dir, "subscribers"))
+    add_file(delivered_dir, "subscriber_lines", read(small_dir, "subscriber_lines"))
+
+    expected = []
+    for example in churn.churn_feature_vectors(spark, small_dir).collect():
+        *splits, leaf = (nodes[node_id] for node_id in brute_force.path_through(nodes, example.features))
+        tests = [[node[field] for node in splits] for field in ("feature_no", "threshold")]
+        expected.append((example.subscriber_id, example.label, leaf["node_id"], *tests, leaf["prediction"]))
+    assert sorted(churn.apply_saved_churn_tree(spark, stored_dir, tree_dir=model_dir).collect()) == sorted(expected)
+
+    scored = churn.score_new_subscribers(spark, delivered_dir, tree_dir=model_dir).collect()
+    assert {(row.file_name, row.line_no): row.prediction for row in scored} == {
+        place: nodes[brute_force.path_through(nodes, features)[-1]]["prediction"]
+        for place, (_, features) in delivered_examples(spark, small_dir).items()
+    }
+
+
+def test_the_tree_does_not_depend_on_files_or_row_order(spark, large_dir, tmp_path):
+    subscribers = read(large_dir, "subscribers")
+    for rows in np.array_split(np.random.default_rng(0).permutation(subscribers.num_rows), 5):
+        add_file(tmp_path, "subscribers", subscribers.take(rows))
+
+    for job in (churn.churn_tree_nodes, scoring.stream_churn_scoring):
+        as_stored = job(spark, large_dir).toArrow()
+        assert_same_table(job(spark, str(tmp_path)).toArrow(), as_stored)
+    assert as_stored["fold"].to_pylist().count("train") > 10_000
+
+
 def test_a_single_label_gives_one_leaf_and_no_areas(spark, tmp_path):
     data_dir = write_tables(tmp_path, subscribers=[(n, "A", "no", "no", *[float(n)] * 14, "no") for n in range(9)])
     assert churn.churn_tree_nodes(spark, data_dir).collect() == [(1, None, None, 9, 0, 0.0)]
@@ -104,6 +138,7 @@ def test_a_single_label_gives_one_leaf_and_no_areas(spark, tmp_path):
 def test_no_subscribers_give_zero_counts(spark, empty_dir):
     assert churn.churn_tree_nodes(spark, empty_dir).collect() == []
     assert churn.score_new_subscribers(spark, empty_dir).collect() == []
+    assert churn.apply_saved_churn_tree(spark, empty_dir).collect() == []
     assert churn.churn_model_from_files(spark, empty_dir).collect() == [(0,) * 6 + (None,) * 3]
     swept = churn.churn_holdout_sweep(spark, empty_dir).collect()
     assert sorted(swept) == [(depth, *[0] * 7, None, None) for depth in churn.DEPTHS]

@@ -45,6 +45,34 @@ def test_saved_centres_can_be_applied_by_another_job(spark, small_dir, tmp_path)
     assert sorted(applied.collect()) == sorted(learned.collect())
 
 
+def test_both_sides_are_costed_and_placed_under_another_jobs_centres(spark, small_dir, tmp_path):
+    model_dir = str(tmp_path)
+    learned = segments.segment_from_rating_files(spark, small_dir, model_dir, rank=4, factor_iterations=2)
+
+    costed = segments.cluster_cost_by_split(spark, model_dir, centres_dir=model_dir).groupBy("side").sum("cost")
+    assert dict(costed.collect()) == pytest.approx(dict(zip(*read(model_dir, "costs").to_pydict().values())))
+    placed = segments.place_in_saved_segments(spark, small_dir, model_dir=model_dir)
+    assert sorted(placed.drop("is_new").collect()) == sorted(learned.drop("n_ratings", "features").collect())
+
+
+@pytest.mark.parametrize(("tables", "has_newcomers"), [("awkward_dir", False), ("small_dir", True)])
+def test_newcomers_are_placed_by_their_ratings_with_stored_vectors(spark, tables, has_newcomers, request, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    rows = segments.place_in_saved_segments(spark, data_dir, str(tmp_path)).collect()
+
+    by_user = brute_force.finite_ratings(read(tmp_path, "delivered_ratings"))
+    by_movie = [(movie, user, stars) for user, movie, stars in by_user]
+    for side, other_side, ratings in (("user", "movie", by_user), ("movie", "user", by_movie)):
+        stored, fixed = vectors(data_dir, side), vectors(data_dir, other_side)
+        usable = [row for row in ratings if row[0] not in stored and row[1] in fixed]
+        points = dict(sorted((stored | brute_force.best_vectors(usable, fixed, 0.1)).items()))
+        clusters, distances = brute_force.nearest(list(points.values()), written_centres(tmp_path, side))
+        own = sorted(row for row in rows if row.side == side)
+        assert [row[1:4] for row in own] == [(key, key not in stored, c) for key, c in zip(points, clusters)]
+        np.testing.assert_allclose([row.sq_dist for row in own], distances, atol=1e-9)
+    assert any(row.is_new for row in rows) == has_newcomers
+
+
 def check_sweep(rows, folder):
     assert sorted((row["side"], row["k"]) for row in rows) == [
         (side, k) for side in ("movie", "user") for k in segments.SEGMENT_COUNTS
@@ -120,6 +148,31 @@ def test_planted_groups_are_recovered(spark):
     assert best.cost < cheapest(fits[2]).cost / 10
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_small_groups_are_found_beside_large_ones(spark, seed):
+    random, sizes = np.random.default_rng(seed), [19_900, 19_900, 70, 70, 60]
+    corners = np.array([[0, 0], [40, 0], [0, 40], [40, 40], [80, 40]])
+    groups = [corner + random.normal(size=(size, 2)) for corner, size in zip(corners, sizes)]
+
+    tried = fit_kmeans(points_table(spark, np.vstack(groups)), ks=[5], seed=seed)[5]
+
+    assert max(start.cost for start in tried) <= 1.05 * sum(map(brute_force.scatter, groups))
+    assert sorted(cheapest(tried).sizes, reverse=True) == sizes
+
+
+def test_starts_do_not_depend_on_the_layout(spark):
+    table = points_table(spark, np.random.default_rng(0).normal(size=(3000, 4)))
+    one, other = (fit_kmeans(table.repartition(n), ks=[6], iterations=1)[6] for n in (1, 5))
+    np.testing.assert_allclose([start.centres for start in one], [start.centres for start in other])
+    assert len({start.cost for start in one}) == 3
+
+
+def test_an_emptied_centre_is_reseeded_and_the_fit_goes_on(spark):
+    table = points_table(spark, [[0, 0], [1, 0], [10, 0], [11, 0]])
+    (fit,) = refine(table, [np.array([[0.0, 0.0], [99.0, 99.0]])], iterations=5, allow_empty=False)
+    assert sorted(fit.centres.tolist()) == [[0.5, 0.0], [10.5, 0.0]]
+
+
 def test_rare_vectors_get_centres_when_nearly_all_rows_are_copies(spark):
     points = [[1.0, 1.0]] * 20_000 + [[2.0, 0.0], [3.0, 0.0], [4.0, 0.0], [5.0, 0.0]]
     best = cheapest(fit_kmeans(points_table(spark, points), ks=[5])[5])
@@ -141,6 +194,7 @@ def test_totals_of_many_partitions_are_merged_in_tasks(spark):
 
 def test_no_vectors_give_no_segments_and_null_costs(spark, empty_dir):
     assert segments.cluster_user_vectors(spark, empty_dir).collect() == []
+    assert segments.place_in_saved_segments(spark, empty_dir).collect() == []
     assert segments.segment_from_rating_files(spark, empty_dir).collect() == []
     assert segments.movie_segment_report_from_rating_files(spark, empty_dir).collect() == []
     swept = segments.segment_count_sweep_from_rating_files(spark, empty_dir).collect()

@@ -1,6 +1,7 @@
 """Real text files in and out, tables of commits, and what reruns leave behind. The file contents are made up."""
 
 import gzip
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -40,9 +41,37 @@ def test_lines_keep_their_numbers_when_a_file_has_many_splits(spark, tmp_path):
 
 def test_lines_are_never_misnumbered_when_splits_change(spark, tmp_path):
     (tmp_path / "long.txt").write_text("line\n" * 2000)
-    scanned = scan_text(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}), pytest.raises(PySparkException, match="changed"):
-        scanned.collect()
+    small = scan_text(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000 // spark.sparkContext.defaultParallelism}):
+        assert sorted(row.line_no for row in small.collect()) == list(range(1, 2001))
+        large = scan_text(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="changed"):
+        large.collect()
+
+
+def test_reading_text_leaves_the_sessions_settings_alone(spark, tmp_path):
+    (tmp_path / "one.txt").write_text("line\n")
+    assert scan_text(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize("feed", ["movie_lines", "genre_lines"])
+def test_a_second_file_in_a_one_file_feed_is_refused(spark, feed, tmp_path):
+    for name, line in {"movie_lines": "1|One||||1", "genre_lines": "Heist|0"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "first").write_text(line)
+    assert ingest.ingest_catalog_file(spark, str(tmp_path)).collect() == [(1, 1, "One", ["Heist"])]
+    (tmp_path / feed / "second").write_text("2|1")
+    with pytest.raises(ValueError, match="must hold one file"):
+        ingest.ingest_catalog_file(spark, str(tmp_path))
+
+
+def test_a_huge_subscriber_line_with_a_stray_quote_is_rejected_at_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, subscriber_lines=numbered("a.csv", ["header", f'1,{"x" * 1_000_000}"y"z']))
+    started = time.monotonic()
+    rows = ingest.ingest_subscriber_files(spark, data_dir).collect()
+    assert sorted(row.status for row in rows) == ["header", "rejected"]
+    assert time.monotonic() - started < 60
 
 
 def test_a_strict_scan_names_the_bad_line(spark, tmp_path):
