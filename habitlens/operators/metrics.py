@@ -10,8 +10,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitlens.functions.numbers import is_finite
 from habitlens.operators.ratings import PAIR, rated_pairs, with_stars
-from habitlens.operators.recommend import FactorModel, catalog_hits, predict_ratings
+from habitlens.operators.recommend import FactorModel, catalog_hits, predict_cells, predict_ratings
 from habitlens.operators.relational import sample_by_key
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -28,10 +29,32 @@ def scored_ratings(ratings: DataFrame, model: FactorModel) -> DataFrame:
     return predict_ratings(with_stars(ratings).select(*PAIR, "rating"), model)
 
 
-def regression_metrics(scored: DataFrame) -> DataFrame:
-    """``n_scored, mse, rmse`` of ``prediction`` against ``rating``."""
-    mse = F.avg(squared_error())
-    return scored.agg(F.count("*").alias("n_scored"), mse.alias("mse"), F.sqrt(mse).alias("rmse"))
+def cell_errors(ratings: DataFrame, model: FactorModel, *keys: str) -> DataFrame:
+    """Per user, movie and ``keys``: ``n_rows``, ``n_scored``, ``mean_rating``, ``prediction`` and summed ``sq_error``.
+
+    The ratings are read once and merged before the shuffle, so a repeat costs neither a join nor a dot product.
+    """
+    stars = F.when(is_finite("rating"), F.col("rating"))
+    cells = ratings.groupBy(*PAIR, *keys).agg(
+        F.count("*").alias("n_rows"),
+        F.count(stars).alias("n_ratings"),
+        F.avg(stars).alias("mean_rating"),
+        F.var_pop(stars).alias("variance"),
+    )
+    errors = {
+        "n_scored": F.when(F.col("prediction").isNotNull(), F.col("n_ratings")).otherwise(0),
+        "sq_error": F.col("n_ratings") * (F.col("variance") + squared_error("mean_rating")),
+    }
+    return predict_cells(cells, model).withColumns(errors).drop("n_ratings", "variance")
+
+
+def regression_metrics(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """``n_scored, n_skipped, mse, rmse`` of a model. Rows without a finite rating or both vectors are skipped."""
+    n_rows, n_scored = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_rows", "n_scored"))
+    mse = F.try_divide(F.sum("sq_error"), n_scored)
+    return cell_errors(ratings, model).agg(
+        n_scored.alias("n_scored"), (n_rows - n_scored).alias("n_skipped"), mse.alias("mse"), F.sqrt(mse).alias("rmse")
+    )
 
 
 def running_precision(lists: DataFrame, truth: DataFrame) -> DataFrame:

@@ -1,57 +1,85 @@
-"""Updating a factor model from a batch of ratings alone, and finding the lists that the update affects."""
+"""Updating a factor model from a batch of ratings alone, and mending the lists that the update affects."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.operators.factorization import observations_of
 from habitlens.operators.least_squares import ridge_by_key
-from habitlens.operators.recommend import FactorModel, predict_ratings, recommend
-from habitlens.runtime import checkpointed
+from habitlens.operators.recommend import FactorModel, predict_cells, recommend
+from habitlens.operators.relational import top_per_group
+from habitlens.runtime import broadcast_if_small, checkpointed
 
 
-def nudge_vectors(vectors: DataFrame, cells: DataFrame, fixed: DataFrame, inertia: float) -> DataFrame:
-    """New vectors for the ids of one side that occur in ``cells``, given the ``fixed`` other side.
+def mean_vector(vectors: DataFrame) -> Column:
+    """The mean of one side's vectors as a literal; null if the side has none."""
+    if vectors.isEmpty():
+        return F.lit(None).cast("array<double>")
+    return F.lit(vectors.agg(Summarizer.mean(array_to_vector("features"))).first()[0].tolist())
+
+
+def starting_vectors(vectors: DataFrame, cells: DataFrame, default: Column) -> DataFrame:
+    """The vectors of the ids of one side that occur in ``cells``. An id without one sets out from ``default``."""
+    side = vectors.columns[0]
+    found = cells.select(side).distinct().join(vectors, side, "left")
+    return checkpointed(found.select(side, F.coalesce("features", default).alias("features")).dropna())
+
 
-    Each moves by the step that minimises its squared error on these cells plus ``inertia`` times the step's
-    squared length. An id without a vector sets out from the mean of its side.
+def nudge_vectors(origins: DataFrame, cells: DataFrame, fixed: DataFrame, inertia: float) -> DataFrame:
+    """Move the :func:`starting_vectors` of one side towards ``cells``, given the ``fixed`` other side.
+
+    Each takes the step that minimises its squared error on these cells plus ``inertia`` times the step's
+    squared length.
     """
     if inertia <= 0:
         raise ValueError("inertia must be positive.")
-    side = vectors.columns[0]
-    if vectors.isEmpty():
-        return vectors.select(side, F.col("features").cast("array<double>"))
-    average = vectors.agg(vector_to_array(Summarizer.mean(array_to_vector("features")))).scalar()
-    origins = checkpointed(
-        cells.select(side)
-        .distinct()
-        .join(vectors, side, "left")
-        .select(side, F.coalesce("features", average).alias("features"))
-    )
+    side = origins.columns[0]
     model = FactorModel(origins, fixed) if side == "user_id" else FactorModel(fixed, origins)
-    residuals = observations_of(predict_ratings(cells, model), side, F.col("mean_rating") - F.col("prediction"))
+    predicted = predict_cells(cells, model).dropna(subset=["prediction"])
+    residuals = observations_of(predicted, side, F.col("mean_rating") - F.col("prediction"))
     steps = ridge_by_key(residuals, fixed, reg=0.0, damping=inertia).withColumnRenamed("key", side)
     moved = F.zip_with("origin", "features", lambda origin, step: origin + step)
     return steps.join(origins.toDF(side, "origin"), side).select(side, moved.alias("features"))
 
 
-def outdated_users(model: FactorModel, moved: FactorModel, lists: DataFrame, k: int) -> DataFrame:
-    """The users of ``model`` whose published top ``k`` may be wrong now that the ``moved`` vectors changed.
+def ranked_lists(model: FactorModel, length: int) -> DataFrame:
+    """``user_id, entries``: every user's best movies as one row."""
+    return _as_lists(recommend(model, length))
 
-    A list still stands if it is full, neither its user nor any of its movies moved, and no moved movie
-    reaches its last score. Checking that scores the other users against the moved movies only.
+
+def mended_lists(model: FactorModel, moved: FactorModel, lists: DataFrame, length: int) -> DataFrame:
+    """The lists of the users who have not ``moved``, brought up to date by scoring only the movies that have.
+
+    No unlisted movie that stayed can beat a list's old last entry. So whatever still reaches that entry, of the
+    listed and the moved movies, is exactly the head of the new ranking. It may be shorter than before, even empty.
     """
-    intact = (
-        lists.join(moved.movies.select("movie_id", F.lit(True).alias("moved")), "movie_id", "left")
-        .groupBy("user_id")
-        .agg(F.count_if(F.isnull("moved")).alias("n_unmoved"), F.min("score").alias("last_score"))
-        .where(F.col("n_unmoved") == k)
-        .join(moved.users, "user_id", "left_anti")
-    )
+    standing = lists.select("user_id", "entries").join(moved.users, "user_id", "left_anti")
+    moved_ids = broadcast_if_small(moved.movies.select("movie_id"), moved.movies.count())
+    stayed = standing.select("user_id", F.inline("entries")).join(moved_ids, "movie_id", "left_anti")
     unmoved_users = model.user_vectors.join(moved.users, "user_id", "left_anti")
-    challengers = recommend(FactorModel(unmoved_users, moved.movies), 1)
-    standing = intact.join(challengers, "user_id", "left").where(
-        F.isnull("score") | (F.col("score") < F.col("last_score"))
+    rivals = stayed.unionByName(recommend(FactorModel(unmoved_users, moved.movies), length))
+    merged = _as_lists(top_per_group(rivals, ["user_id"], [F.desc("score"), "movie_id"], length))
+
+    def reaches_last(entry: Column) -> Column:
+        last = F.element_at("previous", -1)
+        wins_tie = (entry["score"] == last["score"]) & (entry["movie_id"] <= last["movie_id"])
+        return (entry["score"] > last["score"]) | wins_tie
+
+    both = merged.join(standing.withColumnRenamed("entries", "previous"), "user_id")
+    return both.withColumn("entries", F.filter("entries", reaches_last)).select(
+        "user_id", "entries", (F.col("entries") != F.col("previous")).alias("has_changed")
     )
-    return model.user_vectors.join(standing, "user_id", "left_anti")
+
+
+def changed_lists(model: FactorModel, moved: FactorModel, lists: DataFrame, k: int, length: int) -> DataFrame:
+    """The lists that differ from before. Only moved users and lists that fell below ``k`` are ranked in full."""
+    mended = checkpointed(mended_lists(model, moved, lists, length).where(F.size("entries") >= k))
+    others = model.user_vectors.join(mended, "user_id", "left_anti")
+    reranked = ranked_lists(FactorModel(others, model.movies), length)
+    return mended.where("has_changed").drop("has_changed").unionByName(reranked)
+
+
+def _as_lists(entries: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
+    return entries.groupBy("user_id").agg(in_order.alias("entries"))

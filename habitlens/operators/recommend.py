@@ -46,18 +46,24 @@ def vector_of(vectors: DataFrame, wanted_id: int) -> Column:
     return vectors.where(F.col(vectors.columns[0]) == wanted_id).select("features").scalar()
 
 
-def predict_ratings(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:
-    """Add ``prediction`` to rows with a user and a movie, which may repeat at will.
-
-    A row without both vectors drops out or, with ``keep_unknown``, gets null.
-    """
-    how = "left" if keep_unknown else "inner"
+def predict_ratings(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """Add ``prediction`` to rows with a user and a movie, which may repeat at will. Those without vectors drop out."""
     # Users are joined first: that is the shuffle, and it should not carry movie vectors.
-    with_users = salted_join(pairs, model.user_vectors.toDF("user_id", "user_features"), "user_id", how)
-    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", how)
+    with_users = salted_join(pairs, model.user_vectors.toDF("user_id", "user_features"), "user_id")
+    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
     return with_both.select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
 
 
+def predict_cells(cells: DataFrame, model: FactorModel) -> DataFrame:
+    """Add ``prediction``, null without both vectors, to rows that are already merged by user and movie.
+
+    The catalog then bounds a user's rows, so no key needs salt.
+    """
+    with_users = cells.join(model.user_vectors.toDF("user_id", "user_features"), "user_id", "left")
+    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", "left")
+    return with_both.select(*cells.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
+
+
 def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Dot product, both norms, cosine and squared distance for distinct pairs that have both vectors."""
     users, movies = (

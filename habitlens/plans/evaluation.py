@@ -16,25 +16,23 @@ from habitlens.sources.tables import read_table
 
 def rating_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean squared error of the predicted ratings, its root, and how many rows could be scored."""
-    ratings = read_table(spark, data_dir, "ratings")
-    errors = metrics.regression_metrics(metrics.scored_ratings(ratings, stored_model(spark, data_dir)))
-    n_skipped = ratings.agg(F.count("*")).scalar() - F.col("n_scored")
-    return errors.select("n_scored", n_skipped.alias("n_skipped"), "mse", "rmse")
+    return metrics.regression_metrics(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
 
 
 def rating_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which genres the predictions are poor, or lean too high or too low."""
-    scored = metrics.scored_ratings(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
-    # Ratings are summed per movie first, so that only these sums are repeated for each genre.
-    movies = scored.groupBy("movie_id").agg(
-        F.count("*").alias("n_scored"),
-        F.sum("rating").alias("rating"),
-        F.sum("prediction").alias("prediction"),
-        F.sum(metrics.squared_error()).alias("sq_error"),
+    cells = metrics.cell_errors(read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir))
+    # Cells are summed per movie first, so that only these sums are repeated for each genre.
+    movies = cells.groupBy("movie_id").agg(
+        F.sum("n_scored").alias("n_scored"),
+        F.sum(F.col("n_scored") * F.col("mean_rating")).alias("rating"),
+        F.sum(F.col("n_scored") * F.col("prediction")).alias("prediction"),
+        F.sum("sq_error").alias("sq_error"),
     )
     n_scored = F.sum("n_scored")
     return (
-        movies.join(genres_of_movies(spark, data_dir), "movie_id")
+        movies.where(F.col("n_scored") > 0)
+        .join(genres_of_movies(spark, data_dir), "movie_id")
         .groupBy("genre")
         .agg(
             n_scored.alias("n_scored"),

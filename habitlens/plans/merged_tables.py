@@ -40,7 +40,7 @@ def vector_updates(outputs: Outputs, side: str) -> MergeTable:
 
 
 def published_lists(outputs: Outputs) -> MergeTable:
-    """Each user's current recommendations."""
+    """Each user's current best movies: their recommendations, and then a few in reserve."""
     schema = "user_id bigint, entries array<struct<rank: int, movie_id: bigint, score: double>>"
     return _latest_batch_wins(outputs, "recommendations", schema, ["user_id"])
 

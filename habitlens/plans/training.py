@@ -153,7 +153,7 @@ def evaluate_recommender_from_rating_files(
     precisions = [F.avg(average_precision(k)) for k in (10, 2000, None)]
     errors, ranking, n_movies = concurrently(
         spark,
-        lambda: regression_metrics(scored_ratings(ratings, model)).first(),
+        lambda: regression_metrics(ratings, model).first(),
         lambda: catalog_hits(on_all_cores(model), ratings).agg(F.count("*"), *precisions).first(),
         model.movies.count,
     )

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.operators.metrics import squared_error
+from habitlens.operators.metrics import cell_errors
 from habitlens.operators.ratings import with_stars
-from habitlens.operators.recommend import predict_ratings
 from habitlens.plans.merged_tables import streamed_ratings
 from habitlens.plans.steps import stored_model
 from habitlens.runtime import concurrently
@@ -97,12 +96,8 @@ def stream_rating_error_daily(
     def apply_batch(ratings: DataFrame, number: int) -> None:
         day = F.date_from_unix_date(F.floor(F.col("rated_at") / _SECONDS_PER_DAY).cast("int"))
         dated = with_stars(ratings).where(F.col("rated_at").between(0, _LATEST_TIME)).withColumn("rated_on", day)
-        arrived = predict_ratings(dated, model, keep_unknown=True).select(
-            "rated_on",
-            F.lit(1).alias("n_ratings"),
-            F.col("prediction").isNotNull().cast("int").alias("n_scored"),
-            squared_error().alias("sq_error"),
-        )
+        cells = cell_errors(dated, model, "rated_on").withColumnRenamed("n_rows", "n_ratings")
+        arrived = cells.select("rated_on", *sums)
         summed = (
             daily.read(as_of=number - 1)
             .select("rated_on", *sums)

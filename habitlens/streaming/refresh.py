@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.operators.online_factors import nudge_vectors, outdated_users
+from habitlens.operators.online_factors import changed_lists, mean_vector, nudge_vectors, ranked_lists, starting_vectors
 from habitlens.operators.ratings import rating_cells, with_stars
-from habitlens.operators.recommend import FactorModel, recommend
+from habitlens.operators.recommend import FactorModel
 from habitlens.plans.merged_tables import published_lists, vector_updates
 from habitlens.plans.steps import stored_model
 from habitlens.runtime import cached
@@ -27,41 +27,44 @@ def stream_refresh_recommendations(
 
     A batch moves the vectors of its own users, then those of its own movies; ``inertia`` is how strongly a
     vector holds on to its old value. After every batch, each published list is the exact top ``k`` under the
-    current vectors. The stored factors stay untouched and must not change while a stream is being resumed.
+    current vectors. Lists are stored half as long again, so that most can be mended without ranking the catalog.
+    The stored factors stay untouched and must not change while a stream is being resumed.
     Maintains ``user_updates``, ``movie_updates`` and ``recommendations``.
     """
     outputs = Outputs(spark, output_dir)
     stored = stored_model(spark, data_dir)
     user_updates, movie_updates = vector_updates(outputs, "user"), vector_updates(outputs, "movie")
-    lists = published_lists(outputs)
+    lists, length = published_lists(outputs), k + (k + 1) // 2
+    usual_user, usual_movie = mean_vector(stored.users), mean_vector(stored.movies)
 
     def apply_batch(ratings: DataFrame, number: int) -> None:
         def commit(table: MergeTable, rows: DataFrame) -> None:
             table.commit(number, rows.withColumn("batch_no", F.lit(number)))
 
-        users = _overlay(stored.users, user_updates.read(number - 1))
-        movies = _overlay(stored.movies, movie_updates.read(number - 1))
+        def nudge(updates: MergeTable, origins: DataFrame, fixed: DataFrame) -> DataFrame:
+            commit(updates, nudge_vectors(origins, cells, fixed, inertia))
+            return updates.read(number).where(F.col("batch_no") == number).drop("batch_no")
+
         with cached(rating_cells(with_stars(ratings))) as cells:
-            commit(user_updates, nudge_vectors(users, cells, movies, inertia))
-            users = _overlay(stored.users, user_updates.read(number))
-            commit(movie_updates, nudge_vectors(movies, cells, users, inertia))
-        model = FactorModel(users, _overlay(stored.movies, movie_updates.read(number)))
+            # Both sides get their vectors first, so that a new user's rating of a new movie counts too.
+            users = starting_vectors(_overlay(stored.users, user_updates.read(number - 1)), cells, usual_user)
+            movies = starting_vectors(_overlay(stored.movies, movie_updates.read(number - 1)), cells, usual_movie)
+            users = nudge(user_updates, users, fixed=movies)
+            moved = FactorModel(users, nudge(movie_updates, movies, fixed=users))
 
-        is_fresh = F.col("batch_no") == number
-        moved = FactorModel(user_updates.read(number).where(is_fresh), movie_updates.read(number).where(is_fresh))
-        affected = users if number == 1 else outdated_users(model, moved, _entries(lists.read(number - 1)), k)
-        entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score"))).alias("entries")
-        commit(lists, recommend(FactorModel(affected, model.movies), k).groupBy("user_id").agg(entries))
+        model = FactorModel(
+            _overlay(stored.users, user_updates.read(number)), _overlay(stored.movies, movie_updates.read(number))
+        )
+        if number == 1:
+            commit(lists, ranked_lists(model, length))
+        else:
+            commit(lists, changed_lists(model, moved, lists.read(number - 1), k, length))
 
     follow(data_dir, "ratings", outputs, apply_batch, pace)
-    return _entries(lists.read())
+    return lists.read().select("user_id", F.inline(F.slice("entries", 1, k)))
 
 
 def _overlay(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored vectors, with the updated ones replaced and the new ones added."""
     untouched = stored.join(updates, stored.columns[0], "left_anti")
     return updates.select(stored.columns).unionByName(untouched)
-
-
-def _entries(lists: DataFrame) -> DataFrame:
-    return lists.select("user_id", F.inline("entries"))

@@ -5,8 +5,12 @@ import os
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from habitlens.operators.online_factors import mended_lists, ranked_lists
+from habitlens.operators.recommend import FactorModel
 from habitlens.plans.churn_sql import FEATURE_VECTORS
+from habitlens.plans.steps import stored_model
 from habitlens.sources.commits import CommittedTable
 from habitlens.streaming import baskets, pairs, ratings, refresh, scoring
 from habitlens.streaming.runner import Pace
@@ -138,10 +142,25 @@ def test_refreshed_lists_stay_exact_while_only_affected_ones_are_rewritten(spark
             for rank, movie in enumerate(brute_force.ranking(taste, movies)[:10], start=1)
         ]
 
-    assert (900 in users, 800 in movies, 901 in users) == (True, True, False)
+    assert {900, 901} <= users.keys() and {800, 801} <= movies.keys()
     assert spark.read.parquet(f"{output_dir}/recommendations/commit=3").count() < len(users) / 2
 
 
+def test_nearly_all_lists_are_mended_without_ranking_the_catalog(spark, medium_dir):
+    before = stored_model(spark, medium_dir)
+    has_moved = F.xxhash64("movie_id") % 15 == 0
+    shrunk = F.when(has_moved, F.transform("features", lambda x: 0.99 * x)).otherwise(F.col("features"))
+    after = FactorModel(before.users, before.movies.withColumn("features", shrunk))
+    moved = FactorModel(after.users.limit(0), after.movies.where(has_moved))
+
+    mended = mended_lists(after, moved, ranked_lists(before, 15), 15).collect()
+
+    exact = dict(ranked_lists(after, 15).collect())
+    assert all(row.entries == exact[row.user_id][: len(row.entries)] for row in mended)
+    assert sum(len(row.entries) >= 10 for row in mended) > 0.95 * len(exact)
+    assert any(row.has_changed for row in mended)
+
+
 def test_refreshing_takes_odd_ratings_and_lowers_their_error(spark, awkward_dir, tmp_path):
     rows = refresh.stream_refresh_recommendations(spark, awkward_dir, str(tmp_path)).collect()
 
