@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.numbers import exact_share, reaches_share
 from habitlens.limits import FP_GROWTH_ITEMS
-from habitlens.runtime import broadcast_if_small, cached, checkpointed
+from habitlens.operators.skew import join_dimension
+from habitlens.runtime import cached, checkpointed
 
 _MAX_LITERAL_ITEMS = 10_000
 
+# Once rows have no more subsets than this on average, counting them all costs less than further levels would.
+_SUBSETS_PER_ROW = 64
+
 
 def baskets_from_lines(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct ``items`` of each basket. A null item adds nothing, but its basket still counts."""
@@ -61,6 +65,23 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For the columns of each basket but ``items``: every ``item`` that it lacks and that some of the rules lead to.
+
+    ``n_rules`` counts those rules and ``confidence`` is their highest. A basket meets only the rules whose antecedent
+    begins with one of its items.
+    """
+    keys = baskets.drop("items").columns
+    led_by = rules.select(F.get("antecedent", 0).alias("lead"), "antecedent", "consequent", "confidence")
+    # Without the items that no rule mentions, a basket is short however long the visit was.
+    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent")))).agg(F.collect_set("col"))
+    trimmed = baskets.withColumn("items", F.array_intersect("items", mentioned.scalar()))
+    met = join_dimension(trimmed.withColumn("lead", F.explode("items")), led_by, rules.count(), "lead")
+    fires = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    suggestions = met.where(fires).groupBy(*keys, F.col("consequent").alias("item"))
+    return suggestions.agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))
+
+
 def baskets_to_sample(absolute_error: float, relative_error: float, risk: float = 1e-7) -> int:
     """How many random baskets give a set's support to within the larger of two errors, but for ``risk``.
 
@@ -93,6 +114,7 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
     A row stands for ``weight`` baskets that hold the frequent set ``prefix`` and, later in item order, the
     items ``rest``. Each level counts the items of ``rest``. Before any prefix is extended, the items that are
     not frequent with it are removed and equal rows merged, so a long basket never yields all its pairs.
+    As soon as the rows have become short, all remaining levels are counted at once.
     """
     node = [*keys, "prefix"]
     is_frequent = reaches_share(F.col("freq"), F.col("n_baskets"), min_support) & (F.col("freq") >= min_freq)
@@ -100,8 +122,12 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
         *keys, F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), F.lit(1).alias("weight")
     )
     counts = _item_counts(rests, node).join(rests.groupBy(node).agg(F.count("*").alias("n_baskets")), node)
-    levels = [checkpointed(counts.where(is_frequent))]
+    levels, deeper = [checkpointed(counts.where(is_frequent))], []
     while (trimmed := _trimmed(rests, levels[-1], node)) is not None:
+        n_subsets = F.pow(2, F.size("rest"))
+        if trimmed.agg((F.avg(n_subsets) <= _SUBSETS_PER_ROW) & (F.max(n_subsets) <= _SUBSETS_PER_ROW**2)).first()[0]:
+            deeper.append(_subset_counts(trimmed, keys).where(is_frequent))
+            break
         rests = (
             trimmed.select("*", F.posexplode("rest").alias("place", "item"))
             .where(F.col("place") + 1 < F.size("rest"))
@@ -110,8 +136,19 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
             .drop("place", "item")
         )
         levels.append(checkpointed(_item_counts(rests, [*node, "n_baskets"]).where(is_frequent)))
-    items = F.array_append("prefix", F.col("item")).alias("items")
-    return reduce(DataFrame.unionByName, levels).select(*keys, items, "freq", "n_baskets")
+    grown = (level.withColumn("items", F.array_append("prefix", F.col("item"))) for level in levels)
+    return reduce(DataFrame.union, (sets.select(*keys, "items", "freq", "n_baskets") for sets in (*grown, *deeper)))
+
+
+def _subset_counts(rests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts of each prefix with every choice of two or more of the items that follow it."""
+    chosen = F.filter("rest", lambda _, place: F.bit_get("choice", place) == 1)
+    return (
+        rests.withColumn("choice", F.explode(F.sequence(F.lit(0), F.expr("shiftleft(1L, size(rest)) - 1"))))
+        .where(F.bit_count("choice") > 1)
+        .groupBy(*keys, "n_baskets", F.concat("prefix", chosen).alias("items"))
+        .agg(F.sum("weight").alias("freq"))
+    )
 
 
 def _item_counts(rests: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -132,8 +169,7 @@ def _trimmed(rests: DataFrame, frequent: DataFrame, node: list[str]) -> DataFram
     else:
         kept = F.filter("rest", lambda item: F.array_contains("frequent_items", item))
     return checkpointed(
-        rests.drop("n_baskets")
-        .join(broadcast_if_small(branches, n_items), node)
+        join_dimension(rests.drop("n_baskets"), branches, n_items, *node)
         .withColumn("rest", F.sort_array(kept))
         .groupBy(*node, "n_baskets", "rest")
         .agg(F.sum("weight").alias("weight"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
+from habitlens.limits import BROADCAST_ROWS
 from habitlens.runtime import task_count
 
 # Sampled rows of a key that is just hot. They give its size to about a tenth.
@@ -44,21 +45,28 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Part, Part]:
     return Part(rows.where(~is_hot), max(n_rows - n_hot, 1)), Part(rows.where(is_hot), n_hot)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An "inner" or "left" join on a key of one type that cuts each hot key into pieces, by its share of the facts."""
+def join_dimension(facts: DataFrame, dimension: DataFrame, size: int, *keys: str) -> DataFrame:
+    """An inner join that broadcasts a dimension of ``size`` narrow rows if it may, and salts hot keys otherwise."""
+    if size <= BROADCAST_ROWS.of(facts.sparkSession):
+        return facts.join(F.broadcast(dimension), list(keys))
+    return salted_join(facts, dimension, *keys)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+    """An inner join on keys of the same types that cuts each hot key into pieces, by its share of the facts."""
     n_rows = facts.count()
     n_tasks = task_count(facts.sparkSession, n_rows)
     n_shares = min(_SALTS_PER_TASK * n_tasks, _MAX_SALTS)
-    sizes = _hot_key_sizes(facts, [key], n_rows, n_shares) if n_tasks > 1 else {}
+    sizes = _hot_key_sizes(facts, keys, n_rows, n_shares) if n_tasks > 1 else {}
     if not sizes:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, list(keys))
 
     pieces = ", ".join(f"{hot_key}L, {math.ceil(n_shares * size / n_rows)}" for hot_key, size in sizes.items())
-    n_pieces = F.when(_is_among([key], sizes), F.expr(f"map({pieces})[{_fingerprint([key])}]")).otherwise(1)
+    n_pieces = F.when(_is_among(keys, sizes), F.expr(f"map({pieces})[{_fingerprint(keys)}]")).otherwise(1)
     # The partition id parts identical rows. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), n_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"])
     return salted.drop("_salt")
 
 

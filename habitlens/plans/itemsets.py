@@ -1,16 +1,16 @@
 """Finding what goes together: in transaction files, in orders and among users' favourite movies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.numbers import is_finite
 from habitlens.functions.text import bracketed, spaced
 from habitlens.operators import itemsets
-from habitlens.operators.itemsets import baskets_from_lines, baskets_to_sample, frequent_itemsets
+from habitlens.operators.itemsets import baskets_from_lines, baskets_to_sample, frequent_itemsets, suggest_items
 from habitlens.operators.relational import sample_by_key
-from habitlens.operators.time_baskets import BASKET_SECONDS
+from habitlens.operators.time_baskets import BASKET_SECONDS, time_baskets
 from habitlens.plans.baskets import TRANSACTIONS, log_files_to_basket_files
-from habitlens.plans.steps import delivered_lines
+from habitlens.plans.steps import delivered_lines, picked_items
 from habitlens.sources.folders import exists
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import read_table
@@ -94,6 +94,29 @@ def association_rules(
     return itemsets.association_rules(found, min_confidence).withColumn("antecedent", spaced("antecedent"))
 
 
+def suggest_basket_items(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_support: float = 0.1,
+    min_confidence: float = 0.5,
+    seconds: int = BASKET_SECONDS,
+) -> DataFrame:
+    """Learn rules from transaction files, and suggest to every visit in the event log the items that it lacks.
+
+    A visit's suggestions are ranked by their best rule's confidence, then by item. Writes ``rules``, whose saved
+    copy does the suggesting, and ``suggestions``.
+    """
+    outputs, visit = Outputs(spark, output_dir), ["account_id", "started_at"]
+    found = frequent_itemsets(_delivered_baskets(spark, data_dir), min_support)
+    rules = outputs.write("rules", itemsets.association_rules(found, min_confidence))
+    visits = time_baskets(picked_items(read_table(spark, data_dir, "activity_log")), ["account_id"], seconds)
+    rank = F.row_number().over(Window.partitionBy(visit).orderBy(F.desc("confidence"), "item")).alias("rank")
+    suggestions = suggest_items(visits.select(*visit, "items"), rules)
+    return outputs.write("suggestions", suggestions.select(*visit, "item", rank, "n_rules", "confidence"))
+
+
 def co_liked_movie_sets(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.1, min_rating: float = 4.0
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the mining jobs return, in DuckDB SQL."""
 
-from habitlens.plans.steps_sql import DELIVERED_BASKETS, LOG_EVENTS, frequent_sets, in_baskets
+from habitlens.plans.steps_sql import ACTIVITY_EVENTS, DELIVERED_BASKETS, LOG_EVENTS, frequent_sets, in_baskets
 
 _DESCRIBED = "array_to_string(items, ' ') AS itemset, len(items)::INT AS n_items"
 
@@ -44,6 +44,21 @@ FROM found a, found c, found w
 WHERE len(c.items) = 1 AND list_sort(a.items || c.items) = w.items AND 2 * w.freq >= a.freq
 """
 
+SUGGESTED_ITEMS = f"""
+WITH visits AS (
+    SELECT account_id, started_at, list(DISTINCT item) AS items
+    FROM {in_baskets(ACTIVITY_EVENTS, "account_id")} GROUP BY ALL
+), fired AS (
+    SELECT account_id, started_at, consequent AS item, count(*) AS n_rules, max(confidence) AS confidence
+    FROM visits, ({RULES})
+    WHERE list_has_all(items, string_split(antecedent, ' ')) AND NOT list_contains(items, consequent) GROUP BY ALL
+)
+SELECT account_id, started_at, item,
+       (row_number() OVER (PARTITION BY account_id, started_at ORDER BY confidence DESC, item))::INT AS rank,
+       n_rules, confidence
+FROM fired
+"""
+
 CO_LIKED_SETS = f"""
 SELECT array_to_string(items, ' ') AS movie_set, len(items)::INT AS n_movies, freq
 FROM {frequent_sets(_LIKED_MOVIES, 10)} WHERE len(items) > 1

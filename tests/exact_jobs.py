@@ -80,6 +80,7 @@ EXACT_JOBS = {
     itemsets.log_files_to_itemsets: itemsets_sql.FREQUENT_SETS_IN_LOGS,
     itemsets.frequent_itemsets_long_tail: itemsets_sql.LONG_TAIL_SETS,
     itemsets.frequent_itemsets_per_file: itemsets_sql.FREQUENT_SETS_PER_FILE,
+    itemsets.suggest_basket_items: itemsets_sql.SUGGESTED_ITEMS,
     itemsets.association_rules: itemsets_sql.RULES,
     itemsets.co_liked_movie_sets: itemsets_sql.CO_LIKED_SETS,
     itemsets.order_brand_itemsets: itemsets_sql.BRAND_SETS,

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -81,6 +82,32 @@ def test_mean_average_precision_is_within_the_error_and_repeatable(spark, medium
     assert evaluation.approx_mean_average_precision(spark, medium_dir, error=error).first() == estimate
 
 
+def test_a_sampled_mean_average_precision_meets_the_default_error(spark, tmp_path):
+    random_numbers = np.random.default_rng(0)
+    users, movies = random_numbers.normal(size=(40_000, 4)), random_numbers.normal(size=(200, 4))
+    rated = [(user, movie, 4.0, 0) for user in range(len(users)) for movie in random_numbers.integers(200, size=8)]
+    factors = {"user_factors": enumerate(users.tolist()), "movie_factors": enumerate(movies.tolist())}
+    data_dir = write_tables(tmp_path, ratings=rated, **factors)
+
+    exact = evaluation.mean_average_precision_full(spark, data_dir).first().mean_ap
+    estimate = evaluation.approx_mean_average_precision(spark, data_dir).first().approx_mean_ap
+    assert 1e-9 < abs(estimate - exact) <= 0.002
+
+
+def test_sampled_itemsets_meet_the_default_errors(spark, tmp_path):
+    chances = {"a": 0.5, "b": 0.25, "c": 0.1, "d": 0.028}
+    holds = np.random.default_rng(0).random((700_000, len(chances))) < list(chances.values())
+    baskets = [list(compress(chances, row)) for row in holds.tolist()]
+    data_dir = write_tables(tmp_path, basket_lines=numbered("shop", map(" ".join, baskets)))
+    truth = {" ".join(items): n / len(baskets) for items, n in brute_force.itemset_counts(baskets).items()}
+
+    found = {row.itemset: row.approx_support for row in itemsets.approx_frequent_itemsets(spark, data_dir).collect()}
+
+    assert {itemset for itemset, support in truth.items() if " " in itemset and support >= 0.012} <= found.keys()
+    assert all(truth[itemset] >= 0.008 and support != truth[itemset] for itemset, support in found.items())
+    assert found == pytest.approx({itemset: truth[itemset] for itemset in found}, abs=0.002, rel=0.05)
+
+
 def test_sampled_itemsets_are_within_the_errors(spark, tmp_path):
     draw = random.Random(0)
     chances = {"a": 0.8, "b": 0.6, "c": 0.5, "d": 0.1}
