@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.functions import timestamps
+from habitlens.operators.late_events import BASKET_KEY, unsettled
 from habitlens.operators.time_baskets import BASKET_SECONDS, time_baskets
 from habitlens.plans.merged_tables import streamed_baskets
 from habitlens.plans.steps import picked_items
-from habitlens.runtime import broadcast_if_small, checkpointed
-from habitlens.sources.commits import AppendTable
+from habitlens.runtime import cached
+from habitlens.sources.commits import MergeTable
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.tables import SCHEMAS
 from habitlens.streaming.runner import CATCH_UP, Pace, follow
 
-_BASKET_KEY = ["account_id", "started_at"]
-
 
 def stream_time_baskets(
     spark: SparkSession,
@@ -31,40 +29,27 @@ def stream_time_baskets(
     ``baskets``.
     """
     outputs = Outputs(spark, output_dir)
-    events = AppendTable(spark, outputs.path("events"), SCHEMAS["activity_log"])
+    events = MergeTable(spark, outputs.path("events"), SCHEMAS["activity_log"], _by_day_and_account)
     baskets = streamed_baskets(outputs)
 
     def standing(as_of: int | None = None) -> DataFrame:
         return baskets.read(as_of).dropna(subset=["n_events"]).drop("batch_no")
 
     def apply_batch(log: DataFrame, number: int) -> None:
-        events.commit(number, picked_items(log))
-        stale, to_cut = standing(number - 1), events.read(number)
-        if number > 1:
-            stale, to_cut = _unsettled(stale, to_cut, events.added_by(number), seconds)
+        with cached(picked_items(log)) as arrived:
+            events.commit(number, arrived)
+            stale, to_cut = standing(number - 1), events.read_unmerged(number)
+            if number > 1:
+                stale, to_cut = unsettled(stale, to_cut, arrived, seconds)
         fresh = time_baskets(to_cut, ["account_id"], seconds).withColumnRenamed("items", "item_list")
-        changes = fresh.unionByName(stale.select(_BASKET_KEY), allowMissingColumns=True)
+        changes = fresh.unionByName(stale.select(BASKET_KEY), allowMissingColumns=True)
         baskets.commit(number, changes.withColumn("batch_no", F.lit(number)))
 
     follow(data_dir, "activity_log", outputs, apply_batch, pace)
     return standing()
 
 
-def _unsettled(
-    baskets: DataFrame, events: DataFrame, arrived: DataFrame, seconds: int
-) -> tuple[DataFrame, DataFrame]:
-    """The baskets that newly arrived events may change, and all the events from which to cut them anew."""
-    first_arrivals = checkpointed(arrived.groupBy("account_id").agg(F.min("ts").alias("since")))
-    reach = F.col("since") - timestamps.seconds(seconds)
-    n_accounts, earliest = first_arrivals.agg(F.count("*"), F.min(reach).cast("string")).first()
-    # As a literal, the bound lets the scans skip files of older history.
-    horizon = F.lit(earliest).cast("timestamp_ntz")
-    stale = checkpointed(
-        baskets.where(F.col("started_at") > horizon)
-        .join(broadcast_if_small(first_arrivals, n_accounts), "account_id")
-        .where(F.col("started_at") > reach)
-        .select(_BASKET_KEY)
-    )
-    restarts = first_arrivals.union(stale).groupBy("account_id").agg(F.min("since").alias("since"))
-    recent = events.where(F.col("ts") > horizon).join(broadcast_if_small(restarts, n_accounts), "account_id")
-    return stale, recent.where(F.col("ts") >= F.col("since")).drop("since")
+def _by_day_and_account(events: DataFrame) -> DataFrame:
+    """The order in which events are stored, so that a bound on time and account skips whole row groups."""
+    order = F.to_date("ts"), "account_id", "ts"
+    return events.repartitionByRange(*order).sortWithinPartitions(*order)

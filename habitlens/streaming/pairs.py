@@ -27,7 +27,7 @@ def stream_frequent_pairs(
 ) -> DataFrame:
     """Keep the exact list of item pairs found in a share of all baskets, as transaction files arrive.
 
-    Most batches only add to the counts. When an item becomes frequent, pairs are counted anew over the stored
+    Most batches only add to the counts. When an item becomes frequent, its own pairs are counted over the stored
     baskets, so a late riser has its full count. Maintains ``baskets``, ``item_counts``, ``watched_items``,
     ``pair_counts`` and ``frequent_pairs``.
     """
@@ -49,10 +49,9 @@ def stream_frequent_pairs(
 
         watched_items.commit(number, _items_to_watch(counts, watched_items.read(number - 1), n_baskets, min_support))
         watched = watched_items.read(number)
-        if watched.where("is_new").isEmpty():
-            pairs = _pairs_among(arrived, watched).unionByName(_still_watched(pair_counts.read(number - 1), watched))
-        else:
-            pairs = _pairs_among(baskets.read(number), watched)
+        pairs = _pairs_among(arrived, watched).unionByName(_still_watched(pair_counts.read(number - 1), watched))
+        if not watched.where("is_new").isEmpty():
+            pairs = pairs.unionByName(_pairs_with_new_items(baskets.read(number - 1), watched))
         pair_counts.commit(number, _added_up(pairs))
 
         reaching = pair_counts.read(number).where(reaches_share(F.col("freq"), n_baskets, min_support))
@@ -82,6 +81,12 @@ def _still_watched(pairs: DataFrame, watched: DataFrame) -> DataFrame:
     return pairs
 
 
+def _pairs_with_new_items(baskets: DataFrame, watched: DataFrame) -> DataFrame:
+    new_items = watched.where("is_new").agg(F.collect_list("item")).scalar()
+    pairs = _pairs_among(baskets.where(F.arrays_overlap("items", new_items)), watched)
+    return pairs.where(F.arrays_overlap(F.array("item_a", "item_b"), new_items))
+
+
 def _pairs_among(baskets: DataFrame, watched: DataFrame) -> DataFrame:
     """Weighted pairs of watched items. Baskets are cut down to those, and equal ones merged, beforehand."""
     trimmed = F.sort_array(F.array_intersect("items", watched.agg(F.collect_list("item")).scalar()))

@@ -6,14 +6,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from habitlens.limits import MAX_TASK_ROWS
+from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS
 from habitlens.operators.arrays import whole_keys
+from habitlens.operators.late_events import unsettled
 from habitlens.operators.relational import running_totals, top_rows
-from habitlens.operators.skew import salted_join
+from habitlens.operators.skew import join_dimension, salted_join
 from habitlens.operators.time_baskets import assign_baskets
 from habitlens.plans import evaluation, ratings, recommendations
 from habitlens.runtime import cached, shared_folder
 from habitlens.sources.outputs import Outputs
+from habitlens.sources.tables import read_table
 from tests.helpers import plan_of, settings
 
 N_ROWS = 48_000
@@ -43,6 +45,24 @@ def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_a_file_with_half_of_the_baskets_is_mined_by_many_tasks(spark):
+    file_name = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000).cast("string").alias("file_name")
+    rests = spark.range(N_ROWS).select(file_name, F.array(F.lit("a")).alias("prefix"), F.array("id").alias("rest"))
+    with settings(spark, {BROADCAST_ROWS.setting: 0, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_dimension(rests, rests.drop("rest").distinct(), 1000, "file_name", "prefix")
+        assert largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("job", [evaluation.rating_error_metrics, evaluation.rating_error_by_genre])
+def test_rating_errors_read_the_ratings_once(spark, job, small_dir):
+    spark.sparkContext.setJobGroup(job.__name__, "planning only")
+    plan = plan_of(job(spark, small_dir))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
+    assert plan.count("ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>") == 1
+    assert "ReadSchema: struct<>" not in plan
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 @pytest.mark.parametrize("gap", [0, 0.01, 100])
 def test_one_endless_log_is_numbered_by_many_tasks(spark, gap):
@@ -83,6 +103,15 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, job, small_dir):
     assert "row_number(), 10, Partial" in plan_of(job(spark, small_dir))
 
 
+def test_a_very_late_event_widens_the_scan_for_its_own_account_only(spark, small_dir):
+    events = read_table(spark, small_dir, "activity_log")
+    day = F.when(F.col("id") == 7, "2024-01-02").otherwise("2024-12-02").cast("timestamp_ntz")
+    arrived = spark.range(7, 9).select(F.col("id").alias("account_id"), day.alias("ts"))
+    _, to_cut = unsettled(events.withColumnRenamed("ts", "started_at"), events, arrived, seconds=86_400)
+    pushed = "Or(And(GreaterThan(ts,2024-01-01T00:00),EqualTo(account_id,7)),And(GreaterThan(ts,2024-12-01T00:00)"
+    assert pushed in plan_of(to_cut)
+
+
 def test_ranking_metrics_read_only_the_ids_of_ratings(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan_of(evaluation.map_at_k(spark, small_dir))
 
