@@ -16,6 +16,7 @@ from habitlens.plans import (
     evaluation,
     ingest,
     itemsets,
+    model_selection,
     ratings,
     recommendations,
     segments,
@@ -28,7 +29,8 @@ from habitlens.streaming import ratings as rating_streams
 from habitlens.streaming import pairs, refresh, scoring
 from habitlens.streaming.runner import Pace
 
-_BATCH_MODULES = (ingest, ratings, training, recommendations, evaluation, segments, churn, baskets, itemsets)
+_RATING_MODULES = (ratings, training, model_selection, recommendations, evaluation)
+_BATCH_MODULES = (ingest, *_RATING_MODULES, segments, churn, baskets, itemsets)
 _STREAM_MODULES = (rating_streams, scoring, basket_streams, pairs, refresh)
 
 
