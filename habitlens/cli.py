@@ -6,6 +6,7 @@ Every public function of the job modules is a command, and its keyword parameter
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -32,13 +33,14 @@ from habitlens.streaming.runner import Pace
 _RATING_MODULES = (ratings, training, model_selection, recommendations, evaluation)
 _BATCH_MODULES = (ingest, *_RATING_MODULES, segments, churn, baskets, itemsets)
 _STREAM_MODULES = (rating_streams, scoring, basket_streams, pairs, refresh)
+JOB_MODULES = _BATCH_MODULES + _STREAM_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: member
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -59,10 +61,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="habitlens", description="Customer-behaviour analytics on Spark.")
+def _build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="habitlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, allow_abbrev=False)
         command.set_defaults(job=job)
@@ -74,9 +76,9 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. A job that writes nothing of its own has its result written under the job's name."""
-    options = vars(_build_parser().parse_args(arguments))
+    options = vars(_build_parser(modules).parse_args(arguments))
     job, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
