@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.llm.bpe import BpeModel
+from habitlens.llm.chat import format_reply_trees, turns_as_messages
 from habitlens.llm.chosen_path import Forest
 from habitlens.llm.corpus import id_and_text, read_corpus
 from habitlens.llm.encoding import decode_ids, encode_documents
 from habitlens.llm.exact_duplicates import Deduplicator
+from habitlens.llm.fingerprints import OrderMinHash, fingerprint_documents
 from habitlens.llm.license_templates import FAMILY_NAMES
 from habitlens.llm.licenses import count_words, find_licenses
 from habitlens.llm.mixing import Recipe, mixing_schedule
@@ -58,6 +60,11 @@ def toxicity_report(spark: SparkSession, data_dir: str, *, max_examples: int = 1
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, *, n_tuples: int = OrderMinHash.n_tuples) -> DataFrame:
+    """Give every text a signature whose agreement with another's follows their edit distance."""
+    return fingerprint_documents(read_corpus(spark, data_dir), OrderMinHash(n_tuples=n_tuples))
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str, *, threshold: float = 0.85) -> DataFrame:
     """Group texts that are linked by similar five-word shingles, and keep the one with the smallest id."""
     return near_duplicate_components(read_corpus(spark, data_dir), Forest(threshold))
@@ -115,3 +122,12 @@ def token_count_report(
     """Count the bytes and tokens of every text, and flag those that exceed a context of ``limit`` tokens."""
     counts = count_tokens(spread(read_corpus(spark, data_dir), "doc_id"), BpeModel(tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def chat_training_texts(spark: SparkSession, data_dir: str, *, n_branches: int = 1) -> DataFrame:
+    """Format the best branches of every conversation, with a loss mask over the answers; one row per branch.
+
+    ``conversations`` holds reply trees if it has a ``parent_id``, and else one row per numbered ``turn``.
+    """
+    logged = read_corpus(spark, data_dir, "conversations")
+    return format_reply_trees(logged if "parent_id" in logged.columns else turns_as_messages(logged), n_branches)
