@@ -8,7 +8,7 @@ components are sought, so a large group of near copies costs linear work once it
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,6 +25,10 @@ N_TOKENS = 128
 
 _MAX_TOKENS_PER_STEP = 8
 _GATHERING_TREES = 3
+
+# A document fills one place of a leaf for every so many shingles, which bounds the memory for a leaf's full sets.
+_SHINGLES_PER_PLACE = 2048
+
 _MEMBER = ("doc_id", "component", "n_shingles", "tokens")
 
 
@@ -38,7 +42,7 @@ class Forest:
 
     threshold: float = 0.8
     recall: float = 0.99999
-    leaf_size: int = 32
+    leaf_size: int = 192
     depth: int = 3
     seed: int = 0
 
@@ -79,26 +83,33 @@ def gathering_groups(sketches: DataFrame, forest: Forest, scratch: Scratch) -> D
     return _screened(members.withColumn("tile", F.xxhash64("node", _random_block(n_blocks))), forest)
 
 
-def candidate_groups(sketches: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+def candidate_groups(
+    sketches: DataFrame, forest: Forest, scratch: Scratch, thin_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Small groups of ``members`` (id and component) such that each similar pair lies in one, at the forest's recall.
 
-    ``sketches`` has ``doc_id``, ``component``, ``n_shingles`` and ``tokens``.
+    ``sketches`` has ``doc_id``, ``component``, ``n_shingles`` and ``tokens``. ``thin_out`` gets the members of the
+    nodes that stay crowded, and removes those that are sure to have no partner there.
     """
     is_crowded = F.col("n_outside") > forest.leaf_size
     level, leaves = _top_members(sketches, forest.n_trees, forest, scratch), []
-    for _ in range(forest.depth - 1):
+    for depth in range(1, forest.depth + 1):
+        leaves.append(level.rows.where(~is_crowded))
         if not level.measured["n_crowded"]:
             break
-        leaves.append(level.rows.where(~is_crowded))
-        children = _children(level.rows.where(is_crowded), forest.n_branches, forest)
-        level = _saved_level(_in_open_nodes(children, scratch), forest, scratch)
-    return _screened(_tiled(reduce(DataFrame.unionByName, leaves, level.rows), forest.leaf_size), forest)
+        crowds = level.rows.where(is_crowded)
+        if depth == forest.depth:
+            leaves.append(_in_open_nodes(thin_out(crowds).select("node", *_MEMBER), scratch))
+        else:
+            level = _saved_level(_in_open_nodes(_children(crowds, forest.n_branches, forest), scratch), forest, scratch)
+    return _screened(_tiled(reduce(DataFrame.unionByName, leaves), forest.leaf_size), forest)
 
 
 def _top_members(sketches: DataFrame, n_trees: int, forest: Forest, scratch: Scratch) -> Saved:
     # Nearly all documents are alone in their top nodes, so the sketches are not shuffled along with the paths.
-    paths = _children(sketches.withColumn("node", F.lit(forest.seed)), n_trees, forest).drop("n_shingles", "tokens")
-    return _saved_level(_in_open_nodes(paths, scratch).join(sketches.drop("component"), "doc_id"), forest, scratch)
+    paths = _children(sketches.withColumn("node", F.lit(forest.seed)), n_trees, forest).drop("tokens")
+    members = _in_open_nodes(paths, scratch).join(sketches.drop("component"), ["doc_id", "n_shingles"])
+    return _saved_level(members, forest, scratch)
 
 
 def _saved_level(members: DataFrame, forest: Forest, scratch: Scratch) -> Saved:
@@ -125,7 +136,7 @@ def _in_open_nodes(paths: DataFrame, scratch: Scratch) -> DataFrame:
     """The paths into nodes with several components, with the node's sizes inside and outside its largest one."""
     nodes = (
         paths.groupBy("node", "component")
-        .count()
+        .agg(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("count"))
         .groupBy("node")
         .agg(
             F.max_by("component", "count").alias("largest"),
@@ -171,10 +182,14 @@ def _keep_plausible(
         keep, ends = np.zeros(len(ids), bool), [0]
         for start, end in itertools.pairwise(offsets - offsets[0]):
             tile = slice(start, end)
-            plausible = (tokens[tile, None] == tokens[tile]).sum(axis=2, dtype=np.uint8) >= min_equal_tokens
-            plausible &= components[tile, None] != components[tile]
-            large_enough = sizes[tile, None] + 1 > threshold * sizes[tile]
-            keep[tile] = (plausible & large_enough & large_enough.T).any(axis=1)
+            # Every pair from different components has a member outside the component of the middle one.
+            some = start + np.flatnonzero(components[tile] != components[(start + end) // 2])
+            plausible = (tokens[some, None] == tokens[tile]).sum(axis=2, dtype=np.uint8) >= min_equal_tokens
+            plausible &= components[some, None] != components[tile]
+            own, other = sizes[some, None], sizes[tile]
+            plausible &= np.minimum(own, other) + 1 > threshold * np.maximum(own, other)
+            keep[tile] = plausible.any(axis=0)
+            keep[some] |= plausible.any(axis=1)
             if n_kept := np.count_nonzero(keep[tile]):
                 ends.append(ends[-1] + n_kept)
         kept = pa.StructArray.from_arrays([ids[keep], components[keep]], _MEMBER[:2])

@@ -44,7 +44,8 @@ def near_duplicate_components(docs: DataFrame, forest: Forest = Forest(), width:
         )
 
         components = Saved(small_table(scratch.spark, [], LINK_SCHEMA), 0, {})
-        for search in (gathering_groups, candidate_groups):
+        thin_out = partial(_without_loners, texts=texts, threshold=forest.threshold, width=width, scratch=scratch)
+        for search in (gathering_groups, partial(candidate_groups, thin_out=thin_out)):
             known = with_component(distinct_sets.rows.drop("digest", "n_copies"), "doc_id", components)
             groups = scratch.save(search(known, forest, scratch), n_members=F.sum(F.size("members")))
             if groups.n_rows:
@@ -85,17 +86,42 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> Iterato
 def _confirmed_links(groups: Saved, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Bring the full sets of each group together, and link the components that truly similar members lie in."""
     members = groups.rows.select(F.xxhash64("members").alias("group"), F.inline("members"))
-    wanted = broadcast_if_small(members.select("doc_id"), groups.measured["n_members"])
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "doc_id long, set binary")
+    sets = _full_sets(members, groups.measured["n_members"], texts, width)
     gathered = members.join(sets.hint("merge"), "doc_id").groupBy("group")
     gathered = gathered.agg(F.collect_set(F.struct("component", "set")).alias("members"))
     link = partial(_link_similar, threshold=Fraction(threshold).limit_denominator(1_000_000))
     return gathered.select("members").mapInArrow(link, LINK_SCHEMA)
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, threshold: float, width: int, scratch: Scratch) -> DataFrame:
+    """Drop from crowded nodes the documents with too many shingles that no other document of a crowd has.
+
+    Pages that fill one template with their own words are so alike that no branching parts them, yet not alike enough
+    to be linked. Counting their shingles proves that in linear work, where comparing them would take all pairs.
+    """
+    crowd = scratch.save(members.select("doc_id").distinct())
+    holder = F.struct("doc_id", F.xxhash64("doc_id", "set").alias("mark")).alias("holder")
+    # Each set also holds a mark of its own, so that it is counted even if it has no shingle to itself.
+    held = _full_sets(crowd.rows, crowd.n_rows, texts, width).select(holder, "set")
+    held = held.select("holder.*", F.explode(F.array_append("set", F.col("holder.mark"))).alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.min("mark").alias("mark"), F.max("mark"))
+    per_set = holders.where(F.col("mark") == F.col("max(mark)")).groupBy("doc_id", "mark").count()
+    own = scratch.save(per_set.groupBy("doc_id").agg((F.min("count") - 1).alias("n_own")))
+
+    smallest = scratch.save(members.groupBy("node").agg(F.min("n_shingles").alias("smallest")))
+    members = lookup(members.join(own.rows, "doc_id"), smallest.rows, smallest.n_rows, ["node"], spread_by="doc_id")
+    least_union = F.greatest("n_shingles", F.col("smallest") + F.col("n_own"))
+    return members.where(F.col("n_shingles") - F.col("n_own") >= F.floor(threshold * least_union))
+
+
+def _full_sets(wanted: DataFrame, n_wanted: int, texts: DataFrame, width: int) -> DataFrame:
+    chosen = texts.join(broadcast_if_small(wanted.select("doc_id"), n_wanted), "doc_id", "left_semi")
+    return chosen.mapInArrow(partial(_sets, width=width), "doc_id long, set array<long>")
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
-        sets = [members.tobytes() for members in shingle_sets(slab["text"], width)]
+        sets = pa.array([members.view(np.int64) for members in shingle_sets(slab["text"], width)], pa.list_(pa.int64()))
         yield pa.record_batch({"doc_id": slab["doc_id"], "set": sets})
 
 
@@ -105,7 +131,7 @@ def _link_similar(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Ite
         links = set()
         for group in batch["members"]:
             components = group.values.field("component").to_numpy()
-            shared = intersection_sizes([np.frombuffer(raw, np.uint64) for raw in group.values.field("set").tolist()])
+            shared = intersection_sizes([members.values.to_numpy() for members in group.values.field("set")])
             union = shared.diagonal()[:, None] + shared.diagonal() - shared
             is_similar = shared * threshold.denominator >= union * threshold.numerator
             least = components

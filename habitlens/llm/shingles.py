@@ -10,7 +10,7 @@ from habitlens.llm.slabs import byte_table, classify, hash_ranges, joined, mix,
 _IN_WORD = byte_table({whitespace.encode(): 0}, default=1)
 
 # Columns of one incidence matrix; single-precision sums of this many ones are exact.
-_MATRIX_COLUMNS = 1 << 16
+_MATRIX_COLUMNS = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

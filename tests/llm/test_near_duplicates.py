@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from habitlens.llm import jobs
+from habitlens.llm import jobs, near_duplicates
 from habitlens.llm.chosen_path import N_TOKENS, Forest
 from habitlens.llm.components import LINK_SCHEMA, connected_components
 from habitlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -64,6 +64,19 @@ def test_no_link_is_lost_among_crowds_chains_and_pairs_at_the_threshold(spark):
     assert sorted(found.collect()) == by_all_pairs(rows, 85)
 
 
+def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
+    rows = [(n, f"{prose(130)} {prose(20, seed=1 + n)}") for n in range(600)]
+    n_compared, confirm = [], near_duplicates._confirmed_links
+
+    def counting(groups, *others):
+        n_compared.append(groups.measured["n_members"])
+        return confirm(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    assert near_duplicate_components(documents(spark, rows), Forest(0.85, leaf_size=8)).where("not kept").isEmpty()
+    assert sum(n_compared) < 5 * len(rows)
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_odd_rows_link_only_by_their_words(spark):
     long_text = dict(odd_rows())[4]
