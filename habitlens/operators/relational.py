@@ -70,3 +70,12 @@ def train_test_split(
 def sample_by_key(rows: DataFrame, keys: Sequence[str], share: float, seed: int = SEED) -> DataFrame:
     """A repeatable random share of the keys, with all their rows. A larger share contains a smaller one."""
     return rows if share >= 1 else rows.where(uniform_draw(*keys, seed=seed) < share)
+
+
+def random_rows(rows: DataFrame, n: int, keys: Sequence[Column | str], seed: int = SEED) -> DataFrame:
+    """A repeatable choice of up to ``n`` rows, in random order; ``keys`` should tell rows apart.
+
+    A plain ordered limit would bring ``n`` rows from every task together. Here only about twice ``n`` leave the scan.
+    """
+    draw = uniform_draw(*keys, seed=seed)
+    return rows.where(draw < (2 * n + 100) / max(rows.count(), 1)).orderBy(draw).limit(n)

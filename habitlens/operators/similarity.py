@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.functions.hashing import SEED, uniform_draw
+from habitlens.functions.hashing import SEED
 from habitlens.functions.vectors import cosine, has_direction
 from habitlens.limits import MATRIX_ROWS
 from habitlens.operators.arrays import by_id, slices, to_lists, to_matrix
 from habitlens.operators.block_search import MATCHES, find_nearest_others
 from habitlens.operators.kmeans import refine
 from habitlens.operators.recommend import vector_of
-from habitlens.operators.relational import top_per_group, top_rows
+from habitlens.operators.relational import random_rows, top_per_group, top_rows
 from habitlens.operators.vector_search import COSINE_DECIMALS, every_slot, hash_slot, search_in, search_tiles
 from habitlens.runtime import broadcast_if_small, checkpointed, concurrently, small_table
 
@@ -87,7 +87,7 @@ def _fill_cells(members: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     members = checkpointed(members)
     n_members = members.count()
     n_cells = math.ceil(min(math.sqrt(n_members) / 4, n_members / _MIN_CELL_MEMBERS))
-    _, seeds = by_id(members.orderBy(uniform_draw("id")).limit(n_cells).toArrow(), "id")
+    _, seeds = by_id(random_rows(members, n_cells, ["id"]).toArrow(), "id")
     (cells,) = refine(members, [np.unique(seeds, axis=0)], _CELL_ITERATIONS)
     return members, cells.centres[cells.sizes > 0], cells.sizes[cells.sizes > 0]
 
@@ -95,7 +95,7 @@ def _fill_cells(members: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
 def _true_pairs(directions: DataFrame, k: int) -> pa.Table:
     """A bounded sample of vectors (``own``), each beside each of its exact neighbours (``features``)."""
     # Another seed than the cells', whose founding vectors would be unusually well served.
-    sample = checkpointed(directions.orderBy(uniform_draw("id", seed=SEED + 1)).limit(_CALIBRATION_QUERIES))
+    sample = checkpointed(random_rows(directions, _CALIBRATION_QUERIES, ["id"], SEED + 1))
     matches = search_in(sample).best_queries(directions, k + 1).where("query_id != item_id")
     pairs = matches.join(sample.toDF("item_id", "own"), "item_id").select(F.col("query_id").alias("id"), "own")
     return directions.join(broadcast_if_small(pairs, _CALIBRATION_QUERIES * (k + 1)), "id").toArrow()

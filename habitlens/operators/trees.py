@@ -82,7 +82,7 @@ def predict(tree: Tree, examples: DataFrame) -> DataFrame:
 
 
 def explain(tree: Tree, examples: DataFrame) -> DataFrame:
-    """Add ``prediction``, the leaf's ``node_id``, and the ``feature_nos`` and ``thresholds`` tested on the way to it."""
+    """Add ``prediction``, the leaf's ``node_id``, and the ``feature_nos`` and ``thresholds`` tested on the way."""
     nodes = {node_id: rest for node_id, *rest in _nodes(tree)}
     paths = []
     for node_id, (depth, _, _, leaf_id) in nodes.items():
