@@ -8,8 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from habitlens.llm.slabs import offsets_of
-
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 _IMPOSSIBLE = -1e4

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from habitlens.llm.corpus import id_and_text
 from habitlens.llm.secret_features import FILE_KINDS
+from habitlens.operators.relational import random_rows
 
 _PASSAGE_CHARS = 1200
 _EXAMPLES_PER_PASSAGE = 5
@@ -51,10 +52,11 @@ def planted_examples(docs: DataFrame, n_examples: int = 2500, seed: int = 0) ->
     digits, which might be unlabelled secrets. A plain sentence stands in where there are too few documents.
     """
     n_passages = max(n_examples // _EXAMPLES_PER_PASSAGE, 1)
-    passage = F.substring("text", 1, _PASSAGE_CHARS)
-    own = id_and_text(docs).select(F.lit(0), F.xxhash64(F.lit(seed), "doc_id", passage), passage)
-    spare = docs.sparkSession.range(n_passages).select(F.lit(1), F.xxhash64(F.lit(seed), "id"), F.lit(_PLAIN_PASSAGE))
-    chosen = own.union(spare).toDF("is_spare", "draw", "passage").orderBy("is_spare", "draw").limit(n_passages)
+    passages = id_and_text(docs).select("doc_id", F.substring("text", 1, _PASSAGE_CHARS).alias("passage"))
+    own = random_rows(passages, n_passages, ["doc_id"], seed).withColumn("is_spare", F.lit(False))
+    spare = docs.sparkSession.range(n_passages).select("id", F.lit(_PLAIN_PASSAGE), F.lit(True))
+    chosen = own.union(spare).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "passage"))
+    chosen = chosen.orderBy("is_spare", "draw").limit(n_passages)
     chosen = chosen.withColumn("passage", F.regexp_replace("passage", r"\b(?=\w*\d)(?=\w*[A-Za-z])\w{8,}", ""))
     return chosen.mapInArrow(_plant, "text string, path string, spans array<struct<start int, end int>>")
 

@@ -19,6 +19,7 @@ from habitlens.llm.shingles import shingle_sets
 from habitlens.llm.slabs import slabs
 from habitlens.llm.toxicity_features import FEATURE_NAMES, dense_features
 from habitlens.llm.toxicity_lexicon import N_FOLDS, learn_lexicons
+from habitlens.operators.relational import random_rows
 from habitlens.runtime import broadcast_if_small, cached, checkpointed, small_table
 
 # The share of the trees' own score that is left in the result, to order texts on one step of the calibration.
@@ -73,9 +74,10 @@ def fit_toxicity(
     id or text the toxic one counts. The model does not depend on the layout of either table.
     """
     with Scratch(docs.sparkSession) as scratch:
+        labelled = scratch.save(_usable_labels(docs, labels)).rows
         n_toxic, is_grown_on = F.count_if(F.col("label") == 1), F.col("fold") > 0
         examples = scratch.save(
-            _examples(docs, labels, max_examples, seed), n_toxic=n_toxic, n_grown_on=F.count_if(is_grown_on)
+            _examples(docs, labelled, max_examples, seed), n_toxic=n_toxic, n_grown_on=F.count_if(is_grown_on)
         )
         base_rate = examples.measured["n_toxic"] / max(examples.n_rows, 1)
         if base_rate in (0, 1) or not examples.measured["n_grown_on"]:
@@ -93,12 +95,15 @@ def fit_toxicity(
             return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(unseen.union(ends)))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
+def _usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    label = F.col("toxic").cast("double")
+    marked = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    return marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """``family``, ``text``, ``label`` and ``fold``. Texts are of one family if they have the same least shingle."""
-    marked = labels.where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id")
-    marked = marked.agg(F.max(F.col("toxic").cast("double")).alias("label"))
-    marked = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = marked.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
+    chosen = random_rows(labelled, max_examples, ["doc_id"], seed)
     texts = id_and_text(docs).join(broadcast_if_small(chosen, max_examples), "doc_id").select("label", "text")
 
     families = texts.mapInArrow(_with_family, "label double, text string, family long").groupBy("family")
