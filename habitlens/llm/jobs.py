@@ -74,7 +74,7 @@ def source_mixture(
     spark: SparkSession,
     data_dir: str,
     *,
-    target_entropy: float = Recipe.target_entropy,
+    target_entropy: float | None = None,
     max_epochs: float = Recipe.max_epochs,
     budget: float = Recipe.budget,
 ) -> DataFrame:

@@ -20,18 +20,18 @@ class Recipe:
     """What a mixture should meet.
 
     A source's weight is its token share raised to an exponent between 0 (all equal) and 1 (as found). The exponent
-    is the largest that brings the weights' entropy to ``target_entropy``, as a share of the greatest possible one.
-    It is raised again as far as needed to read no source more than ``max_epochs`` times. ``budget`` is the size of
-    the mixture as a multiple of the corpus's tokens.
+    is the largest that brings the weights' entropy to ``target_entropy``, as a share of the greatest possible one; by
+    default, four fifths of the way there from the corpus's own. It is raised again as far as needed to read no source
+    more than ``max_epochs`` times. ``budget`` is the size of the mixture as a multiple of the corpus's tokens.
     """
 
-    target_entropy: float = 0.97
+    target_entropy: float | None = None
     max_epochs: float = 4.0
     budget: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.target_entropy <= 1 and 0 < self.budget <= self.max_epochs):
+        if not (0 <= (self.target_entropy or 0) <= 1 and 0 < self.budget <= self.max_epochs):
             raise ValueError(f"{self} needs 0 <= target_entropy <= 1 and 0 < budget <= max_epochs.")
 
     def exponent(self, sizes: np.ndarray, n_sources: np.ndarray) -> float:
@@ -42,9 +42,11 @@ class Recipe:
         def weights(power: float) -> np.ndarray:
             return sizes**power / (n_sources @ sizes**power)
 
+        def entropy(power: float) -> float:
+            return -n_sources @ (weights(power) * np.log(weights(power))) / math.log(n_sources.sum())
+
         def is_too_uneven(power: float) -> bool:
-            entropy = -n_sources @ (weights(power) * np.log(weights(power)))
-            return entropy < self.target_entropy * math.log(n_sources.sum())
+            return entropy(power) < ((4 + entropy(1)) / 5 if self.target_entropy is None else self.target_entropy)
 
         def repeats_little(power: float) -> bool:
             return (self.budget * (n_sources @ sizes) * weights(power) / sizes).max() <= self.max_epochs

@@ -33,6 +33,11 @@ def test_the_exponent_meets_the_entropy_target():
     assert -weights @ np.log(weights) == pytest.approx(0.8 * np.log(4))
 
 
+def test_by_default_a_fifth_of_the_unevenness_remains():
+    natural, mixed = weights_under(Recipe(target_entropy=0)), weights_under(Recipe(max_epochs=1000))
+    assert mixed @ np.log(4 * mixed) == pytest.approx(natural @ np.log(4 * natural) / 5)
+
+
 def test_the_repetition_limit_wins_over_the_entropy_target():
     weights = weights_under(Recipe(target_entropy=1, max_epochs=3, budget=0.5))
     assert weights[0] * 0.5 * 9220 / 10 == pytest.approx(3)
