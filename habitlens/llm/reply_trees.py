@@ -1,10 +1,11 @@
 """The best root-to-leaf branches of reply trees, found with self-joins alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.llm.joins import lookup
 from habitlens.llm.scratch import Saved, Scratch
+from habitlens.operators.relational import running_totals, top_per_group
 from habitlens.runtime import checkpointed, task_count
 
 MESSAGE_KEY = ("conv_id", "message_id")
@@ -27,8 +28,7 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     with Scratch(messages.sparkSession) as scratch:
         start = distinct.select(*MESSAGE_KEY, "least.parent_id", F.lit(1), "least.score")
         climbs = _climb(start.toDF(*MESSAGE_KEY, "above", "depth", "total"), scratch)
-        leaves = _ranked_leaves(climbs[0].rows, climbs[-1].rows)
-        chosen = leaves if n_branches is None else leaves.where(F.col("branch") <= n_branches)
+        chosen = _chosen_leaves(climbs[0].rows, climbs[-1].rows, n_branches)
         return checkpointed(_spell_out(scratch.save(chosen), climbs[:-1], scratch))
 
 
@@ -52,14 +52,17 @@ def _climb(start: DataFrame, scratch: Scratch) -> list[Saved]:
     return climbs
 
 
-def _ranked_leaves(first_climb: DataFrame, last_climb: DataFrame) -> DataFrame:
+def _chosen_leaves(first_climb: DataFrame, last_climb: DataFrame, n_branches: int | None) -> DataFrame:
+    """Rank the leaves of each tree in ways that never bring all of a large tree's leaves to one task."""
     parents = first_climb.select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = last_climb.where(F.col("above").isNull()).join(parents, list(MESSAGE_KEY), "left_anti")
-    score = F.col("total") / F.col("depth")
-    branch = F.row_number().over(Window.partitionBy("conv_id").orderBy(score.desc(), "message_id"))
-    return leaves.select(
-        "conv_id", branch.alias("branch"), score.alias("score"), "message_id", (F.col("depth") - 1).alias("turn")
-    )
+    leaves = leaves.withColumns({"score": F.col("total") / F.col("depth"), "turn": F.col("depth") - 1})
+    order = [F.desc("score"), "message_id"]
+    if n_branches is None:
+        ranked = running_totals(leaves, ["conv_id"], order, rank=F.lit(1))
+    else:
+        ranked = top_per_group(leaves, ["conv_id"], order, n_branches)
+    return ranked.select("conv_id", F.col("rank").cast("long").alias("branch"), "score", "message_id", "turn")
 
 
 def _spell_out(members: Saved, climbs: list[Saved], scratch: Scratch) -> DataFrame:
