@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
-from habitlens.limits import BROADCAST_ROWS
-from habitlens.runtime import task_count
+from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS
+from habitlens.runtime import cached, task_count
 
 # Sampled rows of a key that is just hot. They give its size to about a tenth.
 _SAMPLED_PER_SHARE = 100
@@ -30,15 +30,21 @@ class Part(NamedTuple):
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Part, Part]:
-    """The rows of ordinary keys, and those of keys with more than one task's even share. No keys is one key."""
-    n_rows = rows.count()
-    n_tasks = task_count(rows.sparkSession, n_rows)
-    everything, nothing = Part(rows, n_rows), Part(rows.limit(0), 0)
-    if n_tasks == 1:
-        return everything, nothing
-    if not keys:
-        return nothing, everything
-    sizes = _hot_key_sizes(rows, keys, n_rows, n_tasks)
+    """The rows of ordinary keys, and those of keys with more than one task's even share. No keys is one key.
+
+    One scan gives the sizes of the table and of its keys, from a sample that suits the smallest possible share.
+    """
+    spark = rows.sparkSession
+    fraction = min(_SAMPLED_PER_SHARE / min(MIN_TASK_ROWS.of(spark), MAX_TASK_ROWS.of(spark)), 1.0)
+    with cached(_key_sizes(rows, keys, fraction) if keys else rows.agg(F.count("*").alias("size"))) as counted:
+        n_rows = counted.agg(F.sum("size")).first()[0] or 1
+        n_tasks = task_count(spark, n_rows)
+        everything, nothing = Part(rows, n_rows), Part(rows.limit(0), 0)
+        if n_tasks == 1:
+            return everything, nothing
+        if not keys:
+            return nothing, everything
+        sizes = dict(counted.where(F.col("size") > n_rows / n_tasks).collect())
     if not sizes:
         return everything, nothing
     is_hot, n_hot = _is_among(keys, sizes), sum(sizes.values())
@@ -82,6 +88,9 @@ def _is_among(keys: Sequence[str], fingerprints: Iterable[int]) -> Column:
 def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], n_rows: int, n_shares: int) -> dict[int, int]:
     """The estimated rows, by fingerprint, of the keys that exceed one of ``n_shares``: so about that many at most."""
     fraction = min(_SAMPLED_PER_SHARE * n_shares / n_rows, 1.0)
+    return dict(_key_sizes(rows, keys, fraction).where(F.col("size") > n_rows / n_shares).collect())
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
     drawn = rows.selectExpr(f"{_fingerprint(keys)} AS key").sample(fraction, seed=SEED)
-    sizes = drawn.groupBy("key").agg(F.ceil(F.count("*") / fraction).alias("size"))
-    return dict(sizes.where(F.col("size") > n_rows / n_shares).collect())
+    return drawn.groupBy("key").agg(F.ceil(F.count("*") / fraction).alias("size"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from habitlens.operators.catalog import decode_genres, merge_catalog
 from habitlens.operators.ratings import PAIR, current_ratings, with_stars
 from habitlens.operators.relational import stack, top_per_group
+from habitlens.operators.skew import join_dimension
 from habitlens.plans.merged_tables import merged_ratings
 from habitlens.plans.steps import delivered_lines, stored_genres
-from habitlens.runtime import broadcast_if_small
 from habitlens.sources.catalog import parse_catalog_lines
 from habitlens.sources.commits import SnapshotTable
 from habitlens.sources.logs import parse_log_lines
@@ -106,8 +106,7 @@ def audit_rating_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = Outputs(spark, output_dir)
     audit = outputs.write("file_audit", verdicts.withColumn("accepted", F.col("n_bad") == 0))
     accepted = audit.where("accepted").select("file_name")
-    accepted = broadcast_if_small(accepted, accepted.count())
-    outputs.write("delivered_ratings", parsed.valid.join(accepted, "file_name", "left_semi"))
+    outputs.write("delivered_ratings", join_dimension(parsed.valid, accepted, accepted.count(), "file_name"))
     return audit
 
 
