@@ -19,3 +19,8 @@ def or_empty(name: str) -> Column:
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id`` as a long, ``text`` without nulls, and only those other columns that are asked for."""
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"), *more)
+
+
+def id_and_readable_text(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """:func:`id_and_text` for code that decodes the text: bytes that are no UTF-8 become U+FFFD."""
+    return id_and_text(docs, *more).withColumn("text", F.make_valid_utf8("text"))

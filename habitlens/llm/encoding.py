@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.llm.bpe import BpeModel
-from habitlens.llm.corpus import id_and_text
+from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.pretokens import WORD_SLAB_BYTES, Splitter, frequent_pretokens
 from habitlens.llm.sharing import broadcast
 from habitlens.llm.slabs import slabs
@@ -41,7 +41,7 @@ def encode_documents(docs: DataFrame, model: BpeModel, lexicon: str | None = Non
     """
     lexicon = lexicon or publish_lexicon(docs, model)
     encode = partial(_encode, model=broadcast(docs.sparkSession, model), lexicon=lexicon)
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+    return id_and_readable_text(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(ids: Column, model: BpeModel) -> Column:

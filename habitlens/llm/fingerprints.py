@@ -16,7 +16,7 @@ from habitlens.llm.columns import count_below, once
 from habitlens.llm.corpus import id_and_text
 
 # A word, or one character of the scripts that are written without spaces (kana and CJK ideographs).
-_SYMBOL = r"[^\s぀-鿿]+|\S"
+_SYMBOL = r"[^\s\x{3040}-\x{9FFF}]+|\S"
 
 _HEX_DIGITS = 8
 _POSITION_MASK = (1 << 32) - 1

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from habitlens.llm.bpe import BpeModel
-from habitlens.llm.corpus import or_empty
+from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.sharing import broadcast
 from habitlens.llm.slabs import SLAB_BYTES, byte_lengths, offsets_of, slabs, texts_of
 
@@ -139,7 +139,7 @@ def frequent_pretokens(docs: DataFrame, model: BpeModel, n_words: int) -> pa.Arr
     summaries are merged in a tree. Words near the cut may be missed, which can cost a lookup but never a result.
     """
     shared = broadcast(docs.sparkSession, model)
-    texts = docs.select(or_empty("text"))
+    texts = id_and_readable_text(docs).select("text")
     summaries = texts.mapInArrow(lambda batches: _summarise(_slab_counts(batches, shared.value), n_words), _SUMMARY)
     n_tasks = texts.rdd.getNumPartitions()
     while n_tasks > _SUMMARIES_PER_TASK:

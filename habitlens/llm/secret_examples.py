@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.llm.corpus import id_and_text
+from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.secret_features import FILE_KINDS
 from habitlens.operators.relational import random_rows
 
@@ -52,7 +52,7 @@ def planted_examples(docs: DataFrame, n_examples: int = 2500, seed: int = 0) ->
     digits, which might be unlabelled secrets. A plain sentence stands in where there are too few documents.
     """
     n_passages = max(n_examples // _EXAMPLES_PER_PASSAGE, 1)
-    passages = id_and_text(docs).select("doc_id", F.substring("text", 1, _PASSAGE_CHARS).alias("passage"))
+    passages = id_and_readable_text(docs).select("doc_id", F.substring("text", 1, _PASSAGE_CHARS).alias("passage"))
     own = random_rows(passages, n_passages, ["doc_id"], seed).withColumn("is_spare", F.lit(False))
     spare = docs.sparkSession.range(n_passages).select("id", F.lit(_PLAIN_PASSAGE), F.lit(True))
     chosen = own.union(spare).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "passage"))

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from habitlens.llm.bpe import BpeModel
-from habitlens.llm.corpus import id_and_text
+from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.pretokens import WORD_SLAB_BYTES, Splitter, frequent_pretokens
 from habitlens.llm.sharing import broadcast
 from habitlens.llm.slabs import buffers_of, byte_lengths, leading_bytes, mix, slabs, sums
@@ -98,7 +98,8 @@ def count_tokens(
     """
     frequent = frequent_pretokens(docs, model, 65_536) if frequent is None else frequent
     counter = broadcast(docs.sparkSession, _TwoTierCounter(model, frequent, n_cache_slots))
-    return id_and_text(docs).mapInArrow(partial(_count, counter=counter), "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return id_and_readable_text(docs).mapInArrow(partial(_count, counter=counter), schema)
 
 
 def _count(batches: Iterator[pa.RecordBatch], counter: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitlens.llm.corpus import id_and_text
+from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.joins import without_ids
 from habitlens.llm.scratch import Scratch
 from habitlens.llm.shingles import shingle_sets
@@ -42,8 +42,8 @@ class ToxicityModel(NamedTuple):
         Null and empty texts are scored like any other, with all features 0.
         """
         if self.trees is None:
-            return id_and_text(docs).select("doc_id", F.lit(self.base_rate).alias("score"))
-        featured = _with_features(id_and_text(docs, F.lit(0).alias("fold")), [self.lexicon])
+            return id_and_readable_text(docs).select("doc_id", F.lit(self.base_rate).alias("score"))
+        featured = _with_features(id_and_readable_text(docs, F.lit(0).alias("fold")), [self.lexicon])
         calibrated = self.calibration.transform(_with_raw_score(featured, self.trees))
         score = (1 - _TIE_BREAKER) * F.col("calibrated") + _TIE_BREAKER * F.col("raw_score")
         return calibrated.select("doc_id", score.alias("score"))
@@ -104,10 +104,10 @@ def _usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """``family``, ``text``, ``label`` and ``fold``. Texts are of one family if they have the same least shingle."""
     chosen = random_rows(labelled, max_examples, ["doc_id"], seed)
-    texts = id_and_text(docs).join(broadcast_if_small(chosen, max_examples), "doc_id").select("label", "text")
+    texts = id_and_readable_text(docs).join(broadcast_if_small(chosen, max_examples), "doc_id")
 
-    families = texts.mapInArrow(_with_family, "label double, text string, family long").groupBy("family")
-    distinct = families.agg(F.max(F.struct("label", "text")).alias("example"))
+    families = texts.select("label", "text").mapInArrow(_with_family, "label double, text string, family long")
+    distinct = families.groupBy("family").agg(F.max(F.struct("label", "text")).alias("example"))
     fold = F.pmod(F.xxhash64(F.lit(seed), "family"), F.lit(N_FOLDS)).cast("int").alias("fold")
     return distinct.select("family", "example.*", fold).coalesce(1 + max_examples // _EXAMPLES_PER_TASK)
 

@@ -22,6 +22,11 @@ def documents(spark, rows):
     return with_clashes(small_table(spark, rows, "doc_id long, text string"))
 
 
+def with_broken_bytes(spark):
+    """One document whose text, deliberately corrupted for the tests, is no valid UTF-8."""
+    return spark.sql("SELECT 1L AS doc_id, string(x'6F6B20FF206F6B') AS text")
+
+
 def random_words(n, seed=0):
     draw = random.Random(seed)
     return ["".join(draw.choices("ghiklmnoprstuäé", k=draw.randint(2, 11))) for _ in range(n)]

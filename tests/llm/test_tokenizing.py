@@ -21,10 +21,11 @@ from habitlens.llm.pretokens import Splitter, frequent_pretokens
 from habitlens.llm.token_counts import LengthTable, count_tokens
 from habitlens.llm.transducer import Transducer, compile_transducer
 from tests.helpers import plan_of, read
-from tests.llm.helpers import documents, odd_rows, prose, random_words
+from tests.llm.helpers import documents, odd_rows, prose, random_words, with_broken_bytes
 
 TRICKY_PIECES = [
-    *"'''sStrevmld  \n\x1c\x85  .<|>9²½ⅧΣİßǅé̇K가가🙂‍",
+    *"'''sStrevmld  \n.<|>9²½ⅧΣİßǅ가🙂",
+    *map(chr, (0x1C, 0x85, 0xA0, 0x301, 0x307, 0x1100, 0x1161, 0x2000, 0x200D, 0x212A)),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'ll", "aaaa", "the"),
 ]
 
@@ -135,6 +136,12 @@ def test_odd_rows_with_nearly_all_words_unlisted(spark, model, library):
     assert "Exchange" not in plan_of(encoded) + plan_of(counted)
 
 
+def test_broken_bytes_are_read_as_the_replacement_character(spark, model, library):
+    ids = ids_by(library, "ok \ufffd ok")
+    assert encode_documents(with_broken_bytes(spark), model).collect() == [(1, ids)]
+    assert count_tokens(with_broken_bytes(spark), model).first().n_tokens == len(ids)
+
+
 def test_no_rows_give_no_rows(spark, model):
     assert encode_documents(documents(spark, []), model).collect() == []
     assert count_tokens(documents(spark, []), model).collect() == []

@@ -7,7 +7,7 @@ from habitlens.llm.corpus import read_corpus
 from habitlens.llm.toxicity import fit_toxicity, is_held_out
 from habitlens.llm.toxicity_features import FEATURE_NAMES, dense_features
 from habitlens.runtime import small_table
-from tests.llm.helpers import documents, odd_rows, prose
+from tests.llm.helpers import documents, odd_rows, prose, with_broken_bytes
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,7 @@ def test_odd_rows_and_labels_can_be_learned_from_and_scored(spark):
     rows = model.score(docs).collect()
     assert [row.doc_id for row in rows] == [key for key, _ in odd_rows()]
     assert all(0 <= row.score <= 1 for row in rows)
+    assert 0 <= model.score(with_broken_bytes(spark)).first().score <= 1
     assert model.score(documents(spark, [])).collect() == []
 
 
