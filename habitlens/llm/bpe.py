@@ -14,7 +14,7 @@ from habitlens.llm.slabs import buffers_of, offsets_of, ranges
 _NO_MERGE = np.iinfo(np.int32).max
 
 # Words of up to so many bytes are merged side by side, which takes a step per merge; longer ones through a heap.
-_SHORT_WORD_BYTES = 48
+_SHORT_WORD_BYTES = 160
 
 
 def _byte_symbols() -> list[str]:
@@ -49,6 +49,7 @@ class BpeModel:
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
         self._ranks_by_pair = np.argsort(pairs).astype(np.int32)
         self._sorted_pairs = pairs[self._ranks_by_pair]
+        self._rank_of_pair = {pair: rank for rank, pair in enumerate(pairs.tolist())}
 
     def encode(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each pre-token: the adjacent pair of the lowest rank, leftmost first, merges until none can."""
@@ -99,23 +100,23 @@ class BpeModel:
             ranks[row, pair[row]] = self._ranks(rows[row, pair[row]], rows[row, pair[row] + 1])
         return rows, ranks
 
-    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
+    def _merge_long(self, word: np.ndarray) -> list[int]:
         """Merge one word in time n log n. Symbols form a linked list, and outdated heap entries are skipped."""
-        end = len(symbols)
-        ranks = [*self._ranks(symbols[:-1], symbols[1:]).tolist(), _NO_MERGE]
-        after, before, is_left = list(range(1, end + 1)), list(range(-1, end)), np.ones(end, bool)
+        symbols, end = word.tolist(), len(word)
+        ranks = [*self._ranks(word[:-1], word[1:]).tolist(), _NO_MERGE]
+        after, before = list(range(1, end + 1)), list(range(-1, end))
         heap = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE)
         while heap:
             rank, at = heapq.heappop(heap)
             if rank != ranks[at]:
                 continue
             gone = after[at]
-            symbols[at], is_left[gone] = self._merged_ids[rank], False
+            symbols[at], symbols[gone] = self._merged_ids.item(rank), None
             after[at], before[after[gone]], ranks[at], ranks[gone] = after[gone], at, _NO_MERGE, _NO_MERGE
-            lefts = [left for left in (before[at], at) if left >= 0 and after[left] < end]
-            formed = self._ranks(symbols[lefts], symbols[[after[left] for left in lefts]])
-            for left, new_rank in zip(lefts, formed.tolist()):
-                ranks[left] = new_rank
-                if new_rank != _NO_MERGE:
-                    heapq.heappush(heap, (new_rank, left))
-        return symbols[is_left]
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end:
+                    pair = symbols[left] * len(self.tokens) + symbols[after[left]]
+                    ranks[left] = self._rank_of_pair.get(pair, _NO_MERGE)
+                    if ranks[left] != _NO_MERGE:
+                        heapq.heappush(heap, (ranks[left], left))
+        return [symbol for symbol in symbols if symbol is not None]

@@ -69,7 +69,7 @@ def test_every_character_of_the_first_planes_is_treated_as_the_library_does(mode
 
 def test_long_words_merge_in_the_same_order(model, splitter, library):
     draw = random.Random(0)
-    texts = ["a" * 5001, "!" * 49, *("".join(draw.choices("theand", k=n)) for n in (47, 48, 49, 60, 20_000))]
+    texts = ["a" * 5001, "!" * 161, *("".join(draw.choices("theand", k=n)) for n in (60, 159, 160, 161, 400, 20_000))]
     assert own_ids(model, splitter, texts) == [ids_by(library, text) for text in texts]
 
 
