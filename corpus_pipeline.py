@@ -16,12 +16,22 @@ from habitlens.llm.exact_duplicates import drop_exact_duplicates
 from habitlens.llm.mixing import mix_documents
 from habitlens.llm.near_duplicates import drop_near_duplicates
 from habitlens.llm.toxicity import fit_toxicity, is_held_out
+from habitlens.runtime import session_settings
 from habitlens.session import build_session
 from habitlens.sources.outputs import Outputs
 
+# With Spark's 64 MB, the copies of one batch in the JVM and in Python take some 200 MB per core beside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's result is computed after it returns, so only :func:`run` can put this setting back."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's labelled documents, and drop those of ``docs`` that score 0.5 or more."""
+    _use_small_batches(spark)
     labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
     return fit_toxicity(read_corpus(spark, sf_dir), labels).drop_toxic(docs)
 
@@ -33,6 +43,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by five-word shingles at a similarity of 0.8 or more, keep the one with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and a digest of what they decode to, against which a consumer can check them."""
+    _use_small_batches(spark)
     model = BpeModel()
     return encode_documents(docs, model).select(
         "doc_id",
@@ -64,8 +76,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's table is written under its name in ``output_dir``."""
     docs, outputs = read_corpus(spark, sf_dir), Outputs(spark, output_dir)
-    for name, stage in STAGES:
-        docs = outputs.write(name, stage(spark, docs, sf_dir))
+    with session_settings(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)}):
+        for name, stage in STAGES:
+            docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
 
 

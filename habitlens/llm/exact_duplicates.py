@@ -31,6 +31,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # RocksDB would reserve 4 MB of disk for every partition, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # Batches are few and large, so executors need not keep the stores open between and after them.
+    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 

@@ -18,6 +18,8 @@ def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator
         cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)), batch.num_rows]
         for first, end in zip(cuts, cuts[1:]):
             yield batch.slice(first, end - first)
+        # Workers are reused, and Arrow would hold on to the most memory that any of their tasks has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -57,7 +57,7 @@ def learn_lexicons(examples: DataFrame, max_stems: int) -> list[dict[str, float]
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The votes for each stem in each cell, and the number of texts that they come from."""
-    for slab in slabs(batches, 4 * SLAB_BYTES):
+    for slab in slabs(batches, 2 * SLAB_BYTES):
         words = Words(slab["text"])
         held = pa.table({"word": words.numbers, "text": words.text_of})
         held = held.group_by(["word", "text"], use_threads=False).aggregate([])
