@@ -1,12 +1,14 @@
 """The best root-to-leaf branches of reply trees, found with self-joins alone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.llm.joins import lookup
 from habitlens.llm.scratch import Saved, Scratch
 from habitlens.operators.relational import running_totals, top_per_group
-from habitlens.runtime import checkpointed, task_count
+from habitlens.runtime import broadcast_if_small, checkpointed, task_count
 
 MESSAGE_KEY = ("conv_id", "message_id")
 
@@ -28,34 +30,43 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     with Scratch(messages.sparkSession) as scratch:
         start = distinct.select(*MESSAGE_KEY, "least.parent_id", F.lit(1), "least.score")
         climbs = _climb(start.toDF(*MESSAGE_KEY, "above", "depth", "total"), scratch)
-        chosen = _chosen_leaves(climbs[0].rows, climbs[-1].rows, n_branches)
+        chosen = _chosen_leaves(climbs, n_branches)
         return checkpointed(_spell_out(scratch.save(chosen), climbs[:-1], scratch))
 
 
 def _climb(start: DataFrame, scratch: Scratch) -> list[Saved]:
-    """Table k gives each message the length and total score of its last 2^k messages, and the one ``above`` them."""
+    """Table k gives a message the length and total score of its last 2^k messages, and the one ``above`` them.
+
+    A message that has reached its root climbs no further, so a few deep trees cost the shallow ones nothing.
+    """
     n_open = F.count("above")
     climbs = [scratch.save(start, n_open=n_open)]
-    while climbs[-1].measured["n_open"]:
-        below = climbs[-1]
-        upper = below.rows.toDF("conv_id", "above", "next_above", "more_depth", "more_total")
-        doubled = lookup(below.rows, upper, below.n_rows, ["conv_id", "above"], spread_by="message_id").select(
+    while n_climbing := climbs[-1].measured["n_open"]:
+        climbing, key = climbs[-1].rows.where(F.col("above").isNotNull()), ["conv_id", "above"]
+        upper = climbing.union(_arrived(climbs)).toDF(*key, "next_above", "more_depth", "more_total")
+        upper = upper.join(broadcast_if_small(climbing.select(key).distinct(), n_climbing), key, "left_semi")
+        doubled = lookup(climbing, upper, n_climbing, key, spread_by="message_id").select(
             *MESSAGE_KEY,
             F.col("next_above").alias("above"),
             (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
             (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total"),
         )
-        climbs.append(scratch.save(doubled.coalesce(task_count(scratch.spark, below.n_rows)), n_open=n_open))
-        only_cycles_remain = climbs[-1].measured["n_open"] == below.measured["n_open"]
+        climbs.append(scratch.save(doubled.coalesce(task_count(scratch.spark, n_climbing)), n_open=n_open))
+        only_cycles_remain = climbs[-1].measured["n_open"] == n_climbing
         if only_cycles_remain:
             break
     return climbs
 
 
-def _chosen_leaves(first_climb: DataFrame, last_climb: DataFrame, n_branches: int | None) -> DataFrame:
+def _arrived(climbs: list[Saved]) -> DataFrame:
+    """The messages that have reached their root, with the length and total score of the whole way."""
+    return reduce(DataFrame.union, (climb.rows for climb in climbs)).where(F.col("above").isNull())
+
+
+def _chosen_leaves(climbs: list[Saved], n_branches: int | None) -> DataFrame:
     """Rank the leaves of each tree in ways that never bring all of a large tree's leaves to one task."""
-    parents = first_climb.select("conv_id", F.col("above").alias("message_id")).distinct()
-    leaves = last_climb.where(F.col("above").isNull()).join(parents, list(MESSAGE_KEY), "left_anti")
+    parents = climbs[0].rows.select("conv_id", F.col("above").alias("message_id")).distinct()
+    leaves = _arrived(climbs).join(parents, list(MESSAGE_KEY), "left_anti")
     leaves = leaves.withColumns({"score": F.col("total") / F.col("depth"), "turn": F.col("depth") - 1})
     order = [F.desc("score"), "message_id"]
     if n_branches is None:
