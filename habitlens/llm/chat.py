@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitlens.llm.corpus import or_empty
 from habitlens.llm.joins import salted_join
 from habitlens.llm.reply_trees import MESSAGE_KEY, best_branches
+from habitlens.runtime import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -65,18 +66,6 @@ class ChatTemplate:
         return "(" + "|".join(rf"\Q{mark[0]}\E(?={backslashes}\Q{mark[1:]}\E)" for mark in self.marks) + ")"
 
 
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """Read a flat log (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the one before.
-
-    Every row is a message, repeated ones too. Rows without a turn come last; ties are ordered by role and text.
-    """
-    rows = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
-    numbered = rows.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
-
-
 def format_reply_trees(
     messages: DataFrame,
     n_branches: int | None = 1,
@@ -91,9 +80,33 @@ def format_reply_trees(
     """
     content = F.min(F.struct(or_empty("role"), or_empty("text"))).alias("content")
     contents = messages.groupBy(*MESSAGE_KEY).agg(content).select(*MESSAGE_KEY, "content.*")
-    members = best_branches(messages, n_branches)
-    turns = salted_join(members, contents, MESSAGE_KEY, spread_by="branch", how="inner")
+    return _format(_with_contents(best_branches(messages, n_branches), contents, n_branches), template, loss_role)
+
+
+def format_turn_log(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant"
+) -> DataFrame:
+    """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
+
+    Every row is a message, repeated ones too. Rows without a turn come last; ties are ordered by role and text.
+    The shape of such a tree follows from its number of rows, so no text is read until the branches are known.
+    """
+    chains = turns.groupBy("conv_id").count().withColumn("message_id", F.explode(F.sequence(F.lit(1), "count")))
+    members = best_branches(chains.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0)}))
+    rows = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
+    contents = rows.select("conv_id", number.cast("long").alias("message_id"), "role", "text")
+    return _format(_with_contents(members, contents, n_branches=1), template, loss_role)
+
+
+def _with_contents(members: DataFrame, contents: DataFrame, n_branches: int | None) -> DataFrame:
+    """A message lies on ``n_branches`` branches at most. Without that bound, the root of a large tree is a hot key."""
+    if n_branches is None:
+        return salted_join(members, contents, MESSAGE_KEY, spread_by="branch", how="inner")
+    return contents.join(broadcast_if_small(members, members.count()), list(MESSAGE_KEY))
+
 
+def _format(turns: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
     head = F.concat(F.lit(template.open_role), template.escape(F.col("role")), F.lit(template.open_text))
     turns = turns.withColumns({"head": head, "text": template.escape(F.col("text"))})
     piece = F.concat("head", "text", F.lit(template.close_turn))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.llm.bpe import BpeModel
-from habitlens.llm.chat import format_reply_trees, turns_as_messages
+from habitlens.llm.chat import format_reply_trees, format_turn_log
 from habitlens.llm.chosen_path import Forest
 from habitlens.llm.corpus import id_and_text, read_corpus
 from habitlens.llm.encoding import decode_ids, encode_documents
@@ -130,4 +130,4 @@ def chat_training_texts(spark: SparkSession, data_dir: str, *, n_branches: int =
     ``conversations`` holds reply trees if it has a ``parent_id``, and else one row per numbered ``turn``.
     """
     logged = read_corpus(spark, data_dir, "conversations")
-    return format_reply_trees(logged if "parent_id" in logged.columns else turns_as_messages(logged), n_branches)
+    return format_reply_trees(logged, n_branches) if "parent_id" in logged.columns else format_turn_log(logged)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from habitlens.llm.chat import ChatTemplate, format_reply_trees, turns_as_messages
+from habitlens.llm.chat import ChatTemplate, format_reply_trees, format_turn_log
 from habitlens.llm.reply_trees import best_branches
 from habitlens.runtime import small_table
 from tests.helpers import plan_of
@@ -72,7 +72,7 @@ def test_no_text_or_role_can_forge_a_mark_and_all_read_back(spark):
     turns = [(draw.choice(["user", "assistant", "assistant", texts[-1]]), text) for text in texts]
     rows = [(number // 67, number, *turn) for number, turn in enumerate(turns)]
 
-    formatted = format_reply_trees(turns_as_messages(turns_of(spark, draw.sample(rows, len(rows)))))
+    formatted = format_turn_log(turns_of(spark, draw.sample(rows, len(rows))))
 
     conversations = [turns[start : start + 67] for start in range(0, len(turns), 67)]
     assert read_back(formatted) == [
@@ -85,7 +85,7 @@ def test_no_text_or_role_can_forge_a_mark_and_all_read_back(spark):
 
 def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 1, "assistant", None)] * 2]
-    (row,) = format_reply_trees(turns_as_messages(turns_of(spark, rows))).collect()
+    (row,) = format_turn_log(turns_of(spark, rows)).collect()
     turns = [("user", "a"), ("user", "b"), ("assistant", ""), ("assistant", ""), ("user", "last")]
     assert row.formatted == "".join(f"<|role|>{role}<|text|>{text}</s>" for role, text in turns)
     assert row.loss_spans == [(75, 75), (104, 104)]
@@ -93,6 +93,7 @@ def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(messages_of(spark, [])).collect() == []
+    assert format_turn_log(turns_of(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("close_turn", ["<", "<|role|>x", "a<b", "\\n"])
