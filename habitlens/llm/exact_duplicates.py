@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.llm.corpus import id_and_text, or_empty
-from habitlens.llm.joins import lookup, salted_join, without_ids
+from habitlens.llm.joins import as_narrow_rows, lookup, salted_join, without_ids
 from habitlens.llm.scratch import Saved, Scratch
 from habitlens.runtime import broadcast_if_small, checkpointed, session_settings
 from habitlens.sources.commits import AppendTable
@@ -84,7 +84,8 @@ class Deduplicator:
         keeper = F.max(F.struct("doc_id", "locator")).alias("keeper")
         sizes = rows.groupBy("content").agg(keeper, F.count("*").alias("size"))
         copied = checkpointed(sizes.where(F.col("size") > 1))
-        return lookup(rows, copied, copied.count(), ["content"], spread_by="locator").select(
+        weight = copied.agg(F.sum(as_narrow_rows("content.digest", "content.variant", "keeper.locator.file"))).first()
+        return lookup(rows, copied, weight[0] or 0, ["content"], spread_by="locator").select(
             "doc_id",
             F.coalesce("keeper.doc_id", "doc_id").alias("keep_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -96,10 +97,11 @@ class Deduplicator:
         """Check a batch's hits and commit its rows. The batch holds the arrivals and the entries that they touched."""
         with Scratch(self._spark) as scratch:
             was_hit = F.col("n_seen") > 1
-            saved = scratch.save(batch, n_hit=F.count_if(was_hit))
+            weight = F.sum(F.when(was_hit, as_narrow_rows("digest", "first.locator.file")))
+            saved = scratch.save(batch, weight=F.coalesce(weight, F.lit(0)))
             firsts = saved.rows.where(was_hit).select("digest", F.col("first.locator").alias("original"))
             arrivals = saved.rows.where(F.col("n_seen").isNull()).select("doc_id", "digest", "locator")
-            hits = lookup(arrivals, firsts, saved.measured["n_hit"], ["digest"], spread_by="locator", how="inner")
+            hits = lookup(arrivals, firsts, saved.measured["weight"], ["digest"], spread_by="locator", how="inner")
             hits = scratch.save(
                 hits.where(F.col("locator") != F.col("original")).select("locator", "original"),
                 files=F.array_union(F.collect_set("locator.file"), F.collect_set("original.file")),

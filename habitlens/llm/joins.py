@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.limits import BROADCAST_ROWS
 from habitlens.runtime import broadcast_if_small
 
+_NARROW_ROW_BYTES = 32
+
+
+def as_narrow_rows(*strings: Column | str) -> Column:
+    """How many rows of plain ids a row with these strings weighs, for checking a table against the broadcast bound."""
+    return 1 + F.ceil(F.octet_length(F.concat_ws("", *strings)) / _NARROW_ROW_BYTES)
+
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
     """Join ``rows`` to a table with one row per key, dealing the rows of a key out by the column ``spread_by``.
@@ -24,7 +31,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
 def lookup(
     rows: DataFrame, table: DataFrame, n_table_rows: int, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Like :func:`salted_join` for a narrow table of at most ``n_table_rows`` rows, which is broadcast if small."""
+    """Like :func:`salted_join` for a table of at most ``n_table_rows`` narrow rows, which is broadcast if small."""
     if n_table_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)

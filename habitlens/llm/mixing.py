@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.llm.joins import lookup
+from habitlens.llm.joins import as_narrow_rows, lookup
 from habitlens.llm.scratch import Saved, Scratch
 from habitlens.runtime import broadcast_if_small, checkpointed
 
@@ -94,7 +94,8 @@ def mixing_schedule(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column |
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as :func:`mixing_schedule` draws it."""
     schedule = mixing_schedule(docs, recipe, tokens)
-    draws = broadcast_if_small(schedule.select(*_keys()), schedule.count())
+    weight = schedule.agg(F.sum(as_narrow_rows(F.col("source").cast("string")))).first()
+    draws = broadcast_if_small(schedule.select(*_keys()), weight[0] or 0)
     return docs.select(*_keys(), F.struct("*").alias("row")).join(draws, ["origin", "unit"]).select("row.*")
 
 
