@@ -36,7 +36,7 @@ def churn_tree_nodes(
     spark: SparkSession, data_dir: str, *, max_depth: int = 5, impurity: str = "entropy"
 ) -> DataFrame:
     """Fit the churn tree and list its rules, with the subscribers that reach each node."""
-    examples = _examples(spark, data_dir)
+    examples = churn_feature_vectors(spark, data_dir)
     return tree_nodes(fit_tree(examples, N_FEATURES, max_depth, impurity), examples)
 
 
@@ -44,7 +44,7 @@ def churn_tree_predictions(
     spark: SparkSession, data_dir: str, *, max_depth: int = 5, impurity: str = "entropy"
 ) -> DataFrame:
     """Fit the churn tree and give every subscriber its leaf and a hard 0/1 prediction."""
-    examples = _examples(spark, data_dir)
+    examples = churn_feature_vectors(spark, data_dir)
     return predict(fit_tree(examples, N_FEATURES, max_depth, impurity), examples).drop("features")
 
 
@@ -118,7 +118,7 @@ def score_new_subscribers(
 
     def saved_tree() -> Tree:
         if tree_dir is None:
-            save_tree(fit_tree(_examples(spark, data_dir), N_FEATURES, max_depth, impurity), outputs)
+            save_tree(fit_tree(churn_feature_vectors(spark, data_dir), N_FEATURES, max_depth, impurity), outputs)
         return load_tree(tree_dir or outputs.folder)
 
     tree, delivered = concurrently(spark, saved_tree, lambda: _load_subscriber_files(data_dir, outputs))
