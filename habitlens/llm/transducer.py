@@ -21,19 +21,8 @@ _N_SECTIONS = 5
 def compile_transducer(entries: Mapping[str, Sequence[int]]) -> bytes:
     """The file that :class:`Transducer` reads. Words must be short, since compiling recurses once per byte."""
     states: dict[tuple, int] = {(): 0}
-
-    def freeze(words: list[tuple[bytes, tuple]], depth: int, n_emitted: int) -> int:
-        """The state for sorted words that share ``depth`` bytes, over which ``n_emitted`` ids have been given out."""
-        by_label: dict[int, list] = {}
-        for entry in words:
-            by_label.setdefault(entry[0][depth], []).append(entry)
-        arcs = []
-        for label, group in by_label.items():
-            agreed = commonprefix([ids for _, ids in group]) if len(group) > 1 else group[0][1]
-            arcs.append((label, agreed[n_emitted:], 0 if label == _END else freeze(group, depth + 1, len(agreed))))
-        return states.setdefault(tuple(arcs), len(states))
-
-    start = freeze(sorted((word.encode() + bytes([_END]), tuple(ids)) for word, ids in entries.items()), 0, 0)
+    words = sorted((word.encode() + bytes([_END]), tuple(ids)) for word, ids in entries.items())
+    start = _freeze(words, 0, 0, states)
     arcs = [(state << 8 | label, target, ids) for own, state in states.items() for label, ids, target in own]
     sections = [
         [start],
@@ -45,6 +34,22 @@ def compile_transducer(entries: Mapping[str, Sequence[int]]) -> bytes:
     return b"".join(np.array(section, "<u4").tobytes() for section in [list(map(len, sections)), *sections])
 
 
+def _freeze(words: list[tuple[bytes, tuple]], depth: int, n_emitted: int, states: dict[tuple, int]) -> int:
+    """The state for sorted words that share ``depth`` bytes, over which ``n_emitted`` ids have been given out.
+
+    ``states`` numbers the states by their arcs, so that one with the same future is made only once.
+    """
+    by_label: dict[int, list] = {}
+    for entry in words:
+        by_label.setdefault(entry[0][depth], []).append(entry)
+    arcs = []
+    for label, group in by_label.items():
+        agreed = commonprefix([ids for _, ids in group]) if len(group) > 1 else group[0][1]
+        target = 0 if label == _END else _freeze(group, depth + 1, len(agreed), states)
+        arcs.append((label, agreed[n_emitted:], target))
+    return states.setdefault(tuple(arcs), len(states))
+
+
 class Transducer:
     """A compiled file, mapped into memory so that all workers of a machine share one copy.
 
