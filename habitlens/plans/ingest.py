@@ -11,6 +11,7 @@ from habitlens.plans.merged_tables import merged_ratings
 from habitlens.plans.steps import delivered_lines, stored_genres
 from habitlens.sources.catalog import parse_catalog_lines
 from habitlens.sources.commits import SnapshotTable
+from habitlens.sources.lines import ParsedLines
 from habitlens.sources.logs import parse_log_lines
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import RATING_COLUMNS, parse_rating_lines
@@ -95,7 +96,15 @@ def audit_rating_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes ``file_audit`` and ``delivered_ratings``.
     """
-    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    outputs = Outputs(spark, output_dir)
+    with parse_rating_lines(read_table(spark, data_dir, "rating_lines")).parsed_once() as parsed:
+        audit = outputs.write("file_audit", _file_verdicts(parsed))
+        accepted = audit.where("accepted").select("file_name")
+        outputs.write("delivered_ratings", join_dimension(parsed.valid, accepted, accepted.count(), "file_name"))
+    return audit
+
+
+def _file_verdicts(parsed: ParsedLines) -> DataFrame:
     sizes = parsed.lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     faults = parsed.rejected.groupBy("file_name").agg(
         F.count("*").alias("n_bad"),
@@ -103,11 +112,7 @@ def audit_rating_files(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.min_by("raw_line", "line_no").alias("first_bad_line"),
     )
     verdicts = sizes.join(faults, "file_name", "left").fillna({"n_bad": 0})
-    outputs = Outputs(spark, output_dir)
-    audit = outputs.write("file_audit", verdicts.withColumn("accepted", F.col("n_bad") == 0))
-    accepted = audit.where("accepted").select("file_name")
-    outputs.write("delivered_ratings", join_dimension(parsed.valid, accepted, accepted.count(), "file_name"))
-    return audit
+    return verdicts.withColumn("accepted", F.col("n_bad") == 0)
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,7 +160,7 @@ def merge_catalog_updates(spark: SparkSession, data_dir: str, output_dir: str |
     table = SnapshotTable(spark, outputs.path("merged_movies"), f"{SCHEMAS['movies']}, outcome string")
     last = table.last_commit()
     current = table.read() if last else read_table(spark, data_dir, "movies").withColumn("outcome", F.lit("kept"))
-    parsed = parse_catalog_lines(read_table(spark, data_dir, "movie_lines"))
-    outputs.write("rejected_lines", parsed.rejected)
-    table.commit(last + 1, merge_catalog(current, parsed.valid))
+    with parse_catalog_lines(read_table(spark, data_dir, "movie_lines")).parsed_once() as parsed:
+        outputs.write("rejected_lines", parsed.rejected)
+        table.commit(last + 1, merge_catalog(current, parsed.valid))
     return table.read().select("movie_id", "title", "genre_flags", "outcome")

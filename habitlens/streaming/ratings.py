@@ -7,7 +7,6 @@ from habitlens.operators.metrics import cell_errors
 from habitlens.operators.ratings import with_stars
 from habitlens.plans.merged_tables import streamed_ratings
 from habitlens.plans.steps import stored_model
-from habitlens.runtime import concurrently
 from habitlens.sources.commits import AppendTable, SnapshotTable
 from habitlens.sources.outputs import Outputs
 from habitlens.sources.ratings import parse_rating_lines
@@ -37,10 +36,9 @@ def stream_rating_files(
     )
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        parsed = parse_rating_lines(lines)
-        concurrently(
-            spark, lambda: delivered.commit(number, parsed.valid), lambda: rejected.commit(number, parsed.rejected)
-        )
+        with parse_rating_lines(lines).parsed_once() as parsed:
+            delivered.commit(number, parsed.valid)
+            rejected.commit(number, parsed.rejected)
         arrived = delivered.added_by(number).select(
             "movie_id",
             F.lit(1).alias("n_ratings"),
