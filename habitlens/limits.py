@@ -36,5 +36,8 @@ MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)
 # most one per second of the basket time limit.
 RANGE_ENTRIES = Limit("spark.habitlens.rangeEntries", 8192)
 
+# Such reports of one key that a task composes or follows; more ranges are folded in a tree of this width.
+RANGES_PER_GROUP = Limit("spark.habitlens.rangesPerGroup", 256)
+
 # Items, over all baskets, up to which FP-growth is used. Its trees cannot spill, nor outgrow their input.
 FP_GROWTH_ITEMS = Limit("spark.habitlens.fpGrowthItems", 2_000_000)

@@ -1,9 +1,11 @@
 """Which basket is open where each time range of a hot key's events begins.
 
-That depends on all earlier ranges. But every range can work out by itself how it would end for each way in which
-it could be entered: its *crossings*. Chaining those along the key takes one look-up per range.
+That depends on all earlier ranges. But every range can work out by itself how it would end for each *way* in which
+it could be entered. The reports of neighbouring ranges compose into one of the same form, so they are folded up a
+tree, and the open baskets are then handed down it. No task follows a key through more than one group of reports.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -14,21 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from habitlens.limits import BROADCAST_ROWS, RANGE_ENTRIES
+from habitlens.limits import BROADCAST_ROWS, RANGE_ENTRIES, RANGES_PER_GROUP
 from habitlens.operators.arrays import MICROSECONDS, gathered, key_changes, to_microseconds
 from habitlens.runtime import checkpointed
 
-_NEVER = -(2**63)
+_NEVER = -(2**62)
 
 # Spark's row ids hold the partition above so many bits.
 _ROW_BITS = 33
 
-# If a range's first own basket starts at or before entries[i], and after entries[i - 1], then the range
-# opens counts[i] baskets of this key, the last one at exits[i]. The entry before the first is ``omitted``.
-_CROSSINGS = (
-    "window_seconds int, _range int, last_time bigint, omitted bigint, "
-    "entries array<bigint>, exits array<bigint>, counts array<bigint>"
-)
+# If the inherited basket closes later than ``after`` and no later than ``until``, the range opens ``basket_no``
+# baskets of this key, the last one at ``started``.
+_STATE = [("started", "<i8"), ("basket_no", "<i8"), ("is_exact", "?")]
+_WAY = [("after", "<i8"), ("until", "<i8"), *_STATE]
+
+# ``expected`` is when the inherited basket closes by the last pass, and ``ways`` are those from about there on.
+_REPORT = "window_seconds int, _range int, last_time bigint, expected bigint, ways binary"
 _INHERITED = "window_seconds int, _range int, started bigint, basket_no bigint, is_exact boolean"
 _OPEN_BASKET = "window_seconds int, started bigint, basket_no bigint"
 
@@ -45,17 +48,11 @@ def with_open_baskets(events: DataFrame, n_ranges: int, keys: Sequence[str], lim
     """
     places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranged = checkpointed(events.withColumns(places))
-    report = partial(_edge_crossings, keys=keys, limits=limits, n_entries=RANGE_ENTRIES.of(ranged.sparkSession))
-    schema = StructType([*ranged.select(*keys).schema, *StructType.fromDDL(_CROSSINGS)])
+    report = partial(_edge_reports, keys=keys, limits=limits, n_ways=RANGE_ENTRIES.of(ranged.sparkSession))
     noted = ranged.withColumn("_open", F.lit(None).cast(f"array<struct<{_OPEN_BASKET}>>"))
     while True:
-        inherited = checkpointed(
-            noted.select(*keys, "ts", "_range", "_open")
-            .mapInArrow(report, schema)
-            .repartition(*keys, "window_seconds")
-            .sortWithinPartitions(*keys, "window_seconds", "_range")
-            .mapInArrow(partial(_chain_ranges, keys=keys), _INHERITED)
-        )
+        reports = noted.select(*keys, "ts", "_range", "_open").mapInArrow(report, _keyed(ranged, keys, _REPORT))
+        inherited = checkpointed(_inherited(reports, n_ranges, keys).drop(*keys))
         noted = _noted_on_first_rows(ranged, inherited, n_ranges, len(limits))
         if inherited.where(~F.col("is_exact")).isEmpty():
             return noted.drop("_range")
@@ -77,8 +74,31 @@ def _noted_on_first_rows(ranged: DataFrame, inherited: DataFrame, n_ranges: int,
     return restored.sortWithinPartitions("_row").drop("_row")
 
 
-def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
-    """Entries, exits and counts for one key's ascending distinct times in a range, by pointer doubling."""
+def _keyed(rows: DataFrame, keys: Sequence[str], more_columns: str) -> StructType:
+    return StructType([*rows.select(*keys).schema, *StructType.fromDDL(more_columns)])
+
+
+def _inherited(reports: DataFrame, n_ranges: int, keys: Sequence[str]) -> DataFrame:
+    """The basket that is open as a key enters each range but its first. A group is a range of the level above."""
+    spark = reports.sparkSession
+    group_size, chain = max(RANGES_PER_GROUP.of(spark), 2), [*keys, "window_seconds", "_group"]
+    group = F.floor(F.col("_range") / group_size).cast("int")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*chain).sortWithinPartitions(*chain, F.asc_nulls_first("_range"))
+
+    grouped = reports.withColumn("_group", group)
+    if n_ranges > group_size:
+        grouped = checkpointed(grouped)
+        compose = partial(_compose_groups, chain=chain, n_ways=RANGE_ENTRIES.of(spark))
+        composed = in_order(grouped).mapInArrow(compose, reports.schema)
+        entering = _inherited(composed, math.ceil(n_ranges / group_size), keys).withColumnRenamed("_range", "_group")
+        grouped = grouped.unionByName(entering, allowMissingColumns=True)
+    return in_order(grouped).mapInArrow(partial(_follow_groups, chain=chain), _keyed(reports, keys, _INHERITED))
+
+
+def _ways_through(times: np.ndarray, limit: int) -> np.ndarray:
+    """All ways through one key's ascending distinct times in a range, by pointer doubling."""
     following = np.searchsorted(times, times + limit)
     hops = (following < len(times)).astype(np.int64)
     last = np.where(hops, following, np.arange(len(times)))
@@ -87,47 +107,95 @@ def _crossings(times: np.ndarray, limit: int) -> dict[str, np.ndarray]:
     # An inherited basket began no later than the first time here, which bounds where the next can begin.
     last, hops = last[: following[0] + 1], hops[: following[0] + 1]
     distinct = np.flatnonzero(np.append((np.diff(last) != 0) | (np.diff(hops) != 0), True))
-    return {"entries": times[distinct], "exits": times[last[distinct]], "counts": hops[distinct] + 1}
+    ways = np.empty(len(distinct), _WAY)
+    ways["after"], ways["until"] = np.append(_NEVER, times[distinct[:-1]]), times[distinct]
+    ways["started"], ways["basket_no"], ways["is_exact"] = times[last[distinct]], hops[distinct] + 1, True
+    return ways
+
+
+def _stretch(ways: np.ndarray, expected: int, n_ways: int) -> np.ndarray:
+    """At most ``n_ways`` consecutive ways, among them the one that the chain is expected to take."""
+    skip = min(np.searchsorted(ways["until"], expected), max(len(ways) - n_ways, 0))
+    return ways[skip : skip + n_ways]
 
 
-def _edge_crossings(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_entries: int
+def _edge_reports(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limits: Sequence[int], n_ways: int
 ) -> Iterator[pa.RecordBatch]:
-    """The crossings of a range's first and last key, the only ones that it can share with other ranges."""
+    """The reports on a range's first and last key, the only ones that it can share with other ranges."""
     for rows in gathered(batches):
         bounds = [0, *(np.flatnonzero(key_changes(rows, keys)) + 1), rows.num_rows]
         for start, stop in {(bounds[0], bounds[1]), (bounds[-2], bounds[-1])}:
             times, first = np.unique(to_microseconds(rows["ts"][start:stop])), rows[start : start + 1]
             for limit in limits:
-                table = _crossings(times, limit * MICROSECONDS)
-                started, _ = open_basket_of(rows, limit) or (_NEVER, 0)
-                closes = started + limit * MICROSECONDS
-                skip = np.searchsorted(table["entries"], closes) if start == 0 and closes <= times[-1] else 0
+                started, _ = open_basket_of(first, limit) or (_NEVER, 0)
+                expected = started + limit * MICROSECONDS
                 record = {
                     **{key: first[key] for key in keys},
                     "window_seconds": pa.array([limit], pa.int32()),
                     "_range": first["_range"],
                     "last_time": [times[-1]],
-                    "omitted": [table["entries"][skip - 1] if skip else _NEVER],
-                    **{name: [values[skip : skip + n_entries]] for name, values in table.items()},
+                    "expected": [expected],
+                    "ways": [_stretch(_ways_through(times, limit * MICROSECONDS), expected, n_ways).tobytes()],
                 }
                 yield from pa.table(record).to_batches()
 
 
-def _chain_ranges(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Follow each key through its ranges, in order, and report the open basket as it enters each."""
+def _groups(batches: Iterable[pa.RecordBatch], chain: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
     reports = (batch[row : row + 1] for batch in batches for row in range(batch.num_rows))
-    for (chain,), ranges in groupby(reports, key=lambda report: report.select([*keys, "window_seconds"]).to_pylist()):
-        limit = chain["window_seconds"] * MICROSECONDS
-        started, basket_no, is_exact = _NEVER, 0, True
-        for report in ranges:
-            if basket_no:
-                link = {name: report[name] for name in ("window_seconds", "_range")}
-                yield pa.record_batch({**link, "started": [started], "basket_no": [basket_no], "is_exact": [is_exact]})
-            closes, last_time = started + limit, report["last_time"][0].as_py()
-            entries, exits, counts = (report[name].flatten().to_numpy() for name in ("entries", "exits", "counts"))
-            if report["omitted"][0].as_py() < closes <= entries[-1]:
-                way = np.searchsorted(entries, closes)
-                started, basket_no = int(exits[way]), basket_no + int(counts[way])
-            elif closes <= last_time:
-                started, is_exact = last_time - (last_time - closes) % limit, False
+    return (group for _, group in groupby(reports, key=lambda report: report.select(chain).to_pylist()))
+
+
+def _values(report: pa.RecordBatch, *names: str) -> tuple:
+    return tuple(report[name][0].as_py() for name in names)
+
+
+def _ways_of(report: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(report["ways"][0].as_py(), _WAY)
+
+
+def _crossed(states: np.ndarray, report: pa.RecordBatch) -> np.ndarray:
+    """What becomes of each open basket over a report's events; an estimate where its way was not reported."""
+    seconds, last_time = _values(report, "window_seconds", "last_time")
+    ways, limit = _ways_of(report), seconds * MICROSECONDS
+    closes = states["started"] + limit
+    taken = ways.take(np.searchsorted(ways["until"], closes), mode="clip")
+    is_reported = (taken["after"] < closes) & (closes <= taken["until"])
+    stays_open, estimate = closes > last_time, last_time - (last_time - closes) % limit
+
+    crossed = states.copy()
+    crossed["started"] = np.select([is_reported, stays_open], [taken["started"], states["started"]], estimate)
+    crossed["basket_no"] += np.where(is_reported, taken["basket_no"], 0)
+    crossed["is_exact"] &= np.where(is_reported, taken["is_exact"], stays_open)
+    return crossed
+
+
+def _compose_groups(batches: Iterable[pa.RecordBatch], chain: Sequence[str], n_ways: int) -> Iterator[pa.RecordBatch]:
+    """One report for each group, as if its ranges were one."""
+    for reports in _groups(batches, chain):
+        first = next(reports)
+        seconds, last_time, expected = _values(first, "window_seconds", "last_time", "expected")
+        ways, latest_close = _ways_of(first), last_time + seconds * MICROSECONDS
+        for report in reports:
+            # A basket that outlasts the ranges so far takes one of this range's own ways.
+            own = _ways_of(report).copy()
+            own["after"] = np.maximum(own["after"], last_time)
+            own = own[own["after"] < np.minimum(own["until"], latest_close)]
+            ways = _stretch(np.concatenate([_crossed(ways, report), own]), expected, n_ways)
+            (last_time,) = _values(report, "last_time")
+        named = {name: first[name] for name in chain[:-1]} | {"_range": first["_group"]}
+        yield pa.record_batch({**named, "last_time": [last_time], "expected": [expected], "ways": [ways.tobytes()]})
+
+
+def _follow_groups(batches: Iterable[pa.RecordBatch], chain: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Report the open basket as it enters each range. A row without a range, if any, says how it enters the group."""
+    for reports in _groups(batches, chain):
+        state = np.array([(_NEVER, 0, True)], _STATE)
+        for report in reports:
+            if not report["_range"][0].is_valid:
+                state[0] = _values(report, *state.dtype.names)
+                continue
+            if state["basket_no"][0]:
+                named = {name: report[name] for name in (*chain[:-1], "_range")}
+                yield pa.record_batch(named | {name: state[name].tolist() for name in state.dtype.names})
+            state = _crossed(state, report)

@@ -9,7 +9,7 @@ from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES
+from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES, RANGES_PER_GROUP
 from habitlens.operators.time_baskets import assign_baskets, time_baskets_for_limits
 from habitlens.plans.baskets import collect_time_baskets
 from habitlens.plans.baskets_sql import ACCOUNT_BASKETS
@@ -20,8 +20,8 @@ from tests.helpers import assert_same_table, run_sql, settings
 START = datetime(2024, 1, 1)
 LIMITS = (1, 6, 40)
 
-# Few rows then fill many tasks, so some keys are hot and their baskets cross ranges.
-MANY_SMALL_TASKS = {MIN_TASK_ROWS.setting: 1, MAX_TASK_ROWS.setting: 25}
+# Few rows then fill many tasks, so some keys are hot and their baskets cross ranges and groups of them.
+MANY_SMALL_TASKS = {MIN_TASK_ROWS.setting: 1, MAX_TASK_ROWS.setting: 25, RANGES_PER_GROUP.setting: 3}
 
 _EVENT = st.tuples(st.sampled_from(["a", "a", "a", None, None, "b"]), st.integers(0, 1), st.integers(0, 400))
 
@@ -49,11 +49,12 @@ def test_baskets_are_those_of_a_plain_walk(spark, events):
 
 
 @pytest.mark.parametrize("seconds", [3, 20])
-def test_dense_logs_are_exact_though_ranges_report_few_entries(spark, seconds):
+@pytest.mark.parametrize("group_size", [2, 256], ids=["a deep tree", "one group"])
+def test_dense_logs_are_exact_though_ranges_report_few_entries(spark, seconds, group_size):
     draw = random.Random(seconds)
     rows = [(n % 2, START + timedelta(seconds=draw.uniform(0, 60))) for n in range(3000)]
 
-    with settings(spark, {MAX_TASK_ROWS.setting: 350, RANGE_ENTRIES.setting: 3}):
+    with settings(spark, {MAX_TASK_ROWS.setting: 350, RANGE_ENTRIES.setting: 3, RANGES_PER_GROUP.setting: group_size}):
         assigned = assign_baskets(small_table(spark, rows, "shop int, ts timestamp_ntz"), ["shop"], seconds)
         found = sorted(assigned.drop("ts").distinct().collect())
 
