@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitlens.limits import BROADCAST_ROWS
 from habitlens.llm.corpus import or_empty
 from habitlens.llm.joins import salted_join
 from habitlens.llm.reply_trees import MESSAGE_KEY, best_branches
@@ -89,14 +90,28 @@ def format_turn_log(
     """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
 
     Every row is a message, repeated ones too. Rows without a turn come last; ties are ordered by role and text.
-    The shape of such a tree follows from its number of rows, so no text is read until the branches are known.
+    The shape of such a tree follows from its number of rows, so no text is read until the branches are known, and
+    the texts are shuffled once.
     """
     chains = turns.groupBy("conv_id").count().withColumn("message_id", F.explode(F.sequence(F.lit(1), "count")))
     members = best_branches(chains.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0)}))
-    rows = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    contents = rows.select("conv_id", number.cast("long").alias("message_id"), "role", "text")
-    return _format(_with_contents(members, contents, n_branches=1), template, loss_role)
+    rows = turns.select("conv_id", F.col("turn").alias("logged_turn"), or_empty("role"), or_empty("text"))
+    return _format(_with_logged_contents(members, rows), template, loss_role)
+
+
+def _with_logged_contents(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Number the logged rows, and pair each with the one member that has its number."""
+    conversation, order = Window.partitionBy("conv_id"), (F.asc_nulls_last("logged_turn"), "role", "text")
+    if members.count() <= BROADCAST_ROWS.of(members.sparkSession):
+        number = F.row_number().over(conversation.orderBy(*order)).cast("long")
+        return rows.withColumn("message_id", number).join(F.broadcast(members), list(MESSAGE_KEY))
+
+    # A join would shuffle the texts by message and then back. Instead, the members share the shuffle that numbers them.
+    both = rows.unionByName(members, allowMissingColumns=True)
+    number = F.row_number().over(conversation.orderBy(F.asc_nulls_first("message_id"), *order))
+    pairs = both.withColumn("message_id", F.coalesce("message_id", number)).groupBy(*MESSAGE_KEY)
+    halves = (F.max(name).alias(name) for name in ("branch", "score", "turn", "role", "text"))
+    return pairs.agg(*halves).where(F.col("branch").isNotNull())
 
 
 def _with_contents(members: DataFrame, contents: DataFrame, n_branches: int | None) -> DataFrame:

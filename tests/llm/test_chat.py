@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from habitlens.limits import BROADCAST_ROWS
 from habitlens.llm.chat import ChatTemplate, format_reply_trees, format_turn_log
 from habitlens.llm.reply_trees import best_branches
 from habitlens.runtime import small_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, settings
 from tests.llm.helpers import prose, with_clashes
 
 TEMPLATE = ChatTemplate()
@@ -91,6 +92,18 @@ def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
     assert row.loss_spans == [(75, 75), (104, 104)]
 
 
+def test_a_log_too_large_to_broadcast_gives_the_same_texts_in_one_shuffle(spark):
+    draw = random.Random(0)
+    choices = [None, 1, 2], [None, 0, 1, 5], [None, "user", "assistant"], [None, "", "a", "</s>"]
+    turns = turns_of(spark, [tuple(map(draw.choice, choices)) for _ in range(20)])
+    expected = sorted(format_turn_log(turns).collect())
+
+    with settings(spark, {BROADCAST_ROWS.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        formatted = format_turn_log(turns)
+        assert plan_of(formatted).count("hashpartitioning(") == 1
+        assert sorted(formatted.collect()) == expected
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(messages_of(spark, [])).collect() == []
     assert format_turn_log(turns_of(spark, [])).collect() == []
