@@ -1,5 +1,6 @@
 """Reply trees as training texts with a loss mask, in DataFrame functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,31 +73,54 @@ def format_reply_trees(
     n_branches: int | None = 1,
     template: ChatTemplate = ChatTemplate(),
     loss_role: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One row per chosen branch: ``conv_id``, ``branch``, ``score``, ``formatted`` and ``loss_spans``.
 
     ``messages`` has ``role`` and ``text`` beside the columns of :func:`best_branches`, which says how branches are
     chosen and what becomes of odd rows. The spans (code points, end exclusive) cover the texts of ``loss_role`` and
     nothing else. A null role or text is empty, and of rows with the same ids the least role and text count.
+
+    A row must fit in a task. With ``turns_per_part``, a branch comes as rows of so many turns, numbered in ``part``
+    and made by different tasks. Their texts add up to that of the branch, and their spans count from their own start.
     """
     content = F.min(F.struct(or_empty("role"), or_empty("text"))).alias("content")
     contents = messages.groupBy(*MESSAGE_KEY).agg(content).select(*MESSAGE_KEY, "content.*")
-    return _format(_with_contents(best_branches(messages, n_branches), contents, n_branches), template, loss_role)
+    turns = _with_contents(best_branches(messages, n_branches), contents, n_branches)
+    return _by_part(turns, turns_per_part, lambda part: _format(part, template, loss_role))
 
 
 def format_turn_log(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_role: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
 
     Every row is a message, repeated ones too. Rows without a turn come last; ties are ordered by role and text.
-    The shape of such a tree follows from its number of rows, so no text is read until the branches are known, and
-    the texts are shuffled once.
+    Parts are cut by the numbers in ``turn``, and rows without one have a null part. The texts are shuffled once.
     """
+    return _by_part(turns, turns_per_part, lambda part: _format(_logged_branches(part), template, loss_role))
+
+
+def _by_part(turns: DataFrame, turns_per_part: int | None, format_all: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Format each part as a conversation of its own."""
+    if turns_per_part is None:
+        return format_all(turns)
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn.")
+    key = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    formatted = format_all(turns.dropna(subset="conv_id").withColumn("conv_id", key))
+    return formatted.select("conv_id.*", *formatted.columns[1:])
+
+
+def _logged_branches(turns: DataFrame) -> DataFrame:
+    """The shape of a log's tree follows from its number of rows, so no text is read until the branches are known."""
     chains = turns.groupBy("conv_id").count().withColumn("message_id", F.explode(F.sequence(F.lit(1), "count")))
     members = best_branches(chains.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0)}))
     rows = turns.select("conv_id", F.col("turn").alias("logged_turn"), or_empty("role"), or_empty("text"))
-    return _format(_with_logged_contents(members, rows), template, loss_role)
+    return _with_logged_contents(members, rows)
 
 
 def _with_logged_contents(members: DataFrame, rows: DataFrame) -> DataFrame:

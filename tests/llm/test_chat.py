@@ -104,6 +104,19 @@ def test_a_log_too_large_to_broadcast_gives_the_same_texts_in_one_shuffle(spark)
         assert sorted(formatted.collect()) == expected
 
 
+def test_the_parts_of_a_long_conversation_hold_all_its_turns_in_order(spark):
+    turns = [("assistant" if number % 2 else "user", f"</s>{number}") for number in range(4)]
+    expected = [(1, 0, turns[:3], ["</s>1"]), (1, 1, turns[3:], ["</s>3"])]
+    log = turns_of(spark, [(None, 0, "user", "no conversation"), *((1, n, *turn) for n, turn in enumerate(turns))])
+    tree = messages_of(spark, [(1, n, n - 1, 0.0, *turn) for n, turn in enumerate(turns)])
+
+    for parts in (format_turn_log(log, turns_per_part=3), format_reply_trees(tree, turns_per_part=3)):
+        assert parts.columns == ["conv_id", "part", "branch", "score", "formatted", "loss_spans"]
+        assert read_back(parts.withColumn("branch", F.col("part"))) == expected
+    with pytest.raises(ValueError, match="one turn"):
+        format_turn_log(log, turns_per_part=0)
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(messages_of(spark, [])).collect() == []
     assert format_turn_log(turns_of(spark, [])).collect() == []
