@@ -77,9 +77,17 @@ def source_mixture(
     target_entropy: float | None = None,
     max_epochs: float = Recipe.max_epochs,
     budget: float = Recipe.budget,
+    tokenizer: str | None = None,
 ) -> DataFrame:
-    """Draw documents so that the sources' shares of the words become more even; one row per draw."""
-    return mixing_schedule(read_corpus(spark, data_dir), Recipe(target_entropy, max_epochs, budget))
+    """Draw documents so that the sources' shares of the tokens become more even; one row per draw.
+
+    Tokens are those of the ``tokenizer`` file, or without one the words between white space.
+    """
+    docs, recipe = read_corpus(spark, data_dir), Recipe(target_entropy, max_epochs, budget)
+    if tokenizer is None:
+        return mixing_schedule(docs, recipe)
+    sized = count_tokens(spread(docs, "doc_id"), BpeModel(tokenizer), carried=["source"])
+    return mixing_schedule(sized, recipe, F.col("n_tokens"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +132,15 @@ def token_count_report(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def chat_training_texts(spark: SparkSession, data_dir: str, *, n_branches: int = 1) -> DataFrame:
-    """Format the best branches of every conversation, with a loss mask over the answers; one row per branch.
+def chat_training_texts(
+    spark: SparkSession, data_dir: str, *, n_branches: int = 1, turns_per_part: int = 10_000
+) -> DataFrame:
+    """Format the best branches of every conversation, with a loss mask over the answers.
 
+    A branch is one row, or several numbered parts if it is longer than ``turns_per_part``.
     ``conversations`` holds reply trees if it has a ``parent_id``, and else one row per numbered ``turn``.
     """
     logged = read_corpus(spark, data_dir, "conversations")
-    return format_reply_trees(logged, n_branches) if "parent_id" in logged.columns else format_turn_log(logged)
+    if "parent_id" in logged.columns:
+        return format_reply_trees(logged, n_branches, turns_per_part=turns_per_part)
+    return format_turn_log(logged, turns_per_part=turns_per_part)

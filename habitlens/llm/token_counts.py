@@ -1,6 +1,6 @@
 """Token counts without token ids: each pre-token's length comes from a broadcast table or a worker's own cache."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -88,21 +88,26 @@ class _TwoTierCounter:
 
 
 def count_tokens(
-    docs: DataFrame, model: BpeModel, frequent: pa.Array | None = None, n_cache_slots: int = 1 << 21
+    docs: DataFrame,
+    model: BpeModel,
+    frequent: pa.Array | None = None,
+    n_cache_slots: int = 1 << 21,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, whatever its id; 0 for null and empty texts.
 
     The counts are the lengths of what :func:`encode_documents` gives, and come from one pass with no shuffle.
     ``frequent`` is the result of :func:`frequent_pretokens` for any corpus, by default 65,536 words of this one.
-    It decides speed, never counts.
+    It decides speed, never counts. The columns named in ``carried`` are passed through.
     """
     frequent = frequent_pretokens(docs, model, 65_536) if frequent is None else frequent
     counter = broadcast(docs.sparkSession, _TwoTierCounter(model, frequent, n_cache_slots))
-    schema = "doc_id long, n_bytes long, n_tokens long"
-    return id_and_readable_text(docs).mapInArrow(partial(_count, counter=counter), schema)
+    texts = id_and_readable_text(docs, *carried)
+    schema = texts.drop("text").schema.toNullable().add("n_bytes", "long").add("n_tokens", "long")
+    return texts.mapInArrow(partial(_count, counter=counter), schema)
 
 
 def _count(batches: Iterator[pa.RecordBatch], counter: Broadcast) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, WORD_SLAB_BYTES):
-        counts = {"n_bytes": byte_lengths(slab["text"]), "n_tokens": counter.value.count(slab["text"])}
-        yield pa.record_batch({"doc_id": slab["doc_id"], **counts})
+        sized = slab.drop_columns("text").append_column("n_bytes", pa.array(byte_lengths(slab["text"])))
+        yield sized.append_column("n_tokens", pa.array(counter.value.count(slab["text"])))

@@ -1,14 +1,17 @@
 """Temperature weights against their targets, and the draws against the weights."""
 
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from habitlens.llm import jobs
 from habitlens.llm.mixing import Recipe, mix_documents, mixing_schedule
 from habitlens.runtime import small_table
+from tests.helpers import read
 from tests.llm.helpers import in_any_order, odd_rows, with_clashes
 
 SIZES, N_SOURCES = np.array([10.0, 200.0, 9000.0]), np.array([2.0, 1.0, 1.0])
@@ -82,6 +85,18 @@ def test_odd_rows_come_once_per_epoch_with_all_their_columns(spark):
     assert in_any_order(mixed.select("doc_id", "text", "source").collect()) == in_any_order(rows * 2)
 
 
+def test_sources_can_be_weighed_by_the_tokens_of_a_tokenizer(spark, small_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, docs = Tokenizer.from_file(path), read(small_dir, "documents").to_pandas()
+    docs["n_tokens"] = [len(library.encode(text, add_special_tokens=False)) for text in docs.text.fillna("")]
+
+    draws = jobs.source_mixture(spark, small_dir, tokenizer=path).toPandas()
+
+    powers = docs.groupby("source").n_tokens.sum() ** draws.exponent[0]
+    assert draws.n_tokens.tolist() == docs.set_index("doc_id").n_tokens[draws.doc_id].tolist()
+    assert draws.weight.tolist() == pytest.approx((powers / powers.sum())[draws.source].tolist())
+
+
 def test_no_rows_give_no_draws(spark):
     assert mix_documents(sourced(spark, [])).collect() == []
 
