@@ -41,9 +41,9 @@ def genre_dictionary(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_catalog(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read a catalog file. A malformed line fails the query if ``strict``, and is skipped otherwise."""
-    return parse_catalog_lines(scan_text(spark, path, binary=True)).rows(strict)
+def scan_catalog(spark: SparkSession, path: str, strict: bool = True, rejects_dir: str | None = None) -> DataFrame:
+    """Read a catalog file. Malformed lines go to ``rejects_dir``, or else fail a ``strict`` query or are skipped."""
+    return parse_catalog_lines(scan_text(spark, path, binary=True)).rows(strict, rejects_dir)
 
 
 def scan_genres(spark: SparkSession, path: str) -> DataFrame:

@@ -87,8 +87,16 @@ class ParsedLines:
         with cached(self.lines.withColumn("raw_line", F.when(~F.col("is_valid"), F.col("raw_line")))) as lines:
             yield ParsedLines(lines)
 
-    def rows(self, strict: bool) -> DataFrame:
-        """The :attr:`valid` rows. If ``strict``, the query fails at a bad line and says where it is."""
+    def rows(self, strict: bool, rejects_dir: str | None = None) -> DataFrame:
+        """The :attr:`valid` rows.
+
+        With ``rejects_dir``, which must be new, the :attr:`rejected` lines are written there as Parquet. Without it,
+        a ``strict`` query fails at a bad line and says where it is, and any other skips it.
+        """
+        if rejects_dir:
+            with self.parsed_once() as lines:
+                lines.rejected.write.parquet(rejects_dir)
+                return checkpointed(lines.valid)
         if not strict:
             return self.valid
         place = F.concat_ws(":", *(F.col(name).cast("string") for name in self._position))

@@ -34,7 +34,12 @@ def parse_log_lines(lines: DataFrame, time_field: int = 0, item_field: int = 4)
 
 
 def scan_event_log(
-    spark: SparkSession, path: str, time_field: int = 0, item_field: int = 4, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    time_field: int = 0,
+    item_field: int = 4,
+    strict: bool = True,
+    rejects_dir: str | None = None,
 ) -> DataFrame:
-    """Read shop logs. A malformed line fails the query if ``strict``, and is skipped otherwise."""
-    return parse_log_lines(scan_text(spark, path, binary=True), time_field, item_field).rows(strict)
+    """Read shop logs. Malformed lines go to ``rejects_dir``, or else fail a ``strict`` query or are skipped."""
+    return parse_log_lines(scan_text(spark, path, binary=True), time_field, item_field).rows(strict, rejects_dir)

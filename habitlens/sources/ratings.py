@@ -29,6 +29,6 @@ def parse_rating_lines(lines: DataFrame) -> ParsedLines:
     return ParsedLines(lines.withColumns(typed))
 
 
-def scan_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read rating files. A malformed line fails the query if ``strict``, and is skipped otherwise."""
-    return parse_rating_lines(scan_text(spark, path)).rows(strict)
+def scan_ratings(spark: SparkSession, path: str, strict: bool = True, rejects_dir: str | None = None) -> DataFrame:
+    """Read rating files. Malformed lines go to ``rejects_dir``, or else fail a ``strict`` query or are skipped."""
+    return parse_rating_lines(scan_text(spark, path)).rows(strict, rejects_dir)

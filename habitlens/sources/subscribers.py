@@ -57,6 +57,6 @@ def parse_subscriber_lines(lines: DataFrame) -> ParsedLines:
     )
 
 
-def scan_subscribers(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read subscriber files. A malformed line fails the query if ``strict``, and is skipped otherwise."""
-    return parse_subscriber_lines(scan_text(spark, path)).rows(strict)
+def scan_subscribers(spark: SparkSession, path: str, strict: bool = True, rejects_dir: str | None = None) -> DataFrame:
+    """Read subscriber files. Malformed lines go to ``rejects_dir``, or else fail a ``strict`` query or are skipped."""
+    return parse_subscriber_lines(scan_text(spark, path)).rows(strict, rejects_dir)

@@ -81,6 +81,15 @@ def test_a_strict_scan_names_the_bad_line(spark, tmp_path):
         scan_ratings(spark, str(tmp_path)).collect()
 
 
+def test_a_scan_can_set_bad_lines_aside_but_replaces_no_folder(spark, tmp_path):
+    feed, rejects_dir = tmp_path / "day.tsv", str(tmp_path / "rejects")
+    feed.write_text("5,6,3\n5\t6\t3.5\t99\n")
+    assert scan_ratings(spark, str(feed), rejects_dir=rejects_dir).collect() == [("day.tsv", 2, 5, 6, 3.5, 99)]
+    with pytest.raises(PySparkException, match="already exists"):
+        scan_ratings(spark, str(feed), rejects_dir=rejects_dir)
+    assert spark.read.parquet(rejects_dir).collect() == [("day.tsv", 1, "5,6,3")]
+
+
 def test_catalog_and_dictionary_files(spark, tmp_path):
     (tmp_path / "catalog").write_bytes("3|Café (1999)|01-Jan-1999||u|0|1\n".encode("latin-1"))
     (tmp_path / "genres").write_text("Heist|0\n\nFarce|1\n")
