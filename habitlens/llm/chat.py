@@ -1,5 +1,6 @@
 """Reply trees as training texts with a loss mask, in DataFrame functions only."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.limits import BROADCAST_ROWS
+from habitlens.llm.columns import once
 from habitlens.llm.corpus import or_empty
 from habitlens.llm.joins import salted_join
 from habitlens.llm.reply_trees import MESSAGE_KEY, best_branches
@@ -58,11 +60,16 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.close_turn}\E"), ""), read)
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
-        """The texts under a loss mask, unescaped."""
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"])),
-        )
+        """The texts under a loss mask, unescaped.
+
+        They are cut from UTF-32, since in UTF-8 Spark would count through the whole conversation for every span.
+        """
+
+        def read(points: Column, span: Column) -> Column:
+            covered = F.substring(points, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return self.unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), covered), "UTF-32"))
+
+        return once(F.encode(formatted, "UTF-32"), lambda points: F.transform(loss_spans, lambda s: read(points, s)))
 
     def _first_characters(self, backslashes: str) -> str:
         return "(" + "|".join(rf"\Q{mark[0]}\E(?={backslashes}\Q{mark[1:]}\E)" for mark in self.marks) + ")"

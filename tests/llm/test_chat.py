@@ -66,6 +66,15 @@ def test_orphans_cycles_repeats_and_missing_ids(spark):
     ]
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_in_one_pass(spark):
+    n_turns, answer = 30_000, "\ufeff🙂 " + "é" * 60
+    turn = f"{TEMPLATE.open_role}assistant{TEMPLATE.open_text}{answer}{TEMPLATE.close_turn}"
+    starts = range(turn.index(answer), n_turns * len(turn), len(turn))
+    spans = [{"start": start, "end": start + len(answer)} for start in starts]
+    chat = small_table(spark, [(turn * n_turns, spans)], "formatted string, spans array<struct<start int, end int>>")
+    assert chat.select(TEMPLATE.read_masked(F.col("formatted"), F.col("spans"))).first()[0] == [answer] * n_turns
+
+
 def test_no_text_or_role_can_forge_a_mark_and_all_read_back(spark):
     draw = random.Random(0)
     pieces = [*TEMPLATE.marks, *(mark[1:] for mark in TEMPLATE.marks), "<", "[", "\\", "\\", "\n", "$1", "🙂"]
