@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from habitlens.llm.bpe import BpeModel
 from habitlens.llm.corpus import id_and_readable_text
 from habitlens.llm.sharing import broadcast
-from habitlens.llm.slabs import SLAB_BYTES, byte_lengths, offsets_of, slabs, texts_of
+from habitlens.llm.slabs import SLAB_BYTES, buffers_of, byte_lengths, offsets_of, slabs, texts_of
 
 # Larger slabs than elsewhere, since each distinct word of a slab is looked up only once.
 WORD_SLAB_BYTES = 2 * SLAB_BYTES
@@ -54,20 +54,39 @@ class Splitter:
     result follows that library's version of Unicode and not Python's. A special token is one pre-token.
     """
 
-    def __init__(self, model: BpeModel):
+    def __init__(self, model: BpeModel, passage_bytes: int = SLAB_BYTES):
         steps = model.text_rules["pre_tokenizer"].get("pretokenizers", [{}])
         normalizers = (model.text_rules["normalizer"] or {}).get("normalizers")
         if steps[0].get("pattern") != {"Regex": _PATTERN} or normalizers != _NORMALIZERS:
             raise ValueError("The tokenizer normalises or splits text by rules that are not supported.")
+        if re.search(r"\s", "".join(model.special_ids)):
+            raise ValueError("Special tokens that hold white space are not supported.")
         no_words = {"type": "BPE", "vocab": {}, "merges": []}
         self._rules = Tokenizer.from_str(json.dumps({**model.text_rules, "model": no_words}))
         longest_first = sorted(model.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._classes = np.full(_N_CODE_POINTS, _UNSEEN, np.uint8)
         self._lowered = np.zeros(_N_CODE_POINTS, np.uint32)
+        self._passage_bytes = passage_bytes
 
     def split(self, texts: pa.Array) -> Pretokens:
-        """The pre-tokens of all the texts."""
+        """The pre-tokens of all the texts.
+
+        The working arrays take some twenty times a text's size. So a text of more than ``passage_bytes`` is worked
+        through in passages that end at white space, across which no rule reaches.
+        """
+        if byte_lengths(texts).max() <= self._passage_bytes:
+            return self._split_at_once(texts)
+        raw, text_starts = buffers_of(texts)
+        passages = re.finditer(rb"(?s).{%d}\S*" % self._passage_bytes, raw)
+        bounds = np.union1d(text_starts, [passage.end() for passage in passages])
+        batch = pa.record_batch({"text": texts_of(raw, bounds)})
+        parts = [self._split_at_once(slab["text"]) for slab in slabs([batch], self._passage_bytes)]
+        merged = pa.concat_arrays([pa.DictionaryArray.from_arrays(part.numbers, part.distinct) for part in parts])
+        offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+        return Pretokens(merged.dictionary, merged.indices.to_numpy(), offsets[np.searchsorted(bounds, text_starts)])
+
+    def _split_at_once(self, texts: pa.Array) -> Pretokens:
         parts = [self._special.split(text) for text in texts.to_pylist()]
         pieces = [piece for part in parts for piece in part]
         pieces = [piece if unicodedata.is_normalized("NFC", piece) else self._normal(piece) for piece in pieces]

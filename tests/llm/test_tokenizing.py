@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +68,25 @@ def test_every_character_of_the_first_planes_is_treated_as_the_library_does(mode
     assert own_ids(model, splitter, texts) == [ids_by(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("passage_bytes", [1, 7, 100])
+def test_texts_that_are_cut_into_passages_keep_their_ids(model, library, passage_bytes):
+    draw, pieces = random.Random(passage_bytes), [*TRICKY_PIECES, *" \t\r\v\f"]
+    texts = ["", "x" * 300, *("".join(draw.choices(pieces, k=draw.choice([0, 1, 200]))) for _ in range(60)), ""]
+    assert own_ids(model, Splitter(model, passage_bytes), texts) == [ids_by(library, text) for text in texts]
+
+
+def test_a_very_long_text_is_split_in_a_small_multiple_of_its_size(model):
+    texts, in_passages = pa.array([f"{prose(1000)} " * 500]), Splitter(model, passage_bytes=50_000)
+    tracemalloc.start()
+    try:
+        n_words = len(in_passages.split(texts).numbers)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_words == 500_000
+    assert peak < 3 * texts.nbytes
+
+
 def test_long_words_merge_in_the_same_order(model, splitter, library):
     draw = random.Random(0)
     texts = ["a" * 5001, "!" * 161, *("".join(draw.choices("theand", k=n)) for n in (60, 159, 160, 161, 400, 20_000))]
