@@ -91,12 +91,24 @@ def mixing_schedule(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column |
         return checkpointed(draws.select(*columns, F.lit(exponent).alias("exponent")))
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as :func:`mixing_schedule` draws it."""
+def mix_documents(
+    docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None, n_shards: int | None = None
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, each as often as :func:`mixing_schedule` draws it.
+
+    With ``n_shards``, they come in the order of the schedule and in so many partitions, each with the target weights
+    and an even share of the tokens. That costs a shuffle of the texts.
+    """
+    if n_shards is not None and n_shards < 1:
+        raise ValueError("A mixture needs at least one shard.")
     schedule = mixing_schedule(docs, recipe, tokens)
     weight = schedule.agg(F.sum(as_narrow_rows(F.col("source").cast("string")))).first()
-    draws = broadcast_if_small(schedule.select(*_keys()), weight[0] or 0)
-    return docs.select(*_keys(), F.struct("*").alias("row")).join(draws, ["origin", "unit"]).select("row.*")
+    draws = broadcast_if_small(schedule.select(*_keys(), "position"), weight[0] or 0)
+    drawn = docs.select(*_keys(), F.struct("*").alias("row")).join(draws, ["origin", "unit"])
+    if n_shards:
+        shard = F.least(F.floor(F.col("position") * n_shards), F.lit(n_shards - 1)).cast("int")
+        drawn = drawn.repartitionById(n_shards, shard).sortWithinPartitions("position", "origin", "unit")
+    return drawn.select("row.*")
 
 
 def _keys() -> list[Column]:

@@ -67,6 +67,18 @@ def test_draws_spend_each_budget_evenly_from_the_start(spark):
     assert draws[draws.source == "small"].epoch.max() >= 2 and draws[draws.source == "large"].epoch.max() == 0
 
 
+def test_shards_follow_the_schedule_and_each_has_the_target_weights(spark):
+    recipe = Recipe(target_entropy=0.8, max_epochs=9)
+    schedule = mixing_schedule(skewed(spark), recipe, F.col("n")).toPandas()
+
+    mixed = mix_documents(with_clashes(skewed(spark)), recipe, F.col("n"), n_shards=5)
+
+    rows = mixed.select("doc_id", "source", "n", F.spark_partition_id().alias("shard")).toPandas()
+    assert rows.doc_id.tolist() == schedule.sort_values(["position", "source", "doc_id"]).doc_id.tolist()
+    budgets = schedule.groupby("source").n_tokens.sum()
+    assert rows.groupby(["shard", "source"]).n.sum().tolist() == pytest.approx([*budgets / 5] * 5, abs=10)
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_draws_follow_the_seed_and_not_the_layout(spark):
     def drawn(docs, seed):
