@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.operators.relational import first_per_group
+from habitlens.operators.skew import join_catalog
 
 
 def attach_titles(rows: DataFrame, movies: DataFrame, on: str = "movie_id", name: str = "title") -> DataFrame:
     """Add the title of the movie in column ``on``; null for a movie that the catalog lacks."""
-    return rows.join(movies.select(F.col("movie_id").alias(on), F.col("title").alias(name)), on, "left")
+    return join_catalog(rows, movies.select(F.col("movie_id").alias(on), F.col("title").alias(name)), on, "left")
 
 
 def _named_flags(movies: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Predictions and rankings from tables of factors, whether just fitted or exported long ago."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from habitlens.functions.vectors import dot, norm, squared_distance
 from habitlens.operators.ratings import PAIR, rated_pairs
 from habitlens.operators.relational import sample_by_key, top_rows
-from habitlens.operators.skew import salted_join
+from habitlens.operators.skew import join_catalog, salted_join
 from habitlens.operators.vector_search import search_in
-from habitlens.runtime import checkpointed
+from habitlens.runtime import checkpointed, will_be_broadcast
 
 _FIRST_SAMPLE = 512
 
@@ -48,19 +49,18 @@ def vector_of(vectors: DataFrame, wanted_id: int) -> Column:
 
 def predict_ratings(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Add ``prediction`` to rows with a user and a movie, which may repeat at will. Those without vectors drop out."""
-    # Users are joined first: that is the shuffle, and it should not carry movie vectors.
-    with_users = salted_join(pairs, model.user_vectors.toDF("user_id", "user_features"), "user_id")
-    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id")
+    users, movies = _named_vectors(model)
+    with_both = _with_both_sides(pairs, lambda rows: salted_join(rows, users, "user_id"), movies)
     return with_both.select(*pairs.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
 
 
 def predict_cells(cells: DataFrame, model: FactorModel) -> DataFrame:
     """Add ``prediction``, null without both vectors, to rows that are already merged by user and movie.
 
-    The catalog then bounds a user's rows, so no key needs salt.
+    The catalog then bounds a user's rows, so no user needs salt.
     """
-    with_users = cells.join(model.user_vectors.toDF("user_id", "user_features"), "user_id", "left")
-    with_both = with_users.join(model.movie_vectors.toDF("movie_id", "movie_features"), "movie_id", "left")
+    users, movies = _named_vectors(model)
+    with_both = _with_both_sides(cells, lambda rows: rows.join(users, "user_id", "left"), movies, "left")
     return with_both.select(*cells.columns, dot("user_features", "movie_features", unrolled=True).alias("prediction"))
 
 
@@ -71,7 +71,7 @@ def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
         for side, vectors in model.sides.items()
     )
     product = dot("user_features", "movie_features", unrolled=True)
-    with_both = pairs.join(users, "user_id").join(movies, "movie_id")
+    with_both = _with_both_sides(pairs, lambda rows: rows.join(users, "user_id"), movies)
     return with_both.select(
         *PAIR,
         product.alias("dot"),
@@ -82,6 +82,19 @@ def pair_geometry(pairs: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
+def _named_vectors(model: FactorModel) -> tuple[DataFrame, DataFrame]:
+    return model.user_vectors.toDF("user_id", "user_features"), model.movie_vectors.toDF("movie_id", "movie_features")
+
+
+def _with_both_sides(
+    pairs: DataFrame, join_users: Callable[[DataFrame], DataFrame], movies: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Broadcast movies join last, so that no shuffle carries them. Others join first, while the rows are narrow."""
+    if will_be_broadcast(movies):
+        return join_users(pairs).join(movies, "movie_id", how)
+    return join_users(join_catalog(pairs, movies, "movie_id", how))
+
+
 def recommend_for_user(model: FactorModel, user_id: int, k: int) -> DataFrame:
     """``movie_id, score, rank`` of one user's ``k`` best movies; nothing for an unknown user."""
     scored = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
 from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS
-from habitlens.runtime import cached, task_count
+from habitlens.runtime import cached, checkpointed, task_count, will_be_broadcast
 
 # Sampled rows of a key that is just hot. They give its size to about a tenth.
 _SAMPLED_PER_SHARE = 100
@@ -58,21 +58,34 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, size: int, *keys: str
     return salted_join(facts, dimension, *keys)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
-    """An inner join on keys of the same types that cuts each hot key into pieces, by its share of the facts."""
+def join_catalog(facts: DataFrame, catalog: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a table that Spark usually broadcasts. If that is too large, hot keys are salted.
+
+    The facts are then computed once before they are sampled, since they may be costly.
+    """
+    if will_be_broadcast(catalog):
+        return facts.join(catalog, key, how)
+    return salted_join(checkpointed(facts), catalog, key, how=how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that cuts each hot key into pieces, by its share of the facts."""
     n_rows = facts.count()
     n_tasks = task_count(facts.sparkSession, n_rows)
     n_shares = min(_SALTS_PER_TASK * n_tasks, _MAX_SALTS)
     sizes = _hot_key_sizes(facts, keys, n_rows, n_shares) if n_tasks > 1 else {}
     if not sizes:
-        return facts.join(dimension, list(keys))
+        return facts.join(dimension, list(keys), how)
 
+    # Both sides must know a hot key by the same fingerprint, and an int does not hash like the equal long.
+    retyped = {name: kind for name, kind in facts.dtypes if name in keys and (name, kind) not in dimension.dtypes}
+    dimension = dimension.withColumns({name: F.col(name).try_cast(kind) for name, kind in retyped.items()})
     pieces = ", ".join(f"{hot_key}L, {math.ceil(n_shares * size / n_rows)}" for hot_key, size in sizes.items())
     n_pieces = F.when(_is_among(keys, sizes), F.expr(f"map({pieces})[{_fingerprint(keys)}]")).otherwise(1)
     # The partition id parts identical rows. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), n_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"])
+    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
 
 

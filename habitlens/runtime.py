@@ -89,6 +89,12 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's size, as the planner knows it, is within Spark's own bound for broadcasts. No job runs."""
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def collect_if_small(vectors: DataFrame) -> pa.Table | None:
     """All the vectors if they fit one matrix, else None. At most one row too many is ever fetched."""
     bound = MATRIX_ROWS.of(vectors.sparkSession)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS
 from habitlens.operators.arrays import whole_keys
+from habitlens.operators.catalog import attach_titles
 from habitlens.operators.late_events import unsettled
 from habitlens.operators.relational import running_totals, top_rows
 from habitlens.operators.skew import join_dimension, salted_join
@@ -39,12 +40,22 @@ def largest_share(rows):
 
 
 @pytest.mark.usefixtures("plain_shuffles")
-def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, key_type):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast(key_type).alias("key")
     joined = salted_join(spark.range(N_ROWS, numPartitions=64).select(key), spark.range(N_ROWS).toDF("key"), "key")
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_a_hot_movie_gets_its_title_in_many_tasks_and_unknown_movies_stay(spark):
+    rows = spark.range(N_ROWS).withColumn("movie_id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    movies = spark.range(N_ROWS // 2).selectExpr("id AS movie_id", "string(id) AS title")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        titled = attach_titles(rows, movies).where(f"title <=> if(movie_id < {N_ROWS // 2}, string(movie_id), NULL)")
+        assert largest_share(titled) < 0.25
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 def test_a_file_with_half_of_the_baskets_is_mined_by_many_tasks(spark):
     file_name = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000).cast("string").alias("file_name")
