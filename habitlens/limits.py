@@ -32,6 +32,9 @@ MAX_TASK_ROWS = Limit("spark.habitlens.maxTaskRows", 5_000_000)
 # Rows below which one more such task costs more than it saves.
 MIN_TASK_ROWS = Limit("spark.habitlens.minTaskRows", 20_000)
 
+# The even share of a task that keeps a group for nearly every row, in several hash tables at once.
+AGGREGATE_ROWS = Limit("spark.habitlens.aggregateRows", 500_000)
+
 # Ways of being entered that one range of a hot key's events reports at a time. Logs in whole seconds have at
 # most one per second of the basket time limit.
 RANGE_ENTRIES = Limit("spark.habitlens.rangeEntries", 8192)

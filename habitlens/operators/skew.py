@@ -4,14 +4,14 @@ Hot keys are found in a sample. That decides only where rows go; every row takes
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.functions.hashing import SEED
-from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS
+from habitlens.limits import AGGREGATE_ROWS, BROADCAST_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS
 from habitlens.runtime import cached, checkpointed, task_count, will_be_broadcast
 
 # Sampled rows of a key that is just hot. They give its size to about a tenth.
@@ -51,6 +51,21 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Part, Part]:
     return Part(rows.where(~is_hot), max(n_rows - n_hot, 1)), Part(rows.where(is_hot), n_hot)
 
 
+def aggregate_within_keys(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)``, for many small groups that never span two values of ``keys``, in tasks of bounded size.
+
+    Merging such groups before a shuffle saves little and fills a hash table as large as the task's input. So
+    ordinary keys are dealt out whole, to more tasks the more rows there are. Only hot keys are merged where they lie.
+    """
+    spark = rows.sparkSession
+    ordinary, hot = split_hot_keys(rows, keys)
+    n_tasks = max(task_count(spark, ordinary.n_rows), math.ceil(ordinary.n_rows / AGGREGATE_ROWS.of(spark)))
+    groups = aggregate(ordinary.rows.repartition(n_tasks, *keys))
+    return groups.unionByName(aggregate(hot.rows)) if hot.n_rows else groups
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, size: int, *keys: str) -> DataFrame:
     """An inner join that broadcasts a dimension of ``size`` narrow rows if it may, and salts hot keys otherwise."""
     if size <= BROADCAST_ROWS.of(facts.sparkSession):

@@ -18,7 +18,9 @@ from habitlens.operators.ratings import (
     with_stars,
 )
 from habitlens.operators.relational import top_rows
+from habitlens.operators.skew import aggregate_within_keys
 from habitlens.plans.steps import genres_of_movies, of_user, stored_genres, titled
+from habitlens.runtime import broadcast_if_small
 from habitlens.sources.tables import read_table
 
 
@@ -64,16 +66,22 @@ def decode_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every user's taste: how often and how well they rate each genre."""
-    cells = rating_cells(with_stars(read_table(spark, data_dir, "ratings")))
-    return (
-        cells.join(genres_of_movies(spark, data_dir), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.count("*").alias("n_movies"),
-            mean_over_cells().alias("mean_rating"),
+    genres = genres_of_movies(spark, data_dir)
+    genres = broadcast_if_small(genres, genres.count())
+
+    def profiles(ratings: DataFrame) -> DataFrame:
+        return (
+            rating_cells(ratings)
+            .join(genres, "movie_id")
+            .groupBy("user_id", "genre")
+            .agg(
+                F.sum("n_ratings").alias("n_ratings"),
+                F.count("*").alias("n_movies"),
+                mean_over_cells().alias("mean_rating"),
+            )
         )
-    )
+
+    return aggregate_within_keys(with_stars(read_table(spark, data_dir, "ratings")), ["user_id"], profiles)
 
 
 def split_ratings(
