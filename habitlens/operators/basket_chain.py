Stop single_sequence_baskets sending null lists to Python

Symptom: Cutting one long log, or one very busy account, into baskets took far more JVM CPU than reading and sorting it.
Evidence: On 2 million events, the two stages that hand the time ranges to Python took 67 of 76 JVM CPU seconds. The open-basket column was a null list on nearly every row, and Spark's Arrow writer goes back over a run of null lists for each row it adds.
Fix: The first pass leaves that column out, and later rows without a note carry an empty list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 412 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4827 -> 1528 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1041 -> 400 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -49,13 +49,14 @@ def with_open_baskets(events: DataFrame, n_ranges: int, keys: Sequence[str], lim
     places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranged = checkpointed(events.withColumns(places))
     report = partial(_edge_reports, keys=keys, limits=limits, n_ways=RANGE_ENTRIES.of(ranged.sparkSession))
-    noted = ranged.withColumn("_open", F.lit(None).cast(f"array<struct<{_OPEN_BASKET}>>"))
+    times = ranged.select(*keys, "ts", "_range")
     while True:
-        reports = noted.select(*keys, "ts", "_range", "_open").mapInArrow(report, _keyed(ranged, keys, _REPORT))
+        reports = times.mapInArrow(report, _keyed(ranged, keys, _REPORT))
         inherited = checkpointed(_inherited(reports, n_ranges, keys).drop(*keys))
         noted = _noted_on_first_rows(ranged, inherited, n_ranges, len(limits))
         if inherited.where(~F.col("is_exact")).isEmpty():
             return noted.drop("_range")
+        times = noted.select(*keys, "ts", "_range", "_open")
 
 
 def open_basket_of(rows: pa.Table, limit: int) -> tuple[int, int] | None:
@@ -69,9 +70,11 @@ def _noted_on_first_rows(ranged: DataFrame, inherited: DataFrame, n_ranges: int,
     baskets = F.collect_list(F.struct(StructType.fromDDL(_OPEN_BASKET).names)).alias("_open")
     notes = inherited.groupBy(first_row).agg(baskets)
     if n_ranges * n_limits <= BROADCAST_ROWS.of(ranged.sparkSession):
-        return ranged.join(F.broadcast(notes), "_row", "left").drop("_row")
-    restored = ranged.join(notes, "_row", "left").repartitionById(n_ranges, "_range")
-    return restored.sortWithinPartitions("_row").drop("_row")
+        noted = ranged.join(F.broadcast(notes), "_row", "left")
+    else:
+        noted = ranged.join(notes, "_row", "left").repartitionById(n_ranges, "_range").sortWithinPartitions("_row")
+    # The other rows get an empty list. Spark's Arrow writer would go back over a run of null lists for every row.
+    return noted.withColumn("_open", F.coalesce("_open", F.array())).drop("_row")
 
 
 def _keyed(rows: DataFrame, keys: Sequence[str], more_columns: str) -> StructType:

@@ -9,13 +9,13 @@ from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from habitlens.limits import MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES, RANGES_PER_GROUP
+from habitlens.limits import BROADCAST_ROWS, MAX_TASK_ROWS, MIN_TASK_ROWS, RANGE_ENTRIES, RANGES_PER_GROUP
 from habitlens.operators.time_baskets import assign_baskets, time_baskets_for_limits
-from habitlens.plans.baskets import collect_time_baskets
+from habitlens.plans.baskets import collect_time_baskets, single_sequence_baskets
 from habitlens.plans.baskets_sql import ACCOUNT_BASKETS
 from habitlens.runtime import small_table
 from tests import brute_force
-from tests.helpers import assert_same_table, run_sql, settings
+from tests.helpers import assert_same_table, run_sql, settings, write_tables
 
 START = datetime(2024, 1, 1)
 LIMITS = (1, 6, 40)
@@ -80,3 +80,38 @@ def test_baskets_do_not_depend_on_where_the_planner_shuffles(spark, medium_dir,
     }
     with settings(spark, planner | sizes):
         assert_same_table(collect_time_baskets(spark, medium_dir).toArrow(), run_sql(medium_dir, ACCOUNT_BASKETS))
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["notes broadcast", "notes shuffled"])
+def test_no_null_lists_are_handed_to_python(spark, monkeypatch, broadcast_rows):
+    events = small_table(spark, [(START + timedelta(seconds=second),) for second in range(100)], "ts timestamp_ntz")
+    handed, map_in_arrow = [], type(events).mapInArrow
+
+    def recorded(rows, *arguments):
+        handed.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(events), "mapInArrow", recorded)
+    # So few entries take a second pass, which is told the open baskets of the first.
+    with settings(spark, {MAX_TASK_ROWS.setting: 35, RANGE_ENTRIES.setting: 2, BROADCAST_ROWS.setting: broadcast_rows}):
+        assign_baskets(events, seconds=15)
+        lists = [rows.select(name) for rows in handed for name, kind in rows.dtypes if kind.startswith("array")]
+        assert len(lists) > 1
+        assert {rows.toArrow()[0].null_count for rows in lists} == {0}
+
+
+@pytest.mark.parametrize("task_rows", [1000, 4, 1], ids=["one task", "a few ranges", "empty ranges"])
+def test_one_sequence_with_null_repeated_and_blank_values(spark, tmp_path, task_rows):
+    first, last, second, third = (START + timedelta(seconds=seconds) for seconds in (0, 5999, 6000, 90_000))
+    # These events are made up for the test.
+    log = [(1, 7, first, "b"), (2, None, first, ""), (3, 8, last, "b"), (4, 7, second, " a"), (5, 9, third, "07")]
+    log += [(5, 9, third, "7"), (6, 7, None, "c"), (7, 7, first - timedelta(seconds=1), None)]
+
+    with settings(spark, {MAX_TASK_ROWS.setting: task_rows}):
+        baskets = single_sequence_baskets(spark, write_tables(tmp_path, activity_log=log * 2)).collect()
+
+    assert sorted(baskets) == [
+        (1, first, last, 3, ["", "b"]),
+        (2, second, second, 1, [" a"]),
+        (3, third, third, 2, ["07", "7"]),
+    ]
