Count the item sets behind suggest_basket_items once

Symptom: On inputs too large for FP-growth, deriving the rules repeated the last step of mining.
Evidence: Level-wise mining returned its subset counts unevaluated, and the rules read the sets three times. On 1 million baskets, three stages each enumerated the same subsets.
Fix: The frequent subsets are checkpointed, like the levels before them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 537 -> 446 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.46 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1837 -> 1232 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 21.33 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 576 -> 426 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -31,6 +31,7 @@ def frequent_itemsets(
 
     With ``keys``, which must not be null, each group of baskets is mined against its own size. FP-growth
     serves a single group while its trees are sure to fit in memory; everything else is mined level by level.
+    Either way the sets are counted once, however often the result is read.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1.")
@@ -126,7 +127,7 @@ def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float,
     while (trimmed := _trimmed(rests, levels[-1], node)) is not None:
         n_subsets = F.pow(2, F.size("rest"))
         if trimmed.agg((F.avg(n_subsets) <= _SUBSETS_PER_ROW) & (F.max(n_subsets) <= _SUBSETS_PER_ROW**2)).first()[0]:
-            deeper.append(_subset_counts(trimmed, keys).where(is_frequent))
+            deeper.append(checkpointed(_subset_counts(trimmed, keys).where(is_frequent)))
             break
         rests = (
             trimmed.select("*", F.posexplode("rest").alias("place", "item"))

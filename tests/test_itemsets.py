@@ -4,9 +4,13 @@ import random
 
 import pytest
 
-from habitlens.operators.itemsets import frequent_itemsets
+from habitlens.limits import FP_GROWTH_ITEMS
+from habitlens.operators.itemsets import association_rules, frequent_itemsets
 from habitlens.runtime import small_table
 from tests import brute_force
+from tests.helpers import plan_of, settings
+
+LEVEL_BY_LEVEL = {FP_GROWTH_ITEMS.setting: 0}
 
 
 def mined(spark, shops, min_support, keys=()):
@@ -43,3 +47,18 @@ def test_a_set_exactly_at_the_support_is_kept(spark, keys):
     # As doubles, 0.07 * 100 is a little more than 7.
     found = mined(spark, {0: [[1]] * 7 + [[2]] * 6 + [[]] * 87}, 0.07, keys)
     assert [row[-3:] for row in found] == [([1], 7, 100)]
+
+
+def test_rules_do_not_count_the_sets_again(spark):
+    baskets = small_table(spark, [([1, 2],), ([1, 2],), ([1],), ([],), ([3],)], "items array<bigint>")
+    with settings(spark, LEVEL_BY_LEVEL):
+        rules = association_rules(frequent_itemsets(baskets, 0.4), 0.5)
+    assert "Aggregate" not in plan_of(rules)
+    assert sorted(rules.drop("lift").collect()) == [([1], 2, 2, 2 / 5, 2 / 3), ([2], 1, 2, 2 / 5, 1.0)]
+
+
+@pytest.mark.parametrize("keys", [[], ["shop"]])
+def test_levels_count_empty_and_repeated_baskets_but_not_null_ones(spark, keys):
+    with settings(spark, LEVEL_BY_LEVEL):
+        found = mined(spark, {0: [[2, 1], [2, 1], [1], [], None]}, 0.5, keys)
+    assert [row[-3:] for row in found] == [([1], 3, 4), ([1, 2], 2, 4), ([2], 2, 4)]
