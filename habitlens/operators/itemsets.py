Stop suggest_basket_items repeating work as it matches rules

Symptom: Matching visits with rules read the saved rules three times and kept rebuilding the same item sets.
Evidence: The plan held three copies of the step that trims a visit to the rules' items, each hashing all of those items for every visit. The matching stage was the largest, with 7 of 18 JVM CPU seconds on 2 million events.
Fix: One read gives the number of rules and their items. A visit is trimmed to that list once, and is not hashed again for a rule whose item it already holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 537 -> 446 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.46 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1837 -> 1232 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 21.33 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 576 -> 426 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -74,11 +74,14 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """
     keys = baskets.drop("items").columns
     led_by = rules.select(F.get("antecedent", 0).alias("lead"), "antecedent", "consequent", "confidence")
+    in_rules = rules.select(F.posexplode(F.array_append("antecedent", F.col("consequent"))).alias("place", "item"))
+    n_rules, mentioned = in_rules.agg(F.count_if(F.col("place") == 0), F.collect_set("item")).first()
     # Without the items that no rule mentions, a basket is short however long the visit was.
-    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent")))).agg(F.collect_set("col"))
-    trimmed = baskets.withColumn("items", F.array_intersect("items", mentioned.scalar()))
-    met = join_dimension(trimmed.withColumn("lead", F.explode("items")), led_by, rules.count(), "lead")
-    fires = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    kept = F.array_distinct(F.filter("items", lambda item: item.isin(mentioned)))
+    # Null and empty baskets are left for the join to drop, since a filter on them would repeat the trimming.
+    trimmed = baskets.withColumn("items", F.coalesce(kept, F.array()))
+    met = join_dimension(trimmed.withColumn("lead", F.explode_outer("items")), led_by, n_rules, "lead")
+    fires = ~F.array_contains("items", F.col("consequent")) & (F.size(F.array_except("antecedent", "items")) == 0)
     suggestions = met.where(fires).groupBy(*keys, F.col("consequent").alias("item"))
     return suggestions.agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))
 

@@ -3,15 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from habitlens.limits import FP_GROWTH_ITEMS
-from habitlens.operators.itemsets import association_rules, frequent_itemsets
-from habitlens.runtime import small_table
+from habitlens.limits import BROADCAST_ROWS, FP_GROWTH_ITEMS, MAX_TASK_ROWS
+from habitlens.operators.itemsets import association_rules, frequent_itemsets, suggest_items
+from habitlens.runtime import checkpointed, small_table
 from tests import brute_force
 from tests.helpers import plan_of, settings
 
 LEVEL_BY_LEVEL = {FP_GROWTH_ITEMS.setting: 0}
 
+RULES = [(["a"], "b", 0.5), (["a", "c"], "b", 0.75), (["b"], "", 1.0)]
+
 
 def mined(spark, shops, min_support, keys=()):
     rows = [(shop, basket) for shop, baskets in shops.items() for basket in baskets]
@@ -24,6 +27,12 @@ def counted(baskets, percent):
     return sorted((list(items), n, len(baskets)) for items, n in counts.items() if 100 * n >= percent * len(baskets))
 
 
+def suggested(spark, visits, rules):
+    baskets = checkpointed(small_table(spark, visits, "visit int, items array<string>"))
+    saved = small_table(spark, rules, "antecedent array<string>, consequent string, confidence double")
+    return suggest_items(baskets.withColumn("items", F.sort_array("items")), saved)
+
+
 @pytest.fixture(scope="module")
 def shops():
     draw = random.Random(0)
@@ -62,3 +71,21 @@ def test_levels_count_empty_and_repeated_baskets_but_not_null_ones(spark, keys):
     with settings(spark, LEVEL_BY_LEVEL):
         found = mined(spark, {0: [[2, 1], [2, 1], [1], [], None]}, 0.5, keys)
     assert [row[-3:] for row in found] == [([1], 3, 4), ([1, 2], 2, 4), ([2], 2, 4)]
+
+
+def test_a_basket_is_prepared_once_and_without_another_read_of_the_rules(spark):
+    plan = plan_of(suggested(spark, [(1, ["a"])], RULES))
+    assert plan.count("sort_array(") == 1
+    assert "Subquery" not in plan
+
+
+@pytest.mark.parametrize(
+    "bounds", [{}, {BROADCAST_ROWS.setting: 0, MAX_TASK_ROWS.setting: 3}], ids=["rules broadcast", "rules shuffled"]
+)
+def test_suggestions_for_null_empty_and_repeated_values(spark, bounds):
+    visits = [(1, ["a", "a", None, "c", "z"]), (2, ["a", "b"]), (2, ["b"]), (None, ["a"])]
+    visits += [(3, []), (4, None), (5, ["z"]), (6, ["b", ""])]
+    with settings(spark, bounds):
+        found = suggested(spark, visits, RULES).orderBy("visit").collect()
+        assert found == [(None, "b", 1, 0.5), (1, "b", 2, 0.75), (2, "", 2, 1.0)]
+        assert suggested(spark, visits, []).isEmpty()
