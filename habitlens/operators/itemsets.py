@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from habitlens.functions.numbers import exact_share, reaches_share
 from habitlens.limits import FP_GROWTH_ITEMS
 from habitlens.operators.skew import join_dimension
-from habitlens.runtime import cached, checkpointed
+from habitlens.runtime import cached, checkpointed, checkpointed_with_totals
 
 _MAX_LITERAL_ITEMS = 10_000
 
@@ -36,9 +36,12 @@ def frequent_itemsets(
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1.")
     with cached(baskets.select(*keys, "items")) as baskets:
-        mined = None if keys else _mine_with_fp_growth(baskets, min_support, min_freq)
+        mined = n_baskets = None
+        if not keys:
+            n_rows, n_baskets, n_items = baskets.agg(F.count("*"), F.count("items"), F.sum(F.size("items"))).first()
+            mined = _mine_with_fp_growth(baskets, n_rows, n_items, min_support, min_freq)
         if mined is None:
-            mined = _mine_by_level(baskets, keys, min_support, min_freq)
+            mined = _mine_by_level(baskets, keys, n_baskets, min_support, min_freq)
     return mined.where(F.size("items") >= min_size)
 
 
@@ -95,10 +98,11 @@ def baskets_to_sample(absolute_error: float, relative_error: float, risk: float
     return math.ceil(2 * (variance + absolute_error / 3) * math.log(2 / risk) / absolute_error**2)
 
 
-def _mine_with_fp_growth(baskets: DataFrame, min_support: float, min_freq: int) -> DataFrame | None:
+def _mine_with_fp_growth(
+    baskets: DataFrame, n_baskets: int, n_items: int, min_support: float, min_freq: int
+) -> DataFrame | None:
     """None if there are too many items for FP-growth, or too few baskets for any set."""
     spark = baskets.sparkSession
-    n_baskets, n_items = baskets.agg(F.count("*"), F.sum(F.size("items"))).first()
     needed = max(math.ceil(exact_share(min_support) * n_baskets), min_freq)
     if needed > n_baskets or n_items > FP_GROWTH_ITEMS.of(spark):
         return None
@@ -112,24 +116,34 @@ def _mine_with_fp_growth(baskets: DataFrame, min_support: float, min_freq: int)
     )
 
 
-def _mine_by_level(baskets: DataFrame, keys: Sequence[str], min_support: float, min_freq: int) -> DataFrame:
+def _mine_by_level(
+    baskets: DataFrame, keys: Sequence[str], n_baskets: int | None, min_support: float, min_freq: int
+) -> DataFrame:
     """Pattern growth in aggregates and joins, which spill and have no task for a whole group.
 
     A row stands for ``weight`` baskets that hold the frequent set ``prefix`` and, later in item order, the
     items ``rest``. Each level counts the items of ``rest``. Before any prefix is extended, the items that are
     not frequent with it are removed and equal rows merged, so a long basket never yields all its pairs.
     As soon as the rows have become short, all remaining levels are counted at once.
+
+    ``n_baskets`` is the number of non-null baskets if there are no keys; groups are counted here.
     """
     node = [*keys, "prefix"]
     is_frequent = reaches_share(F.col("freq"), F.col("n_baskets"), min_support) & (F.col("freq") >= min_freq)
     rests = baskets.select(
         *keys, F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), F.lit(1).alias("weight")
     )
-    counts = _item_counts(rests, node).join(rests.groupBy(node).agg(F.count("*").alias("n_baskets")), node)
+    counts = _item_counts(rests, node)
+    if keys:
+        counts = counts.join(rests.groupBy(node).agg(F.count("*").alias("n_baskets")), node)
+    else:
+        counts = counts.withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
+    n_subsets = F.pow(2, F.size("rest"))
+    are_short = (F.avg(n_subsets) <= _SUBSETS_PER_ROW) & (F.max(n_subsets) <= _SUBSETS_PER_ROW**2)
     levels, deeper = [checkpointed(counts.where(is_frequent))], []
     while (trimmed := _trimmed(rests, levels[-1], node)) is not None:
-        n_subsets = F.pow(2, F.size("rest"))
-        if trimmed.agg((F.avg(n_subsets) <= _SUBSETS_PER_ROW) & (F.max(n_subsets) <= _SUBSETS_PER_ROW**2)).first()[0]:
+        trimmed, totals = checkpointed_with_totals(trimmed, are_short=are_short)
+        if totals["are_short"]:
             deeper.append(checkpointed(_subset_counts(trimmed, keys).where(is_frequent)))
             break
         rests = (
@@ -162,8 +176,9 @@ def _item_counts(rests: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _trimmed(rests: DataFrame, frequent: DataFrame, node: list[str]) -> DataFrame | None:
     """The rows cut down to their node's frequent items and merged; None if no node has two of these."""
     branches = frequent.groupBy(*node, "n_baskets").agg(F.collect_list("item").alias("frequent_items"))
-    branches = branches.where(F.size("frequent_items") > 1)
-    n_nodes, n_items = branches.agg(F.count("*"), F.sum(F.size("frequent_items"))).first()
+    size = F.size("frequent_items")
+    branches, totals = checkpointed_with_totals(branches.where(size > 1), n_nodes=F.count("*"), n_items=F.sum(size))
+    n_nodes, n_items = totals["n_nodes"], totals["n_items"]
     if not n_nodes:
         return None
     if n_nodes == 1 and n_items <= _MAX_LITERAL_ITEMS:
@@ -172,7 +187,7 @@ def _trimmed(rests: DataFrame, frequent: DataFrame, node: list[str]) -> DataFram
         kept = F.filter("rest", lambda item: item.isin(listed))
     else:
         kept = F.filter("rest", lambda item: F.array_contains("frequent_items", item))
-    return checkpointed(
+    return (
         join_dimension(rests.drop("n_baskets"), branches, n_items, *node)
         .withColumn("rest", F.sort_array(kept))
         .groupBy(*node, "n_baskets", "rest")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from habitlens.limits import BROADCAST_ROWS, FP_GROWTH_ITEMS, MAX_TASK_ROWS
 from habitlens.operators.itemsets import association_rules, frequent_itemsets, suggest_items
+from habitlens.plans.itemsets import order_brand_itemsets
 from habitlens.runtime import checkpointed, small_table
 from tests import brute_force
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of, settings, write_tables
 
 LEVEL_BY_LEVEL = {FP_GROWTH_ITEMS.setting: 0}
 
@@ -89,3 +90,39 @@ def test_suggestions_for_null_empty_and_repeated_values(spark, bounds):
         found = suggested(spark, visits, RULES).orderBy("visit").collect()
         assert found == [(None, "b", 1, 0.5), (1, "b", 2, 0.75), (2, "", 2, 1.0)]
         assert suggested(spark, visits, []).isEmpty()
+
+
+def test_levels_count_the_baskets_and_list_each_nodes_items_once(spark, monkeypatch):
+    baskets = small_table(spark, [([1, 2, 3],), ([1, 2],), ([3],)], "items array<bigint>")
+    plans = []
+
+    def recording(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(type(baskets), name, recording(getattr(type(baskets), name)))
+    with settings(spark, LEVEL_BY_LEVEL):
+        frequent_itemsets(baskets, 0.5)
+
+    ran = "".join(plans)
+    # The baskets are read to size them up, to count their items and to trim them.
+    assert ran.count(") InMemoryTableScan") == 3
+    assert ran.count("partial_collect_list(") == 1
+    assert "partial_avg(" not in ran
+
+
+def test_all_baskets_together_through_several_levels(spark, shops):
+    with settings(spark, LEVEL_BY_LEVEL):
+        long_ones = [basket for own in shops.values() for basket in own if len(basket) > 3]
+        assert mined(spark, {0: long_ones}, 0.6) == counted(long_ones, 60)
+        assert mined(spark, shops, 1) == []
+
+
+@pytest.mark.parametrize("bounds", [{}, LEVEL_BY_LEVEL], ids=["FP-growth", "level by level"])
+def test_brands_with_null_and_repeated_keys(spark, tmp_path, bounds):
+    # These parts and order lines are made up for the test.
+    part = [(1, "A"), (2, "B"), (2, "B"), (3, None), (None, "C"), (4, ""), (4, "A")]
+    lines = [(10, 1), (10, 1), (10, 2), (None, 1), (None, 2), (11, 3), (11, None), (12, 4), (13, 9)]
+    with settings(spark, bounds):
+        found = order_brand_itemsets(spark, write_tables(tmp_path, part=part, lineitem=lines), min_support=0.3)
+    assert sorted(found.collect()) == [(["", "A"], 2, 1), (["A", "B"], 2, 2)]
